@@ -1,0 +1,196 @@
+"""Loads that add to a stored table of items instead of rebuilding it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.functions.delivery import PURCHASED
+from cartlake.functions.money import amounts_as_double, total
+from cartlake.functions.times import (
+    SLICE_HOURS,
+    Moment,
+    boundary_label,
+    hours,
+    moment,
+    month_of,
+    slice_start,
+)
+from cartlake.operators.cleaning import REASONS, deduplicate, split_rejects
+from cartlake.operators.joins import join_groups, zero_filled
+from cartlake.operators.merge import Merge, insert_missing, plan_merge
+from cartlake.plans.conversion import archived_files, restore_landing
+from cartlake.session import run_together
+from cartlake.sources import landing
+from cartlake.sources.landing import LANDED_ITEMS
+from cartlake.sources.scratch import materialize
+from cartlake.sources.staging import judged_records
+from cartlake.sources.tables import ORDER_ITEMS, Tables
+from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.zones import Lake, write_table
+
+RUN_REPORT_SCHEMA = (
+    "run_at timestamp_ntz, n_files bigint, n_records bigint, n_inserted bigint, "
+    "n_replaced bigint, n_stale bigint, n_table_rows bigint, revenue decimal(38,2)"
+)
+LOADED_FILES_SCHEMA = "path string, file_id bigint, slice string"
+
+# Only an unreadable key makes a record useless to the merge; other misfits become null.
+LENIENT_COLUMNS = ("shipping_limit_date", "price", "freight_value")
+
+
+class ItemLoader:
+    """Merges newly landed item files into the lake's items table, one scheduled run at a time.
+
+    A run writes its list of files, its quarantine and its report, and then commits the table
+    together with its own label. What a run wrote counts only if that commit happened, so a run
+    that died at any point is simply started again.
+    """
+
+    def __init__(self, spark: SparkSession, landing_root: str, lake: Lake):
+        self.spark = spark
+        self.folder = f"{landing_root}/{LANDED_ITEMS.name}"
+        self.lake = lake
+        self.table = VersionedTable(spark, lake.clean("merged_items"), "deadline_month")
+
+    @property
+    def runs(self) -> list[str]:
+        """The labels of the runs that have been committed."""
+        return self.table.commit.notes.get("runs", [])
+
+    def loaded_files(self) -> DataFrame:
+        """The files that committed runs have taken."""
+        return self._written_by_runs("files", LOADED_FILES_SCHEMA)
+
+    def reports(self) -> DataFrame:
+        """One row per committed run: what it took, what that changed, and the table after it."""
+        return self._written_by_runs("report", RUN_REPORT_SCHEMA)
+
+    def run(self, run_at: Moment) -> None:
+        """Load every file that landed before ``run_at`` and that no run has taken yet.
+
+        Per item the file with the highest id wins, so an old export that lands late replaces
+        nothing. Repeating a run changes nothing, and a run makes up for any that were missed.
+        """
+        label = boundary_label(run_at)
+        if label in self.runs:
+            return
+        landed = landing.list_files(self.spark, self.folder).where(F.col("slice") < label)
+        waiting = write_table(
+            landed.join(self.loaded_files(), "path", "left_anti"), self._run_path("files", label)
+        )
+        files_per_slice = dict(waiting.groupBy("slice").count().collect())
+        if not files_per_slice:
+            return
+
+        records = landing.read_records(self.spark, [f"{self.folder}/{s}" for s in files_per_slice])
+        new_records = records.join(waiting, "path", "left_semi")
+        taken, refused = split_rejects(
+            materialize(judged_records(new_records, LANDED_ITEMS, LENIENT_COLUMNS))
+        )
+        quarantine = self.lake.quarantine(f"merged_items/run={label}")
+        merge, n_records, _ = run_together(
+            self.spark,
+            [
+                lambda: self._plan(taken),
+                taken.count,
+                lambda: write_table(refused.select("file_id", "record", REASONS), quarantine),
+            ],
+        )
+
+        def write_report(rewritten: DataFrame) -> None:
+            counts = {
+                "n_files": sum(files_per_slice.values()),
+                "n_records": n_records,
+                "n_inserted": merge.n_inserted,
+                "n_replaced": merge.n_replaced,
+                "n_stale": merge.n_stale,
+            }
+            report = self._table_with(rewritten, merge).agg(
+                moment(run_at).alias("run_at"),
+                *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+                F.count("*").alias("n_table_rows"),
+                total("price").cast("decimal(38,2)").alias("revenue"),
+            )
+            write_table(report, self._run_path("report", label))
+
+        notes = {"runs": [*self.runs, label]}
+        self.table.replace(merge.merged_rows(), merge.partitions, notes=notes, check=write_report)
+
+    def _plan(self, taken: DataFrame) -> Merge:
+        items = taken.select(*LANDED_ITEMS.columns, "file_id")
+        latest = deduplicate(items, LANDED_ITEMS.key, ["file_id"])
+        load = latest.withColumn("deadline_month", month_of("shipping_limit_date"))
+        return plan_merge(self.table, load, LANDED_ITEMS.key, version=["file_id"])
+
+    def _table_with(self, rewritten: DataFrame, merge: Merge) -> DataFrame:
+        """All rows of the table as they will be once ``rewritten`` is committed."""
+        if not self.table.exists:
+            return rewritten
+        return rewritten.unionByName(self.table.read(self.table.partitions - merge.partitions))
+
+    def _run_path(self, kind: str, label: str) -> str:
+        return self.lake.control(f"item_runs/{label}/{kind}")
+
+    def _written_by_runs(self, kind: str, schema: str) -> DataFrame:
+        paths = [self._run_path(kind, label) for label in self.runs]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def scheduled_landing_runs(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Make every six-hourly run for which an archived item file was waiting, in order.
+
+    Returns the report of each run, see :class:`ItemLoader`.
+    """
+    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    restore_landing(tables, lake, [LANDED_ITEMS])
+    next_run = (slice_start("landed_at") + hours(SLICE_HOURS)).cast("string")
+    due = archived_files(tables, [LANDED_ITEMS]).select(next_run.alias("run_at")).distinct()
+    loader = ItemLoader(spark, lake.landing, lake)
+    for run_at in sorted(row.run_at for row in due.collect()):
+        loader.run(run_at)
+    return amounts_as_double(loader.reports())
+
+
+def add_monthly_items(table: VersionedTable, items: DataFrame, orders: DataFrame) -> Merge:
+    """Add the items that are not stored yet, each to the month in which it was bought."""
+    months = orders.select("order_id", month_of(PURCHASED).alias("purchase_month"))
+    return insert_missing(table, items.join(months, "order_id", "left"), ORDER_ITEMS.key)
+
+
+def merge_late_items(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    loaded_until: Moment = "2022-12-01",
+    reload_from: Moment = "2022-11-24",
+) -> DataFrame:
+    """Merge new and late items into the monthly table, rewriting only the months they fall in.
+
+    The first load takes the items landed before ``loaded_until``. The second goes back to
+    ``reload_from``, so as to miss nothing at the seam. Returns what it did to each month.
+    """
+    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    items, orders = tables.items(), tables.orders(PURCHASED)
+    table = VersionedTable(spark, lake.delivery("monthly_items"), "purchase_month")
+    add_monthly_items(table, items.where(F.col("landed_at") < moment(loaded_until)), orders)
+    before = table.read().groupBy("purchase_month").agg(F.count("*").alias("n_before"))
+    add_monthly_items(table, items.where(F.col("landed_at") >= moment(reload_from)), orders)
+    after = (
+        table.read()
+        .groupBy("purchase_month")
+        .agg(F.count("*").alias("n_after"), total("price").alias("revenue"))
+    )
+
+    months = zero_filled(join_groups(after, before, ["purchase_month"], "left"), "n_before")
+    n_added = F.col("n_after") - F.col("n_before")
+    action = (
+        F.when(F.col("n_before") == 0, "created")
+        .when(n_added > 0, "updated")
+        .otherwise("untouched")
+    )
+    return amounts_as_double(
+        months.select(
+            "purchase_month", "n_before", n_added.alias("n_added"), "revenue", action.alias("action")
+        )
+    )
