@@ -1,14 +1,7 @@
-"""The whole batch, from landed CSV files to delivered figures on sellers and carriers.
-
-    convert -> clean -> join -> catalog -> sellers
-
-Stages hand over only through the lake's zones, so they can run in one application or, under a
-scheduler, in one each.
-"""
+"""The whole batch, from landed CSV files to delivered figures on sellers and carriers."""
 
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +15,7 @@ from cartlake.operators.joins import join_order_items, with_seller_state
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.conversion import convert_landing, restore_landing
 from cartlake.plans.joining import deliver_wide_items
-from cartlake.plans.stages import RunRecord, Stages, run_stages
+from cartlake.plans.stages import Batch
 from cartlake.session import run_together
 from cartlake.sources.landing import DATASETS, LANDED_CUSTOMERS, LANDED_ITEMS, LANDED_ORDERS
 from cartlake.sources.scratch import materialize
@@ -39,36 +32,19 @@ LENIENT_COLUMNS = (APPROVED, HANDED_OVER, "shipping_limit_date", "freight_value"
 
 
 @dataclass(frozen=True)
-class LandingBatch:
-    """The batch over one landing folder. ``tables`` supplies the sellers and products."""
+class LandingBatch(Batch):
+    """The batch over landed files. Sellers and products come from the tables in ``data_dir``."""
 
-    tables: Tables
-    landing: str
-    lake: Lake
+    data_dir: str
 
     @property
-    def spark(self) -> SparkSession:
-        """The session that the stages run in."""
-        return self.tables.spark
-
-    def stages(self) -> Stages:
-        """The stages, in order."""
-        return {
-            "convert": self.convert,
-            "clean": self.clean,
-            "join": self.join,
-            "catalog": self.catalog,
-            "sellers": self.sellers,
-        }
+    def tables(self) -> Tables:
+        """The source tables."""
+        return Tables(self.spark, self.data_dir)
 
-    def run(self, batch_id: str | None = None) -> dict[str, DataFrame]:
-        """Run the batch and return the delivered tables.
-
-        Given the ``batch_id`` of a batch that stopped, only its unfinished stages run.
-        """
-        run_stages(self.stages(), RunRecord(self.spark, self.lake, batch_id or uuid4().hex))
-        delivered = (JOINED_TABLE, SELLER_TABLE, CARRIER_TABLE)
-        return {name: read_table(self.spark, self.lake.delivery(name)) for name in delivered}
+    def delivered(self, table: str) -> DataFrame:
+        """One of the three tables that the batch delivers."""
+        return read_table(self.spark, self.lake.delivery(table))
 
     def convert(self) -> None:
         """Stage every dataset as Parquet text, and quarantine malformed records."""
@@ -96,7 +72,7 @@ class LandingBatch:
 
     def sellers(self) -> None:
         """Deliver and catalog the figures per seller, and per carrier and seller."""
-        wide = read_table(self.spark, self.lake.delivery(JOINED_TABLE))
+        wide = self.delivered(JOINED_TABLE)
         distinct = {"n_buyers": "customer_unique_id", "n_categories": "product_category_name"}
         scorecard = summaries.seller_scorecard(wide, distinct=distinct)
         figures = {
@@ -138,6 +114,12 @@ class LandingBatch:
 
 def run_lake_batch(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Run the whole batch on the archived landing files, and return the figures per seller."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    restore_landing(tables, lake)
-    return amounts_as_double(LandingBatch(tables, lake.landing, lake).run()[SELLER_TABLE])
+    batch = _restored_batch(spark, data_dir, lake_root)
+    batch.run()
+    return amounts_as_double(batch.delivered(SELLER_TABLE))
+
+
+def _restored_batch(spark: SparkSession, data_dir: str, lake_root: str | None) -> LandingBatch:
+    lake = Lake.at(spark, lake_root)
+    restore_landing(Tables(spark, data_dir), lake)
+    return LandingBatch(spark, lake.landing, lake, data_dir)

@@ -3,10 +3,9 @@
 It has the same five stages as the batch over landed files, and ends in each seller's revenue.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import total
@@ -16,7 +15,7 @@ from cartlake.operators.joins import join_order_items
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.cleaning import validity_rules
 from cartlake.plans.joining import deliver_wide_items
-from cartlake.plans.stages import RunRecord, Stages, run_stages
+from cartlake.plans.stages import Batch, RunRecord
 from cartlake.session import run_together
 from cartlake.sources.exports import read_export
 from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Table
@@ -28,28 +27,9 @@ JOINED_TABLE = "exported_sales"
 SELLER_TABLE = "exported_seller_revenue"
 
 
-@dataclass(frozen=True)
-class ExportBatch:
+class ExportBatch(Batch):
     """The batch over the CSV exports ``<landing>/order_items`` and ``<landing>/shop_orders``."""
 
-    spark: SparkSession
-    landing: str
-    lake: Lake
-
-    def stages(self) -> Stages:
-        """The stages, in order."""
-        return {
-            "convert": self.convert,
-            "clean": self.clean,
-            "join": self.join,
-            "catalog": self.catalog,
-            "sellers": self.sellers,
-        }
-
-    def run(self, batch_id: str) -> None:
-        """Run the stages that no earlier attempt of this batch has finished."""
-        run_stages(self.stages(), RunRecord(self.spark, self.lake, batch_id))
-
     def convert(self) -> None:
         """Stage every exported row as Parquet."""
 

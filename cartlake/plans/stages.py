@@ -1,18 +1,23 @@
-"""Running the stages of a batch in order, so that a stopped batch can be taken up again."""
+"""The stages of a batch, and the record by which a stopped batch is taken up again.
+
+    convert -> clean -> join -> catalog -> sellers
+"""
 
 import logging
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from cartlake.session import apply_job_settings
 from cartlake.sources import files
 from cartlake.sources.zones import Lake
 
 log = logging.getLogger(__name__)
 
-# Stages by name, in order. Each reads its input from storage, so any can also be called alone.
-Stages = Mapping[str, Callable[[], object]]
+STAGES = ("convert", "clean", "join", "catalog", "sellers")
 
 
 class RunRecord:
@@ -42,16 +47,58 @@ class RunRecord:
         }
 
 
-def run_stages(stages: Stages, record: RunRecord) -> None:
-    """Run the stages that the record does not show as finished. A failure stops the rest."""
-    attempt, finished = record.start_attempt(), record.finished()
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("stage %s was finished by attempt %d", name, finished[name])
-            continue
-        log.info("attempt %d starts stage %s", attempt, name)
-        stage()
-        record.finish(name, attempt)
+@dataclass(frozen=True)
+class Batch(ABC):
+    """A batch from a landing folder into a lake.
+
+    Stages hand over only through the lake's zones and refuse input whose write did not finish.
+    So they can run in one application or, under a scheduler, in one each.
+    """
+
+    spark: SparkSession
+    landing: str
+    lake: Lake
+
+    @abstractmethod
+    def convert(self) -> None:
+        """Stage the landed CSV files as Parquet."""
+
+    @abstractmethod
+    def clean(self) -> None:
+        """Write the clean tables, and quarantine what does not belong in them."""
+
+    @abstractmethod
+    def join(self) -> None:
+        """Deliver the wide table of items."""
+
+    @abstractmethod
+    def catalog(self) -> None:
+        """Make the wide table queryable by name."""
+
+    @abstractmethod
+    def sellers(self) -> None:
+        """Deliver the figures on sellers."""
+
+    def run(self, batch_id: str | None = None) -> None:
+        """Run the stages in order; a failure stops those after it.
+
+        Given the ``batch_id`` of a batch that stopped, only its unfinished stages run.
+        """
+        batch_id = batch_id or uuid4().hex
+        record = RunRecord(self.spark, self.lake, batch_id)
+        attempt, finished = record.start_attempt(), record.finished()
+        for stage in STAGES:
+            if stage not in finished:
+                log.info("batch %s, attempt %d: %s", batch_id, attempt, stage)
+                self.run_stage(stage)
+                record.finish(stage, attempt)
+
+    def run_stage(self, stage: str) -> None:
+        """Run one stage alone, on what earlier stages have stored."""
+        if stage not in STAGES:
+            raise ValueError(f"the stages are {', '.join(STAGES)}, not {stage!r}")
+        apply_job_settings(self.spark)
+        getattr(self, stage)()
 
 
 def _now() -> str:
