@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.times import Moment, moment
 from cartlake.models.training import TRAIN_UNTIL
-from cartlake.operators import baskets, ordered
+from cartlake.operators import ordered
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups
 from cartlake.reports.buyers import BUYER, buyer_orders
@@ -14,9 +14,6 @@ from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_ITEMS, Tables
 from cartlake.sources.zones import Lake, publish_delivery
 
-# Two products are related if at least this many buyers bought both.
-MIN_SHARED_BUYERS = 2
-
 # Added to a product's buyers, so that two out of two weighs less than twenty out of thirty.
 SHRINKAGE = 5
 
@@ -25,31 +22,32 @@ PAGE_SIZE = 8
 
 
 def recommend(purchases: DataFrame, top: int) -> DataFrame:
-    """The ``top`` new products for each buyer, from memberships of buyer and product.
+    """The ``top`` new products for each buyer, as ``buyer``, ``position`` and ``product``.
 
-    A product's affinity is the highest share of buyers who bought it among those of any product
-    the buyer owns. Popularity breaks ties, and fills up where too few products are related.
-    Returns ``basket``, ``position`` and ``member``.
+    ``purchases`` has one row per ``buyer`` and ``product``, with ``first_bought`` to order them.
+    This is a first-order Markov model: a product's affinity to another is the share of the
+    other's buyers who bought it directly before or after. A buyer is offered the products with
+    the highest affinity to any that they own. Popularity breaks ties and fills the gaps.
 
     Every product has a sorted list of suggestions. A buyer who owns *n* products finds the best
     new ones within the first *n* + ``top`` entries of each list, so reading no further is exact.
     """
     suggestions = _suggestion_lists(purchases)
     n_pages = suggestions.groupBy("source").agg(F.max("page").alias("last_page"))
-    n_owned = purchases.groupBy("basket").agg(F.count("*").alias("n_owned"))
-    owned = join_groups(purchases.withColumnRenamed("member", "source"), n_owned, ["basket"])
+    n_owned = purchases.groupBy("buyer").agg(F.count("*").alias("n_owned"))
+    owned = join_groups(purchases.withColumnRenamed("product", "source"), n_owned, ["buyer"])
     needed = F.least("last_page", _page(F.col("n_owned") + top - 1))
     pages = join_groups(union_all([owned, n_owned]), n_pages, ["source"]).select(
-        "basket", "source", F.explode(F.sequence(F.lit(0), needed)).alias("page")
+        "buyer", "source", F.explode(F.sequence(F.lit(0), needed)).alias("page")
     )
     candidates = (
         join_groups(pages, suggestions, ["source", "page"])
-        .groupBy("basket", "member")
+        .groupBy("buyer", "product")
         .agg(F.max("affinity").alias("affinity"), F.max("n_buyers").alias("n_buyers"))
-        .join(purchases, ["basket", "member"], "left_anti")
+        .join(purchases, ["buyer", "product"], "left_anti")
     )
-    position = F.row_number().over(Window.partitionBy("basket").orderBy(*_best_first()))
-    ranked = candidates.select("basket", position.alias("position"), "member")
+    position = F.row_number().over(Window.partitionBy("buyer").orderBy(*_best_first()))
+    ranked = candidates.select("buyer", position.alias("position"), "product")
     return ranked.where(F.col("position") <= top)
 
 
@@ -62,30 +60,48 @@ def recommend_products(
 ) -> DataFrame:
     """Deliver five products for every buyer that they have not bought, best first.
 
-    They are what other buyers of the same products bought, before ``train_until``.
+    They are what other buyers bought next to the same products, before ``train_until``.
     """
     tables = Tables(spark, data_dir)
     orders = buyer_orders(tables).where(F.col(PURCHASED) < moment(train_until))
-    bought = tables.raw(ORDER_ITEMS).select("order_id", "product_id").distinct()
-    purchases = baskets.memberships(bought.join(orders, "order_id"), BUYER, "product_id")
+    purchases = (
+        tables.raw(ORDER_ITEMS)
+        .where(F.col("product_id").isNotNull())
+        .join(orders, "order_id")
+        .groupBy(F.col(BUYER).alias("buyer"), F.col("product_id").alias("product"))
+        .agg(F.min(F.struct(PURCHASED, "order_item_id")).alias("first_bought"))
+    )
     offers = recommend(materialize(purchases), top).toDF(BUYER, "position", "product_id")
     return publish_delivery(offers, Lake.at(spark, lake_root).delivery("recommendations"))
 
 
-def _suggestion_lists(purchases: DataFrame) -> DataFrame:
-    """For each ``source`` product its related ones, and under a null source all products."""
-    products = materialize(purchases.groupBy("member").agg(F.count("*").alias("n_buyers")))
+def _steps(purchases: DataFrame) -> DataFrame:
+    """How many buyers went straight from ``source`` to ``product`` or back, as ``n_steps``."""
+    in_turn = ["first_bought", "product"]
+    blocks = ordered.in_blocks(purchases, ["buyer"], in_turn)
+    last = ordered.max_of(F.struct(*in_turn))
     both_ways = F.array(
-        F.struct(F.col("a").alias("source"), F.col("b").alias("member")),
-        F.struct(F.col("b").alias("source"), F.col("a").alias("member")),
+        F.struct(F.col("last.product").alias("source"), F.col("product")),
+        F.struct(F.col("product").alias("source"), F.col("last.product").alias("product")),
+    )
+    return (
+        ordered.with_preceding(blocks, ["buyer"], in_turn, last=last)
+        .where(F.col("last").isNotNull())
+        .select(F.inline(both_ways))
+        .groupBy("source", "product")
+        .agg(F.count("*").alias("n_steps"))
     )
-    affinity = F.col("n_baskets") / (F.col("n_source_buyers") + SHRINKAGE)
+
+
+def _suggestion_lists(purchases: DataFrame) -> DataFrame:
+    """For each ``source`` product its related ones, and under a null source all products."""
+    products = materialize(purchases.groupBy("product").agg(F.count("*").alias("n_buyers")))
+    affinity = F.col("n_steps") / (F.col("n_source_buyers") + SHRINKAGE)
     related = (
-        baskets.frequent_pairs(purchases, MIN_SHARED_BUYERS)
-        .select(F.inline(both_ways), "n_baskets")
+        _steps(purchases)
         .join(products.toDF("source", "n_source_buyers"), "source")
-        .join(products, "member")
-        .select("source", "member", "n_buyers", affinity.alias("affinity"))
+        .join(products, "product")
+        .select("source", "product", "n_buyers", affinity.alias("affinity"))
     )
     entries = materialize(union_all([related, products.withColumn("affinity", F.lit(0.0))]))
     blocks = ordered.in_blocks(entries, ["source"], _best_first())
@@ -94,7 +110,7 @@ def _suggestion_lists(purchases: DataFrame) -> DataFrame:
 
 
 def _best_first() -> list[Column]:
-    return [-F.col("affinity"), -F.col("n_buyers"), F.col("member")]
+    return [-F.col("affinity"), -F.col("n_buyers"), F.col("product")]
 
 
 def _page(place: Column) -> Column:

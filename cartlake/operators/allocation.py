@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators import ordered
+from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups
+from cartlake.sources.scratch import materialize
 
 
 def apportion(claims: DataFrame, group: str, party: str, claim: str, pot: str) -> DataFrame:
@@ -17,21 +19,24 @@ def apportion(claims: DataFrame, group: str, party: str, claim: str, pot: str) -
     exact_claim = F.col(claim).cast("decimal(19,0)")
     totals = claims.groupBy(group).agg(F.sum(exact_claim).alias("_claimed"))
     entitled = exact_claim * F.col(pot).cast("decimal(19,0)")
-    divided = join_groups(claims, totals, [group]).withColumns(
-        {
-            "_whole": F.call_function("div", entitled, F.col("_claimed")),
-            "_remainder": entitled % F.col("_claimed"),
-        }
+    divided = materialize(
+        join_groups(claims, totals, [group]).withColumns(
+            {
+                "share": F.call_function("div", entitled, F.col("_claimed")),
+                "_remainder": entitled % F.col("_claimed"),
+            }
+        )
     )
 
+    # Only parties with a remainder can get a unit, and their remainders add up to those units.
     priority = [-F.col("_remainder"), party]
     ranked = ordered.with_neighbours(
-        ordered.in_blocks(divided, [group], priority),
+        ordered.in_blocks(divided.where("_remainder > 0"), [group], priority),
         [group],
         priority,
-        preceding={"_n_ahead": ordered.row_count(), "_given_ahead": ordered.sum_of("_whole")},
-        following={"_given_behind": ordered.sum_of("_whole")},
+        preceding={"_n_ahead": ordered.row_count(), "_ahead": ordered.sum_of("_remainder")},
+        following={"_behind": ordered.sum_of("_remainder")},
     )
-    left_over = F.col(pot) - F.col("_given_ahead") - F.col("_whole") - F.col("_given_behind")
-    share = F.col("_whole") + (F.col("_n_ahead") < left_over).cast("int")
-    return ranked.select(*claims.columns, share.alias("share"))
+    gets_unit = F.expr("_n_ahead * _claimed < _ahead + _remainder + _behind")
+    topped_up = ranked.withColumn("share", F.col("share") + gets_unit.cast("int"))
+    return union_all([divided.where("_remainder = 0"), topped_up]).select(*claims.columns, "share")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.columns import all_known
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups
 from cartlake.sources.scratch import materialize
@@ -22,7 +23,8 @@ TILE_SIZE = 256
 
 def memberships(df: DataFrame, basket: str, member: str) -> DataFrame:
     """The distinct pairs of two columns, as ``basket`` and ``member``; nulls are left out."""
-    return df.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna().distinct()
+    known = df.where(all_known(basket, member))
+    return known.select(basket, member).distinct().toDF("basket", "member")
 
 
 def in_company(members: DataFrame, within: Sequence[str] = ()) -> DataFrame:

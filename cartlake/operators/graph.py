@@ -1,11 +1,15 @@
-"""Iterative graph algorithms. Each iteration is stored, so a lost executor repeats at most one."""
+"""Iterative graph algorithms. Progress is stored as they go, so a lost executor repeats little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups
 from cartlake.sources.scratch import materialize
 
+# Iterations within one plan share the shuffles of the graph itself.
+ITERATIONS_PER_CHECKPOINT = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the links ``a``, ``b``: the smallest node of its ``component``.
@@ -26,30 +30,28 @@ def basket_page_rank(sized: DataFrame, iterations: int, damping: float = 0.85) -
     """Each ``member``'s PageRank ``score``, a link weighing as many baskets as its ends share.
 
     ``sized`` is the result of :func:`cartlake.operators.baskets.in_company`. The links are never
-    built: members pay into their baskets, collect each basket's sum and take back what they paid
-    themselves, which is linear in the memberships.
+    built. Members pay into a pot per basket and each collects the whole pot, which is linear in
+    the memberships. A private pot with a negative yield takes back what a member paid itself.
     """
     nodes = sized.groupBy("member").agg(
         F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight")
     )
-    nodes = materialize(nodes)
-    uniform = 1 / max(nodes.count(), 1)
-    incidence = sized.select("basket", "member")
-    payment = F.col("score") / F.col("weight")
-
-    scores = nodes.withColumn("score", F.lit(uniform))
-    for _ in range(iterations):
-        paid = incidence.join(scores.select("member", payment.alias("payment")), "member")
-        pots = paid.groupBy("basket").agg(F.sum("payment").alias("pot"))
-        collected = join_groups(incidence, pots, ["basket"]).groupBy("member")
-        from_others = F.col("collected") - F.col("n_baskets") * payment
-        scores = materialize(
-            collected.agg(F.sum("pot").alias("collected"))
-            .join(scores, "member")
-            .withColumn("score", (1 - damping) * uniform + damping * from_others)
-            .drop("collected")
-        )
-    return scores.select("member", "score")
+    shared = join_groups(sized, nodes, ["member"]).withColumn("yield", F.lit(1))
+    private = nodes.withColumns({"owner": F.col("member"), "yield": -F.col("n_baskets")})
+    pot = ["basket", "owner"]
+    stakes = materialize(union_all([shared, private]).select(*pot, "member", "weight", "yield"))
+    members = stakes.where(F.col("owner").isNotNull()).select("member")
+    uniform = 1 / max(members.count(), 1)
+
+    paid_in = F.sum(F.col("score") / F.col("weight")).alias("paid_in")
+    score = (1 - damping) * uniform + damping * F.sum(F.col("paid_in") * F.col("yield"))
+    scores = members.withColumn("score", F.lit(uniform))
+    for done in range(1, iterations + 1):
+        pots = join_groups(stakes, scores, ["member"]).groupBy(*pot).agg(paid_in)
+        scores = join_groups(stakes, pots, pot).groupBy("member").agg(score.alias("score"))
+        if done % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return scores
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -73,5 +75,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is on no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
-    degrees = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where("has_parent = 1 AND n > 1").isEmpty()
+    unsettled = (F.max("has_parent") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

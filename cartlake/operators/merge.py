@@ -16,81 +16,76 @@ SLICE = "slice"
 
 @dataclass(frozen=True)
 class Merge:
-    """A load that has been compared with its table, and can now be applied to it."""
+    """What a load changes: the ``partitions`` to rewrite, and the ``rows`` they then hold."""
 
-    table: VersionedTable
-    keys: Sequence[str]
-    changes: DataFrame
+    rows: DataFrame
     partitions: set[str]
     n_inserted: int
     n_replaced: int
     n_stale: int
 
-    def merged_rows(self, delete_where: Column | None = None) -> DataFrame:
-        """What the changed partitions hold once the load is applied."""
-        written = self.changes if delete_where is None else self.changes.where(~delete_where)
-        if not self.table.exists:
-            return written
-        stored = self.table.read(self.partitions)
-        if self.n_replaced:
-            stored = join_groups(stored, self.changes.select(*self.keys), self.keys, "left_anti")
-        return stored.unionByName(written)
 
-
-def plan_merge(
+def upsert(
     table: VersionedTable,
-    load: DataFrame,
+    changes: DataFrame,
     keys: Sequence[str],
-    version: Sequence[str] | None = None,
+    delete_where: Column | None = None,
+    notes: dict | None = None,
+) -> None:
+    """Let each row of ``changes`` replace the stored row of its key, in one commit with ``notes``.
+
+    Rows that match ``delete_where`` remove their key instead. A row may belong to another
+    partition than the one it replaces; where it cannot, name the partition column among the
+    ``keys`` and the other partitions are not searched. ``changes`` is read several times.
+    """
+    touched = changes.select(table.partition_by)
+    if table.exists and table.partition_by not in keys:
+        replaced = join_groups(table.read(), changes.select(*keys), keys, "left_semi")
+        touched = touched.union(replaced.select(table.partition_by))
+    partitions = table.partitions_of(touched)
+    if partitions or notes or not table.exists:
+        written = changes if delete_where is None else changes.where(~delete_where)
+        rows = _beside_stored(written, table, partitions, without=changes.select(*keys))
+        table.replace(rows, partitions, notes=notes)
+
+
+def plan_merge(
+    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> Merge:
-    """Find the rows of ``load``, which has one per key, that would change the table.
+    """Compare a load of one row per key with the table, without changing the table yet.
 
-    A row replaces the stored row of its key if its ``version`` columns are greater, or always
-    if there are none. It may belong to another partition than the row it replaces. Where it
-    cannot, name the partition column among the ``keys``: then only the load's own partitions are
-    searched.
+    A row is inserted if its key is new, and replaces the stored one if its ``version`` columns
+    are greater. Otherwise it is stale.
     """
     compared = materialize(_compare(table, load, keys, version))
     changed = F.col("_action") != "stale"
-    found = compared.agg(
-        *(F.count_if(F.col("_action") == a).alias(a) for a in ("insert", "replace", "stale")),
-        F.collect_set(F.when(changed, table.partition_name())).alias("entered"),
-        F.collect_set(F.when(changed, F.col("_stored_in"))).alias("left"),
+    *counts, entered, left = compared.agg(
+        *(F.count_if(F.col("_action") == action) for action in ("insert", "replace", "stale")),
+        F.collect_set(F.when(changed, table.partition_name())),
+        F.collect_set(F.when(changed, F.col("_stored_in"))),
     ).first()
-    return Merge(
-        table=table,
-        keys=keys,
-        changes=compared.where(changed).select(*load.columns),
-        partitions={*found.entered, *found.left},
-        n_inserted=found["insert"],
-        n_replaced=found["replace"],
-        n_stale=found["stale"],
-    )
+    partitions = {*entered, *left}
+    changes = compared.where(changed).select(*load.columns)
+    replaced = compared.where(F.col("_action") == "replace").select(*keys) if left else None
+    return Merge(_beside_stored(changes, table, partitions, without=replaced), partitions, *counts)
 
 
-def upsert(
-    table: VersionedTable,
-    load: DataFrame,
-    keys: Sequence[str],
-    *,
-    version: Sequence[str] | None = None,
-    delete_where: Column | None = None,
-    notes: dict | None = None,
+def merge_newer(
+    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> Merge:
-    """Apply a load as :func:`plan_merge` describes, in one commit together with ``notes``.
-
-    Rows of the load that match ``delete_where`` remove their key instead. A load that brings
-    nothing new writes nothing.
-    """
+    """Apply :func:`plan_merge`. A load that brings nothing new writes nothing."""
     merge = plan_merge(table, load, keys, version)
-    if merge.partitions or notes or not table.exists:
-        table.replace(merge.merged_rows(delete_where), merge.partitions, notes=notes)
+    if merge.partitions or not table.exists:
+        table.replace(merge.rows, merge.partitions)
     return merge
 
 
-def insert_missing(table: VersionedTable, load: DataFrame, keys: Sequence[str]) -> Merge:
+def insert_missing(table: VersionedTable, load: DataFrame, keys: Sequence[str]) -> None:
     """Add the rows of ``load`` whose key is not stored yet, and leave stored rows as they are."""
-    return upsert(table, load, keys, version=keys)
+    if table.exists:
+        merge_newer(table, load, keys, version=keys)
+    else:
+        table.replace(load)
 
 
 def load_time_slice(
@@ -116,23 +111,29 @@ def load_time_slice(
     return table
 
 
+def _beside_stored(
+    rows: DataFrame, table: VersionedTable, partitions: set[str], without: DataFrame | None
+) -> DataFrame:
+    """The given rows plus those stored in ``partitions``, less the stored keys in ``without``."""
+    if not table.exists:
+        return rows
+    stored = table.read(partitions)
+    if without is not None:
+        stored = join_groups(stored, without, without.columns, "left_anti")
+    return stored.unionByName(rows)
+
+
 def _compare(
-    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str] | None
+    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
     """The load, with each row's ``_action`` and the partition its key is ``_stored_in``."""
-    if not table.exists:
-        return load.withColumns(
-            {"_stored_in": F.lit(None).cast("string"), "_action": F.lit("insert")}
-        )
-    searched = table.partitions_of(load) if table.partition_by in keys else None
-    stored = table.read(searched).select(
-        *keys,
-        table.partition_name().alias("_stored_in"),
-        F.struct(*(version or ())).alias("_stored_version"),
+    stored = (table.read() if table.exists else load.limit(0)).select(
+        *keys, table.partition_name().alias("_stored_in"), F.struct(*version).alias("_stored")
     )
-    is_newer = F.struct(*version) > F.col("_stored_version") if version else F.lit(True)
     action = (
-        F.when(F.col("_stored_in").isNull(), "insert").when(is_newer, "replace").otherwise("stale")
+        F.when(F.col("_stored_in").isNull(), "insert")
+        .when(F.struct(*version) > F.col("_stored"), "replace")
+        .otherwise("stale")
     )
     joined = join_groups(load, stored, keys, "left")
     return joined.select(*load.columns, "_stored_in", action.alias("_action"))

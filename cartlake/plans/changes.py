@@ -23,7 +23,7 @@ from cartlake.functions.times import (
 from cartlake.operators import ordered
 from cartlake.operators.cleaning import deduplicate
 from cartlake.operators.frames import union_all
-from cartlake.operators.merge import upsert
+from cartlake.operators.merge import merge_newer
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_UPDATES, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
@@ -69,7 +69,7 @@ class OrderStore:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a load of the feed. How the feed is cut into loads does not affect the outcome."""
-        upsert(self.table, _by_month(latest_changes(updates)), ORDERS.key, version=VERSION)
+        merge_newer(self.table, _by_month(latest_changes(updates)), ORDERS.key, VERSION)
 
     def orders(self) -> DataFrame:
         """The current version of every order that is not deleted."""

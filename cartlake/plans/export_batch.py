@@ -19,7 +19,7 @@ from cartlake.plans.stages import Batch, RunRecord
 from cartlake.session import run_together
 from cartlake.sources.exports import read_export
 from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Table
-from cartlake.sources.zones import Lake, publish_delivery, read_table, write_table
+from cartlake.sources.zones import publish_delivery, read_table, write_table
 
 ITEMS_TABLE = "exported_items"
 ORDERS_TABLE = "exported_orders"

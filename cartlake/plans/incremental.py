@@ -113,7 +113,7 @@ class ItemLoader:
             write_table(report, self._run_path("report", label))
 
         notes = {"runs": [*self.runs, label]}
-        self.table.replace(merge.merged_rows(), merge.partitions, notes=notes, check=write_report)
+        self.table.replace(merge.rows, merge.partitions, notes=notes, check=write_report)
 
     def _plan(self, taken: DataFrame) -> Merge:
         items = taken.select(*LANDED_ITEMS.columns, "file_id")
@@ -152,10 +152,10 @@ def scheduled_landing_runs(
     return amounts_as_double(loader.reports())
 
 
-def add_monthly_items(table: VersionedTable, items: DataFrame, orders: DataFrame) -> Merge:
+def add_monthly_items(table: VersionedTable, items: DataFrame, orders: DataFrame) -> None:
     """Add the items that are not stored yet, each to the month in which it was bought."""
     months = orders.select("order_id", month_of(PURCHASED).alias("purchase_month"))
-    return insert_missing(table, items.join(months, "order_id", "left"), ORDER_ITEMS.key)
+    insert_missing(table, items.join(months, "order_id", "left"), ORDER_ITEMS.key)
 
 
 def merge_late_items(
@@ -189,8 +189,7 @@ def merge_late_items(
         .when(n_added > 0, "updated")
         .otherwise("untouched")
     )
+    report = months.withColumns({"n_added": n_added, "action": action})
     return amounts_as_double(
-        months.select(
-            "purchase_month", "n_before", n_added.alias("n_added"), "revenue", action.alias("action")
-        )
+        report.select("purchase_month", "n_before", "n_added", "revenue", "action")
     )

@@ -48,7 +48,8 @@ def combine_buyer_sketches(sketches: DataFrame) -> DataFrame:
             F.sum("n_orders").alias("n_orders"),
             F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
         )
-        .select(level.alias("level"), "customer_state", "purchase_year", "n_orders", "approx_buyers")
+        .select(level.alias("level"), "*")
+        .drop("totalled")
     )
 
 

@@ -38,10 +38,12 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     for states and 1 for categories. Orders and buyers are counted exactly in each row.
     """
     tables = Tables(spark, data_dir)
-    items = tables.items("product_id", "price").join(tables.products(CATEGORY), "product_id", "left")
+    items = tables.items("product_id", "price")
+    items = items.join(tables.products(CATEGORY), "product_id", "left")
     # An order has one year, state and buyer, and only its categories vary. Settling those per
     # order first makes orders countable by row, and spares the items an eightfold expansion.
-    per_order = items.groupingSets([["order_id", CATEGORY], ["order_id"]], "order_id", CATEGORY).agg(
+    with_and_without = [["order_id", CATEGORY], ["order_id"]]
+    per_order = items.groupingSets(with_and_without, "order_id", CATEGORY).agg(
         F.grouping(CATEGORY).alias("all_categories"),
         F.count("*").alias("n_items"),
         total("price").alias("revenue"),

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 JOB_SETTINGS = {
-    # Split a hot join key even when the aggregation after the join then needs its own shuffle.
+    # Split a hot join key early, and even when the aggregation after it then needs a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -23,12 +24,24 @@ CLUSTER_SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
-    # A local folder is listed faster than a task starts, so one task per folder only costs time.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
-    # Keeps all cores busy when a small table is written to many partition folders.
+    # Partition sizes in proportion to what one machine handles, so that all its cores get work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # The local file system keeps checksums of its own, and its other API forks for each rename.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
+# On one machine these default to its number of cores; more tasks would only cost time.
+PER_CORE_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def build_session(
     app_name: str = "cartlake", master: str | None = None, settings: dict[str, str] | None = None
@@ -59,8 +72,11 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_job_settings(spark: SparkSession) -> None:
     """Give the session the jobs' defaults, leaving alone whatever its owner has set."""
-    defaults = JOB_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
-    for key, value in defaults.items():
+    defaults = CLUSTER_SETTINGS
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = LOCAL_SETTINGS | dict.fromkeys(PER_CORE_SETTINGS, cores)
+    for key, value in (JOB_SETTINGS | defaults).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

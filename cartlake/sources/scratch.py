@@ -20,15 +20,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[root]}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, store them as a scratch table and read them back.
 
     This cuts the lineage like a checkpoint. Later steps also get column pruning and the true
-    size of the result, by which Spark decides whether it may be broadcast.
+    size of the result, by which Spark decides whether it may be broadcast. The rows are read
+    back in the session ``reader``, or else in their own.
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.times import hours, month_of, slice_start
 from cartlake.operators.frames import union_all
 from cartlake.operators.merge import upsert
+from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake
@@ -45,7 +46,7 @@ def start_order_bundles(
             keys = [*ADDRESS, "first_purchase", "month"]
             changes = _changed_bundles(table, batch).withColumn("month", month_of("first_purchase"))
             emptied = F.col("n_orders") == 0
-            upsert(table, changes, keys, delete_where=emptied, notes={"batch": batch_id})
+            upsert(table, materialize(changes), keys, emptied, notes={"batch": batch_id})
 
     return start_query(purchases, lake.checkpoint(TABLE), write, every=every)
 

@@ -62,7 +62,8 @@ def start_query(
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         # Stored first: every further action on the batch would run its stateful operators again.
-        write_batch(materialize(batch), batch_id)
+        # It is read back in the caller's session, as the query's own has adaptive execution off.
+        write_batch(materialize(batch, stream.sparkSession), batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -107,8 +107,9 @@ def _event_time(time: str) -> Column:
 def _outcomes(joined: DataFrame, spread: int) -> DataFrame:
     """One row per item, and one per order of which no copy found an item."""
     outcome = F.when(all_known("order_id"), "matched").otherwise("item_only").alias("outcome")
+    order_id = F.col("item_of").alias("order_id")
     items = joined.where(all_known("item_of")).select(
-        F.col("item_of").alias("order_id"), "order_item_id", outcome, PURCHASED, "landed_at", "price"
+        order_id, "order_item_id", outcome, PURCHASED, "landed_at", "price"
     )
     # The copies of an order expire together, so those without an item are all in one batch.
     lonely_orders = (

@@ -20,20 +20,20 @@ PREFIXES = ["", "01001", "1001", *(f"0200{n}" for n in range(9))]
 STATES = ["SP"] * 9 + ["RJ", "RJ", "sp", "SP\n", "", "SÃO", None]
 CATEGORIES = ["casa", "casa", "Casa", "mesa", "sem tradução", "", None]
 CARRIERS = ["alfa", "alfa", "alfa", "beta", "Beta", "", None]
-STATUSES = ["delivered"] * 3 + ["approved"] * 3 + ["shipped", "canceled", "Delivered", "deleted", None]
+STATUSES = ["delivered", "approved"] * 3 + ["shipped", "canceled", "Delivered", "deleted", None]
 CITIES = [
-    "São Paulo", "sao paulo", "SÃO  PAULO\t", "sao paolo", "sao pauloxyz", "sao 😀aulo",
-    "IRATI Ç", " ", "\u001f", "", None,
+    "São Paulo", "sao paulo", "SA\N{COMBINING TILDE}O\N{NO-BREAK SPACE} PAULO\t", "sao paolo",
+    "sao pauloxyz", "sao 😀aulo", "IRATI Ç", "\N{EM SPACE}", "\x1f", "", None,
 ]
-AMOUNTS = ["10.00", "10.00", "10.01", "0.01", "0.00", "-3.50", "99.99", "33.33", "9999999999.99", None]
+AMOUNTS = ["10", "10", "10.01", "0.01", "0", "-3.50", "99.99", "33.33", "9999999999.99", None]
 MESSAGES = [
     "Não chegou!", "NÃO chegou, não", "produto ótimo", "muito bom\nmuito bom", 'veio "quebrado" \\',
     "produto quebrado 😀 2x", " ", "\t", "", None,
 ]
 INTEGER_TEXTS = ["1", "2", " 3 ", "03", "-4", "+5", "1.0", "1234567890", "١", "7\n", "", None]
 AMOUNT_TEXTS = [
-    "12.50", " 7 ", "-0.5", "1234567890123456.78", "12345678901234567", "1.999", ".5", "5.", "12,50",
-    "1e3", "NaN", "\t1", "  ", None,
+    "12.50", " 7 ", "-0.5", "1234567890123456.78", "12345678901234567", "1.999", ".5", "5.",
+    "12,50", "1e3", "NaN", "\t1", "  ", None,
 ]
 TIME_TEXTS = [
     "2022-03-13 02:30:00", "2022-08-01 10:00:00", " 2022-09-20 00:00:00 ", "2022-08-05 23:59:59",
@@ -44,11 +44,13 @@ TIME_TEXTS = [
 
 # Moments on the boundaries that jobs cut at, and one that New York's clocks skip.
 PURCHASE_TIMES = [
-    "1969-12-31 23:00", "2021-01-01", "2021-01-28 23:59:59.999999", "2021-12-31 18:00", "2022-01-01",
-    "2022-03-13 02:30", "2022-03-15", "2022-06-30 18:00", "2022-07-01", "2022-09-15", "2022-11-24",
-    "2022-12-01", "2022-12-31 18:00",
+    "1969-12-31 23:00", "2021-01-01", "2021-01-28 23:59:59.999999", "2021-12-31 18:00",
+    "2022-01-01", "2022-03-13 02:30", "2022-03-15", "2022-06-30 18:00", "2022-07-01",
+    "2022-09-15", "2022-11-24", "2022-12-01", "2022-12-31 18:00",
+]
+CHANGE_TIMES = [
+    "2022-12-31", "2023-01-10", "2023-01-15", "2023-01-16", "2023-02-01", "2023-03-12 02:30",
 ]
-CHANGE_TIMES = ["2022-12-31", "2023-01-10", "2023-01-15", "2023-01-16", "2023-02-01", "2023-03-12 02:30"]
 SPANS = [
     timedelta(0), timedelta(hours=6), timedelta(hours=6, microseconds=1), timedelta(hours=1),
     timedelta(days=1), timedelta(days=5), timedelta(days=30), timedelta(microseconds=-1),
@@ -87,7 +89,8 @@ class AwkwardMarketplace:
 
     def _repeated(self, rows: list[dict]) -> list[dict]:
         """The rows in any order, some twice, and one so often that it makes up a third."""
-        rows = rows + self.random.sample(rows, len(rows) // 8) + [self.pick(rows)] * (len(rows) // 2)
+        twice = self.random.sample(rows, len(rows) // 8)
+        rows = rows + twice + [self.pick(rows)] * (len(rows) // 2)
         return self.random.sample(rows, len(rows))
 
     def _key(self, keys: list[str], nullable: bool = False) -> str | None:
@@ -227,7 +230,7 @@ class AwkwardMarketplace:
                 "file_id": next(file_ids),
                 "dataset": dataset,
                 "file_name": "export.csv",
-                "landed_at": self.pick(["2023-01-01 05:59", "2023-01-01 06:00", "2023-01-02 00:00"]),
+                "landed_at": self.pick(["2023-01-01 05:59", "2023-01-01 06:00", "2023-01-02"]),
                 "content": content,
             }
             for dataset, content in contents
@@ -235,16 +238,17 @@ class AwkwardMarketplace:
 
     def _csv(self, dataset: Table) -> str:
         declared = list(dataset.columns)
-        header = self.pick(
-            [declared, declared, declared[::-1], declared[:-1], [*declared, "sales.channel", "file_id"]]
-        )
+        extended = [*declared, "sales.channel", "file_id"]
+        header = self.pick([declared, declared, declared[::-1], declared[:-1], extended])
         records = [header]
         for key in self.random.sample(range(16), self.pick([0, 12, 12, 12, 12])):
             fields = [self._landed_value(dataset, name, key) for name in header]
-            records += self.pick([[fields]] * 6 + [[fields, fields], [fields[:-1]], [[*fields, ""]]])
+            repeated, too_short, too_long = [fields, fields], [fields[:-1]], [[*fields, ""]]
+            records += self.pick([[fields]] * 6 + [repeated, too_short, too_long])
         ending = self.pick(["\n", "\r\n"])
-        lines = [",".join(map(self._csv_field, record)) + ending * self.pick([1, 1, 2]) for record in records]
-        text = self.pick(["", "﻿"]) + "".join(lines)
+        lines = (",".join(map(self._csv_field, record)) for record in records)
+        body = "".join(line + ending * self.pick([1, 1, 2]) for line in lines)
+        text = self.pick(["", "\N{BYTE ORDER MARK}"]) + body
         return self.pick([text, text.rstrip("\r\n")])
 
     def _landed_value(self, dataset: Table, name: str, key: int) -> str | None:

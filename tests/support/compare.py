@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
-from decimal import Decimal
+from numbers import Number
 from pathlib import Path
 
 import duckdb
@@ -44,8 +44,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | int | Decimal)]
-    numbers = [f"{float(value) + 0.0:.9e}" for value in row if isinstance(value, float | int | Decimal)]
+    """Numbers come last and shortened, so that their final digits do not decide the order."""
+    exact = [repr(value) for value in row if not isinstance(value, Number)]
+    numbers = [f"{float(value) + 0.0:.9e}" for value in row if isinstance(value, Number)]
     return exact, numbers, [value is None for value in row]
 
 

@@ -40,7 +40,8 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write every source table into a folder and return it; tables not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SOURCE_TABLES | rows:
-        pq.write_table(arrow_table(SOURCE_TABLES[name], rows.get(name, ())), folder / f"{name}.parquet")
+        table = arrow_table(SOURCE_TABLES[name], rows.get(name, ()))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -13,7 +13,8 @@ from tests.support.compare import assert_same_rows, sql_rows
 
 
 def baskets_of(column, data_dir):
-    sql = f"SELECT list(DISTINCT {column}) FROM order_items WHERE {column} NOT NULL GROUP BY order_id"
+    known = f"FROM order_items WHERE {column} NOT NULL"
+    sql = f"SELECT list(DISTINCT {column}) {known} GROUP BY order_id"
     return [members for (members,) in sql_rows(sql, data_dir)]
 
 
@@ -48,12 +49,13 @@ def test_frequent_sets_are_exact(spark, random_baskets, min_baskets, max_size):
         for members in combinations(basket, size)
     )
     found = baskets.frequent_sets(as_memberships(spark, random_baskets), min_baskets, max_size)
-    assert_same_rows(found, [(list(members), n) for members, n in counts.items() if n >= min_baskets])
+    assert_same_rows(found, [(list(kit), n) for kit, n in counts.items() if n >= min_baskets])
 
 
 def test_neighbour_counts_are_exact(spark, random_baskets):
     found = baskets.neighbour_counts(baskets.in_company(as_memberships(spark, random_baskets)))
-    assert_same_rows(found, [(m, len(others)) for m, others in link_weights(random_baskets).items()])
+    links = link_weights(random_baskets)
+    assert_same_rows(found, [(member, len(others)) for member, others in links.items()])
 
 
 def test_a_basket_with_billions_of_pairs_counts_in_full(spark):
@@ -69,7 +71,8 @@ def test_a_basket_with_billions_of_pairs_counts_in_full(spark):
 
 def test_components_follow_chains_of_any_length(spark):
     chain = random.Random(2).sample(range(10, 160), 150)
-    links = spark.createDataFrame([*pairwise(chain), (3, 1), (3, 2), (2, 1), (5, 5)], "a int, b int")
+    triangle, loop = [(3, 1), (3, 2), (2, 1)], [(5, 5)]
+    links = spark.createDataFrame([*pairwise(chain), *triangle, *loop], "a int, b int")
     expected = [*((node, 10) for node in chain), (1, 1), (2, 1), (3, 1)]
     assert_same_rows(graph.connected_components(links), expected)
 

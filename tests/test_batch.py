@@ -35,8 +35,9 @@ def batch(spark, tmp_path, lake):
 def test_running_twice_delivers_the_latest_readable_export_once(spark, batch, lake):
     batch.run()
     batch.run()
+    sellers = batch.delivered(landed.SELLER_TABLE)
     assert_same_rows(
-        batch.delivered(landed.SELLER_TABLE).select("seller_id", "seller_state", "revenue", "n_late"),
+        sellers.select("seller_id", "seller_state", "revenue", "n_late"),
         [("s1", "SP", Decimal(17), 2), (None, None, Decimal(4), 0)],
     )
     assert batch.delivered(landed.CARRIER_TABLE).collect() == [("alfa", "s1", 1, 17, 1, 1, 1, 45)]

@@ -38,9 +38,7 @@ def test_every_record_ends_up_valid_rejected_or_duplicate(spark):
         .transform(cleaning.handle_nulls, ["order_id"], {"city": "unknown"}),
         {"positive": F.col("price") > 0},
     )
-    assert_same_rows(
-        valid, [(1, "01001", "sao paulo", Decimal("10.50")), (2, "20010", "unknown", Decimal("5.25"))]
-    )
+    assert_same_rows(valid, [(1, "01001", "sao paulo", 10.5), (2, "20010", "unknown", 5.25)])
     assert_same_rows(
         rejects.select(cleaning.reasons_text()),
         [("bad_price,positive",), ("bad_order_id,positive",), ("missing_order_id",)],
@@ -122,8 +120,8 @@ def test_a_join_that_multiplies_items_is_not_delivered(spark, awkward_dir, lake)
 def test_a_load_is_held_only_above_the_limit(spark, tmp_path, lake):
     keys = {"order_id": "o", "seller_id": "s", "product_id": "p"}
     items = [
-        {**keys, "order_item_id": month * 100 + n, "price": n - faulty, "landed_at": f"2022-0{month}-09"}
-        for month, faulty in ((1, 3), (2, 4))
+        {**keys, "order_item_id": first + n, "price": n - n_negative, "landed_at": day}
+        for day, first, n_negative in (("2022-01-31", 0, 3), ("2022-02-01", 100, 4))
         for n in range(100)
     ]
     data = write_tables(

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.times import moment
 from cartlake.reports import estimates
 from cartlake.sources.zones import read_table
@@ -45,7 +46,7 @@ def test_sketches_stay_small_and_count_a_returning_buyer_once(spark):
     orders = spark.range(600_000).select(
         F.lit("SP").alias("customer_state"),
         (F.col("id") % 200_003).cast("string").alias("customer_unique_id"),
-        F.add_months(moment("2022-01-01"), (F.col("id") % 3).cast("int")).alias(estimates.PURCHASED),
+        F.add_months(moment("2022-01-01"), (F.col("id") % 3).cast("int")).alias(PURCHASED),
     )
     sketches = estimates.monthly_buyer_sketches(orders)
     assert all(len(row.buyers) < 40_000 for row in sketches.collect())
@@ -102,10 +103,9 @@ def test_best_sellers_are_found_among_more_values_than_the_sketch_tracks(spark,
 
 def test_the_sample_has_five_percent_of_each_carrier_with_all_items(spark, data_dir, lake):
     sample = estimates.audit_sample(spark, data_dir, lake.root).collect()
-    sizes = dict(sql_rows("SELECT carrier, count(DISTINCT order_id) FROM shop_orders GROUP BY 1", data_dir))
-    n_items = dict(
-        sql_rows("SELECT order_id, count(DISTINCT order_item_id) FROM order_items GROUP BY 1", data_dir)
-    )
+    per_carrier = "SELECT carrier, count(DISTINCT order_id) FROM shop_orders GROUP BY 1"
+    per_order = "SELECT order_id, count(DISTINCT order_item_id) FROM order_items GROUP BY 1"
+    sizes, n_items = dict(sql_rows(per_carrier, data_dir)), dict(sql_rows(per_order, data_dir))
     drawn = Counter(row.carrier for row in sample)
     assert drawn == {carrier: math.ceil(size / 20) for carrier, size in sizes.items()}
     for row in sample:
@@ -117,7 +117,8 @@ def test_the_sample_has_five_percent_of_each_carrier_with_all_items(spark, data_
 
 def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, sample_dir, tmp_path):
     def drawn(data_dir, seed):
-        return {row.order_id for row in estimates.audit_sample(spark, data_dir, seed=seed).collect()}
+        sample = estimates.audit_sample(spark, data_dir, seed=seed)
+        return {row.order_id for row in sample.collect()}
 
     orders = pq.read_table(Path(sample_dir, "shop_orders.parquet")).to_pylist()
     reversed_dir = write_tables(tmp_path, shop_orders=orders[::-1])

@@ -26,7 +26,7 @@ def applied(spark, expression, values):
         ),
         (
             formats.read_time,
-            {"2022-03-13 02:30:00": datetime(2022, 3, 13, 2, 30), "0001-01-01 00:00:00": datetime.min},
+            {str(time): time for time in (datetime(2022, 3, 13, 2, 30), datetime.min)},
             ["2022-02-30 00:00:00", "2022-01-01 24:00:00", "0000-01-01 00:00:00", "2022-01-01"],
         ),
         (
@@ -48,7 +48,8 @@ def test_normalizing_folds_case_accents_and_white_space_once_and_for_all(spark):
         " \N{EM SPACE}": None,
     }
     assert applied(spark, text.normalized, expected) == expected
-    assert applied(spark, lambda value: text.normalized(text.normalized(value)), expected) == expected
+    twice = applied(spark, lambda value: text.normalized(text.normalized(value)), expected)
+    assert twice == expected
 
 
 def test_terms_are_distinct_words_and_pairs(spark):

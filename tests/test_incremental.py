@@ -10,7 +10,7 @@ from cartlake.equivalent_sql import equivalent_sql
 from cartlake.errors import AuditFailure
 from cartlake.functions.times import month_of
 from cartlake.operators import compaction
-from cartlake.operators.merge import load_time_slice, upsert
+from cartlake.operators.merge import load_time_slice, merge_newer, upsert
 from cartlake.plans.changes import OrderStore, OrderSummary, upsert_orders
 from cartlake.plans.incremental import ItemLoader, add_monthly_items
 from cartlake.sources import files
@@ -33,19 +33,29 @@ def fail_commits(patch):
     patch.setattr(files, "create_json", create_unless_commit)
 
 
-def test_an_upsert_moves_deletes_and_ignores_stale_rows(spark, lake):
-    def load(*rows):
+class TestMerging:
+    def load(self, spark, *rows):
         return spark.createDataFrame(rows, "key string, edition int, part int")
 
-    table = VersionedTable(spark, lake.clean("table"), "part")
-    upsert(table, load(("moved", 1, 1), ("gone", 1, 2), ("fresh", 5, 3), (None, 1, 4)), ["key"])
-    untouched = table.folders(["3"])
-    changes = load(("moved", 2, 4), ("gone", 9, 2), ("fresh", 4, 3), (None, 2, 4), ("new", 1, 5))
-    merge = upsert(table, changes, ["key"], version=["edition"], delete_where=F.col("edition") == 9)
-    assert (merge.n_inserted, merge.n_replaced, merge.n_stale) == (1, 3, 1)
-    assert_same_rows(table.read(), [("moved", 2, 4), ("fresh", 5, 3), (None, 2, 4), ("new", 1, 5)])
-    assert table.partitions == {"3", "4", "5"}
-    assert table.folders(["3"]) == untouched
+    @pytest.fixture
+    def table(self, spark, lake):
+        table = VersionedTable(spark, lake.clean("table"), "part")
+        table.replace(self.load(spark, ("a", 5, 1), ("b", 5, 2), ("c", 5, 3), (None, 5, 4)))
+        return table
+
+    def test_an_upsert_moves_replaces_and_deletes(self, spark, table):
+        changes = self.load(spark, ("a", 1, 4), ("b", 0, 2), (None, 1, 4), ("unknown", 0, 4))
+        upsert(table, changes, ["key"], delete_where=F.col("edition") == 0)
+        assert_same_rows(table.read(), [("a", 1, 4), ("c", 5, 3), (None, 1, 4)])
+        assert table.partitions_changed_since(table.as_of(1)) == {"1", "2", "4"}
+
+    def test_a_merge_takes_only_newer_rows(self, spark, table):
+        load = self.load(spark, ("a", 6, 4), ("b", 5, 9), ("c", 4, 3), (None, 6, 4), ("d", 1, 5))
+        merge = merge_newer(table, load, ["key"], ["edition"])
+        assert (merge.n_inserted, merge.n_replaced, merge.n_stale) == (1, 2, 2)
+        kept = [("b", 5, 2), ("c", 5, 3)]
+        assert_same_rows(table.read(), [("a", 6, 4), *kept, (None, 6, 4), ("d", 1, 5)])
+        assert table.partitions_changed_since(table.as_of(1)) == {"1", "4", "5"}
 
 
 class TestTimeSlices:
@@ -85,11 +95,12 @@ def test_late_items_rewrite_only_their_month(spark, lake):
 
     def add(*keys):
         items = frame(spark, ORDER_ITEMS, [dict(zip(ORDER_ITEMS.key, key)) for key in keys])
-        return add_monthly_items(table, items, orders)
+        add_monthly_items(table, items, orders)
 
     add(("january", 1), ("february", 1))
     february = table.folders(["2022-02-01"])
-    assert add(("january", 2), ("february", 1)).partitions == {"2022-01-01"}
+    add(("january", 2), ("february", 1))
+    assert table.partitions_changed_since(table.as_of(1)) == {"2022-01-01"}
     assert table.folders(["2022-02-01"]) == february
 
     before = data_files(table.path)

@@ -18,7 +18,8 @@ def comparisons(request, spark):
     def compare(name, data_dir):
         assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -81,12 +81,16 @@ def test_conversion_quarantines_what_it_cannot_bind_and_replaces_on_rerun(spark,
     assert_same_rows(staged, [(1, "alfa", None, "o1"), (2, None, "app", "o4")])
     assert_same_rows(
         read_table(spark, lake.quarantine("orders_malformed")).drop("header"),
-        [(1, "o2", "too_few_fields"), (1, "o3,a,b", "too_many_fields"), (3, "o5,o6", "unusable_header")],
+        [
+            (1, "o2", "too_few_fields"),
+            (1, "o3,a,b", "too_many_fields"),
+            (3, "o5,o6", "unusable_header"),
+        ],
     )
 
 
 def test_foreign_files_do_not_stop_the_others(spark, tmp_path):
-    junk = ["", "\n\n", '"', "\x00\x01\x02", "A,a\n1,2", ",,\n1,2,3", '{"json": [1, 2]}', "," * 30_000]
+    junk = ["", "\n\n", '"', "\x00\x01\x02", "A,a\n1,2", ",,\n1,2,3", '{"a": [1, 2]}', "," * 30_000]
     archive = [archive_row(number, "orders", content) for number, content in enumerate(junk)]
     archive += [archive_row(100, "orders", "order_id\no1"), archive_row(101, "other", "x\n1")]
     data = write_tables(tmp_path, landing_files=archive)

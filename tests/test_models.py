@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -35,10 +36,23 @@ FROM order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (cu
 WHERE buyer NOT NULL AND product_id NOT NULL AND is_past NOT NULL
 """
 
+HISTORIES = """
+SELECT list(product_id ORDER BY first_bought, product_id)
+FROM (
+    SELECT customer_unique_id AS buyer, product_id,
+           min((order_purchase_timestamp, order_item_id)) AS first_bought
+    FROM order_items JOIN shop_orders USING (order_id) JOIN shop_customers USING (customer_id)
+    WHERE buyer NOT NULL AND product_id NOT NULL AND order_purchase_timestamp < '2022-07-01'
+    GROUP BY ALL
+)
+GROUP BY buyer
+"""
+
 
 def area_under_curve(rows):
     """The chance that a positive row scores above a negative one; rows end in truth and score."""
-    positive, negative = (np.array([r[-1] for r in rows if r[-2] is truth]) for truth in (True, False))
+    positive = np.array([row[-1] for row in rows if row[-2]])
+    negative = np.array([row[-1] for row in rows if not row[-2]])
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
@@ -63,7 +77,7 @@ def test_late_deliveries_are_told_from_punctual_ones(spark, sample_dir, lake):
 
 def test_predicted_days_beat_the_median(spark, sample_dir):
     rows = predict_delivery_days(spark, sample_dir).collect()
-    [(median,)] = sql_rows(f"SELECT median(lead_days) FROM ({DELIVERIES}) WHERE is_past", sample_dir)
+    median = np.median([days for _, past, days, _ in sql_rows(DELIVERIES, sample_dir) if past])
     error = sum(abs(row.lead_days - row.predicted_days) for row in rows)
     assert error <= 0.8 * sum(abs(row.lead_days - median) for row in rows)
 
@@ -76,7 +90,8 @@ def test_every_order_is_scored_without_seeing_its_outcome(
     spark, awkward_dir, tmp_path, job, truth, highest
 ):
     rows = job(spark, awkward_dir).collect()
-    expected = sql_rows(f"SELECT order_id, {truth} FROM ({DELIVERIES}) WHERE NOT is_past", awkward_dir)
+    unseen = f"SELECT order_id, {truth} FROM ({DELIVERIES}) WHERE NOT is_past"
+    expected = sql_rows(unseen, awkward_dir)
     assert_same_rows([row[:2] for row in rows], expected)
     assert all(0 <= row[2] <= highest for row in rows)
 
@@ -190,22 +205,27 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     )
     offers = recommend_products(spark, sample_dir).collect()
     assert len(offers) == 5 * len(past)
-    assert len({buyer for buyer, _, product in offers if product in later[buyer]}) > 1.3 * popular_hits
+    hits = {buyer for buyer, _, product in offers if product in later[buyer]}
+    assert len(hits) > 1.3 * popular_hits
 
 
 def test_recommendations_equal_scoring_every_product(spark, awkward_dir):
     past, _ = purchases(awkward_dir)
     buyers = {p: {b for b in past if p in past[b]} for p in set().union(*past.values())}
 
+    histories = sql_rows(HISTORIES, awkward_dir)
+    steps = Counter(frozenset(step) for (history,) in histories for step in pairwise(history))
+
     def merit(product, owned):
-        shared = {source: len(buyers[source] & buyers[product]) for source in owned}
-        shares = [n / (len(buyers[source]) + SHRINKAGE) for source, n in shared.items() if n >= 2]
-        return -max(shares, default=0), -len(buyers[product]), product
+        shares = [steps[frozenset((p, product))] / (len(buyers[p]) + SHRINKAGE) for p in owned]
+        return -max(shares), -len(buyers[product]), product
 
     expected = [
-        (buyer, position, best[-1])
+        (buyer, position, product)
         for buyer, owned in past.items()
-        for position, best in enumerate(sorted(merit(p, owned) for p in buyers.keys() - owned)[:5], 1)
+        for position, (*_, product) in zip(
+            range(1, 6), sorted(merit(product, owned) for product in buyers.keys() - owned)
+        )
     ]
     assert_same_rows(recommend_products(spark, awkward_dir), expected)
 
@@ -231,7 +251,8 @@ def test_buyers_who_are_all_alike_share_a_segment(spark, tmp_path):
     data = write_tables(
         tmp_path,
         shop_orders=[
-            {"order_id": k, "customer_id": k, "order_purchase_timestamp": "2022-01-01"} for k in keys
+            {"order_id": k, "customer_id": k, "order_purchase_timestamp": "2022-01-01"}
+            for k in keys
         ],
         shop_customers=[{"customer_id": k, "customer_unique_id": k} for k in keys],
         order_items=[

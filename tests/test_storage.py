@@ -54,7 +54,8 @@ def test_a_zone_table_may_come_from_any_spark_job(spark, lake):
 
 def test_an_export_loses_nothing(spark, lake):
     ids = ["", None, " padded ", 'a "quote", a \\', "two\nlines", "two\r\nlines", "#note", "😀"]
-    rows = [{"order_id": i, "price": "0.10", "landed_at": "0001-01-01 00:00:00.000001"} for i in ids]
+    exact = {"price": "0.10", "landed_at": "0001-01-01 00:00:00.000001"}
+    rows = [{"order_id": order_id, **exact} for order_id in ids]
     items = frame(spark, ORDER_ITEMS, rows)
     exports.write_export(items, lake.landing)
     assert_same_rows(exports.read_export(spark, lake.landing, ORDER_ITEMS), items.collect())

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartlake.errors import AuditFailure
+from cartlake.functions.delivery import PURCHASED
 from cartlake.session import CLUSTER_SETTINGS
 from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, Tables
 from cartlake.streaming import aggregates, alerts, bundles, ingest, matching
@@ -31,23 +32,20 @@ def die_after(patch, module, function_name):
     patch.setattr(module, function_name, write_and_die)
 
 
+@pytest.mark.parametrize("settings", [{}, CLUSTER_SETTINGS], ids=["heap state", "RocksDB state"])
 @pytest.mark.parametrize(
-    ("start", "table", "job", "settings"),
+    ("start", "table", "job"),
     [
-        (aggregates.start_slice_counts, aggregates.SLICE_COUNTS, aggregates.stream_slice_counts, {}),
-        (
-            aggregates.start_order_state,
-            aggregates.ORDER_STATE,
-            aggregates.stream_order_state,
-            CLUSTER_SETTINGS,
-        ),
+        (aggregates.start_slice_counts, aggregates.SLICE_COUNTS, aggregates.stream_slice_counts),
+        (aggregates.start_order_state, aggregates.ORDER_STATE, aggregates.stream_order_state),
     ],
 )
 def test_order_of_arrival_and_copies_across_batches_do_not_matter(
     spark, awkward_dir, lake, configure, start, table, job, settings
 ):
     configure(settings)
-    updates, feed = Tables(spark, awkward_dir).raw(ORDER_UPDATES), feed_of(spark, lake, ORDER_UPDATES)
+    updates = Tables(spark, awkward_dir).raw(ORDER_UPDATES)
+    feed = feed_of(spark, lake, ORDER_UPDATES)
     for number in range(2):
         feed.deliver(number, updates.where(F.pmod("update_id", F.lit(3)) != number))
         drain(start(feed.stream(), lake))
@@ -69,14 +67,14 @@ def test_alerts_follow_the_feeds_clock_and_can_be_withdrawn(spark, lake):
     assert alerted_after(2, ("a", "shipped", "2023-01-06"), ("b", "shipped", "2023-01-07")) == {"b"}
 
 
-def test_a_late_order_merges_two_bundles_once_even_if_its_batch_is_retried(spark, lake, monkeypatch):
+def test_a_late_order_merges_two_bundles_once_despite_a_retry(spark, lake, monkeypatch):
     address = {"customer_unique_id": "b", "customer_zip_code_prefix": "01001"}
     customers = frame(spark, CUSTOMERS, [{"customer_id": "c", **address}])
     feed = feed_of(spark, lake, ORDERS)
 
     def bundles_after(number, *hours):
         rows = [
-            {"order_id": str(h), "customer_id": "c", "order_purchase_timestamp": datetime(2022, 1, 1, h)}
+            {"order_id": str(hour), "customer_id": "c", PURCHASED: datetime(2022, 1, 1, hour)}
             for h in hours
         ]
         feed.deliver(number, frame(spark, ORDERS, rows))
@@ -94,7 +92,7 @@ def test_a_late_order_merges_two_bundles_once_even_if_its_batch_is_retried(spark
 class TestOrderItemMatch:
     def deliver(self, spark, lake, number, orders, items, last=False):
         streams = []
-        for table, time, rows in ((ORDERS, matching.PURCHASED, orders), (ORDER_ITEMS, "landed_at", items)):
+        for table, time, rows in ((ORDERS, PURCHASED, orders), (ORDER_ITEMS, "landed_at", items)):
             df = frame(spark, table, [dict(zip((*table.key, time), row)) for row in rows])
             feed = feed_of(spark, lake, table)
             feed.deliver(number, matching.with_last_heartbeat(df, time) if last else df)
@@ -110,7 +108,12 @@ class TestOrderItemMatch:
         items = [("a", 1, noon), ("c", 1, f"{evening}:00.000001")]
         assert_same_rows(
             self.deliver(spark, lake, 1, orders, items, last=True),
-            [("a", 1, "matched"), ("b", 1, "matched"), ("c", 1, "item_only"), ("c", None, "order_only")],
+            [
+                ("a", 1, "matched"),
+                ("b", 1, "matched"),
+                ("c", 1, "item_only"),
+                ("c", None, "order_only"),
+            ],
         )
 
     def test_a_row_beyond_the_allowed_lateness_is_reported(self, spark, lake):
