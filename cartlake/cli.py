@@ -18,6 +18,7 @@ from cartlake.plans.incremental import ItemLoader
 from cartlake.plans.stages import STAGES, Batch
 from cartlake.session import build_session
 from cartlake.sources import catalog
+from cartlake.sources.retention import superseded_folders
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake
 
@@ -35,7 +36,6 @@ OPTION_HELP = {
     "--time-column": "the column that places a row in its slice",
     "--start": "first moment of the range",
     "--end": "first moment after the range",
-    "--partition-by": "the table's partition column",
 }
 
 
@@ -94,10 +94,15 @@ def _load_slices(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge a versioned table's small files, and print the folders that it no longer uses."""
-    table = VersionedTable(spark, args.table, args.partition_by)
+    """Merge the small files of a versioned table."""
+    table = VersionedTable(spark, args.table)
     log.info("compacted %d partitions", len(compact(table)))
-    print(*table.superseded_folders(), sep="\n")
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that the lake no longer uses, for a retention job to remove."""
+    for folder in superseded_folders(spark, Lake.at(spark, args.lake)):
+        print(folder)
 
 
 def _describe(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -146,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load_items = command("load-items", _load_items, "--landing", "--lake", "--at")
     command("load-slices", _load_slices, "--source", "--table", "--time-column", "--start", "--end")
-    command("compact", _compact, "--table", "--partition-by")
+    command("compact", _compact, "--table")
+    command("superseded", _superseded, "--lake")
 
     describe = command("describe", _describe)
     describe.add_argument("folder")

@@ -81,6 +81,16 @@ def slice_label(time: ColumnOrName, width_hours: int = SLICE_HOURS) -> Column:
     return F.lpad((day * 100 + _slice_hour(time, width_hours)).cast("string"), 10, "0")
 
 
+def slice_number(time: ColumnOrName) -> Column:
+    """The time's slice as a running number, 0 being the first of 1970."""
+    return F.unix_date(day_of(time)) * (24 // SLICE_HOURS) + F.floor(F.hour(time) / SLICE_HOURS)
+
+
+def numbered_slice_start(number: ColumnOrName) -> Column:
+    """The start of the slice that has this :func:`slice_number`."""
+    return moment("1970-01-01") + hours((as_column(number) * SLICE_HOURS).cast("int"))
+
+
 def boundary_label(boundary: Moment, width_hours: int = SLICE_HOURS) -> str:
     """The label of the slice that starts at ``boundary``; any other moment is refused."""
     if width_hours < 1 or 24 % width_hours:

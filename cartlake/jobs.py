@@ -30,11 +30,13 @@ JOBS = {
     job.__name__: job
     for job in (
         batch.run_lake_batch,
+        batch.quarantine_summary,
         cataloging.catalog_joined_table,
         cataloging.query_sql,
         changes.upsert_orders,
         changes.refresh_order_summary,
         changes.order_status_history,
+        changes.daily_status_counts,
         changes.order_snapshot_diff,
         changes.late_arrival_report,
         cleaning.profile_columns,
@@ -50,6 +52,7 @@ JOBS = {
         conversion.scan_landing_csv,
         conversion.validate_landing_files,
         conversion.infer_landing_types,
+        conversion.landing_freshness,
         dimensions.zip_dimension,
         dimensions.product_dimension,
         dimensions.repair_city_names,
@@ -97,6 +100,7 @@ JOBS = {
         sellers.seller_scorecard,
         sellers.seller_monthly_growth,
         sellers.seller_dispatch_compliance,
+        sellers.seller_lateness_index,
         sellers.seller_revenue_classes,
         sellers.seller_ratings,
         aggregates.stream_slice_counts,

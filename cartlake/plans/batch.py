@@ -11,6 +11,7 @@ from cartlake.functions.money import amounts_as_double
 from cartlake.operators import summaries
 from cartlake.operators.audit import COPIES, audit_stage, require_balanced
 from cartlake.operators.cleaning import REASONS, deduplicate, has_reasons, split_rejects
+from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_order_items, with_seller_state
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.conversion import convert_landing, restore_landing
@@ -21,7 +22,7 @@ from cartlake.sources.landing import DATASETS, LANDED_CUSTOMERS, LANDED_ITEMS, L
 from cartlake.sources.scratch import materialize
 from cartlake.sources.staging import typed_records
 from cartlake.sources.tables import Table, Tables
-from cartlake.sources.zones import Lake, publish_delivery, read_table, write_table
+from cartlake.sources.zones import Lake, read_table, write_table
 
 JOINED_TABLE = "landed_sales"
 SELLER_TABLE = "landed_sellers"
@@ -46,6 +47,16 @@ class LandingBatch(Batch):
         """One of the three tables that the batch delivers."""
         return read_table(self.spark, self.lake.delivery(table))
 
+    def refusals(self, dataset: Table) -> DataFrame:
+        """The ``stage``, ``file_id`` and ``reason`` of everything quarantined from a dataset."""
+        malformed = read_table(self.spark, self.lake.quarantine(f"{dataset.name}_malformed"))
+        rejected = read_table(self.spark, self.lake.quarantine(f"{dataset.name}_rejected"))
+        return (
+            malformed.select(F.lit("convert").alias("stage"), "file_id", "reason")
+            .union(rejected.select(F.lit("clean"), "file_id", F.explode(REASONS)))
+            .withColumn("dataset", F.lit(dataset.name))
+        )
+
     def convert(self) -> None:
         """Stage every dataset as Parquet text, and quarantine malformed records."""
         convert_landing(self.spark, self.landing, self.lake)
@@ -108,7 +119,7 @@ class LandingBatch(Batch):
         return read_table(self.spark, self._clean_path(dataset)).select(*dataset.columns)
 
     def _deliver(self, name: str, rows: DataFrame) -> None:
-        publish_delivery(rows, self.lake.delivery(name))
+        write_table(rows, self.lake.delivery(name))
         catalog_delivered(self.spark, self.lake, name)
 
 
@@ -119,6 +130,28 @@ def run_lake_batch(spark: SparkSession, data_dir: str, lake_root: str | None = N
     return amounts_as_double(batch.delivered(SELLER_TABLE))
 
 
+def quarantine_summary(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Convert and clean the archived files, and tell each source why its records were refused.
+
+    One row per dataset, stage and reason, with the records, their files and the first such file.
+    A record that was rejected for several reasons counts under each.
+    """
+    batch = _restored_batch(spark, data_dir, lake_root)
+    batch.run_stage("convert")
+    batch.run_stage("clean")
+    return (
+        union_all(batch.refusals(dataset) for dataset in DATASETS)
+        .groupBy("dataset", "stage", "reason")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct("file_id").alias("n_files"),
+            F.min("file_id").alias("first_file_id"),
+        )
+    )
+
+
 def _restored_batch(spark: SparkSession, data_dir: str, lake_root: str | None) -> LandingBatch:
     lake = Lake.at(spark, lake_root)
     restore_landing(Tables(spark, data_dir), lake)

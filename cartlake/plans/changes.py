@@ -23,11 +23,12 @@ from cartlake.functions.times import (
 from cartlake.operators import ordered
 from cartlake.operators.cleaning import deduplicate
 from cartlake.operators.frames import union_all
+from cartlake.operators.intervals import daily_occupancy
 from cartlake.operators.merge import merge_newer
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_UPDATES, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
-from cartlake.sources.zones import Lake, write_table
+from cartlake.sources.zones import Lake, publish_delivery
 
 # What orders an order's versions. The snapshot has no change number, and null sorts lowest.
 VERSION = ("updated_at", "update_id")
@@ -161,15 +162,12 @@ def refresh_order_summary(
     return union_all([before, moves, after]).groupBy(*SUMMARY_KEYS).agg(*figures)
 
 
-def order_status_history(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
-) -> DataFrame:
-    """Write each order's periods of unchanged status, for questions about any past moment.
+def status_periods(tables: Tables) -> DataFrame:
+    """Each order's periods of unchanged status.
 
     A period is valid from its first version until the next period begins, so an order's periods
     neither overlap nor leave gaps. Of versions with the same time only the winning one counts.
     """
-    tables = Tables(spark, data_dir)
     snapshot = tables.raw(ORDERS).select("order_id", "updated_at", F.lit(None), "order_status")
     feed = tables.raw(ORDER_UPDATES).select(
         "order_id", *VERSION, status_after_change().alias("status")
@@ -189,7 +187,7 @@ def order_status_history(
         preceding={"n_earlier": ordered.row_count()},
         following={"valid_to": ordered.min_of("updated_at")},
     )
-    history = periods.select(
+    return periods.select(
         "order_id",
         (F.col("n_earlier") + 1).cast("int").alias("period_no"),
         "status",
@@ -197,7 +195,24 @@ def order_status_history(
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
-    return write_table(history, Lake.at(spark, lake_root).delivery("order_status_history"))
+
+
+def order_status_history(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Deliver each order's periods of unchanged status, for questions about any past moment."""
+    path = Lake.at(spark, lake_root).delivery("order_status_history")
+    return publish_delivery(status_periods(Tables(spark, data_dir)), path)
+
+
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders that stood in each status at the end of every day on which that changed.
+
+    This answers "how many were waiting then?" from the status history, without daily snapshots.
+    """
+    periods = status_periods(Tables(spark, data_dir))
+    days = daily_occupancy(periods, "status", "valid_from", "valid_to")
+    return days.withColumnRenamed("n_open", "n_orders")
 
 
 def order_snapshot_diff(

@@ -6,14 +6,16 @@ first restore the files they need from it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import numbered_slice_start, slice_number
 from cartlake.operators.frames import union_all
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import join_groups, zero_filled
 from cartlake.operators.profiling import profile_columns, propose_types
 from cartlake.sources import csv_records, landing, staging
 from cartlake.sources.landing import DATASETS, LANDED_REVIEWS
+from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import LANDING_FILES, Table, Tables
 from cartlake.sources.zones import Lake, write_table
 
@@ -121,6 +123,40 @@ def infer_landing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_types(cells, ["dataset"])
 
 
+def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each dataset delivered in every six-hour slice, to notice a source gone silent.
+
+    Covers all slices from the first landed file to the last, empty ones included.
+    ``silent_slices`` counts the empty ones in a row, up to and including this one.
+    """
+    landed = materialize(
+        archived_files(Tables(spark, data_dir), DATASETS)
+        .groupBy("dataset", slice_number("landed_at").alias("slice"))
+        .agg(F.count("*").alias("n_files"), F.sum(F.octet_length("content")).alias("n_bytes"))
+    )
+    expected = (
+        landed.agg(F.sequence(F.min("slice"), F.max("slice")).alias("slices"))
+        .select(F.explode("slices").alias("slice"))
+        .withColumn("dataset", F.explode(F.lit([dataset.name for dataset in DATASETS])))
+    )
+    so_far = Window.partitionBy("dataset").orderBy("slice")
+    last_heard = F.coalesce(
+        F.max(F.when(F.col("n_files") > 0, F.col("slice"))).over(so_far),
+        F.min("slice").over(so_far) - 1,
+    )
+    return (
+        expected.join(landed, ["dataset", "slice"], "left")
+        .transform(zero_filled, "n_files", "n_bytes")
+        .select(
+            "dataset",
+            numbered_slice_start("slice").alias("slice_start"),
+            "n_files",
+            "n_bytes",
+            (F.col("slice") - last_heard).alias("silent_slices"),
+        )
+    )
+
+
 def _declared_columns() -> Column:
     """The declared columns of the row's dataset, in order; none for an unknown dataset."""
     known = [F.when(F.col("dataset") == d.name, F.lit(list(d.columns))) for d in DATASETS]

@@ -19,7 +19,7 @@ from cartlake.operators.joins import join_groups, zero_filled
 from cartlake.operators.merge import Merge, insert_missing, plan_merge
 from cartlake.plans.conversion import archived_files, restore_landing
 from cartlake.session import run_together
-from cartlake.sources import landing
+from cartlake.sources import editions, landing
 from cartlake.sources.landing import LANDED_ITEMS
 from cartlake.sources.scratch import materialize
 from cartlake.sources.staging import judged_records
@@ -86,7 +86,7 @@ class ItemLoader:
         taken, refused = split_rejects(
             materialize(judged_records(new_records, LANDED_ITEMS, LENIENT_COLUMNS))
         )
-        quarantine = self.lake.quarantine(f"merged_items/run={label}")
+        quarantine = self.lake.quarantine(f"merged_items/{label}")
         merge, n_records, _ = run_together(
             self.spark,
             [
@@ -127,12 +127,12 @@ class ItemLoader:
             return rewritten
         return rewritten.unionByName(self.table.read(self.table.partitions - merge.partitions))
 
-    def _run_path(self, kind: str, label: str) -> str:
-        return self.lake.control(f"item_runs/{label}/{kind}")
+    def _run_path(self, kind: str, label: str = "") -> str:
+        return self.lake.control(f"item_runs/{kind}/{label}")
 
     def _written_by_runs(self, kind: str, schema: str) -> DataFrame:
-        paths = [self._run_path(kind, label) for label in self.runs]
-        return self.spark.read.schema(schema).parquet(*paths)
+        written = editions.current_editions(self.spark, self._run_path(kind))
+        return self.spark.read.schema(schema).parquet(*(written[label] for label in self.runs))
 
 
 def scheduled_landing_runs(

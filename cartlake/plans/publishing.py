@@ -87,7 +87,7 @@ def publish_if_reconciled(
     written either way and returned, with ``published`` telling the decision.
     """
     writes = [
-        partial(write_table, outputs[side], lake.staged(f"{name}/{side}"))
+        partial(write_table, outputs[side], lake.staged(f"{name}_{side}"))
         for side in ("kept", "rejected", "duplicates")
     ]
     kept, rejected, duplicates = run_together(source.sparkSession, writes)

@@ -25,6 +25,7 @@ from cartlake.functions.times import (
     seconds_between,
 )
 from cartlake.operators import frequencies, summaries
+from cartlake.operators.intervals import daily_occupancy
 from cartlake.operators.joins import join_order_items
 from cartlake.reports.sellers import shipments
 from cartlake.sources.tables import Tables
@@ -156,21 +157,8 @@ def carrier_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An order that is never delivered stays in transit.
     """
-    events = _parcels(Tables(spark, data_dir)).select(
-        "carrier",
-        F.posexplode(F.array(day_of(HANDED_OVER), day_of(DELIVERED))).alias("end", "activity_date"),
-    )
-    days = (
-        events.where(F.col("activity_date").isNotNull())
-        .groupBy("carrier", "activity_date")
-        .agg(
-            F.count_if(F.col("end") == 0).alias("n_handed_over"),
-            F.count_if(F.col("end") == 1).alias("n_delivered"),
-        )
-    )
-    so_far = Window.partitionBy("carrier").orderBy("activity_date")
-    backlog = F.sum(F.col("n_handed_over") - F.col("n_delivered")).over(so_far)
-    return days.withColumn("n_in_transit", backlog)
+    days = daily_occupancy(_parcels(Tables(spark, data_dir)), "carrier", HANDED_OVER, DELIVERED)
+    return days.toDF("carrier", "activity_date", "n_handed_over", "n_delivered", "n_in_transit")
 
 
 def delivery_probability_curve(

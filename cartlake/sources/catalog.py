@@ -8,7 +8,8 @@ from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from cartlake.functions.columns import quoted
 from cartlake.sources import files
-from cartlake.sources.zones import read_table, require_complete
+from cartlake.sources.editions import current_edition
+from cartlake.sources.zones import read_table
 
 DISCOVERY_OPTIONS = {
     "parquet": {"mergeSchema": "true"},
@@ -22,6 +23,7 @@ def discover_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     Columns that only some Parquet files have are merged in, and partition columns come last.
     ``n_filled`` counts a column's values in the whole folder.
     """
+    path = current_edition(spark, path, marked=False)
     rows = _open_folder(spark, path, fmt)
     partition_columns = _partition_columns(spark, path)
     described = [
@@ -48,12 +50,11 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 def register_table(spark: SparkSession, name: str, path: str, *, marked: bool = True) -> None:
     """Create an external table over a Parquet folder, or bring it up to date with the folder.
 
-    When this returns, the folder's present columns and partitions can be queried. A folder whose
-    write did not finish is refused; pass ``marked=False`` for data from systems that do not mark
-    their writes complete.
+    When this returns, the folder's current edition, columns and partitions can be queried. A
+    folder whose write did not finish is refused; pass ``marked=False`` for data from systems that
+    do not mark their writes complete.
     """
-    if marked:
-        require_complete(spark, path)
+    path = current_edition(spark, path, marked)
     schema = _catalog_schema(_open_folder(spark, path, "parquet").schema)
     if spark.catalog.tableExists(name) and not _describes(spark, name, path, schema):
         unregister_table(spark, name)

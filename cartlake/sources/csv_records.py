@@ -26,6 +26,10 @@ from cartlake.sources.scratch import materialize
 RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+"|")++'
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
+# A column name has a letter, and no capital or control character.
+NAME_PATTERN = r"\A(?=\P{L}*+\p{L})[^\p{Lu}\p{Cc}]++\z"
+MAX_COLUMNS = 1000
+
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """The records of files given as rows with their ``content``. Other columns are carried."""
@@ -102,10 +106,11 @@ def _split(text: Column) -> Column:
 
 
 def _has_usable_header() -> Column:
-    """Whether the file starts with distinct lower-case names, so that fields can be bound."""
-    names = F.array_join("header", ",")
-    distinct = F.array_size(F.array_distinct("header")) == F.array_size("header")
-    return distinct & ~F.array_contains("header", "") & ~names.rlike(r"[\p{Lu}\p{Cc}]")
+    """Whether the first line is distinct lower-case names, and not a record or some other text."""
+    header = F.col("header")
+    are_names = F.forall(header, lambda name: name.rlike(NAME_PATTERN))
+    distinct = F.array_size(F.array_distinct(header)) == F.array_size(header)
+    return are_names & distinct & (F.array_size(header) <= MAX_COLUMNS)
 
 
 def _with_header(files: DataFrame, first_line: Column) -> DataFrame:

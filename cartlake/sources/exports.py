@@ -17,8 +17,8 @@ EXPORT_FORMAT = {
 
 
 def write_export(df: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` with the given rows."""
-    df.write.mode("overwrite").options(**EXPORT_FORMAT).csv(path)
+    """Export the rows to a new folder."""
+    df.write.options(**EXPORT_FORMAT).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:

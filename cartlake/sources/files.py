@@ -33,6 +33,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has created in this application."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -42,6 +48,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a pattern such as ``*/part-*``."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join([folder, *path.split("/")[-depth:]]) for path in found)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The object in a small JSON file; an empty one for an empty file."""
     file_system, location = _locate(spark, path)

@@ -4,7 +4,7 @@ Overwriting partitions in place is not atomic, skips partitions that became empt
 supported by the committers for object stores. So a load writes its partitions to a new folder
 and then commits one small file that names the current folder of every partition::
 
-    <table>/version=3f9a.../month=2022-11-01/part-....parquet
+    <table>/version=0000000007-3f9a.../month=2022-11-01/part-....parquet
     <table>/_commits/0000000007.json
 
 Until then readers see the previous state, whole. No file is ever changed or removed.
@@ -31,6 +31,7 @@ class Commit:
     """One state of a table. ``notes`` is where a loader records how far it has come."""
 
     number: int = 0
+    partition_by: str | None = None
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
@@ -39,17 +40,24 @@ class Commit:
 class VersionedTable:
     """A table with one partition column, as of its latest commit or of commit ``number``.
 
-    Partitions are identified by their value as text, see :meth:`partition_name`.
+    An existing table knows its partition column. Partitions are identified by their value as
+    text, see :meth:`partition_name`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str, number: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        number: int | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
         number = self._latest_number() if number is None else number
         self.commit = Commit(**files.read_json(spark, self._commit_path(number)) if number else {})
+        self.partition_by = self.commit.partition_by or partition_by
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"{path} is partitioned by {self.partition_by}, not {partition_by}")
 
     @property
     def exists(self) -> bool:
@@ -83,13 +91,10 @@ class VersionedTable:
         return [f"{self.path}/{self.commit.folders[name]}" for name in sorted(wanted)]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for the operators' retention policy."""
-        written = [
-            f"{self.path}/{version}/{partition}"
-            for version in files.list_names(self.spark, self.path)
-            for partition in files.list_names(self.spark, f"{self.path}/{version}")
-        ]
-        return sorted(set(written) - set(self.folders()))
+        """Folders that the table no longer uses. Those of a load under way are not among them."""
+        written = files.glob(self.spark, self.path, "version=*/*=*")
+        unused = set(written) - set(self.folders())
+        return sorted(folder for folder in unused if folder < f"{self.path}/{self._next_version()}")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
@@ -112,7 +117,7 @@ class VersionedTable:
         are committed with the data. Turn ``rebalance`` off if ``rows`` are already spread over
         tasks the way the files should be.
         """
-        version = f"version={uuid4().hex}"
+        version = f"{self._next_version()}-{uuid4().hex[:8]}"
         arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
         arranged.write.partitionBy(self.partition_by).parquet(f"{self.path}/{version}")
         written = {
@@ -124,6 +129,7 @@ class VersionedTable:
         kept = {name: self.commit.folders[name] for name in self.partitions - set(partitions)}
         commit = Commit(
             number=self.commit.number + 1,
+            partition_by=self.partition_by,
             schema=rows.schema.jsonValue(),
             folders=dict(sorted((kept | written).items())),
             notes=self.commit.notes | (notes or {}),
@@ -136,6 +142,9 @@ class VersionedTable:
         reader = self.spark.read.schema(with_version).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def _next_version(self) -> str:
+        return f"version={self.commit.number + 1:010d}"
+
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 

@@ -7,11 +7,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartlake.errors import IncompleteOutput
-from cartlake.sources import files
+from cartlake.sources import editions, files
 from cartlake.sources.scratch import scratch_path
 
-COMPLETE_MARK = "_SUCCESS"
+# For each delivered table, the edition that this application itself wrote last.
+_own_editions: dict[str, str] = {}
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Lake:
         """A finished table for analysts and other systems."""
         return self._path("delivery", table)
 
-    def model(self, name: str) -> str:
+    def model(self, name: str = "") -> str:
         """A fitted model."""
         return self._path("models", name)
 
@@ -75,51 +75,34 @@ def write_table(
     partition_by: Sequence[str] = (),
     check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Replace the table at ``path`` and return its rows as stored.
+    """Replace the table at ``path`` with a new edition, and return its rows as stored.
 
-    The table is marked complete only when all files are written and ``check``, which is given
-    the stored rows, has not raised. The mark records the schema, which the files alone do not
-    tell for partition columns or for a partitioned table without rows.
+    Readers see the edition only when all files are written and ``check``, which is given the
+    stored rows, has not raised.
     """
-    spark = df.sparkSession
-    # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-    arranged = df.hint("rebalance", *partition_by) if partition_by else df
-    (
-        arranged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    stored = spark.read.schema(df.schema).parquet(path)
-    if check is not None:
-        check(stored)
-    files.create_json(spark, f"{path}/{COMPLETE_MARK}", {"schema": stored.schema.jsonValue()})
-    return stored
+    return _write_edition(df, editions.new_edition(df.sparkSession, path), partition_by, check)
 
 
 def publish_delivery(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Deliver a new edition of a table. Nothing of the last one stays, not even a partition."""
-    return write_table(df, path, partition_by)
+    """Deliver a new edition of a table, in which nothing of the last one shows.
 
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the table's last write finished."""
-    return files.exists(spark, f"{path}/{COMPLETE_MARK}")
-
-
-def require_complete(spark: SparkSession, path: str) -> None:
-    """Raise :class:`IncompleteOutput` unless the table is complete."""
-    if not is_complete(spark, path):
-        raise IncompleteOutput(f"{path} is missing, or its write did not finish")
+    An edition that this same application delivered before is removed. Those of earlier runs are
+    left to the operators' retention policy.
+    """
+    folder = editions.new_edition(df.sparkSession, path)
+    stored = _write_edition(df, folder, partition_by, check=None)
+    replaced, _own_editions[path] = _own_editions.get(path, folder), folder
+    if replaced != folder:
+        files.remove_own_folder(df.sparkSession, replaced)
+    return stored
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that is marked complete."""
-    require_complete(spark, path)
-    schema = files.read_json(spark, f"{path}/{COMPLETE_MARK}").get("schema")
+    """Read the current edition of a table; one whose write did not finish is never read."""
+    folder = editions.current_edition(spark, path)
+    schema = editions.details_of(spark, folder).get("schema")
     reader = spark.read.schema(StructType.fromJson(schema)) if schema else spark.read
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def scan_zone(
@@ -134,3 +117,21 @@ def scan_zone(
     if where is not None:
         rows = rows.where(where)
     return rows.select(*columns) if columns else rows
+
+
+def _write_edition(
+    df: DataFrame,
+    folder: str,
+    partition_by: Sequence[str],
+    check: Callable[[DataFrame], None] | None,
+) -> DataFrame:
+    # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
+    arranged = df.hint("rebalance", *partition_by) if partition_by else df
+    unmarked = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy(*partition_by).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    if check is not None:
+        check(stored)
+    # The files do not tell the types of partition columns, or any type if there are no rows.
+    editions.mark_complete(df.sparkSession, folder, {"schema": stored.schema.jsonValue()})
+    return stored

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.errors import AuditFailure
 from cartlake.functions.times import day_of
-from cartlake.sources import files
+from cartlake.sources import editions, files
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Table, Tables
-from cartlake.sources.zones import Lake, is_complete, write_table
+from cartlake.sources.zones import Lake, write_table
 
 # In how many deliveries a table is replayed, unless the caller says otherwise.
 N_DELIVERIES = 3
@@ -35,8 +35,8 @@ class Feed:
     def deliver(self, number: int, rows: DataFrame) -> None:
         """Add a delivery, unless the one with that number has been made before."""
         path = f"{self.folder}/{number:06d}"
-        if not is_complete(self.spark, path):
-            write_table(rows, path)
+        if not editions.is_complete(self.spark, path):
+            rows.write.mode("append").parquet(path)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows as they arrive, by the table's declared schema."""
@@ -71,14 +71,13 @@ def start_query(
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch to a table as its own partition, which a second try replaces."""
-    write_table(rows, f"{path}/batch={batch_id}")
+    """Append a micro-batch to a table as a part of its own, which a second try replaces."""
+    write_table(rows, f"{path}/batch-{batch_id:09d}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that :func:`append_batch` has written to a table; none before the first batch."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    """The rows of all batches that :func:`append_batch` has finished writing to a table."""
+    return spark.read.schema(schema).parquet(*editions.current_editions(spark, path).values())
 
 
 def drain(query: StreamingQuery) -> None:

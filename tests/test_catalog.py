@@ -5,6 +5,7 @@ import pytest
 from cartlake.errors import IncompleteOutput
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.sources import catalog
+from cartlake.sources.editions import current_edition
 from cartlake.sources.zones import write_table
 from tests.support.compare import assert_same_rows
 from tests.support.disk import data_files, land
@@ -17,7 +18,7 @@ def first_batch(spark, lake):
 
 def second_batch(spark, lake):
     rows = spark.createDataFrame([(2, "app")], "id bigint, channel string")
-    rows.write.parquet(lake.delivery("sales/batch=2"))
+    rows.write.parquet(current_edition(spark, lake.delivery("sales")) + "/batch=2")
 
 
 def test_discovery_merges_added_and_dropped_columns(spark, lake):
@@ -49,14 +50,22 @@ def test_registering_again_shows_new_partitions_and_columns(spark, lake):
     assert_same_rows(spark.table(name), [(1, 2.5, None, 1), (2, None, "app", 2)])
 
 
-def test_registering_again_keeps_the_entry_and_forgets_vanished_partitions(spark, lake):
+def test_registering_an_unchanged_folder_keeps_the_entry(spark, lake):
     first_batch(spark, lake)
     name = catalog_delivered(spark, lake, "sales")
     spark.sql(f"COMMENT ON TABLE {name} IS 'kept'")
+    catalog_delivered(spark, lake, "sales")
+    assert spark.catalog.getTable(name).description == "kept"
+
+
+def test_the_table_follows_a_new_edition_once_it_is_registered(spark, lake):
+    first_batch(spark, lake)
+    name = catalog_delivered(spark, lake, "sales")
     rows = spark.createDataFrame([(5, 1.0, 9)], "id bigint, amount double, batch int")
     write_table(rows, lake.delivery("sales"), ["batch"])
+    assert spark.table(name).collect() == [(1, 2.5, 1)]
     catalog_delivered(spark, lake, "sales")
-    assert spark.catalog.getTable(name).description == "kept"
+    assert spark.table(name).collect() == [(5, 1.0, 9)]
     assert spark.sql(f"SHOW PARTITIONS {name}").collect() == [("batch=9",)]
 
 

@@ -48,6 +48,7 @@ def test_a_reloaded_slice_shows_up_as_superseded(awkward_dir, lake, capsys):
     source = ["--source", f"{awkward_dir}/order_updates.parquet", "--time-column", "updated_at"]
     for _ in range(2):
         main(["load-slices", *source, *table, "--start", "2023-01-10", "--end", "2023-01-10T06:00"])
-    main(["compact", *table, "--partition-by", "slice"])
+    main(["compact", *table])
+    main(["superseded", "--lake", lake.root])
     [folder] = capsys.readouterr().out.splitlines()
     assert folder.endswith("slice=2023011000")

@@ -16,6 +16,7 @@ from cartlake.plans.incremental import ItemLoader, add_monthly_items
 from cartlake.sources import files
 from cartlake.sources.tables import ORDER_ITEMS, ORDER_UPDATES, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.zones import read_table
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.disk import data_files, land
 from tests.support.tables import frame
@@ -129,7 +130,8 @@ class TestScheduledRuns:
         assert self.run(spark, lake, 6) == first
         assert data_files(lake.root) == before
         assert self.run(spark, lake, 18) == [*first, (2, 3, 1, 1, 1, 3, 35)]
-        assert spark.read.parquet(lake.quarantine("merged_items")).first().record == ",1,99"
+        refused = read_table(spark, lake.quarantine("merged_items/2023010106"))
+        assert refused.collect() == [(5, ",1,99", ["missing_order_id"])]
 
     def test_a_straggler_is_loaded_without_its_loaded_neighbours(self, spark, lake):
         self.run(spark, lake, 12)

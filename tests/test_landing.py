@@ -91,11 +91,13 @@ def test_conversion_quarantines_what_it_cannot_bind_and_replaces_on_rerun(spark,
 
 def test_foreign_files_do_not_stop_the_others(spark, tmp_path):
     junk = ["", "\n\n", '"', "\x00\x01\x02", "A,a\n1,2", ",,\n1,2,3", '{"a": [1, 2]}', "," * 30_000]
+    junk += ["o2,1,12.50\no3,2,9.90", ",".join(f"c{n}" for n in range(5000))]
     archive = [archive_row(number, "orders", content) for number, content in enumerate(junk)]
     archive += [archive_row(100, "orders", "order_id\no1"), archive_row(101, "other", "x\n1")]
     data = write_tables(tmp_path, landing_files=archive)
 
     assert conversion.validate_landing_files(spark, data).count() == len(archive)
     is_sound = "dataset = 'orders' AND column_name = 'order_id'"
-    assert conversion.convert_to_parquet(spark, data).where(is_sound).first().n_filled == 1
+    converted = conversion.convert_to_parquet(spark, data)
+    assert converted.collect() == [("orders", "order_id", 1, 1, 1, 2)]
     assert conversion.infer_landing_types(spark, data).where(is_sound).first().n_values == 1

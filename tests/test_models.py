@@ -9,13 +9,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from cartlake.models.complaints import complaint_topics, predict_bad_review
 from cartlake.models.delivery import predict_delivery_days, predict_late_delivery
 from cartlake.models.demand import forecast_state_demand
 from cartlake.models.recommendations import SHRINKAGE, recommend_products
 from cartlake.models.segments import buyer_segments
+from cartlake.models.training import load_model
 from cartlake.sources.zones import read_table
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import SOURCE_TABLES, write_tables
@@ -72,7 +72,7 @@ def test_late_deliveries_are_told_from_punctual_ones(spark, sample_dir, lake):
     truth = sql_rows(f"SELECT order_id, is_late FROM ({DELIVERIES}) WHERE NOT is_past", sample_dir)
     assert_same_rows([row[:2] for row in rows], truth)
     assert area_under_curve(rows) >= 0.75
-    assert PipelineModel.load(lake.model("late_delivery")).stages
+    assert load_model(spark, lake.model("late_delivery")).stages
 
 
 def test_predicted_days_beat_the_median(spark, sample_dir):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import AuditFailure, IncompleteOutput, SchemaMismatch
 from cartlake.sources import exports, scratch, zones
+from cartlake.sources.retention import superseded_folders
 from cartlake.sources.tables import ORDER_ITEMS, SELLERS, Tables
 from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support.compare import assert_same_rows
@@ -24,12 +25,22 @@ def refuse(_):
     raise AuditFailure("refused by the test")
 
 
-def test_a_new_edition_leaves_nothing_of_the_old(spark, lake, configure):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_a_new_edition_leaves_nothing_of_the_old(spark, lake):
     path = lake.delivery("table")
     zones.publish_delivery(monthly(spark, (1, JANUARY), (2, FEBRUARY)), path, ["month"])
     zones.publish_delivery(monthly(spark, (3, JANUARY)), path, ["month"])
-    assert spark.read.parquet(path).collect() == [(3, JANUARY)]
+    assert zones.read_table(spark, path).collect() == [(3, JANUARY)]
+    assert [file.parent.name for file in data_files(path)] == ["month=2023-01-01"]
+
+
+def test_what_other_runs_wrote_is_superseded_but_not_removed(spark, lake):
+    path = lake.delivery("table")
+    monthly(spark, (1, JANUARY)).write.parquet(f"{path}/edition-000001")
+    earlier = data_files(path)
+    zones.publish_delivery(monthly(spark, (2, JANUARY)), path)
+    assert zones.read_table(spark, path).collect() == [(2, JANUARY)]
+    assert earlier.items() < data_files(path).items()
+    assert list(superseded_folders(spark, lake)) == [f"{path}/edition-000001"]
 
 
 @pytest.mark.parametrize("prefixes", [["01001"], [None], []])
@@ -40,11 +51,17 @@ def test_partition_columns_keep_their_type(spark, lake, prefixes):
     assert (stored.dtypes, stored.collect()) == (rows.dtypes, rows.collect())
 
 
-def test_a_table_that_fails_its_check_cannot_be_read(spark, lake):
+def test_an_edition_that_fails_its_check_is_never_read(spark, lake):
+    path = lake.clean("table")
     with pytest.raises(AuditFailure):
-        zones.write_table(monthly(spark, (1, JANUARY)), lake.clean("table"), check=refuse)
+        zones.write_table(monthly(spark, (1, JANUARY)), path, check=refuse)
     with pytest.raises(IncompleteOutput):
-        zones.read_table(spark, lake.clean("table"))
+        zones.read_table(spark, path)
+
+    zones.write_table(monthly(spark, (2, JANUARY)), path)
+    with pytest.raises(AuditFailure):
+        zones.write_table(monthly(spark, (3, JANUARY)), path, check=refuse)
+    assert zones.read_table(spark, path).collect() == [(2, JANUARY)]
 
 
 def test_a_zone_table_may_come_from_any_spark_job(spark, lake):

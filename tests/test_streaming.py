@@ -75,7 +75,7 @@ def test_a_late_order_merges_two_bundles_once_despite_a_retry(spark, lake, monke
     def bundles_after(number, *hours):
         rows = [
             {"order_id": str(hour), "customer_id": "c", PURCHASED: datetime(2022, 1, 1, hour)}
-            for h in hours
+            for hour in hours
         ]
         feed.deliver(number, frame(spark, ORDERS, rows))
         drain(bundles.start_order_bundles(feed.stream(), customers, lake))
