@@ -61,13 +61,12 @@ def product_dimension(
     """
     tables = Tables(spark, data_dir)
     products = tables.products().withColumn("own", _positive("product_weight_g"))
-    weighed = products.where(F.col("own").isNotNull())
-    median = frequencies.quantile(0.5).alias("median")
-    by_category = ["product_category_name"]
-    category_medians = (
-        frequencies.histogram(weighed, by_category, "own").groupBy(*by_category).agg(median)
-    )
-    overall_median = frequencies.histogram(weighed, [], "own").agg(median).scalar()
+    # Every product also counts under the null category, which thereby holds the overall median.
+    category = "product_category_name"
+    scopes = F.explode(F.array_distinct(F.array(category, F.lit(None))))
+    weights = frequencies.histogram(products.withColumn(category, scopes), [category], "own")
+    medians = materialize(weights.groupBy(category).agg(frequencies.quantile(0.5).alias("median")))
+    overall_median = medians.where(F.col(category).isNull()).select("median").scalar()
 
     source = (
         F.when(F.col("own").isNotNull(), "own")
@@ -77,7 +76,7 @@ def product_dimension(
     length, height, width = (_positive(f"product_{s}_cm") for s in ("length", "height", "width"))
     dimension = (
         with_category(products, tables.raw(CATEGORIES))
-        .join(category_medians, by_category, "left")
+        .join(medians, category, "left")
         .select(
             "product_id",
             F.coalesce("category", F.lit("unknown")).alias("category"),

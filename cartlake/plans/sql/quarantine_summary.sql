@@ -12,8 +12,10 @@ record_keys(dataset, column_name) AS (
     SELECT dataset, 'clean', 'bad_' || column_name, file_id
     FROM filled_cells
     WHERE CASE WHEN column_name IN ('order_item_id', 'review_score') THEN whole IS NULL
-               WHEN column_name IN ('price', 'freight_value') THEN amount IS NULL
-               WHEN regexp_matches(column_name, '_(date|timestamp|at)$') THEN moment IS NULL END
+               WHEN column_name = 'price' THEN amount IS NULL
+               WHEN column_name IN ('order_purchase_timestamp', 'order_delivered_customer_date',
+                                    'order_estimated_delivery_date', 'review_creation_date',
+                                    'review_answer_timestamp') THEN moment IS NULL END
     UNION ALL
     SELECT dataset, 'clean', 'missing_' || column_name, file_id
     FROM (SELECT * FROM landed_records JOIN record_keys USING (dataset) WHERE surplus = 0)

@@ -24,7 +24,7 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def place_files(archive: DataFrame, landing: str) -> None:
-    """Write archived files back into a landing folder, byte for byte.
+    """Write archived files back into a landing folder, byte for byte, unless they are there.
 
     ``archive`` has one row per file, with ``file_id``, ``dataset``, ``landed_at`` and
     ``content``. Each task writes its own files, under a hidden name first, so a retried task
@@ -43,11 +43,12 @@ def place_files(archive: DataFrame, landing: str) -> None:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for folder, name, content in zip(*batch.columns):
-                store.create_dir(f"{base}/{folder}")
-                draft = f"{base}/{folder}/.{uuid4().hex}"
-                with store.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                store.move(draft, f"{base}/{folder}/{name}")
+                target, draft = f"{base}/{folder}/{name}", f"{base}/{folder}/.{uuid4().hex}"
+                if store.get_file_info(target).type == fs.FileType.NotFound:
+                    store.create_dir(f"{base}/{folder}")
+                    with store.open_output_stream(draft) as stream:
+                        stream.write(content.as_buffer())
+                    store.move(draft, target)
             yield batch.select(["name"])
 
     # Escaped, so that no dataset name can lead out of the landing folder.

@@ -18,6 +18,9 @@ from cartlake.sources.zones import Lake, write_table
 # In how many deliveries a table is replayed, unless the caller says otherwise.
 N_DELIVERIES = 3
 
+# By default Spark would ignore a new file whose modification time is over a week old.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,7 +44,7 @@ class Feed:
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The rows as they arrive, by the table's declared schema."""
         files.make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(self.table.ddl).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(self.table.ddl).options(**WATCH_OPTIONS)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(self.folder)

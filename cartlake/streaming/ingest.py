@@ -14,7 +14,7 @@ from cartlake.sources.scratch import materialize
 from cartlake.sources.staging import judged_records
 from cartlake.sources.tables import Tables
 from cartlake.sources.zones import Lake
-from cartlake.streaming.feeds import append_batch, drain, read_batches, start_query
+from cartlake.streaming.feeds import WATCH_OPTIONS, append_batch, drain, read_batches, start_query
 
 TABLE = "ingested_items"
 LOADED_SCHEMA = f"file_id bigint, {LANDED_ITEMS.ddl}"
@@ -38,7 +38,7 @@ def start_item_ingest(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup="true", maxFilesPerTrigger=max_files_per_batch)
+        .options(**WATCH_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
         .load(folder)
     )
 
