@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartlake.functions.columns import ColumnOrName
 
 # Accented Latin letters and, position for position, the base letters they fold to.
-ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-BASE_LETTERS = "aaaaaaceeeeiiiinooooouuuuyy"
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
+UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyy"
 
 
 def stripped(text: ColumnOrName) -> Column:
@@ -20,7 +20,8 @@ def normalized(text: ColumnOrName) -> Column:
     # A plain lower() follows the JVM's locale, and a Turkish one turns "I" into a dotless i.
     lower = F.lower(F.collate(text, "UNICODE")).cast("string")
     unmarked = F.regexp_replace(lower, r"[\x{0300}-\x{036F}]+", "")
-    folded = F.translate(unmarked, ACCENTED_LETTERS, BASE_LETTERS)
+    is_ascii = F.length(text) == F.octet_length(text)
+    folded = F.when(is_ascii, lower).otherwise(F.translate(unmarked, ACCENTED, UNACCENTED))
     return stripped(F.regexp_replace(folded, r"\p{IsWhite_Space}+", " "))
 
 

@@ -125,8 +125,9 @@ def _points(tables: Tables) -> DataFrame:
 
 
 def _usual_cities(points: DataFrame) -> DataFrame:
-    spelled_alike = points.withColumn("city", normalized("city"))
-    return frequencies.most_frequent(spelled_alike, [PREFIX], "city")
+    # Counted as spelled first, so that each spelling is normalized once per prefix.
+    spellings = points.groupBy(PREFIX, "city").count().withColumn("city", normalized("city"))
+    return frequencies.most_frequent(spellings, [PREFIX], "city", weight="count")
 
 
 def _positive(measure: str) -> Column:

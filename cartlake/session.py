@@ -13,6 +13,8 @@ JOB_SETTINGS = {
     # Split a hot join key early, and even when the aggregation after it then needs a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot never compiles a longer method, and parsing many text columns can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 CLUSTER_SETTINGS = {
