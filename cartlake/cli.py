@@ -14,7 +14,7 @@ from cartlake.operators.merge import load_time_slice
 from cartlake.plans.batch import LandingBatch
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.export_batch import ExportBatch
-from cartlake.plans.incremental import ItemLoader
+from cartlake.plans.scheduled import IncrementalBatch, item_loader
 from cartlake.plans.stages import STAGES, Batch
 from cartlake.session import build_session
 from cartlake.sources import catalog
@@ -72,7 +72,8 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _batch(spark: SparkSession, args: Arguments) -> None:
     """Convert, clean, join, catalog and summarize the landed files, or run one of these stages."""
-    _start(LandingBatch(spark, args.landing, Lake.at(spark, args.lake), args.data), args)
+    places = (spark, args.landing, Lake.at(spark, args.lake), args.data)
+    _start(IncrementalBatch(*places, args.at) if args.at else LandingBatch(*places), args)
 
 
 def _export_batch(spark: SparkSession, args: Arguments) -> None:
@@ -82,7 +83,7 @@ def _export_batch(spark: SparkSession, args: Arguments) -> None:
 
 def _load_items(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the item files that have landed since the last run into the items table."""
-    loader = ItemLoader(spark, args.landing, Lake.at(spark, args.lake))
+    loader = item_loader(spark, args.landing, Lake.at(spark, args.lake))
     loader.run(args.at)
     return loader.reports().orderBy("run_at", ascending=False)
 
@@ -140,11 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     run.add_argument("--lake", help="root of the lake; without it, nothing written is kept")
 
-    batches = [
-        command("batch", _batch, "--landing", "--lake", "--data"),
-        command("export-batch", _export_batch, "--landing", "--lake"),
-    ]
-    for batch in batches:
+    landing_batch = command("batch", _batch, "--landing", "--lake", "--data")
+    landing_batch.add_argument("--at", help="take only the files that are new at this run time")
+    for batch in (landing_batch, command("export-batch", _export_batch, "--landing", "--lake")):
         part = batch.add_mutually_exclusive_group()
         part.add_argument("--batch-id", help="give the id of a stopped batch to resume it")
         part.add_argument("--stage", choices=STAGES, help="run only this stage")

@@ -8,9 +8,10 @@ from cartlake.plans import (
     cleaning,
     conversion,
     dimensions,
-    incremental,
     joining,
+    late_items,
     publishing,
+    scheduled,
 )
 from cartlake.reports import (
     baskets,
@@ -56,14 +57,15 @@ JOBS = {
         dimensions.zip_dimension,
         dimensions.product_dimension,
         dimensions.repair_city_names,
-        incremental.scheduled_landing_runs,
-        incremental.merge_late_items,
         joining.join_order_items,
         joining.join_order_totals,
         joining.order_facts,
         joining.find_orphans,
+        late_items.merge_late_items,
         publishing.scan_zone,
         publishing.publish_after_audit,
+        scheduled.scheduled_landing_runs,
+        scheduled.incremental_lake_batch,
         baskets.products_bought_together,
         baskets.frequent_product_kits,
         baskets.product_rank,

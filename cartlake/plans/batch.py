@@ -43,6 +43,10 @@ class LandingBatch(Batch):
         """The source tables."""
         return Tables(self.spark, self.data_dir)
 
+    def clean_rows(self, dataset: Table) -> DataFrame:
+        """A dataset's clean table."""
+        return read_table(self.spark, self._clean_path(dataset)).select(*dataset.columns)
+
     def delivered(self, table: str) -> DataFrame:
         """One of the three tables that the batch delivers."""
         return read_table(self.spark, self.lake.delivery(table))
@@ -67,11 +71,11 @@ class LandingBatch(Batch):
 
     def join(self) -> None:
         """Deliver every clean item with its order, customer, seller and product."""
-        items = self._read_clean(LANDED_ITEMS)
+        items = self.clean_rows(LANDED_ITEMS)
         wide = join_order_items(
             items,
-            self._read_clean(LANDED_ORDERS),
-            self._read_clean(LANDED_CUSTOMERS),
+            self.clean_rows(LANDED_ORDERS),
+            self.clean_rows(LANDED_CUSTOMERS),
             self.tables.sellers("seller_state"),
             self.tables.products("product_category_name"),
         )
@@ -89,16 +93,15 @@ class LandingBatch(Batch):
         figures = {
             SELLER_TABLE: with_seller_state(scorecard, self.tables.sellers()),
             CARRIER_TABLE: summaries.carrier_seller_deliveries(
-                self._read_clean(LANDED_ITEMS), self._read_clean(LANDED_ORDERS)
+                self.clean_rows(LANDED_ITEMS), self.clean_rows(LANDED_ORDERS)
             ),
         }
         run_together(self.spark, [partial(self._deliver, *table) for table in figures.items()])
 
     def _clean(self, dataset: Table) -> None:
         staged = read_table(self.spark, self.lake.staged(dataset.name))
-        lenient = [name for name in LENIENT_COLUMNS if name in dataset.columns]
         with_raw = staged.withColumn("_raw", F.struct("*"))
-        typed = typed_records(with_raw, dataset, lenient, keep=["file_id", "_raw"])
+        typed = typed_records(with_raw, dataset, LENIENT_COLUMNS, keep=["file_id", "_raw"])
         raw_if_rejected = F.when(has_reasons(), F.col("_raw"))
         valid, rejects = split_rejects(materialize(typed.withColumn("_raw", raw_if_rejected)))
         quarantined = write_table(
@@ -115,9 +118,6 @@ class LandingBatch(Batch):
     def _clean_path(self, dataset: Table) -> str:
         return self.lake.clean(f"landed_{dataset.name}")
 
-    def _read_clean(self, dataset: Table) -> DataFrame:
-        return read_table(self.spark, self._clean_path(dataset)).select(*dataset.columns)
-
     def _deliver(self, name: str, rows: DataFrame) -> None:
         write_table(rows, self.lake.delivery(name))
         catalog_delivered(self.spark, self.lake, name)

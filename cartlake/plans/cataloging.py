@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.money import amounts_as_double
 from cartlake.operators.joins import join_order_items
-from cartlake.sources import catalog
-from cartlake.sources.tables import ORDER_ITEMS, ORDERS, PRODUCTS, Tables
+from cartlake.sources import catalog, files
+from cartlake.sources.tables import ORDER_ITEMS, ORDERS, PRODUCTS, Table, Tables
+from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake, publish_delivery
 
 YEARLY_STATE_SALES = """
@@ -63,19 +64,22 @@ WHERE revenue * n_sellers > :factor * total
 """
 
 
-def catalog_folder(
-    spark: SparkSession, lake: Lake, table: str, path: str, marked: bool = True
-) -> str:
-    """Register a folder in the lake's database, and return the name to query it by."""
-    catalog.create_database(spark, lake.database, lake.control("database"))
-    name = f"{lake.database}.{table}"
-    catalog.register_table(spark, name, path, marked=marked)
+def catalog_delivered(spark: SparkSession, lake: Lake, table: str) -> str:
+    """Register a table of the delivery zone as it is now, and return the name to query it by."""
+    name, path = _catalog_name(spark, lake, table), lake.delivery(table)
+    versioned = VersionedTable(spark, path)
+    if versioned.exists:
+        catalog.register_versioned(versioned, name)
+    else:
+        catalog.register_table(spark, name, path)
     return name
 
 
-def catalog_delivered(spark: SparkSession, lake: Lake, table: str) -> str:
-    """Register a table of the delivery zone under its own name, and return the full name."""
-    return catalog_folder(spark, lake, table, lake.delivery(table))
+def catalog_source(tables: Tables, lake: Lake, table: Table) -> str:
+    """Register a source table where it lies, and return the name to query it by."""
+    name = _catalog_name(tables.spark, lake, table.name)
+    catalog.register_table(tables.spark, name, tables.path(table), marked=False)
+    return name
 
 
 def monthly_landings(spark: SparkSession, name: str) -> DataFrame:
@@ -116,9 +120,11 @@ def query_sql(
     The source tables are registered where they lie. Orders bought in ``[start, end)`` count.
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    names = {
-        table.name: catalog_folder(spark, lake, table.name, tables.path(table), marked=False)
-        for table in (ORDER_ITEMS, ORDERS, PRODUCTS)
-    }
+    names = {t.name: catalog_source(tables, lake, t) for t in (ORDER_ITEMS, ORDERS, PRODUCTS)}
     args = {**names, "start": start, "end": end, "factor": factor}
     return amounts_as_double(catalog.query_sql(spark, LEADING_SELLERS, args))
+
+
+def _catalog_name(spark: SparkSession, lake: Lake, table: str) -> str:
+    catalog.create_database(spark, lake.database, files.qualified(spark, lake.control("database")))
+    return f"{lake.database}.{table}"

@@ -33,7 +33,7 @@ def restore_landing(tables: Tables, lake: Lake, datasets: Sequence[Table] = DATA
 
 def convert_landing(spark: SparkSession, landing_root: str, lake: Lake) -> dict[str, DataFrame]:
     """Convert every dataset of a landing folder into the lake's staged zone."""
-    sources = {dataset.name: f"{landing_root}/{dataset.name}" for dataset in DATASETS}
+    sources = {d.name: landing.dataset_folder(spark, landing_root, d) for d in DATASETS}
     return staging.convert_to_parquet(spark, sources, lake.staged(), lake.quarantine())
 
 
@@ -69,7 +69,7 @@ def scan_landing_csv(spark: SparkSession, data_dir: str, lake_root: str | None =
     """
     lake = Lake.at(spark, lake_root)
     restore_landing(Tables(spark, data_dir), lake, [LANDED_REVIEWS])
-    folder = f"{lake.landing}/{LANDED_REVIEWS.name}"
+    folder = landing.dataset_folder(spark, lake.landing, LANDED_REVIEWS)
     return landing.scan_landing_csv(spark, folder, LANDED_REVIEWS.columns)
 
 

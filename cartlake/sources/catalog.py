@@ -9,6 +9,7 @@ from pyspark.sql.types import NullType, StringType, StructField, StructType
 from cartlake.functions.columns import quoted
 from cartlake.sources import files
 from cartlake.sources.editions import current_edition
+from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from cartlake.sources.zones import read_table
 
 DISCOVERY_OPTIONS = {
@@ -56,15 +57,31 @@ def register_table(spark: SparkSession, name: str, path: str, *, marked: bool =
     """
     path = current_edition(spark, path, marked)
     schema = _catalog_schema(_open_folder(spark, path, "parquet").schema)
+    partition_columns = _partition_columns(spark, path)
     if spark.catalog.tableExists(name) and not _describes(spark, name, path, schema):
         unregister_table(spark, name)
     if not spark.catalog.tableExists(name):
-        _create_table(spark, name, path, schema)
-    if _partition_columns(spark, path):
+        _create_table(spark, name, path, schema, partition_columns)
+    if partition_columns:
         spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
     spark.catalog.refreshTable(name)
 
 
+def register_versioned(table: VersionedTable, name: str) -> None:
+    """Create or replace an external table that shows a versioned table as of its present commit."""
+    spark = table.spark
+    if spark.catalog.tableExists(name):
+        unregister_table(spark, name)
+    _create_table(spark, name, table.path, table.read([]).schema, [table.partition_by])
+    clauses, args = [], {"name": name}
+    for n, (value, folder) in enumerate(zip(sorted(table.partitions), table.folders())):
+        clauses.append(f"PARTITION ({quoted(table.partition_by)} = :value{n}) LOCATION :folder{n}")
+        args |= {f"value{n}": None if value == NULL_PARTITION else value}
+        args |= {f"folder{n}": files.qualified(spark, folder)}
+    if clauses:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(clauses)}", args)
+
+
 def unregister_table(spark: SparkSession, name: str) -> None:
     """Drop an external table, which keeps its files. A managed one would not, and is refused."""
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -109,9 +126,11 @@ def _describes(spark: SparkSession, name: str, path: str, schema: StructType) ->
     return location == files.qualified(spark, path) and stored_schema == schema
 
 
-def _create_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    partition_columns = ", ".join(quoted(column) for column in _partition_columns(spark, path))
-    partitioning = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
+def _create_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_columns: list[str]
+) -> None:
+    listed = ", ".join(map(quoted, partition_columns))
+    partitioning = f"PARTITIONED BY ({listed})" if listed else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) "
         f"USING parquet {partitioning} LOCATION :location",

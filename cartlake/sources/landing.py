@@ -9,9 +9,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import slice_label
+from cartlake.functions.times import moment, slice_label
 from cartlake.sources import csv_records, files
-from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS
+from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, Table
 
 LANDED_ORDERS = ORDERS.exported_as("orders", without="updated_at")
 LANDED_ITEMS = ORDER_ITEMS.exported_as("order_items", without="landed_at")
@@ -30,6 +30,7 @@ def place_files(archive: DataFrame, landing: str) -> None:
     ``content``. Each task writes its own files, under a hidden name first, so a retried task
     leaves no partial file in sight.
     """
+    files.make_folder(archive.sparkSession, landing)
     root = files.qualified(archive.sparkSession, landing)
 
     # Nested, so that it is shipped by value and the executors need not have this package.
@@ -61,14 +62,27 @@ def place_files(archive: DataFrame, landing: str) -> None:
     placed.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 
+def dataset_folder(spark: SparkSession, landing: str, dataset: Table) -> str:
+    """Where a dataset's files land. It may have sent none yet, but the landing zone must exist."""
+    if not files.exists(spark, landing):
+        raise FileNotFoundError(f"there is no landing folder {landing}")
+    return f"{landing}/{dataset.name}"
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``file_id`` and landing ``slice`` of a dataset's files. None is opened."""
+    """The ``path``, ``folder``, ``file_id`` and landing ``slice`` of files. None is opened.
+
+    A file that is not in a slice's folder landed when it was last modified, in UTC.
+    """
     listing = _reader(spark).format("binaryFile").load(_present(spark, folder))
     path = F.col("_metadata.file_path")
+    named_slice = F.regexp_substr(path, F.lit(r"(?<=/)[0-9]{10}(?=/[^/]*\z)"))
+    modified_at = moment("1970-01-01") + F.make_dt_interval(secs=F.unix_seconds("modificationTime"))
     return listing.select(
         path.alias("path"),
+        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
         _file_id(path).alias("file_id"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("slice"),
+        F.coalesce(named_slice, slice_label(modified_at)).alias("slice"),
     )
 
 

@@ -9,6 +9,8 @@ landed_rows AS (
            max(text) FILTER (column_name = 'product_id') AS product_id,
            max(text) FILTER (column_name = 'seller_id') AS seller_id,
            max(amount) FILTER (column_name = 'price') AS price,
+           max(amount) FILTER (column_name = 'freight_value') AS freight_value,
+           max(text) FILTER (column_name = 'carrier') AS carrier,
            max(text) FILTER (column_name = 'customer_id') AS customer_id,
            max(text) FILTER (column_name = 'customer_unique_id') AS customer_unique_id,
            max(moment) FILTER (column_name = 'order_purchase_timestamp') AS purchased,

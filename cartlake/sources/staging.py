@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.cleaning import REASONS, cast_columns, handle_nulls
+from cartlake.operators.cleaning import REASONS, cast_columns, handle_nulls, has_reasons
 from cartlake.session import run_together
 from cartlake.sources import csv_records
 from cartlake.sources.landing import read_records
@@ -46,16 +46,16 @@ def typed_records(
     """
     absent = {name: F.lit(None).cast("string") for name in dataset.columns.keys() - text.columns}
     typed = cast_columns(text.withColumns(absent), dataset.columns, keep=keep)
-    for name in lenient:
+    for name in dataset.columns.keys() & lenient:
         typed = typed.withColumn(REASONS, F.array_remove(REASONS, f"bad_{name}"))
     return handle_nulls(typed, required=dataset.key)
 
 
 def judged_records(records: DataFrame, dataset: Table, lenient: Sequence[str] = ()) -> DataFrame:
-    """Every CSV record with its ``file_id``, ``record`` text, typed columns and reasons.
+    """Every CSV record with its ``file_id``, typed columns and reasons.
 
-    A record that does not fit its header is flagged ``malformed`` and has that as its only
-    reason.
+    One that has reasons keeps its ``record`` text. One that does not fit its header is flagged
+    ``malformed``, and has that as its only reason.
     """
     text = records.where(F.col("record").isNotNull()).select(
         "file_id",
@@ -66,7 +66,8 @@ def judged_records(records: DataFrame, dataset: Table, lenient: Sequence[str] =
     typed = typed_records(text, dataset, lenient, keep=["file_id", "record", "fault"])
     malformed = F.col("fault").isNotNull()
     reasons = F.when(malformed, F.array("fault")).otherwise(F.col(REASONS))
-    return typed.withColumns({"malformed": malformed, REASONS: reasons}).drop("fault")
+    judged = typed.withColumns({"malformed": malformed, REASONS: reasons}).drop("fault")
+    return judged.withColumn("record", F.when(has_reasons(), F.col("record")))
 
 
 def _convert(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:

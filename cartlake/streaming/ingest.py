@@ -33,7 +33,7 @@ def start_item_ingest(
     The stream carries only the names of new files. Each batch reads its files the way the batch
     stage does, so a very large file is split over many tasks.
     """
-    folder = f"{landing_root}/{LANDED_ITEMS.name}"
+    folder = landing.dataset_folder(spark, landing_root, LANDED_ITEMS)
     files.make_folder(spark, folder)
     arrivals = (
         spark.readStream.format("binaryFile")

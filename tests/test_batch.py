@@ -1,5 +1,6 @@
 """The batch from landed files to delivered figures. The files are made up for the tests."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -9,10 +10,11 @@ from cartlake.errors import IncompleteOutput
 from cartlake.operators.cleaning import REASONS
 from cartlake.plans import batch as landed
 from cartlake.plans import export_batch as exported
+from cartlake.plans.scheduled import IncrementalBatch
 from cartlake.plans.stages import STAGES, RunRecord
 from cartlake.sources.exports import write_export
 from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
-from cartlake.sources.zones import read_table
+from cartlake.sources.zones import Lake, read_table
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.disk import data_files, land
 from tests.support.tables import write_tables
@@ -47,6 +49,22 @@ def test_running_twice_delivers_the_latest_readable_export_once(spark, batch, la
     assert read_table(spark, lake.quarantine("order_items_malformed")).first().record == "o9,2"
 
 
+def test_incremental_runs_deliver_what_one_whole_batch_does(spark, batch, lake):
+    batch.run()
+    tables = (landed.JOINED_TABLE, landed.SELLER_TABLE, landed.CARRIER_TABLE)
+    other_lake = Lake.at(spark, None)
+    for run_at in ("2023-01-01 06:00", "2023-01-01 12:00"):
+        incremental = IncrementalBatch(spark, lake.landing, other_lake, batch.data_dir, run_at)
+        incremental.run()
+    for table in tables:
+        assert_same_rows(incremental.delivered(table), batch.delivered(table).collect())
+
+
+def test_a_mistyped_landing_folder_does_not_empty_the_lake(batch):
+    with pytest.raises(FileNotFoundError):
+        replace(batch, landing=f"{batch.landing}-typo").run()
+
+
 @pytest.mark.parametrize("stage", STAGES[1:])
 def test_a_stage_does_not_start_without_its_input(batch, stage):
     with pytest.raises(IncompleteOutput):

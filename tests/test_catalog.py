@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from cartlake.errors import IncompleteOutput
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.sources import catalog
 from cartlake.sources.editions import current_edition
+from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import write_table
 from tests.support.compare import assert_same_rows
 from tests.support.disk import data_files, land
@@ -69,6 +71,22 @@ def test_the_table_follows_a_new_edition_once_it_is_registered(spark, lake):
     assert spark.sql(f"SHOW PARTITIONS {name}").collect() == [("batch=9",)]
 
 
+def test_a_versioned_table_is_shown_as_of_the_commit_that_was_registered(spark, lake):
+    def rows(*values):
+        return spark.createDataFrame(values, "id int, month date")
+
+    january, february = date(2023, 1, 1), date(2023, 2, 1)
+    table = VersionedTable(spark, lake.delivery("monthly"), "month")
+    table.replace(rows((1, january), (2, february), (3, None)))
+    name = catalog_delivered(spark, lake, "monthly")
+    table.replace(rows((4, january)), ["2023-02-01"])
+    assert_same_rows(spark.table(name), [(1, january), (2, february), (3, None)])
+    catalog_delivered(spark, lake, "monthly")
+    assert_same_rows(spark.table(name), [(4, january), (3, None)])
+    table.replace(rows(), table.partitions)
+    assert spark.table(catalog_delivered(spark, lake, "monthly")).isEmpty()
+
+
 def test_dropping_the_table_keeps_its_files(spark, lake):
     first_batch(spark, lake)
     before = data_files(lake.delivery())

@@ -1,7 +1,8 @@
 """Loads into stored tables are repeatable, and touch only what they must."""
 
 import math
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from cartlake.functions.times import month_of
 from cartlake.operators import compaction
 from cartlake.operators.merge import load_time_slice, merge_newer, upsert
 from cartlake.plans.changes import OrderStore, OrderSummary, upsert_orders
-from cartlake.plans.incremental import ItemLoader, add_monthly_items
+from cartlake.plans.late_items import add_monthly_items
+from cartlake.plans.scheduled import item_loader
 from cartlake.sources import files
 from cartlake.sources.tables import ORDER_ITEMS, ORDER_UPDATES, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
@@ -119,7 +121,7 @@ class TestScheduledRuns:
         land(lake.landing, "order_items", "2023010112", 6, header, "b,1,25")
 
     def run(self, spark, lake, hour):
-        loader = ItemLoader(spark, lake.landing, lake)
+        loader = item_loader(spark, lake.landing, lake)
         loader.run(datetime(2023, 1, 1, hour))
         return [row[1:] for row in sorted(loader.reports().collect())]
 
@@ -130,7 +132,7 @@ class TestScheduledRuns:
         assert self.run(spark, lake, 6) == first
         assert data_files(lake.root) == before
         assert self.run(spark, lake, 18) == [*first, (2, 3, 1, 1, 1, 3, 35)]
-        refused = read_table(spark, lake.quarantine("merged_items/2023010106"))
+        refused = read_table(spark, lake.quarantine("all_items/2023010106"))
         assert refused.collect() == [(5, ",1,99", ["missing_order_id"])]
 
     def test_a_straggler_is_loaded_without_its_loaded_neighbours(self, spark, lake):
@@ -138,6 +140,13 @@ class TestScheduledRuns:
         land(lake.landing, "order_items", "2023010100", 9, "order_id,order_item_id", "z,1")
         assert self.run(spark, lake, 18)[-1] == (2, 2, 1, 1, 0, 4, 35)
 
+    def test_a_file_outside_the_slice_folders_landed_when_it_was_modified(self, spark, lake):
+        land(lake.landing, "order_items", "", 9, "order_id,order_item_id", "z,1")
+        modified = datetime(2023, 1, 1, 6, tzinfo=UTC).timestamp()
+        os.utime(f"{lake.landing}/order_items/order_items_000009.csv", (modified, modified))
+        self.run(spark, lake, 6)
+        assert self.run(spark, lake, 12) == [(1, 2, 2, 0, 0, 2, 30), (2, 3, 2, 0, 1, 4, 30)]
+
     def test_a_run_that_died_counts_for_nothing(self, spark, lake, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(OSError):
             fail_commits(patch)
