@@ -1,6 +1,6 @@
 """Strict reading of numbers and times from text.
 
-A plain cast rounds ``1.999`` and accepts ``1e3`` or a bare year. Each reader here first matches
+A plain cast accepts ``1.999`` as cents, ``1e3``, or a bare year. Each reader here first matches
 the whole text against its format, and gives null for a misfit instead of a guess or an error.
 """
 

@@ -1,6 +1,9 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from cartlake.sources import files
 # The folder that this application has made in each shared root.
 _own_folders: dict[str, str] = {}
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this application's own folder under ``spark.checkpoint.dir``."""
@@ -28,10 +33,25 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     back in the session ``reader``, or else in their own.
     """
     path = scratch_path(df.sparkSession, "table")
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes as soon as it ends, so a stream piles nothing up."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            files.remove_own_folder(spark, path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,6 +10,7 @@ and then commits one small file that names the current folder of every partition
 Until then readers see the previous state, whole. No file is ever changed or removed.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -149,5 +150,12 @@ class VersionedTable:
         return f"{self.path}/_commits/{number:010d}.json"
 
     def _latest_number(self) -> int:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """Commits are numbered without gaps, so the last one is found without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.errors import AuditFailure
 from cartlake.functions.times import day_of
 from cartlake.sources import editions, files
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.tables import Table, Tables
 from cartlake.sources.zones import Lake, write_table
 
@@ -66,7 +66,8 @@ def start_query(
     def write_once(batch: DataFrame, batch_id: int) -> None:
         # Stored first: every further action on the batch would run its stateful operators again.
         # It is read back in the caller's session, as the query's own has adaptive execution off.
-        write_batch(materialize(batch, stream.sparkSession), batch_id)
+        with short_lived_tables(stream.sparkSession):
+            write_batch(materialize(batch, stream.sparkSession), batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from cartlake.cli import main
@@ -15,6 +17,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in listing] == []
+
+
 def test_a_job_takes_parameters_and_writes_its_whole_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     job = ["run", "top_products_per_category", "--data", awkward_dir]

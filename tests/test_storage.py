@@ -1,3 +1,4 @@
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.errors import AuditFailure, IncompleteOutput, SchemaMismatch
-from cartlake.sources import exports, scratch, zones
+from cartlake.sources import exports, files, scratch, zones
 from cartlake.sources.retention import superseded_folders
 from cartlake.sources.tables import ORDER_ITEMS, SELLERS, Tables
 from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
@@ -133,6 +134,12 @@ class TestVersionedTable:
         with pytest.raises(FileExistsError):
             table.replace(monthly(spark, (5, JANUARY)))
 
+    def test_the_latest_of_any_number_of_commits_is_found(self, table):
+        for number in range(2, 19):
+            commit = asdict(replace(table.commit, number=number))
+            files.create_json(table.spark, f"{table.path}/_commits/{number:010d}.json", commit)
+            assert self.reopened(table).commit.number == number
+
     def test_an_emptied_table_keeps_its_schema(self, spark, table):
         table.replace(monthly(spark), table.partitions)
         assert (table.read().dtypes, table.read().count()) == (monthly(spark).dtypes, 0)

@@ -13,7 +13,7 @@ from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDER
 from cartlake.streaming import aggregates, alerts, bundles, ingest, matching
 from cartlake.streaming.feeds import Feed, drain
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.disk import land
+from tests.support.disk import data_files, land
 from tests.support.tables import frame
 
 
@@ -52,6 +52,21 @@ def test_order_of_arrival_and_copies_across_batches_do_not_matter(
     assert_matches_sql(table.read(spark, lake), job, awkward_dir)
 
 
+def test_a_running_query_takes_new_deliveries_and_leaves_no_scratch_tables(spark, lake):
+    feed, scratch = feed_of(spark, lake, ORDER_UPDATES), spark.conf.get("spark.checkpoint.dir")
+    before = data_files(scratch)
+    query = aggregates.start_order_state(feed.stream(2**20), lake, every="200 milliseconds")
+    try:
+        for number, status in enumerate(["created", "approved"]):
+            change = {"order_id": "o", "order_status": status, "updated_at": "2023-01-01"}
+            feed.deliver(number, frame(spark, ORDER_UPDATES, [{"update_id": number, **change}]))
+            query.processAllAvailable()
+            assert aggregates.ORDER_STATE.read(spark, lake).first().order_status == status
+    finally:
+        query.stop()
+    assert data_files(scratch) == before
+
+
 def test_alerts_follow_the_feeds_clock_and_can_be_withdrawn(spark, lake):
     feed = feed_of(spark, lake, ORDER_UPDATES)
 
