@@ -19,6 +19,9 @@ from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import LANDING_FILES, Table, Tables
 from cartlake.sources.zones import Lake, write_table
 
+# An archived file is one row. Above this size it would hold up its stage if one task parsed it.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+
 
 def archived_files(tables: Tables, datasets: Sequence[Table]) -> DataFrame:
     """The archive's rows for the files of the given datasets."""
@@ -86,7 +89,7 @@ def validate_landing_files(
         "file_id", "dataset", F.sha2("content", 256).alias("digest"), "content"
     )
     per_file = (
-        csv_records.records_of_files(fingerprinted)
+        _archived_records(fingerprinted)
         .groupBy("file_id", "dataset", "digest", "header")
         .agg(
             F.count("record").alias("n_records"),
@@ -114,9 +117,8 @@ def validate_landing_files(
 def infer_landing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a catalog type for each column of the landed files, from all of its values."""
     archive = Tables(spark, data_dir).raw(LANDING_FILES).select("dataset", "content")
-    records = csv_records.records_of_files(archive).where(
-        F.col("usable") & csv_records.record_fault().isNull()
-    )
+    records = _archived_records(archive)
+    records = records.where(F.col("usable") & csv_records.record_fault().isNull())
     cells = records.select(
         "dataset", "fields", F.posexplode("header").alias("position", "column_name")
     ).withColumn("value", csv_records.unquoted(F.get("fields", "position")))
@@ -157,6 +159,13 @@ def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _archived_records(archive: DataFrame) -> DataFrame:
+    """The records of archived files. Only those of large files are shuffled."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    spread = csv_records.records_of_files(archive.where(is_large), spread=True)
+    return csv_records.records_of_files(archive.where(~is_large)).union(spread)
+
+
 def _declared_columns() -> Column:
     """The declared columns of the row's dataset, in order; none for an unknown dataset."""
     known = [F.when(F.col("dataset") == d.name, F.lit(list(d.columns))) for d in DATASETS]

@@ -31,15 +31,18 @@ NAME_PATTERN = r"\A(?=\P{L}*+\p{L})[^\p{Lu}\p{Cc}]++\z"
 MAX_COLUMNS = 1000
 
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of files given as rows with their ``content``. Other columns are carried."""
+def records_of_files(files: DataFrame, spread: bool = False) -> DataFrame:
+    """The records of files given as rows with their ``content``. Other columns are carried.
+
+    With ``spread``, a file's task only cuts it into records, and deals these out to many tasks.
+    """
     carried = [name for name in files.columns if name != "content"]
-    framed = files.select(
-        *carried, F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0).alias("_texts")
-    )
-    texts = _with_header(framed, F.get("_texts", 0)).select(
-        "*", F.posexplode_outer("_texts").alias("_position", "_text")
+    every_text = F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0)
+    texts = _with_header(files, F.substring_index("content", "\n", 1)).select(
+        "*", F.posexplode_outer(every_text).alias("_position", "_text")
     )
+    if spread:
+        texts = texts.repartition("_position")
     return _as_records(texts, carried, F.when(F.col("_position") > 0, F.col("_text")))
 
 

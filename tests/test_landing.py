@@ -10,7 +10,7 @@ from cartlake.plans import conversion
 from cartlake.sources import csv_records, landing
 from cartlake.sources.tables import LANDING_FILES, Tables
 from cartlake.sources.zones import read_table
-from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support.disk import land
 from tests.support.tables import write_tables
 
@@ -63,6 +63,12 @@ def test_a_quote_that_never_closes_costs_no_other_record(spark, lake, whole_file
     assert_same_rows(records.select("record"), [('1,"x\ny"',), ('2,"open',), ("3,z",)])
 
 
+@pytest.mark.parametrize("job", [conversion.validate_landing_files, conversion.infer_landing_types])
+def test_spreading_large_archived_files_changes_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(conversion, "LARGE_FILE_BYTES", 700)
+    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+
+
 def test_long_fields_and_carriage_returns_survive(spark, lake):
     long_text = 'say "no",\n' * 50_000
     quoted = '"' + long_text.replace('"', '""') + '"'
