@@ -33,25 +33,28 @@ def basket_page_rank(sized: DataFrame, iterations: int, damping: float = 0.85) -
     built. Members pay into a pot per basket and each collects the whole pot, which is linear in
     the memberships. A private pot with a negative yield takes back what a member paid itself.
     """
-    nodes = sized.groupBy("member").agg(
-        F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight")
-    )
-    shared = join_groups(sized, nodes, ["member"]).withColumn("yield", F.lit(1))
-    private = nodes.withColumns({"owner": F.col("member"), "yield": -F.col("n_baskets")})
-    pot = ["basket", "owner"]
-    stakes = materialize(union_all([shared, private]).select(*pot, "member", "weight", "yield"))
-    members = stakes.where(F.col("owner").isNotNull()).select("member")
-    uniform = 1 / max(members.count(), 1)
+    degrees = [F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("weight")]
+    nodes = _numbered(sized.groupBy("member").agg(*degrees), "node")
+    basket_pots = _numbered(sized.select("basket").distinct(), "pot")
+    shared = sized.join(nodes, "member").join(basket_pots, "basket").withColumn("yield", F.lit(1))
+    private = nodes.withColumns({"pot": -1 - F.col("node"), "yield": -F.col("n_baskets")})
+    stakes = materialize(union_all([shared, private]).select("pot", "node", "weight", "yield"))
+    uniform = 1 / max(nodes.count(), 1)
 
     paid_in = F.sum(F.col("score") / F.col("weight")).alias("paid_in")
     score = (1 - damping) * uniform + damping * F.sum(F.col("paid_in") * F.col("yield"))
-    scores = members.withColumn("score", F.lit(uniform))
+    scores = nodes.select("node", F.lit(uniform).alias("score"))
     for done in range(1, iterations + 1):
-        pots = join_groups(stakes, scores, ["member"]).groupBy(*pot).agg(paid_in)
-        scores = join_groups(stakes, pots, pot).groupBy("member").agg(score.alias("score"))
+        pots = join_groups(stakes, scores, ["node"]).groupBy("pot").agg(paid_in)
+        scores = join_groups(stakes, pots, ["pot"]).groupBy("node").agg(score.alias("score"))
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores
+    return scores.join(nodes, "node").select("member", "score")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number from 0 up, with gaps, which is cheaper to iterate on than its key."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
