@@ -59,24 +59,48 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
 def neighbour_counts(sized: DataFrame) -> DataFrame:
     """Per member of :func:`in_company`, ``n_neighbours``: the others it shares any basket with.
 
-    Its largest basket is counted by its size. Only neighbours from outside that one are listed.
+    Its largest basket is counted by its size, and only neighbours from outside that one are
+    listed. For members that lie in the very same large baskets, that is done once for them all.
     """
     largest = sized.groupBy("member").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    elsewhere = join_groups(sized, largest, ["member"]).where("basket != largest.basket")
-    met = _paired(
-        elsewhere.select("basket", "size", F.col("member").alias("host"), "largest"), sized, []
+    elsewhere = materialize(
+        join_groups(sized, largest, ["member"])
+        .where("basket != largest.basket")
+        .withColumnRenamed("member", "host")
     )
-    outsiders = (
-        met.select("host", "largest.basket", "member")
-        .distinct()
-        .join(sized, ["basket", "member"], "left_anti")
+    in_large = elsewhere.where(F.col("size") > TILE_SIZE)
+    leaders = _leaders(in_large)
+    of_leaders = in_large.join(leaders.where("host = leader"), "host", "left_semi")
+    via_large = materialize(_outsiders(of_leaders, sized).toDF("leader", "member"))
+    only_via_small = (
+        _outsiders(elsewhere.where(F.col("size") <= TILE_SIZE), sized)
+        .join(leaders, "host", "left")
+        .join(via_large, ["leader", "member"], "left_anti")
     )
-    counts = largest.select("member", (F.col("largest.size") - 1).alias("n")).union(
-        outsiders.select("host", F.lit(1))
+    n_via_large = join_groups(leaders, via_large.groupBy("leader").count(), ["leader"])
+    counts = (
+        largest.select("member", (F.col("largest.size") - 1).alias("n"))
+        .union(n_via_large.select("host", "count"))
+        .union(only_via_small.select("host", F.lit(1)))
     )
     return counts.groupBy("member").agg(F.sum("n").alias("n_neighbours"))
 
 
+def _leaders(hosts: DataFrame) -> DataFrame:
+    """For each ``host`` the smallest one with the same baskets, told by a 128-bit fingerprint."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)]
+    profiles = hosts.groupBy("host", "largest").agg(F.struct(*halves).alias("fingerprint"))
+    alike = ["largest", "fingerprint"]
+    smallest = profiles.groupBy(*alike).agg(F.min("host").alias("leader"))
+    return materialize(join_groups(profiles, smallest, alike).select("host", "leader"))
+
+
+def _outsiders(hosts: DataFrame, sized: DataFrame) -> DataFrame:
+    """Each ``member`` that a ``host`` meets in the given baskets but not in its largest."""
+    met = _paired(hosts, sized, []).select("host", "largest.basket", "member").distinct()
+    return met.join(sized, ["basket", "member"], "left_anti").select("host", "member")
+
+
 def _shared_baskets(members: DataFrame, min_baskets: int, within: Sequence[str]) -> DataFrame:
     """Every ``basket`` of every pair ``a < b`` that could share ``min_baskets``.
 

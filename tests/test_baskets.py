@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations, pairwise, permutations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators import baskets, graph
@@ -69,6 +71,15 @@ def test_a_basket_with_billions_of_pairs_counts_in_full(spark):
     )
 
 
+def test_neighbours_are_counted_across_overlapping_huge_baskets(spark):
+    step = 50_000
+    huge = [spark.range(n * step, (n + 2) * step).select(F.lit(n), "id") for n in range(3)]
+    members = reduce(DataFrame.union, huge).toDF("basket", "member")
+    counts = baskets.neighbour_counts(baskets.in_company(members))
+    expected = [(2 * step - 1, 2 * step), (3 * step - 1, 2 * step)]
+    assert_same_rows(counts.groupBy("n_neighbours").count(), expected)
+
+
 def test_components_follow_chains_of_any_length(spark):
     chain = random.Random(2).sample(range(10, 160), 150)
     triangle, loop = [(3, 1), (3, 2), (2, 1)], [(5, 5)]
