@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators.audit import COPIES
 from cartlake.operators.cleaning import REASONS, cast_columns, handle_nulls, has_reasons
 from cartlake.session import run_together
 from cartlake.sources import csv_records
@@ -15,7 +16,7 @@ from cartlake.sources.tables import Table
 from cartlake.sources.zones import write_table
 
 # A sent column that has the name of one the lake adds is staged under another.
-STAGED_NAMES = {"file_id": "file_id_as_sent"}
+STAGED_NAMES = {name: f"{name}_as_sent" for name in ("file_id", REASONS, COPIES)}
 
 
 def convert_to_parquet(

@@ -13,6 +13,7 @@ from cartlake.plans import export_batch as exported
 from cartlake.plans.scheduled import IncrementalBatch
 from cartlake.plans.stages import STAGES, RunRecord
 from cartlake.sources.exports import write_export
+from cartlake.sources.landing import LANDED_CUSTOMERS
 from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
 from cartlake.sources.zones import Lake, read_table
 from tests.support.compare import assert_same_rows, sql_rows
@@ -60,6 +61,15 @@ def test_incremental_runs_deliver_what_one_whole_batch_does(spark, batch, lake):
         assert_same_rows(incremental.delivered(table), batch.delivered(table).collect())
 
 
+def test_a_file_may_use_the_names_of_the_lakes_own_columns(batch, lake):
+    header = "customer_id,file_id,_reasons,_copies,_raw"
+    land(lake.landing, "customers", "2023010100", 5, header, "c1,a,b,c,d", ",a,b,c,d")
+    batch.run_stage("convert")
+    batch.run_stage("clean")
+    assert batch.clean_rows(LANDED_CUSTOMERS).select("customer_id").collect() == [("c1",)]
+    assert batch.refusals(LANDED_CUSTOMERS).first()[:3] == ("clean", 5, "missing_customer_id")
+
+
 def test_a_mistyped_landing_folder_does_not_empty_the_lake(batch):
     with pytest.raises(FileNotFoundError):
         replace(batch, landing=f"{batch.landing}-typo").run()
