@@ -161,7 +161,7 @@ def _item_portions(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str
 
 
 def _compile(items: list[tuple[str | None, bytes]], window: int) -> tuple[pa.Array, list[Patterns]]:
-    """The items' ids and patterns. Each length has its own tables, lest short ones cut all shifts."""
+    """The items' ids and patterns. Lengths are kept apart, lest short ones cut all shifts."""
     words = Words.split(pa.array([text for _, text in items], pa.binary()), WORDS)
     hashes, counts = words.hashes(), words.counts
     starts = {length: words.firsts[:-1][counts == length] for length in range(1, window)}

@@ -133,7 +133,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents")

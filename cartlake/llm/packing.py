@@ -28,8 +28,8 @@ GROUP_PIECES = 100_000
 class Allotment(NamedTuple):
     """Where the pieces of one length go whose ranks run from ``first_rank`` to ``end_rank``.
 
-    All sequences are thought of as laid end to end. From ``position`` on, ``in_a_row`` pieces follow
-    each other directly, and the next ones come at the same place in the next sequence.
+    All sequences are thought of as laid end to end. From ``position`` on, ``in_a_row`` pieces
+    follow each other directly, and the next ones come at the same place in the next sequence.
     """
 
     length: int

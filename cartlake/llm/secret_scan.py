@@ -202,7 +202,9 @@ def _matches(text: Column, regex: str) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(found))
         lengths = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(found) > 0, running(lengths, operator.add)).otherwise(F.array())
-        return F.zip_with(found, ends, lambda one, end: F.struct(one.alias("text"), end.alias("end")))
+        return F.zip_with(
+            found, ends, lambda one, end: F.struct(one.alias("text"), end.alias("end"))
+        )
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), located)
 

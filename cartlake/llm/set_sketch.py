@@ -66,7 +66,9 @@ class Comparison:
     first_share: np.ndarray
 
     @classmethod
-    def of(cls, first: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> "Comparison":
+    def of(
+        cls, first: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
+    ) -> "Comparison":
         """Compare one set, by its registers and size, with each of several others."""
         greater, less = (first > others).sum(axis=1), (first < others).sum(axis=1)
         return cls(len(first), greater, less, size / (size + sizes))
@@ -96,7 +98,7 @@ class Comparison:
         return best
 
     def may_reach(self, threshold: float, miss_chance: float) -> np.ndarray:
-        """False where the estimate is lower, and so much likelier that it rules the threshold out."""
+        """False where the estimate is lower, and likelier by enough to rule the threshold out."""
         best = self.estimate()
         evidence = self.log_likelihood(best) - self.log_likelihood(threshold)
         return (best >= threshold) | (evidence < -math.log(miss_chance))

@@ -191,7 +191,9 @@ def _parcels(runs: Runs, routes: np.ndarray, n_buckets: int) -> dict:
     places, packed = [], []
     for first, end in pairwise([*firsts, len(addresses)]):
         places.append(compress(_byte_planes(heads[:, first:end])))
-        packed.append(None if addresses[first] % 2 else compress(data[offsets[first] : offsets[end]]))
+        packed.append(
+            None if addresses[first] % 2 else compress(data[offsets[first] : offsets[end]])
+        )
     return {
         "bucket": addresses[firsts] // 2,
         "places": pa.array(places, pa.binary()),
@@ -215,7 +217,9 @@ def _unpacked(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, p
             yield np.column_stack([doc_ids, starts, starts + n_words]), words
 
 
-def _search_bucket(parcels: Iterable[pa.RecordBatch], window: int, room: int) -> Iterator[np.ndarray]:
+def _search_bucket(
+    parcels: Iterable[pa.RecordBatch], window: int, room: int
+) -> Iterator[np.ndarray]:
     """The repeated spans of one bucket. Copies are combined whenever the room is used up."""
     held, size = [], 0
     for places, packed in _unpacked(parcels):

@@ -12,7 +12,7 @@ from enum import IntEnum
 from itertools import pairwise
 
 import numpy as np
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, normalizers
 
 from cartlake.llm.arrays import GOLDEN, distinct
 
