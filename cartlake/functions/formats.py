@@ -28,6 +28,11 @@ def read_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(18,2)"))
 
 
+def read_local_amount(text: Column) -> Column:
+    """Like :func:`read_amount`, but a leading ``R$`` and a decimal comma are accepted too."""
+    return read_amount(F.translate(F.regexp_replace(text, r"\AR\$ *", ""), ",", "."))
+
+
 def read_time(text: Column) -> Column:
     """A real moment written as ``yyyy-MM-dd HH:mm:ss``."""
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
@@ -38,6 +43,11 @@ def read_time_or_day_first(text: Column) -> Column:
     return read_time(F.regexp_replace(text, DAY_FIRST_TIME_PATTERN, "$3-$2-$1 $4:00"))
 
 
+def read_exported(text: Column, data_type: str) -> Column:
+    """A value as an export of a typed table writes it, at its type's full range and precision."""
+    return read_amount(text) if data_type == "decimal(18,2)" else text.try_cast(data_type)
+
+
 READERS: dict[str, Reader] = {
     "int": read_integer,
     "bigint": read_integer,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import numbered_slice_start, slice_number
+from cartlake.functions.times import Moment, moment, numbered_slice_start, slice_number
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups, zero_filled
 from cartlake.operators.profiling import profile_columns, propose_types
@@ -34,9 +34,15 @@ def restore_landing(tables: Tables, lake: Lake, datasets: Sequence[Table] = DATA
     landing.place_files(archived_files(tables, datasets), lake.landing)
 
 
-def convert_landing(spark: SparkSession, landing_root: str, lake: Lake) -> dict[str, DataFrame]:
-    """Convert every dataset of a landing folder into the lake's staged zone."""
-    sources = {d.name: landing.dataset_folder(spark, landing_root, d) for d in DATASETS}
+def convert_landing(
+    spark: SparkSession, landing_root: str, lake: Lake, expected: Sequence[Table] = DATASETS
+) -> dict[str, DataFrame]:
+    """Convert every folder of a landing zone into a table of the lake's staged zone.
+
+    The ``expected`` datasets get a table even before their first file.
+    """
+    sources = {d.name: landing.dataset_folder(spark, landing_root, d) for d in expected}
+    sources |= landing.dataset_folders(spark, landing_root)
     return staging.convert_to_parquet(spark, sources, lake.staged(), lake.quarantine())
 
 
@@ -49,7 +55,7 @@ def convert_to_parquet(
     show: its rows, filled and distinct values, and characters.
     """
     lake = Lake.at(spark, lake_root)
-    restore_landing(Tables(spark, data_dir), lake)
+    restore_landing(Tables.for_job(spark, data_dir), lake)
     profiles = union_all(
         profile_columns(table, table.drop("file_id").columns).withColumn("dataset", F.lit(name))
         for name, table in convert_landing(spark, lake.landing, lake).items()
@@ -71,7 +77,7 @@ def scan_landing_csv(spark: SparkSession, data_dir: str, lake_root: str | None =
     One row per record that has as many fields as its file's header, repeats included.
     """
     lake = Lake.at(spark, lake_root)
-    restore_landing(Tables(spark, data_dir), lake, [LANDED_REVIEWS])
+    restore_landing(Tables.for_job(spark, data_dir), lake, [LANDED_REVIEWS])
     folder = landing.dataset_folder(spark, lake.landing, LANDED_REVIEWS)
     return landing.scan_landing_csv(spark, folder, LANDED_REVIEWS.columns)
 
@@ -84,7 +90,7 @@ def validate_landing_files(
     One row per file: its records and how many are too short or too long, the declared columns
     it lacks or has in another order, those it adds, and the first file with the same content.
     """
-    archive = Tables(spark, data_dir).raw(LANDING_FILES)
+    archive = Tables.for_job(spark, data_dir).raw(LANDING_FILES)
     fingerprinted = archive.select(
         "file_id", "dataset", F.sha2("content", 256).alias("digest"), "content"
     )
@@ -116,7 +122,7 @@ def validate_landing_files(
 
 def infer_landing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a catalog type for each column of the landed files, from all of its values."""
-    archive = Tables(spark, data_dir).raw(LANDING_FILES).select("dataset", "content")
+    archive = Tables.for_job(spark, data_dir).raw(LANDING_FILES).select("dataset", "content")
     records = _archived_records(archive)
     records = records.where(F.col("usable") & csv_records.record_fault().isNull())
     cells = records.select(
@@ -125,21 +131,23 @@ def infer_landing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_types(cells, ["dataset"])
 
 
-def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_freshness(
+    spark: SparkSession, data_dir: str, as_of: Moment = "2023-01-04"
+) -> DataFrame:
     """Show what each dataset delivered in every six-hour slice, to notice a source gone silent.
 
-    Covers all slices from the first landed file to the last, empty ones included.
-    ``silent_slices`` counts the empty ones in a row, up to and including this one.
+    Covers all slices from the first landed file on that have ended by ``as_of``, or up to the last
+    file if that is later. So an outage of all sources shows too. ``silent_slices`` counts the
+    empty slices in a row, up to and including this one.
     """
     landed = materialize(
-        archived_files(Tables(spark, data_dir), DATASETS)
+        archived_files(Tables.for_job(spark, data_dir), DATASETS)
         .groupBy("dataset", slice_number("landed_at").alias("slice"))
         .agg(F.count("*").alias("n_files"), F.sum(F.octet_length("content")).alias("n_bytes"))
     )
-    expected = (
-        landed.agg(F.sequence(F.min("slice"), F.max("slice")).alias("slices"))
-        .select(F.explode("slices").alias("slice"))
-        .withColumn("dataset", F.explode(F.lit([dataset.name for dataset in DATASETS])))
+    end = F.greatest(F.max("slice") + 1, slice_number(moment(as_of)))
+    expected = spark.range(*landed.agg(F.coalesce(F.min("slice"), end), end).first()).select(
+        F.col("id").alias("slice"), F.explode(F.lit([d.name for d in DATASETS])).alias("dataset")
     )
     so_far = Window.partitionBy("dataset").orderBy("slice")
     last_heard = F.coalesce(

@@ -1,6 +1,7 @@
 WITH landed AS (SELECT *, time_bucket(INTERVAL 6 HOUR, landed_at) AS slice_start FROM landing_files),
 slices AS (
-    SELECT unnest(generate_series(min(slice_start), max(slice_start), INTERVAL 6 HOUR)) AS slice_start
+    SELECT unnest(generate_series(
+        min(slice_start), greatest(max(slice_start), TIMESTAMP '2023-01-03 18:00'), INTERVAL 6 HOUR)) AS slice_start
     FROM landed
 ), deliveries AS (
     SELECT dataset, slice_start, count(file_id) AS n_files, coalesce(sum(strlen(content)), 0)::BIGINT AS n_bytes,

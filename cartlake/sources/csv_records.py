@@ -7,7 +7,9 @@ functions only.
 
 The dialect: commas separate fields; records end with LF or CRLF, one kind per file; a quoted
 field may hold commas, line breaks and doubled quotes; an empty field is null; empty lines and a
-leading byte order mark are not data.
+leading byte order mark are not data. The header is the first line. A field is quoted only if it
+starts with a quote and its first undoubled quote ends it. Any other quote is an ordinary
+character, so a stray one costs no other record. This holds for files of every size.
 
 Records come with the columns ``header`` (the file's column names), ``usable`` (whether fields can
 be bound to them), ``record`` (the text as sent) and ``fields``. The header line gives a row whose
@@ -19,16 +21,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.ordered import in_blocks, sum_of, with_preceding
+from cartlake.operators import ordered
+from cartlake.operators.joins import join_groups
 from cartlake.sources.scratch import materialize
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
-RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+"|")++'
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CLOSING_QUOTE = r'"(?=,|\r?\n|\r?\z)'
+FIELD = rf'(?>"{QUOTED_TEXT}{CLOSING_QUOTE}|[^,\n]*+)'
+RECORD_PATTERN = rf"(?=[^\n]){FIELD}(?:,{FIELD})*+\r?"
+FIELD_PATTERN = rf',("{QUOTED_TEXT}"(?=,|\z)|[^,]*+)'
 
-# A column name has a letter, and no capital or control character.
-NAME_PATTERN = r"\A(?=\P{L}*+\p{L})[^\p{Lu}\p{Cc}]++\z"
-MAX_COLUMNS = 1000
+# The same rule for single lines: one that leaves its last field open, and one that closes it.
+OPEN_FIELD = rf'"{QUOTED_TEXT}\z'
+ENDS_OPEN = rf"(?:(?!{OPEN_FIELD}){FIELD},)*+{OPEN_FIELD}"
+CLOSES = rf"\A{QUOTED_TEXT}{CLOSING_QUOTE}"
+
+# Quotes that would join more than this into one record are stray ones, and each line stands alone.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
+# A column name has no capital or control character.
+NAME_PATTERN = r"\A[^\p{Lu}\p{Cc}]++\z"
 
 
 def records_of_files(files: DataFrame, spread: bool = False) -> DataFrame:
@@ -37,7 +50,7 @@ def records_of_files(files: DataFrame, spread: bool = False) -> DataFrame:
     With ``spread``, a file's task only cuts it into records, and deals these out to many tasks.
     """
     carried = [name for name in files.columns if name != "content"]
-    every_text = F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0)
+    every_text = F.regexp_extract_all("content", F.lit(rf"\A[^\n]*+|{RECORD_PATTERN}"), 0)
     texts = _with_header(files, F.substring_index("content", "\n", 1)).select(
         "*", F.posexplode_outer(every_text).alias("_position", "_text")
     )
@@ -49,21 +62,21 @@ def records_of_files(files: DataFrame, spread: bool = False) -> DataFrame:
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """The records of files too large for one task, given as ``path``, ``place`` and ``text``.
 
-    ``place`` orders a file's lines. A record spans lines only from one line with an odd number
-    of quotes to the next, so files without such lines are not shuffled at all.
+    ``place`` orders a file's lines, and other columns that describe the file are carried. Only
+    files in which some line leaves a field open are sorted.
     """
-    n_quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
-    lines = materialize(lines.withColumn("odd", n_quotes % 2))
+    carried = lines.drop("place", "text").columns
+    lines = materialize(lines.withColumn("opens", F.col("text").rlike(rf"\A{ENDS_OPEN}")))
     summaries = lines.groupBy("path").agg(
-        F.min(F.struct("place", "text")).alias("first"), F.sum("odd").alias("n_odd")
+        F.min(F.struct("place", "text")).alias("first"), F.bool_or("opens").alias("spans_lines")
     )
     summaries = materialize(_with_header(summaries, F.col("first.text")))
-    plain, spanning = summaries.where("n_odd < 2"), summaries.where("n_odd >= 2")
-    texts = lines.join(plain, "path", "left_semi").select("path", "place", "text")
-    if not spanning.isEmpty():
-        texts = texts.union(_rejoined(lines.join(spanning.select("path", "n_odd"), "path")))
-    is_body = F.col("place") != F.col("first.place")
-    return _as_records(texts.join(summaries, "path"), ["path"], F.when(is_body, F.col("text")))
+    body = lines.join(summaries, "path").where(F.col("place") != F.col("first.place"))
+    texts = body.where(~F.col("spans_lines")).select(*carried, "text")
+    if not summaries.where("spans_lines").isEmpty():
+        texts = texts.union(_rejoined(body.where("spans_lines").select(lines.columns), carried))
+    texts = texts.unionByName(lines.select(carried).distinct(), allowMissingColumns=True)
+    return _as_records(texts.join(summaries, "path"), carried, F.col("text"))
 
 
 def surplus_fields() -> Column:
@@ -87,8 +100,13 @@ def is_well_formed() -> Column:
 
 def field(name: str) -> Column:
     """The record's value under a header name; null if it is empty or the file lacks the name."""
+    return unquoted(raw_field(name))
+
+
+def raw_field(name: str) -> Column:
+    """The record's field under a header name as it was sent, with any quotes."""
     position = F.nullif(F.array_position("header", name), F.lit(0)).cast("int")
-    return unquoted(F.try_element_at("fields", position))
+    return F.try_element_at("fields", position)
 
 
 def fields_named(names: Iterable[str]) -> list[Column]:
@@ -109,11 +127,10 @@ def _split(text: Column) -> Column:
 
 
 def _has_usable_header() -> Column:
-    """Whether the first line is distinct lower-case names, and not a record or some other text."""
+    """Whether the first line consists of distinct lower-case names."""
     header = F.col("header")
     are_names = F.forall(header, lambda name: name.rlike(NAME_PATTERN))
-    distinct = F.array_size(F.array_distinct(header)) == F.array_size(header)
-    return are_names & distinct & (F.array_size(header) <= MAX_COLUMNS)
+    return are_names & (F.array_size(F.array_distinct(header)) == F.array_size(header))
 
 
 def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
@@ -136,21 +153,56 @@ def _as_records(texts: DataFrame, carried: list[str], text: Column) -> DataFrame
     )
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Join the lines between each file's first and second odd line, third and fourth, and so on.
+def _rejoined(lines: DataFrame, carried: list[str]) -> DataFrame:
+    """Join the lines from each one that leaves a field open to the one that closes it."""
+    file, in_order = ["path"], ["place"]
+    blocks = ordered.in_blocks(lines, file, in_order)
+    is_mark = ~F.col("text").rlike(rf"\A{QUOTED_TEXT}\z")
+    marks = _continuing_marks(blocks.where(is_mark))
+    continues = F.col("continues")
+    lines = ordered.with_neighbours(
+        marks.unionByName(blocks.where(~is_mark), allowMissingColumns=True),
+        file,
+        in_order,
+        preceding={"opened_at": ordered.max_of(F.when(~continues, F.col("place")))},
+        following={
+            "next": ordered.min_of(F.when(continues.isNotNull(), F.struct("place", continues)))
+        },
+    )
+    start = F.when(F.coalesce(continues, "next.continues"), F.col("opened_at"))
+    pieces = materialize(
+        lines.select(*carried, "place", "text", F.coalesce(start, "place").alias("start"))
+    )
+
+    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
+    sizes = pieces.groupBy("path", "start").agg(n_bytes)
+    overlong = sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES)
+    record = F.when(F.col("n_bytes").isNull(), F.col("start")).otherwise(F.col("place"))
+    texts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    return (
+        join_groups(pieces, materialize(overlong), ["path", "start"], "left")
+        .groupBy(*carried, record)
+        .agg(F.array_join(texts, "\n").alias("text"))
+        .select(*carried, "text")
+    )
+
+
+def _continuing_marks(marks: DataFrame) -> DataFrame:
+    """For the lines with an undoubled quote: whether each ``continues`` a field left open.
 
-    After a last quote that never closes, every line stands alone.
+    Such a line either settles whether a field is open after it, or keeps or flips what held
+    before. So the state is that of the last settling line, flipped as often as lines did since.
     """
-    blocks = in_blocks(lines, ["path"], ["place"])
-    lines = with_preceding(blocks, ["path"], ["place"], n_odd_before=sum_of("odd"))
-    span = F.floor(F.col("n_odd_before") / 2)
-    in_quotes = (F.col("odd") == 1) | (F.col("n_odd_before") % 2 == 1)
-    is_piece = in_quotes & (span < F.floor(F.col("n_odd") / 2))
-    pieces = F.sort_array(F.collect_list(F.struct("place", "text")))
-    joined = (
-        lines.where(is_piece)
-        .groupBy("path", span)
-        .agg(F.min("place").alias("place"), F.array_join(pieces["text"], "\n").alias("text"))
+    file, in_order, text = ["path"], ["place"], F.col("text")
+    reopens = text.rlike(f"{CLOSES},{ENDS_OPEN}")
+    if_open = F.when(text.rlike(CLOSES), reopens).otherwise(F.col("opens"))
+    flips = (F.col("opens") & ~if_open).cast("int")
+    counted = ordered.with_preceding(marks, file, in_order, n_flips=ordered.sum_of(flips))
+    parity = (F.col("opens").cast("int") + F.col("n_flips")).alias("parity")
+    settling = F.when(F.col("opens") == if_open, F.struct("place", parity))
+    counted = materialize(counted.withColumn("settling", settling))
+    states = ordered.with_preceding(counted, file, in_order, settled=ordered.max_of("settling"))
+    was_open = (F.zeroifnull("settled.parity") + F.col("n_flips")) % 2 == 1
+    return materialize(
+        states.select(*marks.columns, (was_open & text.rlike(CLOSES)).alias("continues"))
     )
-    columns = ["path", "place", "text"]
-    return lines.where(~is_piece).select(columns).union(joined.select(columns))

@@ -1,7 +1,15 @@
-"""Whole tables as CSV exports that lose nothing, and reading such exports back."""
+"""Whole tables as CSV exports that lose nothing, and reading such exports back.
 
-from pyspark.sql import DataFrame, SparkSession
+Exports follow the dialect of landed files. Null is an empty field and the empty text a quoted one,
+so no text needs to be reserved for null.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.functions.formats import read_exported
+from cartlake.sources import csv_records
+from cartlake.sources.landing import read_records
 from cartlake.sources.tables import Table
 
 # Keeps null apart from empty text, and keeps spaces, quotes and microseconds.
@@ -9,7 +17,8 @@ EXPORT_FORMAT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
-    "nullValue": r"\N",
+    "nullValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -21,10 +30,24 @@ def write_export(df: DataFrame, path: str) -> None:
     df.write.options(**EXPORT_FORMAT).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:
-    """Read an export by its table's declared schema; a wrong header or record is an error.
+def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read an export by its table's declared schema; a wrong header, record or value is an error.
 
-    Turn ``multi_line`` off if no value holds a line break, and large files can be split.
+    A large file is shared among tasks, also if its values hold line breaks.
     """
-    reader = spark.read.schema(table.ddl).options(**EXPORT_FORMAT)
-    return reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    has_columns = F.size(F.array_except(F.lit(list(table.columns)), "header")) == 0
+    failure = F.raise_error(F.concat("path", F.lit(f" is no export of {table.name}: "), "record"))
+
+    def value(name: str, data_type: str) -> Column:
+        sent = F.col(name)
+        text = F.when(sent == '""', "").otherwise(csv_records.unquoted(sent))
+        typed = F.when(sent != "", F.coalesce(read_exported(text, data_type), failure))
+        return F.when(F.col("is_sound"), typed).otherwise(failure).alias(name)
+
+    sent = read_records(spark, [path]).where(F.col("record").isNotNull()).select(
+        "path",
+        "record",
+        (csv_records.is_well_formed() & has_columns).alias("is_sound"),
+        *(csv_records.raw_field(name).alias(name) for name in table.columns),
+    )
+    return sent.select(*(value(*column) for column in table.columns.items()))

@@ -1,17 +1,26 @@
 """The landing zone: CSV files as the source systems sent them.
 
 Files lie at ``<landing>/<dataset>/<slice>/<name>.csv``. The slice (``yyyyMMddHH``) is the one in
-which the file landed. The name ends in the file's id, which rises with the time of export.
+which the file landed. The name ends in the file's id, which rises with the time of export. A file
+without a number in its name takes the time at which it landed for its id.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import moment, slice_label
 from cartlake.sources import csv_records, files
-from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, Table
+from cartlake.sources.tables import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+    Table,
+)
 
 LANDED_ORDERS = ORDERS.exported_as("orders", without="updated_at")
 LANDED_ITEMS = ORDER_ITEMS.exported_as("order_items", without="landed_at")
@@ -19,6 +28,9 @@ LANDED_CUSTOMERS = CUSTOMERS.exported_as("customers")
 LANDED_REVIEWS = REVIEWS.exported_as("order_reviews")
 DATASETS = (LANDED_ORDERS, LANDED_ITEMS, LANDED_CUSTOMERS, LANDED_REVIEWS)
 
+# These may land as files too, or be given as source tables.
+LOOKUPS = (SELLERS, PRODUCTS)
+
 # A file up to this size is read whole by one task; a larger one is split by lines over many.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
@@ -64,11 +76,27 @@ def place_files(archive: DataFrame, landing: str) -> None:
 
 def dataset_folder(spark: SparkSession, landing: str, dataset: Table) -> str:
     """Where a dataset's files land. It may have sent none yet, but the landing zone must exist."""
-    if not files.exists(spark, landing):
-        raise FileNotFoundError(f"there is no landing folder {landing}")
+    _require_landing(spark, landing)
     return f"{landing}/{dataset.name}"
 
 
+def dataset_folders(spark: SparkSession, landing: str) -> dict[str, str]:
+    """By name, the folder of every dataset that has one in the landing zone."""
+    _require_landing(spark, landing)
+    return {name: f"{landing}/{name}" for name in files.list_names(spark, landing)}
+
+
+def landing_time() -> Column:
+    """When the file being read was last written, in microseconds since 1970."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def export_number() -> Column:
+    """The number that the name of the file being read ends in, or else its landing time."""
+    number = F.regexp_extract("_metadata.file_path", r"((?<=/)-[0-9]+|[0-9]+)\.csv[^/]*\z", 1)
+    return F.coalesce(number.try_cast("bigint"), landing_time())
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, ``folder``, ``file_id`` and landing ``slice`` of files. None is opened.
 
@@ -81,35 +109,34 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(
         path.alias("path"),
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        _file_id(path).alias("file_id"),
+        export_number().alias("file_id"),
         F.coalesce(named_slice, slice_label(modified_at)).alias("slice"),
     )
 
 
 def read_records(
-    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    file_id: Callable[[], Column] = export_number,
 ) -> DataFrame:
     """The records of all files under ``paths``, with each file's ``path`` and ``file_id``.
 
     See :mod:`cartlake.sources.csv_records` for the other columns. A single folder that does not
-    exist yet holds no records.
+    exist yet holds no records. ``whole_file_bytes`` only spreads the work and changes no record.
     """
     paths = _present(spark, paths) if isinstance(paths, str) else list(paths)
-    path = F.col("_metadata.file_path").alias("path")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    origin = (F.col("_metadata.file_path").alias("path"), file_id().alias("file_id"))
+    is_large = F.col("_metadata.file_size") > min(whole_file_bytes, csv_records.MAX_RECORD_BYTES)
 
     small = _reader(spark).text(paths, wholetext=True).where(~is_large)
-    records = csv_records.records_of_files(
-        small.select(path, _file_id(path).alias("file_id"), F.col("value").alias("content"))
-    )
+    records = csv_records.records_of_files(small.select(*origin, F.col("value").alias("content")))
     large = _reader(spark).text(paths, lineSep="\n").where(is_large)
     if large.isEmpty():
         return records
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = large.select(path, place.alias("place"), F.col("value").alias("text"))
-    return records.unionByName(
-        csv_records.records_of_lines(lines).withColumn("file_id", _file_id(F.col("path")))
-    )
+    lines = large.select(*origin, place.alias("place"), F.col("value").alias("text"))
+    return records.unionByName(csv_records.records_of_lines(lines))
 
 
 def scan_landing_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -129,5 +156,6 @@ def _present(spark: SparkSession, folder: str) -> list[str]:
     return [folder] if files.exists(spark, folder) else []
 
 
-def _file_id(path: Column) -> Column:
-    return F.regexp_extract(path, r"((?<=/)-[0-9]+|[0-9]+)\.csv[^/]*\z", 1).try_cast("bigint")
+def _require_landing(spark: SparkSession, landing: str) -> None:
+    if not files.exists(spark, landing):
+        raise FileNotFoundError(f"there is no landing folder {landing}")

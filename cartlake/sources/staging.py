@@ -1,17 +1,17 @@
 """Turning landed CSV records into text tables, and text tables into typed ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.audit import COPIES
 from cartlake.operators.cleaning import REASONS, cast_columns, handle_nulls, has_reasons
 from cartlake.session import run_together
 from cartlake.sources import csv_records
-from cartlake.sources.landing import read_records
-from cartlake.sources.scratch import materialize
+from cartlake.sources.landing import export_number, read_records
+from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.tables import Table
 from cartlake.sources.zones import write_table
 
@@ -20,7 +20,11 @@ STAGED_NAMES = {name: f"{name}_as_sent" for name in ("file_id", REASONS, COPIES)
 
 
 def convert_to_parquet(
-    spark: SparkSession, sources: Mapping[str, str], staged_root: str, quarantine_root: str
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    staged_root: str,
+    quarantine_root: str,
+    file_id: Callable[[], Column] = export_number,
 ) -> dict[str, DataFrame]:
     """Convert each dataset's CSV folder to one Parquet table, and return the tables as stored.
 
@@ -28,13 +32,13 @@ def convert_to_parquet(
     Repeats are kept. A record that does not fit its header goes to ``<dataset>_malformed`` in
     the quarantine, so none is lost. A rerun replaces both.
     """
-    conversions = [
-        partial(
-            _convert, spark, folder, f"{staged_root}/{name}", f"{quarantine_root}/{name}_malformed"
-        )
-        for name, folder in sources.items()
-    ]
-    return dict(zip(sources, run_together(spark, conversions)))
+
+    def convert(name: str) -> DataFrame:
+        records = read_records(spark, sources[name], file_id=file_id)
+        return _convert(records, f"{staged_root}/{name}", f"{quarantine_root}/{name}_malformed")
+
+    with short_lived_tables(spark):
+        return dict(zip(sources, run_together(spark, [partial(convert, name) for name in sources])))
 
 
 def typed_records(
@@ -71,22 +75,14 @@ def judged_records(records: DataFrame, dataset: Table, lenient: Sequence[str] =
     return judged.withColumn("record", F.when(has_reasons(), F.col("record")))
 
 
-def _convert(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
-    fault = csv_records.record_fault()
-    records = materialize(
-        read_records(spark, folder).select(
-            "file_id",
-            "header",
-            "usable",
-            "fields",
-            fault.alias("reason"),
-            F.when(fault.isNotNull(), F.col("record")).alias("record"),
-        )
-    )
-    malformed = records.where(F.col("reason").isNotNull())
-    write_table(malformed.select("file_id", "header", "record", "reason"), quarantine)
+def _convert(records: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """A first pass keeps only headers and malformed records, so the data is written just once."""
+    judged = records.withColumn("reason", csv_records.record_fault())
+    notable = judged.where(F.col("record").isNull() | F.col("reason").isNotNull())
+    notable = materialize(notable.select("file_id", "header", "usable", "record", "reason"))
+    write_table(notable.where(F.col("reason").isNotNull()).drop("usable"), quarantine)
 
-    headers = records.where("usable").select(F.explode("header").alias("name")).distinct()
+    headers = notable.where("usable").select(F.explode("header").alias("name")).distinct()
     names = sorted(row.name for row in headers.collect())
     columns = [csv_records.field(name).alias(STAGED_NAMES.get(name, name)) for name in names]
     well_formed = records.where(csv_records.is_well_formed())

@@ -156,6 +156,26 @@ ORDER_UPDATES = Table(
     repeats=True,
 )
 
+ITEM_UPDATES = Table(
+    "item_updates",
+    {"update_id": "bigint", "change_type": "string", **ORDER_ITEMS.columns, "updated_at": TIME},
+    key=("update_id",),
+    repeats=True,
+)
+
+CUSTOMER_UPDATES = Table(
+    "customer_updates",
+    {
+        "update_id": "bigint",
+        "change_type": "string",
+        **CUSTOMERS.columns,
+        "updated_at": TIME,
+        "landed_at": TIME,
+    },
+    key=("update_id",),
+    repeats=True,
+)
+
 STAGED_LINES = Table(
     "staged_lines",
     {
@@ -191,15 +211,18 @@ class Tables:
     The named readers return a table's key and the columns asked for, or all columns if none is
     named, with every repeated row once. Columns are chosen before repeats are dropped, so only
     they are scanned and shuffled.
-
-    Every job starts here, so this is also where its session gets the job settings.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        apply_job_settings(spark)
         self.spark = spark
         self.data_dir = data_dir
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, data_dir: str) -> "Tables":
+        """The tables for a job that is starting, whose session gets the job settings."""
+        apply_job_settings(spark)
+        return cls(spark, data_dir)
+
     def path(self, table: Table) -> str:
         """Where the table is stored."""
         return f"{self.data_dir}/{table.name}.parquet"

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from itertools import count
 
 from cartlake.sources.landing import LANDED_CUSTOMERS, LANDED_ITEMS, LANDED_ORDERS, LANDED_REVIEWS
-from cartlake.sources.tables import Table
+from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, Table
 
 ORDER_IDS = ["", "O1", "o1 ", "ö", *(f"o{n}" for n in range(120))]
 CUSTOMER_IDS = [f"c{n}" for n in range(60)]
@@ -68,7 +68,7 @@ class AwkwardMarketplace:
         """The rows by table name."""
         return {
             "shop_orders": self._repeated(orders := [self._order(key) for key in ORDER_IDS[:-6]]),
-            "order_items": self._repeated(self._items(orders)),
+            "order_items": self._repeated(items := self._items(orders)),
             "order_payments": self._repeated([self._payment(n) for n in range(150)]),
             "order_reviews": self._repeated(self._reviews()),
             "order_updates": self._repeated([self._update(n) for n in range(300)]),
@@ -85,6 +85,10 @@ class AwkwardMarketplace:
                 for n, line in enumerate(self._repeated([self._line() for _ in range(150)]))
             ],
             "landing_files": self._landing_files(),
+            "item_updates": self._feed(self._item_versions(items, orders), ORDER_ITEMS),
+            "customer_updates": self._feed(
+                [self._customer(self._key(CUSTOMER_IDS)) for _ in range(60)], CUSTOMERS
+            ),
         }
 
     def _repeated(self, rows: list[dict]) -> list[dict]:
@@ -172,6 +176,22 @@ class AwkwardMarketplace:
             "landed_at": self._after(updated_at),
         }
 
+    def _item_versions(self, items: list[dict], orders: list[dict]) -> list[dict]:
+        """New items, other values for a few known ones, and versions that change nothing."""
+        fresh = self._items(orders)
+        known = ({name: old[name] for name in ORDER_ITEMS.key} for old in items[:40] * 3)
+        return [*fresh[-40:], *(new | key for new, key in zip(fresh, known)), *items[40:50]]
+
+    def _feed(self, versions: list[dict], table: Table) -> list[dict]:
+        changes = []
+        for update_id, row in enumerate(versions, start=-5):
+            updated_at = self._after(datetime.fromisoformat(self.pick(CHANGE_TIMES)))
+            change_type = self.pick(["upsert"] * 5 + ["delete", "DELETE"])
+            values = {name: row[name] for name in table.key} if change_type == "delete" else row
+            times = {"updated_at": updated_at, "landed_at": self._after(updated_at)}
+            changes.append({**values, **times, "update_id": update_id, "change_type": change_type})
+        return self._repeated(changes)
+
     def _customer(self, customer_id: str) -> dict:
         return {
             "customer_id": customer_id,

@@ -8,8 +8,9 @@ def data_files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
-def land(landing: str, dataset: str, slice_label: str, file_id: int, *lines: str) -> None:
+def land(landing: str, dataset: str, slice_label: str, file_id: int, *lines: str) -> Path:
     """Put a CSV file into a landing folder."""
     path = Path(landing, dataset, slice_label, f"{dataset}_{file_id:06d}.csv")
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("\n".join(lines).encode())
+    return path

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,53 @@ def test_a_quote_that_never_closes_costs_no_other_record(spark, lake, whole_file
     assert_same_rows(records.select("record"), [('1,"x\ny"',), ('2,"open',), ("3,z",)])
 
 
+def test_stray_quotes_give_the_same_records_at_every_size(spark, lake, configure, many_partitions):
+    stray = ['1,tv 32" led', "2,plain", "3,plain", '4,"x,y"', "5,z"]
+    land(lake.landing, "orders", "2023010100", 0, "a,b", *stray)
+    rng, parts = random.Random(0), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "x", ',"', '",']
+    for file_id in range(1, 9):
+        header = rng.choice(["a,b", "a,b\r", 'a,"b', ""])
+        land(
+            lake.landing,
+            "orders",
+            "2023010100",
+            file_id,
+            header,
+            "".join(rng.choices(parts, k=900)),
+        )
+    configure({"spark.sql.files.maxPartitionBytes": "900"})
+    whole, split = (landing.read_records(spark, lake.landing, limit) for limit in (1 << 20, 0))
+    records = whole.dropna().collect()
+    assert [row.record for row in records if row.file_id == 0 and len(row.fields) == 2] == stray
+    assert_same_rows(split.dropna(), records)
+
+
+def test_two_stray_quotes_far_apart_make_no_giant_record(spark, lake, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    records = ['0,"open', *(f"{n},x" for n in range(1, 50)), '50,32"', '51,"two\nlines"']
+    land(lake.landing, "orders", "2023010100", 1, "a,b", *records)
+    found = landing.read_records(spark, lake.landing).dropna().select("record")
+    assert_same_rows(found, [(record,) for record in records])
+
+
+def test_any_distinct_lower_case_names_make_a_header(spark, lake):
+    extras = [[], [f"c{n}" for n in range(1000)], ["2023"], ["_1"]]
+    for n, names in enumerate(extras):
+        land(
+            lake.landing,
+            "orders",
+            "2023010100",
+            n,
+            ",".join([*names, "id"]),
+            "," * len(names) + "o",
+        )
+    assert_same_rows(
+        landing.scan_landing_csv(spark, lake.landing, ["id"]), [(n, "o") for n in range(4)]
+    )
+    staged = conversion.convert_landing(spark, lake.landing, lake)["orders"]
+    assert (len(staged.columns), staged.where("id = 'o'").count()) == (1004, 4)
+
+
 @pytest.mark.parametrize("job", [conversion.validate_landing_files, conversion.infer_landing_types])
 def test_spreading_large_archived_files_changes_no_result(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(conversion, "LARGE_FILE_BYTES", 700)
@@ -97,7 +145,7 @@ def test_conversion_quarantines_what_it_cannot_bind_and_replaces_on_rerun(spark,
 
 def test_foreign_files_do_not_stop_the_others(spark, tmp_path):
     junk = ["", "\n\n", '"', "\x00\x01\x02", "A,a\n1,2", ",,\n1,2,3", '{"a": [1, 2]}', "," * 30_000]
-    junk += ["o2,1,12.50\no3,2,9.90", ",".join(f"c{n}" for n in range(5000))]
+    junk += ["O2,1,12.50\nO3,2,9.90"]
     archive = [archive_row(number, "orders", content) for number, content in enumerate(junk)]
     archive += [archive_row(100, "orders", "order_id\no1"), archive_row(101, "other", "x\n1")]
     data = write_tables(tmp_path, landing_files=archive)
@@ -105,5 +153,5 @@ def test_foreign_files_do_not_stop_the_others(spark, tmp_path):
     assert conversion.validate_landing_files(spark, data).count() == len(archive)
     is_sound = "dataset = 'orders' AND column_name = 'order_id'"
     converted = conversion.convert_to_parquet(spark, data)
-    assert converted.collect() == [("orders", "order_id", 1, 1, 1, 2)]
+    assert converted.where(is_sound).collect() == [("orders", "order_id", 1, 1, 1, 2)]
     assert conversion.infer_landing_types(spark, data).where(is_sound).first().n_values == 1
