@@ -1,5 +1,6 @@
 """Serving delivered tables to analysts through the catalog and SQL."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ WHERE revenue * n_sellers > :factor * total
 
 def catalog_delivered(spark: SparkSession, lake: Lake, table: str) -> str:
     """Register a table of the delivery zone as it is now, and return the name to query it by."""
-    name, path = _catalog_name(spark, lake, table), lake.delivery(table)
+    name, path = catalog_name(spark, lake, table), lake.delivery(table)
     versioned = VersionedTable(spark, path)
     if versioned.exists:
         catalog.register_versioned(versioned, name)
@@ -77,7 +78,7 @@ def catalog_delivered(spark: SparkSession, lake: Lake, table: str) -> str:
 
 def catalog_source(tables: Tables, lake: Lake, table: Table) -> str:
     """Register a source table where it lies, and return the name to query it by."""
-    name = _catalog_name(tables.spark, lake, table.name)
+    name = catalog_name(tables.spark, lake, table.name)
     catalog.register_table(tables.spark, name, tables.path(table), marked=False)
     return name
 
@@ -99,7 +100,7 @@ def catalog_joined_table(
 
     Returns the sales per year and buyer state, asked in SQL through the table's name.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     joined = join_order_items(tables.items(), tables.orders(), tables.customers())
     yearly = joined.withColumn("purchase_year", F.year(PURCHASED))
     publish_delivery(yearly, lake.delivery("customer_items"), ["purchase_year"])
@@ -119,12 +120,13 @@ def query_sql(
 
     The source tables are registered where they lie. Orders bought in ``[start, end)`` count.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     names = {t.name: catalog_source(tables, lake, t) for t in (ORDER_ITEMS, ORDERS, PRODUCTS)}
     args = {**names, "start": start, "end": end, "factor": factor}
     return amounts_as_double(catalog.query_sql(spark, LEADING_SELLERS, args))
 
 
-def _catalog_name(spark: SparkSession, lake: Lake, table: str) -> str:
+def catalog_name(spark: SparkSession, lake: Lake, table: str) -> str:
+    """A table's name in the lake's database, with an underscore for what a name cannot hold."""
     catalog.create_database(spark, lake.database, files.qualified(spark, lake.control("database")))
-    return f"{lake.database}.{table}"
+    return f"{lake.database}.{re.sub('[^A-Za-z0-9]', '_', table)}"

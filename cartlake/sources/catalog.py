@@ -1,41 +1,59 @@
-"""Making delivered folders queryable by name in SQL."""
+"""Making delivered folders queryable by name in SQL.
 
+A table's name is a view on an *entry*: an external table over one edition. A new entry is built
+in full before the view is pointed at it, which is one step in the catalog. So the name is never
+absent or empty, and never shows a mix of editions.
+"""
+
+import hashlib
+import re
+from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartlake.functions.columns import quoted
-from cartlake.sources import files
-from cartlake.sources.editions import current_edition
+from cartlake.operators.profiling import propose_types
+from cartlake.sources import editions, files
 from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
-from cartlake.sources.zones import read_table
 
 DISCOVERY_OPTIONS = {
     "parquet": {"mergeSchema": "true"},
-    "csv": {"header": "true", "inferSchema": "true", "multiLine": "true", "escape": '"'},
+    "csv": {"header": "true", "multiLine": "true", "escape": '"'},
 }
 
+ENTRY_SUFFIX = re.compile(r"__[0-9a-f]{16}")
+
 
 def discover_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Describe a folder from its files alone, one row per column.
 
-    Columns that only some Parquet files have are merged in, and partition columns come last.
+    Columns that only some Parquet files have are merged in, and partition columns come last. A CSV
+    column gets the narrowest type that all its values fit, but postal prefixes stay text.
     ``n_filled`` counts a column's values in the whole folder.
     """
-    path = current_edition(spark, path, marked=False)
-    rows = _open_folder(spark, path, fmt)
-    partition_columns = _partition_columns(spark, path)
+    folder = editions.current_edition(spark, path, marked=False)
+    partition_types = _partition_types(spark, folder, _partition_folders(spark, folder))
+    types = _with_partitions(_file_types(spark, [folder], fmt), partition_types)
+    rows = spark.read.load(folder, fmt, _ddl(types), **DISCOVERY_OPTIONS[fmt])
+    if fmt == "csv":
+        in_files = [quoted(name) for name in types if name not in partition_types]
+        cells = rows.unpivot([], in_files, "column_name", "value")
+        proposed = propose_types(cells, [], min_percent=100)
+        types |= dict(proposed.select("column_name", "proposed_type").collect())
     described = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("position"),
             F.lit(data_type).alias("data_type"),
-            F.lit(name in partition_columns).alias("is_partition"),
+            F.lit(name in partition_types).alias("is_partition"),
             F.count(quoted(name)).alias("n_filled"),
         )
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+        for position, (name, data_type) in enumerate(types.items(), start=1)
     ]
     return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
@@ -49,44 +67,44 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, path: str, *, marked: bool = True) -> None:
-    """Create an external table over a Parquet folder, or bring it up to date with the folder.
+    """Give a Parquet folder a name in the catalog, or bring that name up to date with the folder.
 
     When this returns, the folder's current edition, columns and partitions can be queried. A
-    folder whose write did not finish is refused; pass ``marked=False`` for data from systems that
-    do not mark their writes complete.
+    refresh opens only the files of new partitions. A folder whose write did not finish is refused;
+    pass ``marked=False`` for data from systems that do not mark their writes complete.
     """
-    path = current_edition(spark, path, marked)
-    schema = _catalog_schema(_open_folder(spark, path, "parquet").schema)
-    partition_columns = _partition_columns(spark, path)
-    if spark.catalog.tableExists(name) and not _describes(spark, name, path, schema):
-        unregister_table(spark, name)
-    if not spark.catalog.tableExists(name):
-        _create_table(spark, name, path, schema, partition_columns)
-    if partition_columns:
-        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-    spark.catalog.refreshTable(name)
+    folder = editions.current_edition(spark, path, marked)
+    partitions = _partition_folders(spark, folder)
+    partition_types = _partition_types(spark, folder, partitions)
+    entry = _entry_name(spark, name, folder, partition_types)
+    if folder != path:
+        editions.mark_catalogued(spark, folder)
+    if spark.catalog.tableExists(entry):
+        _refresh_entry(spark, entry, folder, partitions, list(partition_types))
+    else:
+        types = _with_partitions(_file_types(spark, [folder]), partition_types)
+        _create_entry(spark, entry, folder, types, list(partition_types))
+        _add_partitions(
+            spark, entry, [f"{folder}/{one}" for one in partitions], list(partition_types)
+        )
+    _switch(spark, name, entry)
 
 
 def register_versioned(table: VersionedTable, name: str) -> None:
-    """Create or replace an external table that shows a versioned table as of its present commit."""
-    spark = table.spark
-    if spark.catalog.tableExists(name):
-        unregister_table(spark, name)
-    _create_table(spark, name, table.path, table.read([]).schema, [table.partition_by])
-    clauses, args = [], {"name": name}
-    for n, (value, folder) in enumerate(zip(sorted(table.partitions), table.folders())):
-        clauses.append(f"PARTITION ({quoted(table.partition_by)} = :value{n}) LOCATION :folder{n}")
-        args |= {f"value{n}": None if value == NULL_PARTITION else value}
-        args |= {f"folder{n}": files.qualified(spark, folder)}
-    if clauses:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD {' '.join(clauses)}", args)
+    """Let a name in the catalog show a versioned table as of its present commit."""
+    spark, types = table.spark, dict(table.read([]).dtypes)
+    entry = _entry_name(spark, name, table.path, (table.commit.folders, types))
+    if not spark.catalog.tableExists(entry):
+        _create_entry(spark, entry, table.path, types, [table.partition_by])
+    _add_partitions(spark, entry, table.folders(), [table.partition_by])
+    _switch(spark, name, entry)
 
 
 def unregister_table(spark: SparkSession, name: str) -> None:
-    """Drop an external table, which keeps its files. A managed one would not, and is refused."""
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    """Take a name and its entries out of the catalog. The files stay."""
+    _require_view(spark, name)
+    spark.sql("DROP VIEW IDENTIFIER(:name)", {"name": name})
+    _drop_entries(spark, name, keep=())
 
 
 def query_sql(spark: SparkSession, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
@@ -94,45 +112,139 @@ def query_sql(spark: SparkSession, sql: str, args: dict[str, Any] | None = None)
     return spark.sql(sql, args=args)
 
 
-def _open_folder(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    if not files.list_names(spark, path):
-        return read_table(spark, path)
-    return spark.read.format(fmt).options(**DISCOVERY_OPTIONS[fmt]).load(path)
+def _file_types(spark: SparkSession, folders: list[str], fmt: str = "parquet") -> dict[str, str]:
+    """The columns in the files of these folders; for an empty edition, those that it recorded."""
+    if not files.list_names(spark, folders[0]):
+        return _recorded_types(spark, folders[0])
+    rows = spark.read.load(folders, fmt, recursiveFileLookup=True, **DISCOVERY_OPTIONS[fmt])
+    return dict(rows.dtypes)
 
 
-def _partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns named by the ``column=value`` folders on the way down to the files."""
-    folder = next((name for name in files.list_names(spark, path) if "=" in name), None)
-    if folder is None:
-        return []
-    return [folder.split("=")[0], *_partition_columns(spark, f"{path}/{folder}")]
+def _recorded_types(spark: SparkSession, folder: str) -> dict[str, str]:
+    details = editions.details_of(spark, folder) if editions.is_complete(spark, folder) else {}
+    fields = StructType.fromJson(details["schema"]) if "schema" in details else ()
+    return {field.name: field.dataType.simpleString() for field in fields}
 
 
-def _catalog_schema(found: StructType) -> StructType:
-    """A partition column that has only been null so far has no type yet; it counts as text."""
-    return StructType(
-        [
-            StructField(f.name, StringType() if f.dataType == NullType() else f.dataType)
-            for f in found
-        ]
-    )
+def _partition_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the form ``column=value/...`` that lead from the folder to its files."""
+    partitions, pattern = [], "*=*"
+    while deeper := files.glob(spark, folder, pattern):
+        partitions = [path.removeprefix(f"{folder}/") for path in deeper]
+        if not any("=" in name for name in files.list_names(spark, deeper[0])):
+            break
+        pattern += "/*=*"
+    return partitions
+
+
+def _partition_values(partition: str) -> dict[str, str | None]:
+    pairs = (map(unquote, part.split("=", 1)) for part in partition.split("/") if "=" in part)
+    return {name: None if value == NULL_PARTITION else value for name, value in pairs}
+
+
+def _partition_types(spark: SparkSession, folder: str, partitions: list[str]) -> dict[str, str]:
+    """The types that the write recorded or, failing that, ones that alter no folder's value."""
+    values, recorded = list(map(_partition_values, partitions)), _recorded_types(spark, folder)
+    return {
+        name: recorded.get(name) or _lossless_type({one[name] for one in values} - {None})
+        for name in (values[0] if values else ())
+    }
+
+
+def _lossless_type(texts: set[str]) -> str:
+    def all_are(read) -> bool:
+        try:
+            return bool(texts) and all(str(read(text)) == text for text in texts)
+        except ValueError:
+            return False
 
+    if all_are(int) and max(map(len, texts)) <= 18:
+        return "int" if max(map(len, texts)) <= 9 else "bigint"
+    return "date" if all_are(date.fromisoformat) else "string"
 
-def _describes(spark: SparkSession, name: str, path: str, schema: StructType) -> bool:
-    """Whether the catalog's entry already has this location and these columns."""
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    location = {row.col_name: row.data_type for row in details}.get("Location")
-    stored_schema = _catalog_schema(spark.table(name).schema)
-    return location == files.qualified(spark, path) and stored_schema == schema
 
+def _with_partitions(types: dict[str, str], partition_types: dict[str, str]) -> dict[str, str]:
+    return {name: types[name] for name in types if name not in partition_types} | partition_types
 
-def _create_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_columns: list[str]
+
+def _ddl(types: dict[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+
+
+def _entry_name(spark: SparkSession, name: str, folder: str, layout: object) -> str:
+    """The same folder and layout always get the same entry, so registering again adds nothing."""
+    digest = hashlib.sha256(repr((files.qualified(spark, folder), layout)).encode())
+    return f"{name}__{digest.hexdigest()[:16]}"
+
+
+def _create_entry(
+    spark: SparkSession, entry: str, folder: str, types: dict[str, str], partition_by: list[str]
 ) -> None:
-    listed = ", ".join(map(quoted, partition_columns))
+    listed = ", ".join(map(quoted, partition_by))
     partitioning = f"PARTITIONED BY ({listed})" if listed else ""
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) "
+        f"CREATE TABLE IDENTIFIER(:name) ({_ddl(types)}) "
         f"USING parquet {partitioning} LOCATION :location",
-        {"name": name, "location": files.qualified(spark, path)},
+        {"name": entry, "location": files.qualified(spark, folder)},
     )
+
+
+def _refresh_entry(
+    spark: SparkSession, entry: str, folder: str, partitions: list[str], partition_by: list[str]
+) -> None:
+    """Add the partitions that the entry lacks, with any new columns, and drop vanished ones."""
+    args, new = {"name": entry}, [folder]
+    if partition_by:
+        known = {row[0] for row in spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args).collect()}
+        new = [f"{folder}/{partition}" for partition in partitions if partition not in known]
+        if known.difference(partitions):
+            spark.sql("REPAIR TABLE IDENTIFIER(:name) DROP PARTITIONS", args)
+    found, columns = _file_types(spark, new) if new else {}, spark.table(entry).columns
+    if added := {name: found[name] for name in found if name not in columns}:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({_ddl(added)})", args)
+    _add_partitions(spark, entry, new, partition_by)
+    spark.catalog.refreshTable(entry)
+
+
+def _add_partitions(
+    spark: SparkSession, entry: str, folders: Sequence[str], partition_by: list[str]
+) -> None:
+    if not (folders and partition_by):
+        return
+    clauses, args = [], {"name": entry}
+    for n, folder in enumerate(folders):
+        values = _partition_values(folder)
+        markers = {name: f"value{n}_{level}" for level, name in enumerate(partition_by)}
+        spec = ", ".join(f"{quoted(name)} = :{marker}" for name, marker in markers.items())
+        clauses.append(f"PARTITION ({spec}) LOCATION :folder{n}")
+        args |= {marker: values[name] for name, marker in markers.items()}
+        args[f"folder{n}"] = files.qualified(spark, folder)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(clauses)}", args)
+
+
+def _switch(spark: SparkSession, name: str, entry: str) -> None:
+    """Point the name at a finished entry. The one before stays, for queries that began on it."""
+    args, query = {"name": name}, f"SELECT * FROM {'.'.join(map(quoted, entry.split('.')))}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW IDENTIFIER(:name) AS {query}", args)
+        return
+    _require_view(spark, name)
+    definition = spark.sql("SHOW CREATE TABLE IDENTIFIER(:name)", args).first()[0]
+    previous = {name + suffix for suffix in ENTRY_SUFFIX.findall(definition)}
+    spark.sql(f"ALTER VIEW IDENTIFIER(:name) AS {query}", args)
+    if entry not in previous:
+        _drop_entries(spark, name, keep=previous | {entry})
+
+
+def _drop_entries(spark: SparkSession, name: str, keep: Iterable[str]) -> None:
+    database, _, table = name.rpartition(".")
+    for found in spark.catalog.listTables(database or None, f"{table}__*"):
+        suffix = found.name[len(table) :]
+        is_entry = ENTRY_SUFFIX.fullmatch(suffix) and found.tableType == "EXTERNAL"
+        if is_entry and name + suffix not in keep:
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name + suffix})
+
+
+def _require_view(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is a table of its own, not an external table's registered name")

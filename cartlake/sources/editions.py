@@ -6,6 +6,9 @@ Each write goes to a new folder, which is marked when it is complete::
 
 The latest marked edition is the output. So a rerun that fails, or does not pass its audit, leaves
 the previous edition in place, and a query that is still reading that one can finish.
+
+An output can instead be switched by hand: once it has a *release*, the edition named in its latest
+release is the output, whatever has been written since.
 """
 
 from pyspark.sql import SparkSession
@@ -14,6 +17,7 @@ from cartlake.errors import IncompleteOutput
 from cartlake.sources import files
 
 COMPLETE_MARK = "_SUCCESS"
+CATALOGUED_MARK = "_CATALOGUED"
 EDITION_PREFIX = "edition-"
 
 
@@ -38,6 +42,33 @@ def details_of(spark: SparkSession, folder: str) -> dict:
     return files.read_json(spark, f"{folder}/{COMPLETE_MARK}")
 
 
+def mark_catalogued(spark: SparkSession, folder: str) -> None:
+    """Note that a catalog points at an edition, so that publishing the next leaves it in place."""
+    if not is_catalogued(spark, folder):
+        files.create_json(spark, f"{folder}/{CATALOGUED_MARK}", {})
+
+
+def is_catalogued(spark: SparkSession, folder: str) -> bool:
+    """Whether readers may know this edition by a name in some catalog."""
+    return files.exists(spark, f"{folder}/{CATALOGUED_MARK}")
+
+
+def released_editions(spark: SparkSession, path: str) -> list[str]:
+    """The edition in the output's latest release, followed by those that it can fall back on."""
+    releases = files.list_names(spark, f"{path}/_releases")
+    latest = files.read_json(spark, f"{path}/_releases/{releases[-1]}") if releases else {}
+    return [f"{path}/{name}" for name in latest.get("editions", ())]
+
+
+def record_release(spark: SparkSession, path: str, folders: list[str]) -> None:
+    """Make the first of these complete editions the output, in one step."""
+    if unfinished := [folder for folder in folders if not is_complete(spark, folder)]:
+        raise IncompleteOutput(f"{unfinished[0]} is missing, or its write did not finish")
+    number = len(files.list_names(spark, f"{path}/_releases")) + 1
+    names = [folder.rsplit("/", 1)[1] for folder in folders]
+    files.create_json(spark, f"{path}/_releases/{number:06d}.json", {"editions": names})
+
+
 def current_edition(spark: SparkSession, path: str, marked: bool = True) -> str:
     """The folder that holds an output now. Raises :class:`IncompleteOutput` if there is none.
 
@@ -47,22 +78,23 @@ def current_edition(spark: SparkSession, path: str, marked: bool = True) -> str:
     editions = _editions(spark, path)
     if not editions and not marked:
         return path
-    for folder in reversed(editions or [path]):
+    for folder in released_editions(spark, path)[:1] or reversed(editions or [path]):
         if is_complete(spark, folder):
             return folder
     raise IncompleteOutput(f"{path} is missing, or its write did not finish")
 
 
 def current_editions(spark: SparkSession, parent: str) -> dict[str, str]:
-    """By name, the current edition of every output in a folder that has one."""
+    """By name, the latest complete edition of every output in a folder that has one."""
     marks = files.glob(spark, parent, f"*/{EDITION_PREFIX}*/{COMPLETE_MARK}")
     return {mark.split("/")[-3]: mark.rsplit("/", 1)[0] for mark in marks}
 
 
 def superseded_editions(spark: SparkSession, path: str) -> list[str]:
-    """The editions before the current one, for the operators' retention policy."""
-    current = current_edition(spark, path)
-    return [folder for folder in _editions(spark, path) if folder < current]
+    """The editions that no reader, rollback or pending release needs, for the retention policy."""
+    editions, released = _editions(spark, path), released_editions(spark, path)
+    latest = next((folder for folder in reversed(editions) if is_complete(spark, folder)), "")
+    return [folder for folder in editions if folder < latest and folder not in released]
 
 
 def _editions(spark: SparkSession, path: str) -> list[str]:

@@ -14,7 +14,8 @@ def superseded_folders(spark: SparkSession, lake: Lake) -> Iterator[str]:
 
     Only queries that started before a folder was superseded can still be reading it.
     """
-    for zone in (lake.staged(), lake.clean(), lake.quarantine(), lake.delivery(), lake.model()):
+    zones = (lake.staged(), lake.clean(), lake.quarantine(), lake.delivery(), lake.model())
+    for zone in (*zones, lake.staged("exports"), lake.control("loads")):
         for name in editions.current_editions(spark, zone):
             yield from editions.superseded_editions(spark, f"{zone}/{name}")
         for name in files.list_names(spark, zone):

@@ -80,19 +80,19 @@ def write_table(
     Readers see the edition only when all files are written and ``check``, which is given the
     stored rows, has not raised.
     """
-    return _write_edition(df, editions.new_edition(df.sparkSession, path), partition_by, check)
+    return write_edition(df, editions.new_edition(df.sparkSession, path), partition_by, check)
 
 
 def publish_delivery(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Deliver a new edition of a table, in which nothing of the last one shows.
 
-    An edition that this same application delivered before is removed. Those of earlier runs are
-    left to the operators' retention policy.
+    An edition that this same application delivered before is removed, unless it was catalogued and
+    so may still have readers. All others are left to the operators' retention policy.
     """
     folder = editions.new_edition(df.sparkSession, path)
-    stored = _write_edition(df, folder, partition_by, check=None)
+    stored = write_edition(df, folder, partition_by)
     replaced, _own_editions[path] = _own_editions.get(path, folder), folder
-    if replaced != folder:
+    if replaced != folder and not editions.is_catalogued(df.sparkSession, replaced):
         files.remove_own_folder(df.sparkSession, replaced)
     return stored
 
@@ -119,12 +119,13 @@ def scan_zone(
     return rows.select(*columns) if columns else rows
 
 
-def _write_edition(
+def write_edition(
     df: DataFrame,
     folder: str,
     partition_by: Sequence[str],
-    check: Callable[[DataFrame], None] | None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
+    """Write the rows to a new edition's folder, check them, and mark the edition complete."""
     # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
     arranged = df.hint("rebalance", *partition_by) if partition_by else df
     unmarked = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -5,10 +5,11 @@ import pytest
 
 from cartlake.errors import IncompleteOutput
 from cartlake.plans.cataloging import catalog_delivered
+from cartlake.plans.serving import ServedTable
 from cartlake.sources import catalog
 from cartlake.sources.editions import current_edition
 from cartlake.sources.versioned import VersionedTable
-from cartlake.sources.zones import write_table
+from cartlake.sources.zones import publish_delivery, write_table
 from tests.support.compare import assert_same_rows
 from tests.support.disk import data_files, land
 
@@ -35,11 +36,21 @@ def test_discovery_merges_added_and_dropped_columns(spark, lake):
 
 
 def test_discovery_infers_the_types_of_csv_files(spark, lake):
-    land(lake.landing, "sales", "day=2023-01-01", 1, "id,note", '1,"two', 'lines"', "2,")
+    land(
+        lake.landing,
+        "sales",
+        "day=2023-01-01",
+        1,
+        "id,note,zip_code_prefix",
+        '1,"a',
+        'b",01001',
+        "2,,",
+    )
     assert catalog.discover_schema(spark, f"{lake.landing}/sales", "csv").collect() == [
-        ("id", 1, "int", False, 2),
+        ("id", 1, "bigint", False, 2),
         ("note", 2, "string", False, 1),
-        ("day", 3, "date", True, 2),
+        ("zip_code_prefix", 3, "string", False, 1),
+        ("day", 4, "date", True, 2),
     ]
 
 
@@ -55,9 +66,74 @@ def test_registering_again_shows_new_partitions_and_columns(spark, lake):
 def test_registering_an_unchanged_folder_keeps_the_entry(spark, lake):
     first_batch(spark, lake)
     name = catalog_delivered(spark, lake, "sales")
-    spark.sql(f"COMMENT ON TABLE {name} IS 'kept'")
+    spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('team' = 'kept')")
+    before = spark.catalog.listTables(lake.database)
     catalog_delivered(spark, lake, "sales")
-    assert spark.catalog.getTable(name).description == "kept"
+    assert spark.catalog.listTables(lake.database) == before
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} ('team')").first().value == "kept"
+
+
+def test_a_refresh_opens_only_new_partitions(spark, lake):
+    first_batch(spark, lake)
+    name = catalog_delivered(spark, lake, "sales")
+    for file in data_files(lake.delivery()):
+        file.write_text("corrupted for the test")
+    second_batch(spark, lake)
+    catalog_delivered(spark, lake, "sales")
+    assert spark.table(name).where("batch = 2").collect() == [(2, None, "app", 2)]
+
+
+@pytest.mark.parametrize(
+    ("prefix", "is_recorded"), [("01001", True), ("11001", True), ("01001", False)]
+)
+def test_text_partitions_stay_text(spark, lake, prefix, is_recorded):
+    rows = spark.createDataFrame(
+        [(1, prefix, "a/b"), (2, None, "%")], "id int, prefix string, tag string"
+    )
+    if is_recorded:
+        write_table(rows, lake.delivery("areas"), ["prefix", "tag"])
+    else:
+        rows.write.partitionBy("prefix", "tag").parquet(lake.delivery("areas"))
+    for _ in range(2):
+        assert_same_rows(spark.table(catalog_delivered(spark, lake, "areas")), rows.collect())
+
+
+def test_the_name_shows_a_whole_edition_at_every_step_of_a_republication(spark, lake, monkeypatch):
+    old, new = ({(n, n % 3) for n in range(start, start + 6)} for start in (0, 10))
+    path = lake.delivery("whole")
+    publish_delivery(spark.createDataFrame(old, "id int, part int"), path, ["part"])
+    name = catalog_delivered(spark, lake, "whole")
+    seen, sql = [], spark.sql
+
+    def sql_and_look(*args):
+        seen.append(set(spark.table(name).collect()))
+        return sql(*args)
+
+    publish_delivery(spark.createDataFrame(new, "id int, part int"), path, ["part"])
+    monkeypatch.setattr(spark, "sql", sql_and_look)
+    catalog_delivered(spark, lake, "whole")
+    assert len(seen) > 3 and all(rows in (old, new) for rows in seen)
+    assert set(spark.table(name).collect()) == new
+
+
+def test_a_served_table_is_switched_by_release_and_rollback_alone(spark, lake):
+    served = ServedTable(spark, lake, "served")
+    oldest, previous, latest = (served.write(spark.range(n).toDF(f"id{n}")) for n in (1, 2, 3))
+    served.release(oldest)
+    name = served.release(previous)
+    assert spark.table(name).columns == served.read().columns == ["id2"]
+    assert served.unneeded_folders() == []
+    served.release(latest)
+    assert served.unneeded_folders() == [oldest]
+
+    before = data_files(served.path)
+    served.roll_back()
+    assert (spark.table(name).columns, spark.table(name).count()) == (["id2"], 2)
+    assert data_files(served.path) == before
+    with pytest.raises(IncompleteOutput):
+        served.roll_back()
+    with pytest.raises(IncompleteOutput):
+        served.release(f"{served.path}/edition-000009")
 
 
 def test_the_table_follows_a_new_edition_once_it_is_registered(spark, lake):
@@ -68,7 +144,6 @@ def test_the_table_follows_a_new_edition_once_it_is_registered(spark, lake):
     assert spark.table(name).collect() == [(1, 2.5, 1)]
     catalog_delivered(spark, lake, "sales")
     assert spark.table(name).collect() == [(5, 1.0, 9)]
-    assert spark.sql(f"SHOW PARTITIONS {name}").collect() == [("batch=9",)]
 
 
 def test_a_versioned_table_is_shown_as_of_the_commit_that_was_registered(spark, lake):
