@@ -1,6 +1,6 @@
 """Joins between the marketplace's tables.
 
-None carries a broadcast hint, because every table grows. Spark broadcasts a side whose measured
+No table carries a broadcast hint, because every table grows. Spark broadcasts a side whose measured
 size allows it, and otherwise splits the partitions of hot keys at run time.
 """
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.money import total
 
+# Eight bytes for each, so that the hashes of a load's keys make a broadcast of at most 40 MB.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,6 +28,19 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renames), same, how).drop(*renames.values())
 
 
+def with_keys_of(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a load, null being a value.
+
+    Unless the load is very large too, the hashes of its keys filter the table where it is read, so
+    that what is shuffled follows the load and not the table. ``load`` is read several times.
+    """
+    wanted = load.select(*keys).distinct()
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+        rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return join_groups(rows, wanted, keys, "left_semi")
+
+
 def zero_filled(df: DataFrame, *columns: str) -> DataFrame:
     """Turn the null counts and sums that an outer join leaves into zeros."""
     return df.withColumns({name: F.zeroifnull(name) for name in columns})

@@ -1,25 +1,31 @@
-"""Merging a load into a stored table. Only the partitions that it changes are rewritten."""
+"""Merging a load into a stored table.
 
-from collections.abc import Sequence
+Only stored rows with the load's keys are shuffled to compare them, and only the partitions that
+the load changes are rewritten. Where the caller knows in which partitions those keys can lie, it
+names them in ``search``, and no others are opened.
+"""
+
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import SLICE_HOURS, Moment, boundary_label, slice_label, within
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import join_groups, with_keys_of
 from cartlake.sources.scratch import materialize
-from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.versioned import VersionedTable, as_changes
 
 SLICE = "slice"
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a load changes: the ``partitions`` to rewrite, and the ``rows`` they then hold."""
+    """What a load does: its ``changes``, the ``partitions`` to rewrite, and their new ``rows``."""
 
     rows: DataFrame
     partitions: set[str]
+    changes: DataFrame
     n_inserted: int
     n_replaced: int
     n_stale: int
@@ -31,6 +37,7 @@ def upsert(
     keys: Sequence[str],
     delete_where: Column | None = None,
     notes: dict | None = None,
+    search: Collection[str] | None = None,
 ) -> None:
     """Let each row of ``changes`` replace the stored row of its key, in one commit with ``notes``.
 
@@ -40,24 +47,36 @@ def upsert(
     """
     touched = changes.select(table.partition_by)
     if table.exists and table.partition_by not in keys:
-        replaced = join_groups(table.read(), changes.select(*keys), keys, "left_semi")
+        replaced = with_keys_of(table.read(search), changes, keys)
         touched = touched.union(replaced.select(table.partition_by))
     partitions = table.partitions_of(touched)
     if partitions or notes or not table.exists:
         written = changes if delete_where is None else changes.where(~delete_where)
-        rows = _beside_stored(written, table, partitions, without=changes.select(*keys))
+        rows = beside_stored(written, table, partitions, without=changes.select(*keys))
         table.replace(rows, partitions, notes=notes)
 
 
 def plan_merge(
-    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
+    table: VersionedTable,
+    load: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    search: Collection[str] | None = None,
 ) -> Merge:
     """Compare a load of one row per key with the table, without changing the table yet.
 
     A row is inserted if its key is new, and replaces the stored one if its ``version`` columns
-    are greater. Otherwise it is stale.
+    are greater. Otherwise it is stale. ``load`` is read several times.
     """
-    compared = materialize(_compare(table, load, keys, version))
+    stored = with_keys_of(table.read(search), load, keys) if table.exists else load.limit(0)
+    stored = stored.select(
+        *keys, table.partition_name().alias("_stored_in"), F.struct("*").alias("_stored")
+    )
+    is_newer = F.struct(*version) > F.struct(*(f"_stored.{name}" for name in version))
+    is_new = F.col("_stored").isNull()
+    action = F.when(is_new, "insert").when(is_newer, "replace").otherwise("stale")
+    compared = materialize(join_groups(load, stored, keys, "left").withColumn("_action", action))
+
     changed = F.col("_action") != "stale"
     *counts, entered, left = compared.agg(
         *(F.count_if(F.col("_action") == action) for action in ("insert", "replace", "stale")),
@@ -65,27 +84,33 @@ def plan_merge(
         F.collect_set(F.when(changed, F.col("_stored_in"))),
     ).first()
     partitions = {*entered, *left}
-    changes = compared.where(changed).select(*load.columns)
-    replaced = compared.where(F.col("_action") == "replace").select(*keys) if left else None
-    return Merge(_beside_stored(changes, table, partitions, without=replaced), partitions, *counts)
+    added = compared.where(changed).select(*load.columns)
+    removed = compared.where(F.col("_action") == "replace").select("_stored.*")
+    rows = beside_stored(added, table, partitions, without=removed.select(*keys) if left else None)
+    return Merge(rows, partitions, as_changes(removed, added), *counts)
 
 
 def merge_newer(
-    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
+    table: VersionedTable,
+    load: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    search: Collection[str] | None = None,
 ) -> Merge:
     """Apply :func:`plan_merge`. A load that brings nothing new writes nothing."""
-    merge = plan_merge(table, load, keys, version)
+    merge = plan_merge(table, load, keys, version, search)
     if merge.partitions or not table.exists:
-        table.replace(merge.rows, merge.partitions)
+        table.replace(merge.rows, merge.partitions, changes=merge.changes)
     return merge
 
 
-def insert_missing(table: VersionedTable, load: DataFrame, keys: Sequence[str]) -> None:
+def insert_missing(
+    table: VersionedTable, load: DataFrame, keys: Sequence[str], search: Collection[
+        str
+    ] | None = None
+) -> None:
     """Add the rows of ``load`` whose key is not stored yet, and leave stored rows as they are."""
-    if table.exists:
-        merge_newer(table, load, keys, version=keys)
-    else:
-        table.replace(load)
+    merge_newer(table, load, keys, version=keys, search=search)
 
 
 def load_time_slice(
@@ -111,7 +136,7 @@ def load_time_slice(
     return table
 
 
-def _beside_stored(
+def beside_stored(
     rows: DataFrame, table: VersionedTable, partitions: set[str], without: DataFrame | None
 ) -> DataFrame:
     """The given rows plus those stored in ``partitions``, less the stored keys in ``without``."""
@@ -121,19 +146,3 @@ def _beside_stored(
     if without is not None:
         stored = join_groups(stored, without, without.columns, "left_anti")
     return stored.unionByName(rows)
-
-
-def _compare(
-    table: VersionedTable, load: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """The load, with each row's ``_action`` and the partition its key is ``_stored_in``."""
-    stored = (table.read() if table.exists else load.limit(0)).select(
-        *keys, table.partition_name().alias("_stored_in"), F.struct(*version).alias("_stored")
-    )
-    action = (
-        F.when(F.col("_stored_in").isNull(), "insert")
-        .when(F.struct(*version) > F.col("_stored"), "replace")
-        .otherwise("stale")
-    )
-    joined = join_groups(load, stored, keys, "left")
-    return joined.select(*load.columns, "_stored_in", action.alias("_action"))

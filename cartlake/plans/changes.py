@@ -1,8 +1,4 @@
-"""Jobs on the change feed of orders.
-
-An order's *versions* are its row in the snapshot and its rows in the feed. The one updated last
-is current. Among equal times a change beats the snapshot, and a higher change number a lower.
-"""
+"""Jobs on the change feed of orders. See :mod:`cartlake.plans.stores` for which version counts."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -10,35 +6,25 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.delivery import DELIVERY_TIMES, PURCHASED
+from cartlake.functions.delivery import APPROVED, DELIVERED, DELIVERY_TIMES, HANDED_OVER, PURCHASED
 from cartlake.functions.money import total
-from cartlake.functions.times import (
-    Moment,
-    day_of,
-    hours_between,
-    moment,
-    month_of,
-    slice_start,
-)
+from cartlake.functions.times import Moment, day_of, hours_between, moment, slice_start
 from cartlake.operators import ordered
 from cartlake.operators.cleaning import deduplicate
 from cartlake.operators.frames import union_all
 from cartlake.operators.intervals import daily_occupancy
-from cartlake.operators.merge import merge_newer
+from cartlake.plans.stores import CHANGING_ORDERS, VERSION, Store, is_delete, live
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_UPDATES, ORDERS, Tables
-from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.versioned import STEP, VersionedTable
 from cartlake.sources.zones import Lake, publish_delivery
 
-# What orders an order's versions. The snapshot has no change number, and null sorts lowest.
-VERSION = ("updated_at", "update_id")
-
 SUMMARY_KEYS = ("purchase_month", "order_status")
 
-
-def is_delete() -> Column:
-    """Whether a row of the feed removes its order."""
-    return F.col("change_type").eqNullSafe("delete")
+# The status that an order enters at each of its own times, in the order in which they should come.
+MILESTONES = {
+    PURCHASED: "created", APPROVED: "approved", HANDED_OVER: "shipped", DELIVERED: "delivered"
+}
 
 
 def status_after_change() -> Column:
@@ -46,75 +32,48 @@ def status_after_change() -> Column:
     return F.when(is_delete(), "deleted").otherwise(F.col("order_status"))
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """Each changed order's last version in the feed, with ``update_id`` and ``is_deleted``."""
-    versions = updates.select(*ORDERS.columns, "update_id", is_delete().alias("is_deleted"))
-    return deduplicate(versions, ORDERS.key, VERSION)
-
-
-class OrderStore:
-    """The stored table of orders, kept current from the feed.
-
-    It is partitioned by purchase month, because changes mostly concern recent orders. A deleted
-    order stays as a marker, so that an older change that lands later cannot bring it back.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, "purchase_month")
-
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Store a snapshot with one row per order, unless the table has been started before."""
-        if not self.table.exists:
-            unchanged = {"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
-            self.table.replace(_by_month(snapshot.withColumns(unchanged)))
-
-    def apply(self, updates: DataFrame) -> None:
-        """Merge a load of the feed. How the feed is cut into loads does not affect the outcome."""
-        merge_newer(self.table, _by_month(latest_changes(updates)), ORDERS.key, VERSION)
-
-    def orders(self) -> DataFrame:
-        """The current version of every order that is not deleted."""
-        return _live(self.table.read())
-
-
 class OrderSummary:
-    """A stored count of orders by month and status that follows an :class:`OrderStore`.
+    """A stored count of orders by month and status that follows the store of orders.
 
-    It records which commit of the orders it reflects. A refresh looks only at the months
-    rewritten since then, and a refresh that failed or is repeated counts nothing twice.
+    It records which commit of the orders it reflects. A refresh reads only the orders changed
+    since then, and a refresh that failed or is repeated counts nothing twice.
     """
 
-    def __init__(self, store: OrderStore, path: str):
+    def __init__(self, store: Store, path: str):
         self.orders = store.table
         self.table = VersionedTable(self.orders.spark, path, "purchase_month")
 
+    def start(self) -> None:
+        """Count the orders as they were first stored, unless the summary has been started."""
+        if not self.table.exists:
+            groups = live(self.orders.as_of(1).read()).groupBy(*SUMMARY_KEYS)
+            counts = groups.agg(F.count("*").alias("n_orders"))
+            self.table.replace(counts, notes={"orders_commit": 1})
+
     def refresh(self) -> DataFrame:
         """Catch up with the orders, and return how many left and entered each group."""
-        reflected = self.orders.as_of(self.table.commit.notes.get("orders_commit", 0))
-        months = self.orders.partitions_changed_since(reflected)
-        moves = materialize(self._moves(reflected, months))
-        if reflected.commit.number == self.orders.commit.number:
-            return moves
-        net = (F.col("n_entered") - F.col("n_left")).alias("n_orders")
-        counts = moves.select(*SUMMARY_KEYS, net)
-        if self.table.exists:
-            counts = counts.unionByName(self.table.read(months))
-        groups = counts.groupBy(*SUMMARY_KEYS).agg(F.sum("n_orders").alias("n_orders"))
-        notes = {"orders_commit": self.orders.commit.number}
-        self.table.replace(groups.where("n_orders > 0"), months, notes=notes)
-        return moves
-
-    def _moves(self, reflected: VersionedTable, months: set[str]) -> DataFrame:
-        steps = _live(self.orders.read(months)).withColumn("step", F.lit(1))
-        if reflected.exists:
-            # The two steps of an order that stayed in its group cancel out.
-            earlier = _live(reflected.read(months)).withColumn("step", F.lit(-1))
-            steps = steps.unionByName(earlier).groupBy("order_id", *SUMMARY_KEYS)
-            steps = steps.agg(F.sum("step").alias("step"))
-        return steps.groupBy(*SUMMARY_KEYS).agg(
-            F.count_if(F.col("step") < 0).alias("n_left"),
-            F.count_if(F.col("step") > 0).alias("n_entered"),
+        self.start()
+        reflected, latest = self.table.commit.notes["orders_commit"], self.orders.commit.number
+        # The steps of an order that stayed in its group, or came back to it, cancel out.
+        steps = live(self.orders.changes_since(reflected)).groupBy("order_id", *SUMMARY_KEYS)
+        moves = materialize(
+            steps.agg(F.sum(STEP).alias("net"))
+            .where("net != 0")
+            .groupBy(*SUMMARY_KEYS)
+            .agg(
+                F.count_if(F.col("net") < 0).alias("n_left"),
+                F.count_if(F.col("net") > 0).alias("n_entered"),
+            )
         )
+        if reflected < latest:
+            months = self.table.partitions_of(moves)
+            net = (F.col("n_entered") - F.col("n_left")).alias("n_orders")
+            counts = moves.select(*SUMMARY_KEYS, net).unionByName(self.table.read(months))
+            groups = counts.groupBy(*SUMMARY_KEYS).agg(F.sum("n_orders").alias("n_orders"))
+            self.table.replace(
+                groups.where("n_orders > 0"), months, notes={"orders_commit": latest}
+            )
+        return moves
 
 
 def upsert_orders(
@@ -127,17 +86,11 @@ def upsert_orders(
 
     The feed is merged in loads, which end at the landing times in ``cuts``.
     """
-    tables = Tables(spark, data_dir)
-    store = OrderStore(spark, Lake.at(spark, lake_root).clean("current_orders"))
-    store.start_from(tables.orders())
+    tables = Tables.for_job(spark, data_dir)
+    store = Store(spark, Lake.at(spark, lake_root).clean("current_orders"), CHANGING_ORDERS)
     for start, end in pairwise([None, *cuts, None]):
-        load = tables.raw(ORDER_UPDATES)
-        if start is not None:
-            load = load.where(F.col("landed_at") >= moment(start))
-        if end is not None:
-            load = load.where(F.col("landed_at") < moment(end))
-        store.apply(load)
-    return store.orders().select(
+        store.load(tables, start, end)
+    return store.rows().select(
         "order_id", "customer_id", "order_status", *DELIVERY_TIMES, "carrier", *VERSION
     )
 
@@ -149,11 +102,11 @@ def refresh_order_summary(
 
     Returns each group's count before and after, and the orders that left and entered it.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    store = OrderStore(spark, lake.clean("current_orders"))
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
+    store = Store(spark, lake.clean("current_orders"), CHANGING_ORDERS)
     store.start_from(tables.orders())
     summary = OrderSummary(store, lake.delivery("order_summary"))
-    summary.refresh()
+    summary.start()
     before = summary.table.read().withColumnRenamed("n_orders", "n_before")
     store.apply(tables.raw(ORDER_UPDATES))
     moves = summary.refresh()
@@ -162,13 +115,16 @@ def refresh_order_summary(
     return union_all([before, moves, after]).groupBy(*SUMMARY_KEYS).agg(*figures)
 
 
-def status_periods(tables: Tables) -> DataFrame:
+def status_periods(tables: Tables, from_purchase: bool = False) -> DataFrame:
     """Each order's periods of unchanged status.
 
     A period is valid from its first version until the next period begins, so an order's periods
     neither overlap nor leave gaps. Of versions with the same time only the winning one counts.
+    With ``from_purchase``, the order's own times supply the periods before its snapshot.
     """
     snapshot = tables.raw(ORDERS).select("order_id", "updated_at", F.lit(None), "order_status")
+    if from_purchase:
+        snapshot = snapshot.union(_milestones(tables.raw(ORDERS)))
     feed = tables.raw(ORDER_UPDATES).select(
         "order_id", *VERSION, status_after_change().alias("status")
     )
@@ -202,15 +158,17 @@ def order_status_history(
 ) -> DataFrame:
     """Deliver each order's periods of unchanged status, for questions about any past moment."""
     path = Lake.at(spark, lake_root).delivery("order_status_history")
-    return publish_delivery(status_periods(Tables(spark, data_dir)), path)
+    return publish_delivery(status_periods(Tables.for_job(spark, data_dir)), path)
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders that stood in each status at the end of every day on which that changed.
 
     This answers "how many were waiting then?" from the status history, without daily snapshots.
+    For the time before the feed, the history follows from each order's purchase, approval,
+    handover and delivery.
     """
-    periods = status_periods(Tables(spark, data_dir))
+    periods = status_periods(Tables.for_job(spark, data_dir), from_purchase=True)
     days = daily_occupancy(periods, "status", "valid_from", "valid_to")
     return days.withColumnRenamed("n_open", "n_orders")
 
@@ -222,10 +180,10 @@ def order_snapshot_diff(
 
     An order whose only difference is its time of update is not listed.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     updates = tables.raw(ORDER_UPDATES).where(F.col("landed_at") < moment(landed_before))
     compared = sorted(ORDERS.columns.keys() - {"order_id", "updated_at"})
-    new = latest_changes(updates).select(
+    new = CHANGING_ORDERS.latest_changes(updates).select(
         "order_id", "updated_at", F.when(~F.col("is_deleted"), F.struct(*compared)).alias("new")
     )
     old = tables.orders().select(
@@ -256,7 +214,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A change is *missed* if it lands in a later six-hour slice than it happened in, and
     *overtaken* if a later change of the same order landed before it.
     """
-    updates = Tables(spark, data_dir).updates("order_id", "updated_at", "landed_at")
+    updates = Tables.for_job(spark, data_dir).updates("order_id", "updated_at", "landed_at")
     # Among changes with the same time, those that follow landed no earlier and cannot overtake.
     order, by_time = ["order_id"], ["updated_at", "landed_at"]
     updates = ordered.with_neighbours(
@@ -277,9 +235,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_month(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("purchase_month", month_of(PURCHASED))
-
+def _milestones(orders: DataFrame) -> DataFrame:
+    """The versions that an order must have had before its snapshot.
 
-def _live(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("is_deleted")).drop("is_deleted")
+    A time that is not before all that should follow it is a fault, and gives no version.
+    """
+    times, versions = [*MILESTONES, "updated_at"], []
+    for position, (time, status) in enumerate(MILESTONES.items(), start=1):
+        in_order = F.col(time) < F.array_min(F.array(*times[position:]))
+        versions.append(
+            F.when(in_order, F.struct(F.col(time).alias("at"), F.lit(status).alias("status")))
+        )
+    steps = orders.select("order_id", F.inline(F.array_compact(F.array(*versions))))
+    return steps.select("order_id", "at", F.lit(None), "status")

@@ -6,17 +6,29 @@ from pyspark.sql import functions as F
 from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.money import amounts_as_double, total
 from cartlake.functions.times import Moment, moment, month_of
-from cartlake.operators.joins import join_groups, zero_filled
+from cartlake.operators.joins import join_groups, with_keys_of, zero_filled
 from cartlake.operators.merge import insert_missing
-from cartlake.sources.tables import ORDER_ITEMS, Tables
-from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.scratch import materialize
+from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
+from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from cartlake.sources.zones import Lake
 
 
 def add_monthly_items(table: VersionedTable, items: DataFrame, orders: DataFrame) -> None:
-    """Add the items that are not stored yet, each to the month in which it was bought."""
-    months = orders.select("order_id", month_of(PURCHASED).alias("purchase_month"))
-    insert_missing(table, items.join(months, "order_id", "left"), ORDER_ITEMS.key)
+    """Add the items that are not stored yet, each to the month in which it was bought.
+
+    An item can only be stored in that month or, if it came before its order, in the null one.
+    """
+    if table.exists:
+        items = materialize(items)
+        orders = with_keys_of(orders, items, ["order_id"])
+    months = orders.select("order_id", month_of(PURCHASED).alias("purchase_month")).distinct()
+    load = items.join(months, "order_id", "left")
+    if table.exists:
+        load = materialize(load)
+        insert_missing(table, load, ORDER_ITEMS.key, table.partitions_of(load) | {NULL_PARTITION})
+    else:
+        table.replace(load)
 
 
 def merge_late_items(
@@ -31,8 +43,8 @@ def merge_late_items(
     The first load takes the items landed before ``loaded_until``. The second goes back to
     ``reload_from``, so as to miss nothing at the seam. Returns what it did to each month.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
-    items, orders = tables.items(), tables.orders(PURCHASED)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
+    items, orders = tables.items(), tables.raw(ORDERS)
     table = VersionedTable(spark, lake.delivery("monthly_items"), "purchase_month")
     add_monthly_items(table, items.where(F.col("landed_at") < moment(loaded_until)), orders)
     before = table.read().groupBy("purchase_month").agg(F.count("*").alias("n_before"))

@@ -1,7 +1,7 @@
-${order_versions},
+-- The periods of unchanged status among the rows of versions.
 winners AS (
     SELECT order_id, updated_at, CASE WHEN change_type = 'delete' THEN 'deleted' ELSE order_status END AS status
-    FROM order_versions
+    FROM versions
     QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY update_id DESC NULLS LAST) = 1
 ), starts AS (
     SELECT * FROM winners

@@ -7,7 +7,8 @@ and then commits one small file that names the current folder of every partition
     <table>/version=0000000007-3f9a.../month=2022-11-01/part-....parquet
     <table>/_commits/0000000007.json
 
-Until then readers see the previous state, whole. No file is ever changed or removed.
+Until then readers see the previous state, whole. No file is ever changed or removed. A load can
+also store the rows that it removed and added, from which tables derived from this one catch up.
 """
 
 from bisect import bisect_left
@@ -20,12 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.errors import IncompleteOutput
+from cartlake.errors import IncompleteOutput, SchemaMismatch
+from cartlake.operators.frames import union_all
 from cartlake.sources import files
 
 # The value by which Spark names the folder of a null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# In a table's changes: -1 for a removed row and 1 for an added one, and the commit that did it.
+STEP = "_step"
+COMMIT = "_commit"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -36,6 +42,12 @@ class Commit:
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    changes: str | None = None
+
+
+def as_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The removed and the added rows together, told apart by their ``_step``."""
+    return union_all([added.withColumn(STEP, F.lit(1)), removed.withColumn(STEP, F.lit(-1))])
 
 
 class VersionedTable:
@@ -82,6 +94,15 @@ class VersionedTable:
         """The partitions that the given rows belong to."""
         return {row[0] for row in rows.select(self.partition_name()).distinct().collect()}
 
+    def partitions_within(self, rows: DataFrame, first: Column, last: Column) -> set[str]:
+        """The stored partitions whose value lies from ``first`` to ``last`` of any of the rows."""
+        spans = rows.select(first.alias("first"), last.alias("last")).distinct()
+        names = F.lit(sorted(self.partitions - {NULL_PARTITION})).cast("array<string>")
+        value = F.col("name").cast(spans.schema["first"].dataType)
+        within = spans.withColumn("name", F.explode(names))
+        within = within.where((value >= F.col("first")) & (value <= F.col("last")))
+        return {row.name for row in within.select("name").distinct().collect()}
+
     def partitions_changed_since(self, earlier: "VersionedTable") -> set[str]:
         """The partitions that were written or emptied after an earlier state of the table."""
         return {name for name, _ in self.commit.folders.items() ^ earlier.commit.folders.items()}
@@ -103,22 +124,41 @@ class VersionedTable:
             raise IncompleteOutput(f"nothing has been committed to {self.path}")
         return self._scan(self.folders(partitions), StructType.fromJson(self.commit.schema))
 
+    def changes_since(self, number: int) -> DataFrame:
+        """The rows that later commits removed and added, with their ``_step`` and ``_commit``.
+
+        A commit that did not store its changes counts as having removed and added all rows of the
+        partitions that it replaced.
+        """
+        nothing = self.read([]).withColumns({STEP: F.lit(0), COMMIT: F.lit(0)})
+        later = range(number + 1, self.commit.number + 1)
+        logs = (self.as_of(n)._last_changes().withColumn(COMMIT, F.lit(n)) for n in later)
+        return union_all([nothing, *logs])
+
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] = (),
         *,
         notes: dict | None = None,
+        changes: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
         rebalance: bool = True,
     ) -> None:
         """Replace the partitions that occur in ``rows``, and empty the other ``partitions``.
 
         ``check`` is given the newly stored rows and prevents the commit by raising. ``notes``
-        are committed with the data. Turn ``rebalance`` off if ``rows`` are already spread over
-        tasks the way the files should be.
+        are committed with the data, and so are ``changes``, see :func:`as_changes`. Turn
+        ``rebalance`` off if ``rows`` are already spread over tasks the way the files should be.
+
+        The table keeps the columns that ``rows`` lack and gains those that they add. A column
+        cannot change its type.
         """
+        schema = self._widened(rows.schema)
         version = f"{self._next_version()}-{uuid4().hex[:8]}"
+        log = None if changes is None else f"_changes/{version.removeprefix('version=')}"
+        if log:
+            changes.write.parquet(f"{self.path}/{log}")
         arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
         arranged.write.partitionBy(self.partition_by).parquet(f"{self.path}/{version}")
         written = {
@@ -131,13 +171,33 @@ class VersionedTable:
         commit = Commit(
             number=self.commit.number + 1,
             partition_by=self.partition_by,
-            schema=rows.schema.jsonValue(),
+            schema=schema.jsonValue(),
             folders=dict(sorted((kept | written).items())),
             notes=self.commit.notes | (notes or {}),
+            changes=log,
         )
         files.create_json(self.spark, self._commit_path(commit.number), asdict(commit))
         self.commit = commit
 
+    def _last_changes(self) -> DataFrame:
+        if self.commit.changes:
+            schema = StructType.fromJson(self.commit.schema).add(STEP, "integer")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{self.commit.changes}")
+        earlier = self.as_of(self.commit.number - 1)
+        replaced = self.partitions_changed_since(earlier)
+        removed = earlier.read(replaced) if earlier.exists else self.read([])
+        return as_changes(removed, self.read(replaced))
+
+    def _widened(self, loaded: StructType) -> StructType:
+        stored = StructType.fromJson(self.commit.schema) if self.exists else StructType()
+        for name in set(stored.names) & set(loaded.names):
+            old, new = (schema[name].dataType.simpleString() for schema in (stored, loaded))
+            if old != new:
+                raise SchemaMismatch(f"{self.path}: {name} is {old}, not {new}")
+        return StructType(
+            [*stored, *(column for column in loaded if column.name not in stored.names)]
+        )
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         with_version = StructType(list(schema)).add("version", "string")
         reader = self.spark.read.schema(with_version).option("basePath", self.path)

@@ -1,7 +1,7 @@
 """Tables of running figures.
 
-Each query drops repeats by key, aggregates in Spark's state store, and upserts just the groups
-that a batch changed. None has a watermark, because a row must count however late it comes; the
+Each query drops repeats by key, aggregates, and rewrites just the months of the groups that a
+batch changed. None has a watermark, because a row must count however late it comes; the
 price is state that grows with the keys seen.
 """
 
@@ -15,13 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.functions.delivery import QUOTED
 from cartlake.functions.money import amounts_as_double, total
 from cartlake.functions.times import SLICE_HOURS, hours, month_of, slice_start, week_of
-from cartlake.operators.joins import with_seller_state
-from cartlake.operators.merge import upsert
-from cartlake.plans.changes import VERSION, is_delete, status_after_change
+from cartlake.operators.joins import with_keys_of, with_seller_state
+from cartlake.operators.merge import beside_stored, upsert
+from cartlake.plans.changes import status_after_change
+from cartlake.plans.stores import VERSION, is_delete
+from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_ITEMS, ORDER_UPDATES, Tables
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake
-from cartlake.streaming.feeds import N_DELIVERIES, Feed, replay, start_query
+from cartlake.streaming.feeds import N_DELIVERIES, Feed, replay, start_query, without_repeats
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,15 @@ class LiveTable:
     """A delivered table that a streaming aggregation keeps current.
 
     It is partitioned by the month of ``time``, so a batch rewrites only the months it touches.
-    Rows that arrive with ``deleted`` set remove their key.
+    Rows that arrive with ``deleted`` set remove their key. Where a group's time can move to an
+    earlier month, ``latest_time`` bounds where it can have been before.
     """
 
     name: str
     keys: Sequence[str]
     time: str
     deleted: str | None = None
+    latest_time: str | None = None
 
     def start(self, groups: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
         """Start upserting each batch's changed groups."""
@@ -43,12 +47,27 @@ class LiveTable:
         keys = [*self.keys, "month"] if self.time in self.keys else self.keys
 
         def write(batch: DataFrame, _: int) -> None:
-            changed = batch.withColumn("month", month_of(self.time))
+            table, search = self._open(batch.sparkSession, lake), None
+            if self.latest_time:
+                search = table.partitions_within(
+                    batch, month_of(self.time), month_of(self.latest_time)
+                )
             delete_where = F.col(self.deleted) if self.deleted else None
-            upsert(self._open(batch.sparkSession, lake), changed, keys, delete_where=delete_where)
+            changed = batch.withColumn("month", month_of(self.time))
+            upsert(table, changed, keys, delete_where, search=search)
 
         return start_query(groups, lake.checkpoint(self.name), write, "update", every)
 
+    def add(self, sums: DataFrame, lake: Lake, batch_id: int) -> None:
+        """Add a batch's sums to the stored ones, once: the commit records the batch."""
+        table, keys = self._open(sums.sparkSession, lake), [*self.keys, "month"]
+        if batch_id > table.commit.notes.get("batch", -1):
+            sums = materialize(sums.withColumn("month", month_of(self.time)))
+            months = table.partitions_of(sums)
+            totals = [F.sum(name).cast(kind).alias(name) for name, kind in sums.drop(*keys).dtypes]
+            rows = beside_stored(sums, table, months, without=None).groupBy(*keys).agg(*totals)
+            table.replace(rows, months, notes={"batch": batch_id})
+
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
         """The table's current rows."""
         return self._open(spark, lake).read().drop("month", *filter(None, [self.deleted]))
@@ -58,15 +77,20 @@ class LiveTable:
 
 
 SLICE_COUNTS = LiveTable("slice_counts", ("window_start", "status"), time="window_start")
-ORDER_STATE = LiveTable("order_state", ("order_id",), time="first_updated_at", deleted="is_deleted")
-SELLER_SALES = LiveTable("weekly_seller_sales", ("seller_id", "week_start"), time="week_start")
+ORDER_STATE = LiveTable(
+    "order_state", ("order_id",), "first_updated_at", deleted="is_deleted", latest_time="updated_at"
+)
+SELLER_SALES = LiveTable(
+    "weekly_seller_sales", ("seller_id", "week_start", "seller_state"), time="week_start"
+)
 
 
 def start_slice_counts(updates: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Count changes per six-hour window and status, and those that landed after its end."""
     window_start = slice_start("updated_at")
+    changes = updates.select(*VERSION, "change_type", "order_status", "landed_at")
     counts = (
-        updates.dropDuplicates(["update_id"])
+        without_repeats(changes, ORDER_UPDATES.key)
         .groupBy(window_start.alias("window_start"), status_after_change().alias("status"))
         .agg(
             F.count("*").alias("n_updates"),
@@ -82,7 +106,7 @@ def start_order_state(updates: DataFrame, lake: Lake, every: str | None = None)
     shown = ["order_status", "carrier", QUOTED]
     versions = updates.select("order_id", *VERSION, *shown, is_delete().alias("is_deleted"))
     orders = (
-        versions.dropDuplicates(["update_id"])
+        without_repeats(versions, ORDER_UPDATES.key)
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*VERSION, *shown, "is_deleted")).alias("latest"),
@@ -100,17 +124,30 @@ def start_seller_sales(
     items: DataFrame, sellers: DataFrame, products: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Keep items, revenue and weight per seller and week of landing, from static lookups."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        SELLER_SALES.add(weekly_seller_sales(batch, sellers, products), lake, batch_id)
+
+    sold = items.select(*ORDER_ITEMS.key, "seller_id", "product_id", "price", "landed_at")
+    checkpoint = lake.checkpoint(SELLER_SALES.name)
+    return start_query(without_repeats(sold, ORDER_ITEMS.key), checkpoint, write, every=every)
+
+
+def weekly_seller_sales(items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales of one batch, summed before the lookups so that no best seller is a hot key."""
+    per_product = items.groupBy("seller_id", week_of("landed_at").alias("week_start"), "product_id")
+    weights = with_keys_of(products.select("product_id", "product_weight_g"), items, ["product_id"])
     sales = (
-        items.dropDuplicates(list(ORDER_ITEMS.key))
-        .join(products.select("product_id", "product_weight_g"), "product_id", "left")
-        .groupBy("seller_id", week_of("landed_at").alias("week_start"))
+        per_product.agg(F.count("*").alias("n_items"), total("price").alias("revenue"))
+        .join(weights, "product_id", "left")
+        .groupBy("seller_id", "week_start")
         .agg(
-            F.count("*").alias("n_items"),
-            total("price").alias("revenue"),
-            total("product_weight_g").alias("weight_g"),
+            F.sum("n_items").alias("n_items"),
+            F.sum("revenue").alias("revenue"),
+            total(F.col("n_items") * F.col("product_weight_g")).alias("weight_g"),
         )
     )
-    return SELLER_SALES.start(with_seller_state(sales, sellers), lake, every)
+    return with_seller_state(sales, with_keys_of(sellers, items, ["seller_id"]))
 
 
 def stream_slice_counts(
@@ -120,7 +157,7 @@ def stream_slice_counts(
     n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Stream the change feed into counts per six-hour window and status; late rows count too."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     feed = Feed.of_job(spark, lake, SLICE_COUNTS.name, ORDER_UPDATES)
     replay(tables, feed, "landed_at", lambda rows: start_slice_counts(rows, lake), n_deliveries)
     return SLICE_COUNTS.read(spark, lake)
@@ -133,7 +170,7 @@ def stream_order_state(
     n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Stream the change feed into a live table with the current state of every order."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     feed = Feed.of_job(spark, lake, ORDER_STATE.name, ORDER_UPDATES)
     replay(tables, feed, "landed_at", lambda rows: start_order_state(rows, lake), n_deliveries)
     return ORDER_STATE.read(spark, lake)
@@ -146,7 +183,7 @@ def stream_seller_sales(
     n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Stream the items, enriched with seller and product, into weekly sales per seller."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     feed = Feed.of_job(spark, lake, SELLER_SALES.name, ORDER_ITEMS)
 
     def start(items: DataFrame) -> StreamingQuery:
@@ -154,6 +191,4 @@ def stream_seller_sales(
 
     replay(tables, feed, "landed_at", start, n_deliveries)
     weekly = SELLER_SALES.read(spark, lake)
-    return amounts_as_double(
-        weekly.select(*SELLER_SALES.keys, "seller_state", "n_items", "revenue", "weight_g")
-    )
+    return amounts_as_double(weekly.select(*SELLER_SALES.keys, "n_items", "revenue", "weight_g"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.times import hours, month_of
 from cartlake.operators.merge import upsert
-from cartlake.plans.changes import is_delete
+from cartlake.plans.stores import is_delete
 from cartlake.sources.tables import ORDER_UPDATES, TIME, Tables
 from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from cartlake.sources.zones import Lake
@@ -32,8 +32,10 @@ def start_dispatch_alerts(
         F.min(F.when(is_delete() | status.isin(*CLOSING_STATUSES), updated_at)).alias("closed_at"),
         F.max(updated_at).alias("last_change"),
     )
+    # A late approval moves a deadline forward, but no earlier one was beyond ``latest_deadline``.
+    starts = {"deadline": "approved_at", "latest_deadline": "last_change"}
     return start_query(
-        waits.withColumn("deadline", F.col("approved_at") + hours(dispatch_hours)),
+        waits.withColumns({name: F.col(at) + hours(dispatch_hours) for name, at in starts.items()}),
         lake.checkpoint(TABLE),
         lambda changed, _: _update_alerts(_open(changed.sparkSession, lake), changed),
         "update",
@@ -53,7 +55,7 @@ def stream_dispatch_alerts(
     n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Stream the change feed, and return the orders not dispatched within five days of approval."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     feed = Feed.of_job(spark, lake, TABLE, ORDER_UPDATES)
     replay(tables, feed, "landed_at", lambda rows: start_dispatch_alerts(rows, lake), n_deliveries)
     return raised_alerts(spark, lake)
@@ -68,6 +70,7 @@ def _update_alerts(table: VersionedTable, changed: DataFrame) -> None:
     """Advance the clock, and judge the changed orders and the waiting ones by it."""
     previous_clock = F.lit(table.commit.notes.get("clock")).cast(TIME)
     clock = changed.agg(F.greatest(F.max("last_change"), previous_clock).cast("string")).first()[0]
+    months = table.partitions_within(changed, month_of("deadline"), month_of("latest_deadline"))
     waits = changed.where(F.col("approved_at").isNotNull()).select(*COLUMNS)
     if table.exists:
         waiting = table.read([NULL_PARTITION]).select(*COLUMNS)
@@ -79,4 +82,5 @@ def _update_alerts(table: VersionedTable, changed: DataFrame) -> None:
         ["order_id"],
         delete_where=F.col("closed_at").isNotNull() & (F.col("closed_at") <= F.col("deadline")),
         notes={"clock": clock},
+        search=months | {NULL_PARTITION},
     )

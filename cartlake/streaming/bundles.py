@@ -6,14 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.columns import all_known
 from cartlake.functions.delivery import PURCHASED
-from cartlake.functions.times import hours, month_of, slice_start
+from cartlake.functions.times import day_of, days_between, hours, month_of, slice_start
 from cartlake.operators.frames import union_all
+from cartlake.operators.joins import with_keys_of
 from cartlake.operators.merge import upsert
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake
-from cartlake.streaming.feeds import N_DELIVERIES, Feed, replay, start_query
+from cartlake.streaming.feeds import N_DELIVERIES, Feed, replay, start_query, without_repeats
 
 TABLE = "order_bundles"
 ADDRESS = ["customer_unique_id", "customer_zip_code_prefix"]
@@ -31,24 +32,25 @@ def start_order_bundles(
     would show a bundle only once it is closed and would drop late orders, whereas here an open
     bundle is visible at once and an order of any age can still join two.
     """
-    purchases = (
-        orders.select("order_id", "customer_id", PURCHASED)
-        .dropDuplicates(["order_id"])
-        .join(customers.select("customer_id", *ADDRESS), "customer_id")
-        .where(all_known(PURCHASED, *ADDRESS))
-        .select(*ADDRESS, PURCHASED)
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = _open(batch.sparkSession, lake)
         # Counts add up, so the table's commit records the last batch that is part of them.
-        if batch_id > table.commit.notes.get("batch", -1):
-            keys = [*ADDRESS, "first_purchase", "month"]
-            changes = _changed_bundles(table, batch).withColumn("month", month_of("first_purchase"))
-            emptied = F.col("n_orders") == 0
-            upsert(table, materialize(changes), keys, emptied, notes={"batch": batch_id})
-
-    return start_query(purchases, lake.checkpoint(TABLE), write, every=every)
+        if batch_id <= table.commit.notes.get("batch", -1):
+            return
+        addresses = with_keys_of(customers.select("customer_id", *ADDRESS), batch, ["customer_id"])
+        purchases = materialize(batch.join(addresses, "customer_id").where(all_known(*ADDRESS)))
+        longest = table.commit.notes.get("longest_days", 0)
+        changes = _changed_bundles(table, purchases, longest)
+        changes = materialize(changes.withColumn("month", month_of("first_purchase")))
+        [n_days] = changes.agg(F.max(days_between("first_purchase", "last_purchase"))).first()
+        notes = {"batch": batch_id, "longest_days": max(longest, n_days or 0)}
+        upsert(table, changes, [*ADDRESS, "first_purchase", "month"], F.col("n_orders") == 0, notes)
+
+    bought = orders.where(all_known(PURCHASED)).select("order_id", "customer_id", PURCHASED)
+    return start_query(
+        without_repeats(bought, ORDERS.key), lake.checkpoint(TABLE), write, every=every
+    )
 
 
 def order_bundles(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -63,7 +65,7 @@ def stream_order_bundles(
     n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Stream the orders, and return those of one buyer and address that follow within six hours."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
 
     def start(orders: DataFrame) -> StreamingQuery:
         return start_order_bundles(orders, tables.customers(), lake)
@@ -76,8 +78,11 @@ def _open(spark: SparkSession, lake: Lake) -> VersionedTable:
     return VersionedTable(spark, lake.delivery(TABLE), "month")
 
 
-def _changed_bundles(table: VersionedTable, purchases: DataFrame) -> DataFrame:
-    """The bundles that the new purchases start or join, and with 0 orders those they absorb."""
+def _changed_bundles(table: VersionedTable, purchases: DataFrame, longest_days: int) -> DataFrame:
+    """The bundles that the new purchases start or join, and with 0 orders those they absorb.
+
+    No stored bundle spans more than ``longest_days``, so only months that near are opened.
+    """
     # Orders in the same slice are close enough by definition. Adding them up first leaves even
     # the busiest buyer with four rows a day.
     runs = purchases.groupBy(*ADDRESS, slice_start(PURCHASED, GAP_HOURS).alias("slice")).agg(
@@ -87,8 +92,10 @@ def _changed_bundles(table: VersionedTable, purchases: DataFrame) -> DataFrame:
         F.lit(True).alias("is_new"),
     )
     if table.exists:
-        stored = table.read().join(purchases.select(*ADDRESS).distinct(), ADDRESS, "left_semi")
-        runs = union_all([runs, stored])
+        bought = day_of(PURCHASED)
+        near = month_of(F.date_sub(bought, longest_days + 1)), month_of(F.date_add(bought, 1))
+        stored = table.read(table.partitions_within(purchases, *near))
+        runs = union_all([runs, with_keys_of(stored, purchases, ADDRESS)])
 
     in_time = Window.partitionBy(*ADDRESS).orderBy("first_purchase", "is_new")
     reach = F.max("last_purchase").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

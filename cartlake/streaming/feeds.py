@@ -50,6 +50,22 @@ class Feed:
         return reader.parquet(self.folder)
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row in a stream, however many batches apart its copies arrive.
+
+    Spark drops a stream's repeats only after the shuffle. So copies are first dropped within each
+    Arrow batch, lest all those of a very frequent row meet in one task.
+    """
+
+    # Nested, so that it is shipped by value and the executors need not have this package.
+    def first_of_each_key(batches):
+        for batch in batches:
+            is_copy = batch.select(list(keys)).to_pandas(integer_object_nulls=True).duplicated()
+            yield batch.filter(~is_copy.to_numpy())
+
+    return stream.mapInArrow(first_of_each_key, stream.schema).dropDuplicates(list(keys))
+
+
 def start_query(
     stream: DataFrame,
     checkpoint: str,

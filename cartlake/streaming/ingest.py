@@ -77,7 +77,7 @@ def stream_landing_ingest(
     Returns the loaded, rejected and malformed records of every file.
     """
     lake = Lake.at(spark, lake_root)
-    archive = archived_files(Tables(spark, data_dir), [LANDED_ITEMS])
+    archive = archived_files(Tables.for_job(spark, data_dir), [LANDED_ITEMS])
     halfway = archive.agg(F.percentile_approx("landed_at", 0.5).cast("string")).first()[0]
     is_early = F.col("landed_at") <= F.lit(halfway).cast("timestamp_ntz")
     for arrived in (is_early, ~is_early):

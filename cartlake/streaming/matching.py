@@ -1,83 +1,70 @@
 """Joining the stream of orders with the stream of their items.
 
-Event time moves on only with the rows that arrive. A producer that has nothing to send, or has
-finished, says so with a *heartbeat*: a row with a time but no ``order_id``.
+Spark's own join of two streams needs a watermark, and drops what comes later. Here the table of
+outcomes is the state instead: every row is stored when it arrives, and its outcome is revised when
+its partner does. So no row is too late, and neither stream has to end for the other's to show.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.columns import all_known
 from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.money import amounts_as_double
-from cartlake.functions.times import seconds_between
-from cartlake.sources.tables import MONEY, ORDER_ITEMS, ORDERS, TIME, Tables
+from cartlake.functions.times import hours, month_of
+from cartlake.operators.frames import union_all
+from cartlake.operators.joins import join_groups, with_keys_of
+from cartlake.operators.merge import upsert
+from cartlake.sources.scratch import materialize
+from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
+from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake
 from cartlake.streaming import feeds
 from cartlake.streaming.feeds import N_DELIVERIES, Feed
 
 TABLE = "order_item_matches"
-SCHEMA = (
-    f"order_id string, order_item_id bigint, outcome string, {PURCHASED} {TIME}, "
-    f"landed_at {TIME}, price {MONEY}"
-)
+
+# An order or an item as it is stored, with the time of its purchase or its landing.
+ROW = ("order_id", "is_item", "order_item_id", "time", "price")
 
 # An item belongs with its order if it lands at most this long after the purchase.
 MATCH_HOURS = 6
 
-END_OF_TIME = "20000-01-01"
-
 
 def start_order_item_match(
-    orders: DataFrame,
-    items: DataFrame,
-    lake: Lake,
-    lateness: str = "7 days",
-    spread: int = 4,
-    every: str | None = None,
+    orders: DataFrame, items: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Write each item as ``matched`` or ``item_only``, and unmatched orders as ``order_only``.
-
-    A match is written at once, and a row without partner when the watermark shows that none can
-    come. Rows may arrive out of order by up to ``lateness``, which bounds the state. Every order
-    is copied to ``spread`` partitions so that the items of a huge one are not joined in one task.
-    """
-    order_side = (
-        orders.where(all_known(PURCHASED))
-        .select("order_id", PURCHASED, _event_time(PURCHASED).alias("order_time"))
-        .withWatermark("order_time", lateness)
-        .dropDuplicates(["order_id", "order_time"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    )
-    item_side = (
-        items.withColumns({"item_of": F.col("order_id"), "item_time": _event_time("landed_at")})
-        .select("item_of", "order_item_id", "landed_at", "price", "item_time")
-        .withWatermark("item_time", lateness)
-        .dropDuplicates(["item_of", "order_item_id", "item_time"])
-        .withColumn("meets_copy", F.pmod("order_item_id", F.lit(spread)).cast("int"))
-    )
-    belongs = F.expr(
-        "order_id = item_of AND copy = meets_copy AND item_time >= order_time "
-        f"AND item_time <= order_time + INTERVAL {MATCH_HOURS} HOURS"
-    )
-    joined = order_side.join(item_side, belongs, "full").drop("order_time", "item_time")
+    """Keep each item's and each order's outcome current, see :func:`order_item_matches`."""
+    orders = orders.where(all_known(PURCHASED))
+    orders = orders.withColumns({"time": PURCHASED, "is_item": F.lit(False)})
+    items = items.withColumns({"time": "landed_at", "is_item": F.lit(True)})
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        feeds.append_batch(_outcomes(batch, spread), lake.delivery(TABLE), batch_id)
+    def write(batch: DataFrame, _: int) -> None:
+        table = _open(batch.sparkSession, lake)
+        revised = materialize(_revised(table, batch).withColumn("month", month_of("time")))
+        upsert(table, revised, ["order_id", "is_item", "order_item_id", "month"])
 
-    return feeds.start_query(joined, lake.checkpoint(TABLE), write, every=every)
+    arrivals = union_all([orders, items]).select(*ROW)
+    return feeds.start_query(arrivals, lake.checkpoint(TABLE), write, every=every)
 
 
 def order_item_matches(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The outcomes written so far."""
-    return feeds.read_batches(spark, lake.delivery(TABLE), SCHEMA)
-
-
-def with_last_heartbeat(rows: DataFrame, time: str) -> DataFrame:
-    """End a feed: follow its last rows with a heartbeat that releases all that still wait."""
-    heartbeat = rows.sparkSession.range(1).select(F.lit(END_OF_TIME).cast(TIME).alias(time))
-    return rows.unionByName(heartbeat, allowMissingColumns=True)
+    """Each item as ``matched`` or ``item_only``, and each unmatched order as ``order_only``."""
+    is_item, is_matched = F.col("is_item"), F.col("matched_at").isNotNull()
+    outcome = F.when(~is_item, "order_only").when(is_matched, "matched").otherwise("item_only")
+    return (
+        _open(spark, lake)
+        .read()
+        .where(is_item | ~is_matched)
+        .select(
+            *ORDER_ITEMS.key,
+            outcome.alias("outcome"),
+            F.when(is_item, F.col("matched_at")).otherwise(F.col("time")).alias(PURCHASED),
+            F.when(is_item, F.col("time")).alias("landed_at"),
+            "price",
+        )
+    )
 
 
 def stream_order_item_match(
@@ -87,36 +74,42 @@ def stream_order_item_match(
     n_deliveries: int = N_DELIVERIES,
 ) -> DataFrame:
     """Stream orders and items side by side, and expose those whose partner did not come in time."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     orders, items = (Feed.of_job(spark, lake, TABLE, table) for table in (ORDERS, ORDER_ITEMS))
     cuts = feeds.even_cuts(tables.raw(ORDER_ITEMS), "landed_at", n_deliveries)
     for number in range(n_deliveries):
-        for feed, time in ((orders, PURCHASED), (items, "landed_at")):
-            rows = tables.raw(feed.table).where(feeds.delivery_number(time, cuts) == number)
-            is_last = number == n_deliveries - 1
-            feed.deliver(number, with_last_heartbeat(rows, time) if is_last else rows)
+        for feed, arrival in ((orders, "updated_at"), (items, "landed_at")):
+            rows = tables.raw(feed.table).where(feeds.delivery_number(arrival, cuts) == number)
+            feed.deliver(number, rows)
         feeds.drain(start_order_item_match(orders.stream(), items.stream(), lake))
     return amounts_as_double(order_item_matches(spark, lake))
 
 
-def _event_time(time: str) -> Column:
-    """A watermark needs a zoned timestamp after 1970, so times are counted from the year 0."""
-    return F.timestamp_seconds(seconds_between(F.lit("0000-01-01").cast(TIME), time))
+def _open(spark: SparkSession, lake: Lake) -> VersionedTable:
+    return VersionedTable(spark, lake.delivery(TABLE), "month")
 
 
-def _outcomes(joined: DataFrame, spread: int) -> DataFrame:
-    """One row per item, and one per order of which no copy found an item."""
-    outcome = F.when(all_known("order_id"), "matched").otherwise("item_only").alias("outcome")
-    order_id = F.col("item_of").alias("order_id")
-    items = joined.where(all_known("item_of")).select(
-        order_id, "order_item_id", outcome, PURCHASED, "landed_at", "price"
-    )
-    # The copies of an order expire together, so those without an item are all in one batch.
-    lonely_orders = (
-        joined.where(all_known("order_id") & F.col("item_of").isNull())
-        .groupBy("order_id", PURCHASED)
-        .agg(F.count("*").alias("n_copies"))
-        .where(F.col("n_copies") == spread)
-        .select("order_id", PURCHASED, F.lit("order_only").alias("outcome"))
-    )
-    return items.unionByName(lonely_orders, allowMissingColumns=True)
+def _revised(table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The rows that are new, or that now have a partner. ``matched_at`` is then the purchase time.
+
+    Partners and copies are close in time, so only the months around the batch's rows are opened.
+    """
+    rows = batch.withColumns({"is_stored": F.lit(False), "was_matched": F.lit(False)})
+    if table.exists:
+        near = (month_of(F.col("time") + hours(n)) for n in (-MATCH_HOURS, MATCH_HOURS))
+        stored = with_keys_of(
+            table.read(table.partitions_within(batch, *near)), batch, ["order_id"]
+        )
+        rows = rows.union(stored.select(*ROW, F.lit(True), all_known("matched_at")))
+    known = [F.bool_or(name).alias(name) for name in ("is_stored", "was_matched")]
+    rows = materialize(rows.groupBy(*ROW).agg(*known))
+
+    orders = rows.where(~F.col("is_item"))
+    purchases = orders.select("order_id", F.col("time").alias(PURCHASED))
+    in_time = F.col("time").between(F.col(PURCHASED), F.col(PURCHASED) + hours(MATCH_HOURS))
+    items = rows.where("is_item").join(purchases, "order_id", "left")
+    items = items.withColumn("matched_at", F.when(in_time, F.col(PURCHASED)))
+    matches = items.groupBy("order_id").agg(F.max("matched_at").alias("matched_at"))
+    judged = union_all([items, join_groups(orders, matches, ["order_id"], "left")])
+    is_revised = ~F.col("is_stored") | (all_known("matched_at") & ~F.col("was_matched"))
+    return judged.where(is_revised).select(*ROW, "matched_at")

@@ -3,6 +3,7 @@
 import math
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,28 +13,17 @@ from cartlake.errors import AuditFailure
 from cartlake.functions.times import month_of
 from cartlake.operators import compaction
 from cartlake.operators.merge import load_time_slice, merge_newer, upsert
-from cartlake.plans.changes import OrderStore, OrderSummary, upsert_orders
+from cartlake.plans.changes import OrderSummary, refresh_order_summary, upsert_orders
 from cartlake.plans.late_items import add_monthly_items
 from cartlake.plans.scheduled import item_loader
-from cartlake.sources import files
+from cartlake.plans.stores import CHANGING_ORDERS, Store
 from cartlake.sources.tables import ORDER_ITEMS, ORDER_UPDATES, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import read_table
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.disk import data_files, land
 from tests.support.tables import frame
-
-
-def fail_commits(patch):
-    """Lets everything be written but a table's commit, as if the application died just before."""
-    create_json = files.create_json
-
-    def create_unless_commit(spark, path, content):
-        if "/_commits/" in path:
-            raise OSError("lost by the test")
-        create_json(spark, path, content)
-
-    patch.setattr(files, "create_json", create_unless_commit)
+from tests.support.work import fail_to_create, measured, record_opened_partitions
 
 
 class TestMerging:
@@ -60,6 +50,24 @@ class TestMerging:
         assert_same_rows(table.read(), [("a", 6, 4), *kept, (None, 6, 4), ("d", 1, 5)])
         assert table.partitions_changed_since(table.as_of(1)) == {"1", "4", "5"}
 
+    def test_a_load_shuffles_no_more_when_the_table_is_ten_times_larger(
+        self, spark, lake, configure
+    ):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+        def shuffled(n_rows):
+            table = VersionedTable(spark, lake.clean(f"table_{n_rows}"), "part")
+            columns = ["string(id) AS key", "5 AS edition", "int(id / 100) AS part"]
+            table.replace(spark.range(n_rows).selectExpr(*columns))
+            with measured(spark) as work:
+                assert merge_newer(
+                    table, self.load(spark, ("7", 6, 0)), ["key"], ["edition"]
+                ).n_replaced
+                upsert(table, self.load(spark, ("8", 6, 0)), ["key"])
+            return work.n_shuffled
+
+        assert 0 < shuffled(5000) <= shuffled(500)
+
 
 class TestTimeSlices:
     def load(self, spark, lake, times, start, end, **options):
@@ -89,7 +97,7 @@ class TestTimeSlices:
             self.load(spark, lake, ["01:00"], "00:00", "03:00", width_hours=3)
 
 
-def test_late_items_rewrite_only_their_month(spark, lake):
+def test_late_items_open_and_rewrite_only_their_month(spark, lake, monkeypatch):
     bought = {"january": "2022-01-31 23:59", "february": "2022-02-01"}
     orders = frame(
         spark, ORDERS, [{"order_id": k, "order_purchase_timestamp": v} for k, v in bought.items()]
@@ -109,6 +117,9 @@ def test_late_items_rewrite_only_their_month(spark, lake):
     before = data_files(table.path)
     add(("january", 2), ("february", 1))
     assert (data_files(table.path), table.read().count()) == (before, 3)
+    opened = record_opened_partitions(monkeypatch)
+    add(("february", 2))
+    assert opened == {"2022-02-01"}
 
 
 class TestScheduledRuns:
@@ -147,9 +158,15 @@ class TestScheduledRuns:
         self.run(spark, lake, 6)
         assert self.run(spark, lake, 12) == [(1, 2, 2, 0, 0, 2, 30), (2, 3, 2, 0, 1, 4, 30)]
 
+    def test_a_correction_without_a_number_in_its_name_applies(self, spark, lake):
+        self.run(spark, lake, 6)
+        correction = Path(lake.landing, "order_items", "2023010106", "items.csv")
+        correction.write_text("order_id,order_item_id,price\na,1,12")
+        assert self.run(spark, lake, 12)[-1] == (2, 3, 1, 1, 0, 3, 32)
+
     def test_a_run_that_died_counts_for_nothing(self, spark, lake, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            fail_commits(patch)
+            fail_to_create(patch)
             self.run(spark, lake, 6)
         assert self.run(spark, lake, 18) == [(3, 5, 3, 0, 0, 3, 35)]
 
@@ -157,7 +174,7 @@ class TestScheduledRuns:
 class TestOrderStore:
     @pytest.fixture
     def store(self, spark, awkward_dir, lake):
-        store = OrderStore(spark, lake.clean("orders"))
+        store = Store(spark, lake.clean("orders"), CHANGING_ORDERS)
         store.start_from(Tables(spark, awkward_dir).orders())
         return store
 
@@ -170,7 +187,7 @@ class TestOrderStore:
         for load in loads:
             store.apply(load)
         columns, expected = run_sql(equivalent_sql(upsert_orders), awkward_dir)
-        assert_same_rows(store.orders().select(columns), expected)
+        assert_same_rows(store.rows().select(columns), expected)
         before = data_files(store.table.path)
         store.apply(loads[0])
         assert data_files(store.table.path) == before
@@ -180,17 +197,35 @@ class TestOrderStore:
         summary.refresh()
         store.apply(loads[0])
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            fail_commits(patch)
+            fail_to_create(patch)
             summary.refresh()
         store.apply(loads[1])
         summary.refresh()
-        rebuilt = store.orders().groupBy("purchase_month", "order_status").count()
+        rebuilt = store.rows().groupBy("purchase_month", "order_status").count()
         assert_same_rows(summary.table.read(), rebuilt.collect())
 
         before = data_files(summary.table.path)
         assert summary.refresh().isEmpty()
         assert data_files(summary.table.path) == before
 
+    def test_a_refresh_reads_only_the_changed_orders(self, spark, sample_dir, lake):
+        tables, store = Tables(spark, sample_dir), Store(spark, lake.clean("all"), CHANGING_ORDERS)
+        store.start_from(tables.orders())
+        summary = OrderSummary(store, lake.delivery("summary"))
+        summary.start()
+        removal = {"change_type": "delete", "updated_at": "2030-01-01"}
+        store.apply(
+            frame(spark, ORDER_UPDATES, [{"order_id": store.rows().first().order_id, **removal}])
+        )
+        with measured(spark) as work:
+            summary.refresh()
+        assert 0 < work.n_read < 30
+
+    def test_the_summary_does_not_depend_on_which_job_ran_first(self, spark, awkward_dir, lake):
+        upsert_orders(spark, awkward_dir, lake.root)
+        report = refresh_order_summary(spark, awkward_dir, lake.root)
+        assert_matches_sql(report, refresh_order_summary, awkward_dir)
+
 
 class TestCompaction:
     @pytest.fixture

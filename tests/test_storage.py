@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from cartlake.errors import AuditFailure, IncompleteOutput, SchemaMismatch
 from cartlake.sources import exports, files, scratch, zones
 from cartlake.sources.retention import superseded_folders
-from cartlake.sources.tables import ORDER_ITEMS, SELLERS, Tables
+from cartlake.sources.tables import MONEY, ORDER_ITEMS, SELLERS, Table, Tables
 from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support.compare import assert_same_rows
-from tests.support.disk import data_files
+from tests.support.disk import data_files, land
 from tests.support.tables import frame
 
 JANUARY, FEBRUARY = date(2023, 1, 1), date(2023, 2, 1)
@@ -72,6 +72,7 @@ def test_a_zone_table_may_come_from_any_spark_job(spark, lake):
 
 def test_an_export_loses_nothing(spark, lake):
     ids = ["", None, " padded ", 'a "quote", a \\', "two\nlines", "two\r\nlines", "#note", "😀"]
+    ids += ["\\N", '""', "ends in\r"]
     exact = {"price": "0.10", "landed_at": "0001-01-01 00:00:00.000001"}
     rows = [{"order_id": order_id, **exact} for order_id in ids]
     items = frame(spark, ORDER_ITEMS, rows)
@@ -79,6 +80,25 @@ def test_an_export_loses_nothing(spark, lake):
     assert_same_rows(exports.read_export(spark, lake.landing, ORDER_ITEMS), items.collect())
 
 
+@pytest.mark.parametrize("lines", [("id,price", "1,x"), ("id,price", "1"), ("id", "1")])
+def test_a_damaged_export_is_refused(spark, lake, lines):
+    land(lake.landing, "prices", "", 1, *lines)
+    with pytest.raises(Exception, match="is no export of prices"):
+        exports.read_export(
+            spark, lake.landing, Table("prices", {"id": "int", "price": MONEY})
+        ).collect()
+
+
+def test_only_starting_a_job_changes_the_session(spark, configure):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    configure({key: "8000"})
+    spark.conf.unset(key)
+    Tables(spark, "anywhere")
+    assert spark.conf.get(key, None) is None
+    Tables.for_job(spark, "anywhere")
+    assert spark.conf.get(key) == "8000"
+
+
 def test_a_source_with_another_schema_is_refused(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     spark.range(1).toDF("seller_id").write.parquet(tables.path(SELLERS))
@@ -140,6 +160,17 @@ class TestVersionedTable:
             files.create_json(table.spark, f"{table.path}/_commits/{number:010d}.json", commit)
             assert self.reopened(table).commit.number == number
 
+    def test_a_load_hides_no_column_and_changes_no_type(self, spark, table):
+        table.replace(spark.createDataFrame([("app", JANUARY)], "channel string, month date"))
+        expected = [(None, JANUARY, "app"), (2, FEBRUARY, None), (3, None, None)]
+        assert_same_rows(self.reopened(table).read(), expected)
+        with pytest.raises(SchemaMismatch, match="id is int, not string"):
+            table.replace(spark.createDataFrame([("4", JANUARY)], "id string, month date"))
+
+    def test_without_stored_changes_the_replaced_partitions_stand_in(self, spark, table):
+        table.replace(monthly(spark, (4, JANUARY)))
+        assert_same_rows(table.changes_since(1), [(1, JANUARY, -1, 2), (4, JANUARY, 1, 2)])
+
     def test_an_emptied_table_keeps_its_schema(self, spark, table):
         table.replace(monthly(spark), table.partitions)
         assert (table.read().dtypes, table.read().count()) == (monthly(spark).dtypes, 0)

@@ -1,20 +1,31 @@
 """Streams that are stopped between deliveries, with rows that come late and twice."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cartlake.errors import AuditFailure
 from cartlake.functions.delivery import PURCHASED
+from cartlake.functions.money import amounts_as_double
 from cartlake.session import CLUSTER_SETTINGS
-from cartlake.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, Tables
+from cartlake.sources.tables import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_UPDATES,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    Tables,
+)
+from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from cartlake.streaming import aggregates, alerts, bundles, ingest, matching
 from cartlake.streaming.feeds import Feed, drain
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.disk import data_files, land
 from tests.support.tables import frame
+from tests.support.work import measured, record_opened_partitions
 
 
 def feed_of(spark, lake, table):
@@ -105,36 +116,101 @@ def test_a_late_order_merges_two_bundles_once_despite_a_retry(spark, lake, monke
 
 
 class TestOrderItemMatch:
-    def deliver(self, spark, lake, number, orders, items, last=False):
+    def deliver(self, spark, lake, number, orders, items):
         streams = []
-        for table, time, rows in ((ORDERS, PURCHASED, orders), (ORDER_ITEMS, "landed_at", items)):
-            df = frame(spark, table, [dict(zip((*table.key, time), row)) for row in rows])
+        for table, rows in ((ORDERS, orders), (ORDER_ITEMS, items)):
             feed = feed_of(spark, lake, table)
-            feed.deliver(number, matching.with_last_heartbeat(df, time) if last else df)
+            feed.deliver(number, rows)
             streams.append(feed.stream())
-        drain(matching.start_order_item_match(*streams, lake, lateness="1 day"))
-        return matching.order_item_matches(spark, lake).select(*ORDER_ITEMS.key, "outcome")
-
-    def test_partners_meet_across_batches_and_the_rest_come_out_at_the_end(self, spark, lake):
-        noon, evening = "2022-01-01 12:00", "2022-01-01 18:00"
-        first = self.deliver(spark, lake, 0, [("a", noon)], [("a", 1, noon), ("b", 1, evening)])
-        assert first.collect() == [("a", 1, "matched")]
-        orders = [("a", noon), ("b", noon), ("c", noon)]
-        items = [("a", 1, noon), ("c", 1, f"{evening}:00.000001")]
+        drain(matching.start_order_item_match(*streams, lake))
+        return matching.order_item_matches(spark, lake)
+
+    def outcomes(self, spark, lake, number, orders, items):
+        frames = [
+            frame(spark, table, [dict(zip((*table.key, time), row)) for row in rows])
+            for table, time, rows in (
+                (ORDERS, PURCHASED, orders), (ORDER_ITEMS, "landed_at", items)
+            )
+        ]
+        return self.deliver(spark, lake, number, *frames).select(*ORDER_ITEMS.key, "outcome")
+
+    def test_outcomes_are_revised_when_the_partner_comes(self, spark, lake, monkeypatch):
+        evening, midnight = "2022-01-31 18:00", "2022-02-01 00:00"
+        orders = [("a", evening), ("june", "2022-06-15")]
+        assert_same_rows(
+            self.outcomes(spark, lake, 0, orders, [("b", 1, midnight)]),
+            [("a", None, "order_only"), ("june", None, "order_only"), ("b", 1, "item_only")],
+        )
+        orders = [("a", evening), ("b", evening), ("c", evening)]
+        items = [("a", 1, evening), ("c", 1, f"{midnight}:00.000001")]
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            opened = record_opened_partitions(patch)
+            die_after(patch, matching, "upsert")
+            self.outcomes(spark, lake, 1, orders, items)
+        assert opened == {"2022-01-01", "2022-02-01"}
         assert_same_rows(
-            self.deliver(spark, lake, 1, orders, items, last=True),
+            self.outcomes(spark, lake, 1, orders, items),
             [
                 ("a", 1, "matched"),
                 ("b", 1, "matched"),
                 ("c", 1, "item_only"),
                 ("c", None, "order_only"),
+                ("june", None, "order_only"),
             ],
         )
 
-    def test_a_row_beyond_the_allowed_lateness_is_reported(self, spark, lake):
-        self.deliver(spark, lake, 0, [("a", "2022-06-01")], [("a", 1, "2022-06-01")])
-        with pytest.raises(AuditFailure, match="later than the allowed"):
-            self.deliver(spark, lake, 1, [], [("b", 1, "2022-01-01")])
+    @pytest.mark.parametrize("is_first", ["{time} >= '2022-06-01'", "hash(order_id, {time}) > 0"])
+    def test_batches_in_reverse_or_at_random_lose_nothing(self, spark, sample_dir, lake, is_first):
+        tables = Tables(spark, sample_dir)
+        for number, condition in enumerate([is_first, f"({is_first}) IS NOT TRUE"]):
+            orders = tables.raw(ORDERS).where(condition.format(time=PURCHASED))
+            items = tables.raw(ORDER_ITEMS).where(condition.format(time="landed_at"))
+            outcomes = amounts_as_double(self.deliver(spark, lake, number, orders, items))
+        assert_matches_sql(outcomes, matching.stream_order_item_match, sample_dir)
+
+
+def test_a_best_seller_and_a_repeated_row_fill_no_task(spark, lake, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sold = [
+        {"order_id": str(n), "product_id": str(n % 2 * n), "price": 1, "landed_at": "2022-01-03"}
+        for n in [*range(4000), *[0] * 2000]
+    ]
+    products = frame(
+        spark, PRODUCTS, [{"product_id": str(n), "product_weight_g": 2} for n in range(4000)]
+    )
+    feed = feed_of(spark, lake, ORDER_ITEMS)
+    feed.deliver(0, frame(spark, ORDER_ITEMS, sold))
+    with measured(spark) as work:
+        drain(
+            aggregates.start_seller_sales(feed.stream(), frame(spark, SELLERS, []), products, lake)
+        )
+    assert aggregates.SELLER_SALES.read(spark, lake).first()[-3:] == (4000, 4000, 8000)
+    assert 0 < work.most_in_a_task < 1000
+
+
+@pytest.mark.parametrize("start", [aggregates.start_order_state, alerts.start_dispatch_alerts])
+def test_a_batch_opens_only_the_months_that_its_orders_can_lie_in(spark, lake, monkeypatch, start):
+    feed = feed_of(spark, lake, ORDER_UPDATES)
+
+    def deliver(number, *changes):
+        rows = [
+            {"update_id": month, "order_id": order, "updated_at": datetime(2022, month, 9)}
+            for order, month in changes
+        ]
+        feed.deliver(
+            number, frame(spark, ORDER_UPDATES, rows).withColumn("order_status", F.lit("approved"))
+        )
+        drain(start(feed.stream(), lake))
+
+    deliver(0, ("a", 1), ("b", 4), ("c", 7), ("d", 9))
+    with monkeypatch.context() as patch:
+        opened = record_opened_partitions(patch)
+        deliver(1, ("b", 2))
+    assert opened - {NULL_PARTITION} == {"2022-04-01"}
+    [folder] = Path(lake.delivery()).iterdir()
+    assert {"2022-02-01", "2022-04-01"} & VersionedTable(
+        spark, str(folder)
+    ).partitions == {"2022-02-01"}
 
 
 def test_each_file_is_ingested_once_across_a_crash(spark, lake, monkeypatch):
