@@ -14,11 +14,15 @@ from cartlake.operators.merge import load_time_slice
 from cartlake.plans.batch import LandingBatch
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.export_batch import ExportBatch
+from cartlake.plans.lake_build import LakeBuild
+from cartlake.plans.refreshing import run_seller_figures
 from cartlake.plans.scheduled import IncrementalBatch, item_loader
+from cartlake.plans.serving import ServedTable
 from cartlake.plans.stages import STAGES, Batch
 from cartlake.session import build_session
 from cartlake.sources import catalog
 from cartlake.sources.retention import superseded_folders
+from cartlake.sources.tables import Tables
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake
 
@@ -31,6 +35,7 @@ OPTION_HELP = {
     "--landing": "folder of the landed CSV files",
     "--lake": "root of the lake",
     "--at": "the scheduled time of the run, such as 2023-01-01T06:00",
+    "--run": "number under which the run's changes are stored",
     "--source": "Parquet file or folder to load from",
     "--table": "folder of the versioned table",
     "--time-column": "the column that places a row in its slice",
@@ -81,6 +86,23 @@ def _export_batch(spark: SparkSession, args: Arguments) -> None:
     _start(ExportBatch(spark, args.landing, Lake.at(spark, args.lake)), args)
 
 
+def _build(spark: SparkSession, args: Arguments) -> None:
+    """Build and catalog a table for every folder of CSV files in the landing zone."""
+    _start(LakeBuild(spark, args.landing, Lake.at(spark, args.lake)), args)
+
+
+def _refresh_figures(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Carry one range of landed changes through to the figures per carrier and seller."""
+    tables, lake = Tables.for_job(spark, args.data), Lake.at(spark, args.lake)
+    figures = run_seller_figures(tables, lake, int(args.run), (args.start, args.end))
+    return figures.changed_groups().where(f"run = {int(args.run)}")
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Switch a released table back to its previous edition."""
+    ServedTable(spark, Lake.at(spark, args.lake), args.name).roll_back()
+
+
 def _load_items(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the item files that have landed since the last run into the items table."""
     loader = item_loader(spark, args.landing, Lake.at(spark, args.lake))
@@ -141,15 +163,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     run.add_argument("--lake", help="root of the lake; without it, nothing written is kept")
 
-    landing_batch = command("batch", _batch, "--landing", "--lake", "--data")
+    landing_batch = command("batch", _batch, "--landing", "--lake")
+    landing_batch.add_argument(
+        "--data", help="tables of sellers and products, unless they land too"
+    )
     landing_batch.add_argument("--at", help="take only the files that are new at this run time")
-    for batch in (landing_batch, command("export-batch", _export_batch, "--landing", "--lake")):
+    export_batch = command("export-batch", _export_batch, "--landing", "--lake")
+    for batch in (landing_batch, export_batch, command("build", _build, "--landing", "--lake")):
         part = batch.add_mutually_exclusive_group()
         part.add_argument("--batch-id", help="give the id of a stopped batch to resume it")
         part.add_argument("--stage", choices=STAGES, help="run only this stage")
 
     load_items = command("load-items", _load_items, "--landing", "--lake", "--at")
     command("load-slices", _load_slices, "--source", "--table", "--time-column", "--start", "--end")
+    refresh = command(
+        "refresh-figures", _refresh_figures, "--data", "--lake", "--run", "--start", "--end"
+    )
+    command("roll-back", _roll_back, "--lake").add_argument("name", help="the delivered table")
     command("compact", _compact, "--table")
     command("superseded", _superseded, "--lake")
 
@@ -163,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (run, sql):
         sub.add_argument("--set", action="append", default=[], type=_pair, metavar="NAME=VALUE")
-    for sub in (run, load_items, describe, sql):
+    for sub in (run, load_items, refresh, describe, sql):
         sub.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 

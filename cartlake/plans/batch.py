@@ -10,18 +10,23 @@ from cartlake.functions.delivery import APPROVED, HANDED_OVER
 from cartlake.functions.money import amounts_as_double
 from cartlake.operators import summaries
 from cartlake.operators.audit import COPIES, audit_stage, require_balanced
-from cartlake.operators.cleaning import REASONS, deduplicate, has_reasons, split_rejects
+from cartlake.operators.cleaning import REASONS, deduplicate, split_rejects
 from cartlake.operators.frames import union_all
-from cartlake.operators.joins import join_order_items, with_seller_state
+from cartlake.operators.joins import with_seller_state
 from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.conversion import convert_landing, restore_landing
-from cartlake.plans.joining import deliver_wide_items
+from cartlake.plans.joining import deliver_wide_items, joined_by_month
 from cartlake.plans.stages import Batch
 from cartlake.session import run_together
-from cartlake.sources.landing import DATASETS, LANDED_CUSTOMERS, LANDED_ITEMS, LANDED_ORDERS
-from cartlake.sources.scratch import materialize
+from cartlake.sources.landing import (
+    DATASETS,
+    LANDED_CUSTOMERS,
+    LANDED_ITEMS,
+    LANDED_ORDERS,
+    LOOKUPS,
+)
 from cartlake.sources.staging import typed_records
-from cartlake.sources.tables import Table, Tables
+from cartlake.sources.tables import PRODUCTS, SELLERS, Table, Tables
 from cartlake.sources.zones import Lake, read_table, write_table
 
 JOINED_TABLE = "landed_sales"
@@ -34,14 +39,47 @@ LENIENT_COLUMNS = (APPROVED, HANDED_OVER, "shipping_limit_date", "freight_value"
 
 @dataclass(frozen=True)
 class LandingBatch(Batch):
-    """The batch over landed files. Sellers and products come from the tables in ``data_dir``."""
+    """The batch over landed files.
 
-    data_dir: str
+    Sellers and products come from the tables in ``data_dir`` or, without one, land as files too.
+    """
+
+    data_dir: str | None
 
     @property
-    def tables(self) -> Tables:
-        """The source tables."""
-        return Tables(self.spark, self.data_dir)
+    def datasets(self) -> tuple[Table, ...]:
+        """The datasets that the batch cleans."""
+        return DATASETS if self.data_dir else (*DATASETS, *LOOKUPS)
+
+    def lookup(self, table: Table, column: str) -> DataFrame:
+        """The key and one column of the sellers or the products."""
+        if self.data_dir:
+            return Tables(self.spark, self.data_dir).read(table, column)
+        return self.clean_rows(table).select(*table.key, column)
+
+    def join_inputs(self) -> dict[str, DataFrame]:
+        """The tables to join, under the names that the join gives them."""
+        return {
+            "items": self.clean_rows(LANDED_ITEMS),
+            "orders": self.clean_rows(LANDED_ORDERS),
+            "customers": self.clean_rows(LANDED_CUSTOMERS),
+            "sellers": self.lookup(SELLERS, "seller_state"),
+            "products": self.lookup(PRODUCTS, "product_category_name"),
+        }
+
+    def figures(self, wide: DataFrame) -> dict[str, DataFrame]:
+        """The figures per seller, and per carrier and seller, for the sellers of these rows."""
+        distinct = {"n_buyers": "customer_unique_id", "n_categories": "product_category_name"}
+        scorecard = summaries.seller_scorecard(wide, distinct=distinct)
+        items, orders = wide.select(*LANDED_ITEMS.columns), self.orders_of(wide)
+        return {
+            SELLER_TABLE: with_seller_state(scorecard, self.lookup(SELLERS, "seller_state")),
+            CARRIER_TABLE: summaries.carrier_seller_deliveries(items, orders),
+        }
+
+    def orders_of(self, wide: DataFrame) -> DataFrame:
+        """The clean orders, or at least those that these rows belong to."""
+        return self.clean_rows(LANDED_ORDERS)
 
     def clean_rows(self, dataset: Table) -> DataFrame:
         """A dataset's clean table."""
@@ -63,23 +101,16 @@ class LandingBatch(Batch):
 
     def convert(self) -> None:
         """Stage every dataset as Parquet text, and quarantine malformed records."""
-        convert_landing(self.spark, self.landing, self.lake)
+        convert_landing(self.spark, self.landing, self.lake, self.datasets)
 
     def clean(self) -> None:
         """Type each dataset, quarantine what is rejected, and keep each key's latest export."""
-        run_together(self.spark, [partial(self._clean, dataset) for dataset in DATASETS])
+        run_together(self.spark, [partial(self._clean, dataset) for dataset in self.datasets])
 
     def join(self) -> None:
         """Deliver every clean item with its order, customer, seller and product."""
-        items = self.clean_rows(LANDED_ITEMS)
-        wide = join_order_items(
-            items,
-            self.clean_rows(LANDED_ORDERS),
-            self.clean_rows(LANDED_CUSTOMERS),
-            self.tables.sellers("seller_state"),
-            self.tables.products("product_category_name"),
-        )
-        deliver_wide_items(items, wide, self.lake.delivery(JOINED_TABLE))
+        inputs, path = self.join_inputs(), self.lake.delivery(JOINED_TABLE)
+        deliver_wide_items(inputs["items"], joined_by_month(inputs), path)
 
     def catalog(self) -> None:
         """Make the joined table queryable by name."""
@@ -87,23 +118,14 @@ class LandingBatch(Batch):
 
     def sellers(self) -> None:
         """Deliver and catalog the figures per seller, and per carrier and seller."""
-        wide = self.delivered(JOINED_TABLE)
-        distinct = {"n_buyers": "customer_unique_id", "n_categories": "product_category_name"}
-        scorecard = summaries.seller_scorecard(wide, distinct=distinct)
-        figures = {
-            SELLER_TABLE: with_seller_state(scorecard, self.tables.sellers()),
-            CARRIER_TABLE: summaries.carrier_seller_deliveries(
-                self.clean_rows(LANDED_ITEMS), self.clean_rows(LANDED_ORDERS)
-            ),
-        }
+        figures = self.figures(self.delivered(JOINED_TABLE))
         run_together(self.spark, [partial(self._deliver, *table) for table in figures.items()])
 
     def _clean(self, dataset: Table) -> None:
         staged = read_table(self.spark, self.lake.staged(dataset.name))
         with_raw = staged.withColumn("_raw", F.struct("*"))
         typed = typed_records(with_raw, dataset, LENIENT_COLUMNS, keep=["file_id", "_raw"])
-        raw_if_rejected = F.when(has_reasons(), F.col("_raw"))
-        valid, rejects = split_rejects(materialize(typed.withColumn("_raw", raw_if_rejected)))
+        valid, rejects = split_rejects(typed)
         quarantined = write_table(
             rejects.select("_raw.*", REASONS), self.lake.quarantine(f"{dataset.name}_rejected")
         )
@@ -154,5 +176,5 @@ def quarantine_summary(
 
 def _restored_batch(spark: SparkSession, data_dir: str, lake_root: str | None) -> LandingBatch:
     lake = Lake.at(spark, lake_root)
-    restore_landing(Tables(spark, data_dir), lake)
+    restore_landing(Tables.for_job(spark, data_dir), lake)
     return LandingBatch(spark, lake.landing, lake, data_dir)

@@ -58,7 +58,11 @@ class ExportBatch(Batch):
         """Deliver every clean item with its order."""
         items = read_table(self.spark, self.lake.clean(ITEMS_TABLE))
         orders = read_table(self.spark, self.lake.clean(ORDERS_TABLE))
-        deliver_wide_items(items, join_order_items(items, orders), self.lake.delivery(JOINED_TABLE))
+        deliver_wide_items(items, self.joined(items, orders), self.lake.delivery(JOINED_TABLE))
+
+    def joined(self, items: DataFrame, orders: DataFrame) -> DataFrame:
+        """The rows that the join stage delivers."""
+        return join_order_items(items, orders)
 
     def catalog(self) -> None:
         """Make the joined table queryable by name."""

@@ -1,6 +1,9 @@
 """Third stage: joining the tables at the grain of an item or an order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.errors import AuditFailure
@@ -39,14 +42,25 @@ RELATIONS = {
 }
 
 
-def deliver_wide_items(items: DataFrame, wide: DataFrame, path: str) -> DataFrame:
-    """Write the wide table by purchase month; fail if the join changed item count or revenue."""
+def joined_by_month(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The join of items, orders and lookups, with the inputs' columns and ``purchase_month``.
+
+    The customer's id only links two of the inputs, and is left out.
+    """
+    columns = dict.fromkeys(column for rows in inputs.values() for column in rows.columns)
+    joined = joins.join_order_items(**inputs).select(*columns).drop("customer_id")
+    return joined.withColumn("purchase_month", month_of(PURCHASED))
+
+
+def reconcile_join(items: DataFrame, joined: DataFrame) -> None:
+    """Fail if a join changed the number of items or their revenue."""
+    require_balanced(audit_stage(items, joined, measures=["price"]), "joining the items")
 
-    def reconcile(stored: DataFrame) -> None:
-        require_balanced(audit_stage(items, stored, measures=["price"]), "joining the items")
 
+def deliver_wide_items(items: DataFrame, wide: DataFrame, path: str) -> DataFrame:
+    """Write the wide table by purchase month, unless it does not reconcile with the items."""
     monthly = wide.withColumn("purchase_month", month_of(PURCHASED))
-    return write_table(monthly, path, ["purchase_month"], check=reconcile)
+    return write_table(monthly, path, ["purchase_month"], check=partial(reconcile_join, items))
 
 
 def join_order_items(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -54,7 +68,7 @@ def join_order_items(spark: SparkSession, data_dir: str, lake_root: str | None =
 
     An item whose partner is unknown keeps its row, with nulls on that side.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     items = tables.items("product_id", "seller_id", "price", "freight_value")
     order_columns = ["order_status", *DELIVERY_TIMES, "carrier"]
     customer_columns = ["customer_unique_id", "customer_state"]
@@ -71,7 +85,7 @@ def join_order_items(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 def join_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order its item count and value, keeping orders that have no items."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     items = tables.items("product_id", "seller_id", "price", "freight_value")
     return amounts_as_double(joins.join_order_totals(tables.orders("order_status"), items))
 
@@ -91,7 +105,7 @@ def order_facts(spark: SparkSession, data_dir: str, lake_root: str | None = None
     Each child table is reduced to one row per order before the join, so none multiplies another.
     The main payment type is that of the largest payment, or of the first among equals.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     by_size = F.struct("payment_value", -F.col("payment_sequential"), "payment_type")
     payments = (
         tables.payments("payment_type", "payment_value")
@@ -130,14 +144,30 @@ def order_facts(spark: SparkSession, data_dir: str, lake_root: str | None = None
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for every relation between the tables, the keys that would find no partner."""
-    tables = Tables(spark, data_dir)
-    return union_all(_orphan_keys(tables, name, *link) for name, link in RELATIONS.items())
+    """List, for every relation between the tables, the keys that would find no partner.
+
+    Each table is scanned once, and one aggregation tells for every key value how many rows of
+    each table have it. That settles all relations together, and no key is hot in it.
+    """
+    tables = Tables.for_job(spark, data_dir)
+    involved = {table.name: table for link in RELATIONS.values() for table in link[:2]}
+    holders = [F.count_if(F.col("table") == name).alias(name) for name in involved]
+    values = union_all(_key_values(tables, table) for table in involved.values())
+
+    def if_orphaned(relation: str, child: Table, parent: Table, key: str) -> Column:
+        unmatched = (F.col(parent.name) == 0) | F.col("key_value").isNull()
+        found = F.struct(
+            F.lit(relation).alias("relation"), "key_value", F.col(child.name).alias("n_rows")
+        )
+        return F.when((F.col("key") == key) & (F.col(child.name) > 0) & unmatched, found)
+
+    orphans = F.array(*(if_orphaned(name, *link) for name, link in RELATIONS.items()))
+    counts = values.groupBy("key", "key_value").agg(*holders)
+    return counts.select(F.inline(F.array_compact(orphans)))
 
 
-def _orphan_keys(tables: Tables, relation: str, child: Table, parent: Table, key: str) -> DataFrame:
-    # Repeats are dropped after the join, when only the few orphans are left.
-    rows = tables.raw(child).select(*dict.fromkeys((*child.key, key)))
-    orphans = joins.find_orphans(rows, tables.raw(parent), [key]).distinct()
-    counts = orphans.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("n_rows"))
-    return counts.select(F.lit(relation).alias("relation"), "*")
+def _key_values(tables: Tables, table: Table) -> DataFrame:
+    """One row for each distinct row of the table and each ``key`` that it is related by."""
+    keys = list(dict.fromkeys(key for *linked, key in RELATIONS.values() if table in linked))
+    values = tables.read(table, *keys).unpivot([], keys, "key", "key_value")
+    return values.withColumn("table", F.lit(table.name))

@@ -1,11 +1,11 @@
 """Runs every six hours that read only the files landed since the last one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,22 +19,44 @@ from cartlake.functions.times import (
     slice_number,
 )
 from cartlake.operators.cleaning import REASONS, deduplicate, split_rejects
-from cartlake.operators.merge import Merge, plan_merge
-from cartlake.plans.batch import CARRIER_TABLE, LENIENT_COLUMNS, LandingBatch
+from cartlake.operators.joins import with_keys_of
+from cartlake.operators.merge import Merge, beside_stored, plan_merge
+from cartlake.plans.batch import (
+    CARRIER_TABLE,
+    JOINED_TABLE,
+    LENIENT_COLUMNS,
+    SELLER_TABLE,
+    LandingBatch,
+)
+from cartlake.plans.cataloging import catalog_delivered
 from cartlake.plans.conversion import archived_files, restore_landing
+from cartlake.plans.refreshing import JoinedItems
 from cartlake.session import run_together
 from cartlake.sources import editions, landing
-from cartlake.sources.landing import DATASETS, LANDED_ITEMS
+from cartlake.sources.landing import DATASETS, LANDED_CUSTOMERS, LANDED_ITEMS, LANDED_ORDERS
+from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.staging import judged_records
-from cartlake.sources.tables import Table, Tables
-from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.tables import PRODUCTS, SELLERS, Table, Tables
+from cartlake.sources.versioned import STEP, VersionedTable
 from cartlake.sources.zones import Lake, read_table, write_table
 
+LOADED_FILES_SCHEMA = "path string, folder string, file_id bigint, run string"
 RUN_REPORT_SCHEMA = (
     "run_at timestamp_ntz, n_files bigint, n_records bigint, n_inserted bigint, "
     "n_replaced bigint, n_stale bigint, n_table_rows bigint, revenue decimal(38,2)"
 )
 
+# The datasets under the names that the join gives them.
+JOINED_DATASETS = {
+    "items": LANDED_ITEMS,
+    "orders": LANDED_ORDERS,
+    "customers": LANDED_CUSTOMERS,
+    "sellers": SELLERS,
+    "products": PRODUCTS,
+}
+
+SELLER_BUCKETS = 8
+
 
 class DatasetLoader:
     """Merges a dataset's newly landed files into the clean table ``name``, one run at a time.
@@ -43,9 +65,9 @@ class DatasetLoader:
     The table is partitioned by the day on which a row was loaded, so a run rewrites only its own
     day and those of the rows that it corrects.
 
-    A run writes its list of files, its quarantine and its report, and then commits the table
-    together with its own label. What it wrote counts only if that commit happened, so a run that
-    died at any point is simply started again.
+    A run extends the list of loaded files and the reports, writes its quarantine, and then commits
+    the table together with its own label. What it wrote counts only if that commit happened, so a
+    run that died at any point is simply started again.
     """
 
     def __init__(
@@ -66,34 +88,37 @@ class DatasetLoader:
         self.table = VersionedTable(spark, lake.clean(name), "loaded_on")
 
     @property
-    def runs(self) -> list[str]:
-        """The labels of the runs that have been committed."""
-        return self.table.commit.notes.get("runs", [])
+    def last_run(self) -> str:
+        """The label of the latest committed run; empty before the first."""
+        return self.table.commit.notes.get("run", "")
 
     def loaded_files(self) -> DataFrame:
-        """The files that committed runs have taken."""
-        return self._written_by_runs("files", "path string, file_id bigint")
+        """The files that committed runs have taken, each with the label of its ``run``."""
+        return self._as_of_last_run("files", LOADED_FILES_SCHEMA)
 
     def reports(self) -> DataFrame:
         """One row per committed run: what it took, what that changed, and the table after it."""
-        return self._written_by_runs("report", RUN_REPORT_SCHEMA)
+        return self._as_of_last_run("reports", RUN_REPORT_SCHEMA)
 
     def run(self, run_at: Moment) -> None:
         """Load every file that landed before ``run_at`` and that no run has taken yet.
 
         Repeating a run changes nothing, and a run makes up for any that were missed.
         """
-        self.stage(run_at)
-        self.merge(run_at)
+        with short_lived_tables(self.spark):
+            self.stage(run_at)
+            self.merge(run_at)
 
     def stage(self, run_at: Moment) -> None:
         """The first half of a run: note the waiting files, and stage their typed records."""
         label = boundary_label(run_at)
-        if label in self.runs:
+        if label <= self.last_run:
             return
         landed = landing.list_files(self.spark, self.folder).where(F.col("slice") < label)
         waiting = landed.join(self.loaded_files(), "path", "left_anti")
-        waiting = write_table(waiting, self._run_path("files", label))
+        waiting = waiting.drop("slice").withColumn("run", F.lit(label))
+        listed = write_table(self.loaded_files().unionByName(waiting), self._ledger("files"))
+        waiting = listed.where(F.col("run") == label)
         folders = [row.folder for row in waiting.select("folder").distinct().collect()]
         records = landing.read_records(self.spark, folders).join(waiting, "path", "left_semi")
         judged = judged_records(records, self.dataset, self.lenient)
@@ -102,7 +127,7 @@ class DatasetLoader:
     def merge(self, run_at: Moment) -> None:
         """The second half of a run: quarantine or merge the staged records, and commit."""
         label = boundary_label(run_at)
-        if label in self.runs:
+        if label <= self.last_run:
             return
         part = f"{self.name}/{label}"
         taken, refused = split_rejects(read_table(self.spark, self.lake.staged(part)))
@@ -110,40 +135,47 @@ class DatasetLoader:
 
         key, version = self.dataset.key, ["file_id"]
         latest = deduplicate(taken.select(*self.dataset.columns, *version), key, version)
-        load = latest.withColumn("loaded_on", day_of(moment(run_at)))
+        load = materialize(latest.withColumn("loaded_on", day_of(moment(run_at))))
         merge = plan_merge(self.table, load, key, version)
+        write_table(
+            self.reports().union(self._report(run_at, taken, merge)), self._ledger("reports")
+        )
+        notes = {
+            kind: editions.current_edition(self.spark, self._ledger(kind)).rsplit("/", 1)[1]
+            for kind in ("files", "reports")
+        }
         self.table.replace(
-            merge.rows,
-            merge.partitions,
-            notes={"runs": [*self.runs, label]},
-            check=partial(self._write_report, run_at, taken, merge),
+            merge.rows, merge.partitions, notes={"run": label, **notes}, changes=merge.changes
         )
 
-    def _write_report(self, run_at: Moment, taken: DataFrame, merge: Merge, new: DataFrame) -> None:
-        """Describe a run, and the table as it will be once the ``new`` files are committed."""
-        label = boundary_label(run_at)
-        if self.table.exists:
-            new = new.unionByName(self.table.read(self.table.partitions - merge.partitions))
-        files = read_table(self.spark, self._run_path("files", label))
-        revenue = total("price") if "price" in new.columns else F.lit(None)
-        after = new.agg(F.count("*").alias("n_table_rows"), revenue.alias("revenue"))
-        report = after.select(
+    def _report(self, run_at: Moment, taken: DataFrame, merge: Merge) -> DataFrame:
+        """Describe a run. The table's totals are the last report's plus what the run changes."""
+        files = read_table(self.spark, self._ledger("files"))
+        price = F.col("price") if "price" in self.dataset.columns else F.lit(0)
+
+        def carried(column: str, moved_by: Column) -> Column:
+            before = self.reports().agg(F.zeroifnull(F.max_by(column, "run_at"))).scalar()
+            return (before + merge.changes.agg(total(moved_by)).scalar()).alias(column)
+
+        return self.spark.range(1).select(
             moment(run_at).alias("run_at"),
-            files.agg(F.count("*")).scalar().alias("n_files"),
+            files.agg(F.count_if(F.col("run") == boundary_label(run_at))).scalar().alias("n_files"),
             taken.agg(F.count("*")).scalar().alias("n_records"),
             F.lit(merge.n_inserted).alias("n_inserted"),
             F.lit(merge.n_replaced).alias("n_replaced"),
             F.lit(merge.n_stale).alias("n_stale"),
-            "*",
+            carried("n_table_rows", F.col(STEP)),
+            carried("revenue", price * F.col(STEP)),
         ).to(StructType.fromDDL(RUN_REPORT_SCHEMA))
-        write_table(report, self._run_path("report", label))
 
-    def _run_path(self, kind: str, label: str = "") -> str:
-        return self.lake.control(f"loads/{self.name}/{kind}/{label}")
+    def _ledger(self, kind: str) -> str:
+        return self.lake.control(f"loads/{self.name}_{kind}")
 
-    def _written_by_runs(self, kind: str, schema: str) -> DataFrame:
-        written = editions.current_editions(self.spark, self._run_path(kind))
-        return self.spark.read.schema(schema).parquet(*(written[label] for label in self.runs))
+    def _as_of_last_run(self, kind: str, schema: str) -> DataFrame:
+        """The edition of a ledger that the table's commit names; a failed run's is ignored."""
+        edition = self.table.commit.notes.get(kind)
+        folders = [f"{self._ledger(kind)}/{edition}"] if edition else []
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def item_loader(spark: SparkSession, landing_root: str, lake: Lake) -> DatasetLoader:
@@ -154,25 +186,75 @@ def item_loader(spark: SparkSession, landing_root: str, lake: Lake) -> DatasetLo
 
 @dataclass(frozen=True)
 class IncrementalBatch(LandingBatch):
-    """The batch as of ``run_at``, converting and cleaning only files that no run has taken.
+    """The batch as of ``run_at``, in which every stage works only on what is new.
 
-    It delivers the same tables as the batch over the whole landing folder.
+    It converts and cleans the files that no run has taken, joins again the orders that they reach,
+    and recomputes the figures of those orders' sellers. Its tables hold the same rows as those of
+    the batch over the whole landing folder, and their names start with ``merged_``.
     """
 
     run_at: Moment
 
     def convert(self) -> None:
         """Stage the records of every dataset's new files."""
-        run_together(self.spark, [partial(self._loader(d).stage, self.run_at) for d in DATASETS])
+        self._for_each_loader(DatasetLoader.stage)
 
     def clean(self) -> None:
         """Merge the staged records into the clean tables."""
-        run_together(self.spark, [partial(self._loader(d).merge, self.run_at) for d in DATASETS])
+        self._for_each_loader(DatasetLoader.merge)
+
+    def join(self) -> None:
+        """Bring the joined table up to date, rewriting only the months that change."""
+        changing = {
+            name: self._loader(dataset).table
+            for name, dataset in JOINED_DATASETS.items()
+            if dataset in self.datasets
+        }
+        joined = JoinedItems(self.spark, self._delivered(JOINED_TABLE).path)
+        joined.refresh(self.join_inputs(), changing, joined.table.commit.number)
+
+    def catalog(self) -> None:
+        """Make the joined table queryable by name."""
+        catalog_delivered(self.spark, self.lake, f"merged_{JOINED_TABLE}")
+
+    def sellers(self) -> None:
+        """Deliver and catalog the figures anew for the sellers whose joined rows have changed."""
+        tables = (SELLER_TABLE, CARRIER_TABLE)
+        run_together(self.spark, [partial(self._refresh_figures, table) for table in tables])
 
     def clean_rows(self, dataset: Table) -> DataFrame:
         """A dataset's merged table."""
         return self._loader(dataset).table.read().select(*dataset.columns)
 
+    def delivered(self, table: str) -> DataFrame:
+        """One of the three tables that the batch delivers, without its bookkeeping."""
+        return self._delivered(table).read().drop("changed_in", "bucket")
+
+    def orders_of(self, wide: DataFrame) -> DataFrame:
+        """The clean orders that these rows belong to."""
+        return with_keys_of(self.clean_rows(LANDED_ORDERS), wide, ["order_id"])
+
+    def _refresh_figures(self, name: str) -> None:
+        """Distinct buyers cannot be added up, so a changed seller's rows are all read again."""
+        joined, table = self._delivered(JOINED_TABLE), self._delivered(name, "bucket")
+        wide, reflected = joined.read(), table.commit.notes.get("joined_commit", 0)
+        if reflected < joined.commit.number:
+            bucket = F.pmod(F.hash("seller_id"), F.lit(SELLER_BUCKETS))
+            sellers = materialize(joined.changes_since(reflected).select("seller_id").distinct())
+            buckets = table.partitions_of(sellers.withColumn("bucket", bucket))
+            figures = self.figures(with_keys_of(wide, sellers, ["seller_id"]))[name]
+            rows = beside_stored(figures.withColumn("bucket", bucket), table, buckets, sellers)
+            table.replace(rows, buckets, notes={"joined_commit": joined.commit.number})
+        catalog_delivered(self.spark, self.lake, f"merged_{name}")
+
+    def _delivered(self, name: str, partition_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.lake.delivery(f"merged_{name}"), partition_by)
+
+    def _for_each_loader(self, step: Callable[[DatasetLoader, Moment], None]) -> None:
+        run_together(
+            self.spark, [partial(step, self._loader(d), self.run_at) for d in self.datasets]
+        )
+
     def _loader(self, dataset: Table) -> DatasetLoader:
         name = f"merged_{dataset.name}"
         return DatasetLoader(self.spark, self.landing, self.lake, dataset, name, LENIENT_COLUMNS)
@@ -185,7 +267,7 @@ def scheduled_landing_runs(
 
     Returns the report of each run, see :class:`DatasetLoader`.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     restore_landing(tables, lake, [LANDED_ITEMS])
     loader = item_loader(spark, lake.landing, lake)
     for run_at in _runs_due(archived_files(tables, [LANDED_ITEMS])):
@@ -201,7 +283,7 @@ def incremental_lake_batch(
     Returns the delivered shipments, freight and punctuality per carrier and seller, which equal
     those of one batch over all files.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     restore_landing(tables, lake)
     due = _runs_due(archived_files(tables, DATASETS)) or [date.min]
     earlier = IncrementalBatch(spark, lake.landing, lake, data_dir, due[len(due) // 2])

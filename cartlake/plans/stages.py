@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from cartlake.session import apply_job_settings
 from cartlake.sources import files
+from cartlake.sources.scratch import short_lived_tables
 from cartlake.sources.zones import Lake
 
 log = logging.getLogger(__name__)
@@ -98,7 +99,8 @@ class Batch(ABC):
         if stage not in STAGES:
             raise ValueError(f"the stages are {', '.join(STAGES)}, not {stage!r}")
         apply_job_settings(self.spark)
-        getattr(self, stage)()
+        with short_lived_tables(self.spark):
+            getattr(self, stage)()
 
 
 def _now() -> str:

@@ -1,5 +1,7 @@
 """The batch from landed files to delivered figures. The files are made up for the tests."""
 
+import os
+import time
 from dataclasses import replace
 from decimal import Decimal
 
@@ -10,11 +12,13 @@ from cartlake.errors import IncompleteOutput
 from cartlake.operators.cleaning import REASONS
 from cartlake.plans import batch as landed
 from cartlake.plans import export_batch as exported
+from cartlake.plans.lake_build import LakeBuild
 from cartlake.plans.scheduled import IncrementalBatch
 from cartlake.plans.stages import STAGES, RunRecord
 from cartlake.sources.exports import write_export
 from cartlake.sources.landing import LANDED_CUSTOMERS
 from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
+from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake, read_table
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.disk import data_files, land
@@ -59,6 +63,34 @@ def test_incremental_runs_deliver_what_one_whole_batch_does(spark, batch, lake):
         incremental.run()
     for table in tables:
         assert_same_rows(incremental.delivered(table), batch.delivered(table).collect())
+    joined = VersionedTable(spark, other_lake.delivery(f"merged_{landed.JOINED_TABLE}"))
+    assert joined.partitions_changed_since(joined.as_of(1)) == {"2022-01-01"} < joined.partitions
+
+
+def test_sellers_and_unknown_datasets_may_land_as_files(spark, batch, lake):
+    land(lake.landing, "sellers", "2023010100", 5, "seller_id,seller_state", "s1,RJ")
+    land(lake.landing, "coupons", "2023010100", 6, "code", "WELCOME")
+    scratch = data_files(spark.conf.get("spark.checkpoint.dir"))
+    replace(batch, data_dir=None).run()
+    states = batch.delivered(landed.SELLER_TABLE).select("seller_id", "seller_state")
+    assert_same_rows(states, [("s1", "RJ"), (None, None)])
+    assert read_table(spark, lake.staged("coupons")).collect() == [(6, "WELCOME")]
+    assert data_files(spark.conf.get("spark.checkpoint.dir")) == scratch
+
+
+def test_a_build_orders_files_by_landing_and_keeps_what_nobody_declared(spark, lake):
+    for age, file_id, price in ((100, 2023, "10"), (0, 1, "12")):
+        lines = ["order_id,order_item_id,price,my.note", f"o,1,{price},007", "o,2,?,"]
+        file = land(lake.landing, "order_items", "", file_id, *lines)
+        os.utime(file, (time.time() - age,) * 2)
+    land(lake.landing, "coupons", "", 1, "code,value", "A,05", "A,05", "A,10")
+    build = LakeBuild(spark, lake.landing, lake)
+    build.run_stage("convert")
+    build.run_stage("clean")
+    items = read_table(spark, lake.clean("order_items"))
+    assert items.select("order_item_id", "price", "`my.note`").collect() == [(1, 12, "007")]
+    assert read_table(spark, lake.quarantine("order_items_rejected")).count() == 2
+    assert_same_rows(read_table(spark, lake.clean("coupons")), [("A", "05", 2), ("A", "10", 1)])
 
 
 def test_a_file_may_use_the_names_of_the_lakes_own_columns(batch, lake):
