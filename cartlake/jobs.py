@@ -8,9 +8,12 @@ from cartlake.plans import (
     cleaning,
     conversion,
     dimensions,
+    erasure,
     joining,
     late_items,
     publishing,
+    quarantine,
+    refreshing,
     scheduled,
 )
 from cartlake.reports import (
@@ -66,6 +69,10 @@ JOBS = {
         publishing.publish_after_audit,
         scheduled.scheduled_landing_runs,
         scheduled.incremental_lake_batch,
+        refreshing.refresh_wide_items,
+        refreshing.refresh_seller_figures,
+        quarantine.replay_quarantine,
+        erasure.erase_buyers,
         baskets.products_bought_together,
         baskets.frequent_product_kits,
         baskets.product_rank,

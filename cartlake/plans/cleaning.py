@@ -1,19 +1,20 @@
 """Second stage: typing, normalizing, deduplicating and validating, with every row accounted for."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.delivery import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
-from cartlake.functions.formats import read_time_or_day_first
+from cartlake.functions.formats import Reader, read_time_or_day_first
 from cartlake.functions.money import amounts_as_double, total
 from cartlake.functions.reviews import is_scored
 from cartlake.operators import cleaning, profiling
 from cartlake.operators.audit import COPIES, audit_stage, require_balanced, surplus_copies
 from cartlake.operators.cleaning import REASONS, has_reasons, reasons_text
 from cartlake.operators.frames import union_all
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import join_groups, with_keys_of
 from cartlake.session import run_together
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import (
@@ -49,7 +50,7 @@ ORPHANED = "no_clean_order"
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the staged lines, to see what cleaning has to deal with."""
-    lines = Tables(spark, data_dir).raw(STAGED_LINES)
+    lines = Tables.for_job(spark, data_dir).raw(STAGED_LINES)
     return profiling.profile_columns(lines, LINE_FIELDS).drop("n_chars")
 
 
@@ -59,7 +60,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Shipping times may also be written day first. Postal prefixes stay text.
     """
     typed = cleaning.cast_columns(
-        Tables(spark, data_dir).raw(STAGED_LINES),
+        Tables.for_job(spark, data_dir).raw(STAGED_LINES),
         {"item_no": "int", "zip": "string", "price": MONEY, "shipped_at": TIME},
         formats={"shipped_at": read_time_or_day_first},
         renames={"order_item_id": "item_no", "zip_code_prefix": "zip"},
@@ -70,7 +71,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the cities and notes of the staged lines to one spelling."""
-    lines = Tables(spark, data_dir).read(STAGED_LINES, "city", "note")
+    lines = Tables.for_job(spark, data_dir).read(STAGED_LINES, "city", "note")
     return cleaning.normalize_text(lines, ["city", "note"])
 
 
@@ -80,13 +81,17 @@ def handle_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     Missing freight is 0, and a missing deadline is the latest among the order's items.
     ``n_defaults`` counts the values filled in a row.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     deadline = "shipping_limit_date"
     items = tables.items("product_id", "seller_id", "price", "freight_value", deadline)
-    latest = tables.raw(ORDER_ITEMS).groupBy("order_id").agg(F.max(deadline).alias("latest"))
+    # Only the few items without a deadline are joined, and only their orders are searched.
+    lacking = items.where(F.col(deadline).isNull())
+    siblings = with_keys_of(tables.raw(ORDER_ITEMS), lacking, ["order_id"])
+    latest = siblings.groupBy("order_id").agg(F.max(deadline).alias("latest"))
+    rows = [items.where(F.col(deadline).isNotNull()), join_groups(lacking, latest, ["order_id"])]
     fills_freight = F.col("freight_value").isNull()
     fills_deadline = F.col(deadline).isNull() & F.col("latest").isNotNull()
-    counted = join_groups(items, latest, ["order_id"]).withColumn(
+    counted = union_all(rows).withColumn(
         "n_defaults", fills_freight.cast("int") + fills_deadline.cast("int")
     )
     filled = cleaning.handle_nulls(
@@ -99,13 +104,16 @@ def handle_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove exact copies from the geolocation points, which have no key, and count them."""
-    return cleaning.deduplicate(Tables(spark, data_dir).raw(GEO_POINTS), count_as="n_copies")
+    return cleaning.deduplicate(
+        Tables.for_job(spark, data_dir).raw(GEO_POINTS), count_as="n_copies"
+    )
 
 
 def deduplicate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the review answered last for each order, so that joining reviews multiplies nothing."""
     content = ["review_score", "review_comment_message", "review_answer_timestamp"]
-    reviews = Tables(spark, data_dir).reviews(*content).select("order_id", "review_id", *content)
+    tables = Tables.for_job(spark, data_dir)
+    reviews = tables.reviews(*content).select("order_id", "review_id", *content)
     return cleaning.deduplicate(
         reviews, ["order_id"], ["review_answer_timestamp", "review_id"], count_as="n_reviews"
     )
@@ -132,7 +140,9 @@ def split_rejects(spark: SparkSession, data_dir: str, lake_root: str | None = No
     Returns each order's side and the rules that it failed, from the two written tables.
     """
     lake = Lake.at(spark, lake_root)
-    valid, rejects = cleaning.split_rejects(Tables(spark, data_dir).orders(), timeline_rules())
+    valid, rejects = cleaning.split_rejects(
+        Tables.for_job(spark, data_dir).orders(), timeline_rules()
+    )
     valid = write_table(valid, lake.clean("plausible_orders"))
     rejects = write_table(rejects, lake.quarantine("implausible_orders"))
     return valid.select("order_id", F.lit("valid").alias("side"), F.lit("").alias("reasons")).union(
@@ -140,6 +150,26 @@ def split_rejects(spark: SparkSession, data_dir: str, lake_root: str | None = No
     )
 
 
+def clean_lines(lines: DataFrame, formats: Mapping[str, Reader] | None = None) -> DataFrame:
+    """Each staged line, typed and normalized, with its ``raw`` values and its reasons."""
+    return (
+        lines.withColumn("raw", F.struct(*LINE_FIELDS))
+        .transform(cleaning.cast_columns, LINE_TYPES, formats, keep=["record_id", "raw"])
+        .transform(cleaning.normalize_text, ["city"])
+        .transform(cleaning.handle_nulls, required=["order_id"], defaults={"city": "unknown"})
+    )
+
+
+def as_clean(cleaned: DataFrame) -> DataFrame:
+    """What the clean zone keeps of a cleaned line."""
+    return cleaned.select("record_id", *LINE_TYPES, "raw.note")
+
+
+def as_quarantined(cleaned: DataFrame) -> DataFrame:
+    """What the quarantine keeps of a cleaned line: its values as sent, and its reasons."""
+    return cleaned.select("record_id", "raw.*", REASONS)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each staged line, cleaned, with its ``raw`` values, its reasons and its ``outcome``.
 
@@ -148,14 +178,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     # Joined back by record, not by value, so that a line sent very often is no hot key.
     first_sent = lines.groupBy(*LINE_FIELDS).agg(F.min("record_id").alias("record_id"))
-    marked = lines.withColumn("raw", F.struct(*LINE_FIELDS)).join(
+    cleaned = clean_lines(lines).join(
         first_sent.select("record_id", F.lit(True).alias("is_first")), "record_id", "left"
     )
-    cleaned = (
-        marked.transform(cleaning.cast_columns, LINE_TYPES, keep=["record_id", "raw", "is_first"])
-        .transform(cleaning.normalize_text, ["city"])
-        .transform(cleaning.handle_nulls, required=["order_id"], defaults={"city": "unknown"})
-    )
     outcome = (
         F.when(F.col("is_first").isNull(), "duplicate")
         .when(has_reasons(), "rejected")
@@ -173,21 +198,18 @@ def clean_staged_lines(
     sent. Returns every line's outcome, reasons and cleaned values.
     """
     lake = Lake.at(spark, lake_root)
-    lines = Tables(spark, data_dir).raw(STAGED_LINES)
+    lines = Tables.for_job(spark, data_dir).raw(STAGED_LINES)
     judged = materialize(judge_lines(lines))
     valid, rejected, duplicates = (
         judged.where(F.col("outcome") == outcome) for outcome in ("valid", "rejected", "duplicate")
     )
-    quarantined = write_table(
-        rejected.select("record_id", "raw.*", REASONS), lake.quarantine("shipped_lines")
-    )
+    quarantined = write_table(as_quarantined(rejected), lake.quarantine("shipped_lines"))
 
     def reconcile(stored: DataFrame) -> None:
         audit = audit_stage(lines, stored, quarantined, duplicates=duplicates)
         require_balanced(audit, "cleaning the shipped lines")
 
-    typed = valid.select("record_id", *LINE_TYPES, "raw.note")
-    write_table(typed, lake.clean("shipped_lines"), check=reconcile)
+    write_table(as_clean(valid), lake.clean("shipped_lines"), check=reconcile)
     return amounts_as_double(
         judged.select("record_id", "outcome", reasons_text(alphabetical=True), *LINE_TYPES)
     )
@@ -214,7 +236,7 @@ def clean_zone_tables(
     Repeats are dropped. Invalid rows are quarantined, and so is every row whose order is not a
     clean one. Returns one row per table that tells where its input went.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     dependants = (ORDER_ITEMS, PAYMENTS, REVIEWS)
     run_together(spark, [partial(tables.check_schema, table) for table in (ORDERS, *dependants)])
     orders, order_account = _clean_table(tables, lake, ORDERS, clean_orders=None)

@@ -39,7 +39,7 @@ def zip_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = No
     The location is the mean of the points in the service area. City and state are the most
     frequent among all the prefix's points.
     """
-    points = _points(Tables(spark, data_dir))
+    points = _points(Tables.for_job(spark, data_dir))
     usable = in_service_area("lat", "lng")
     places = points.groupBy(PREFIX).agg(
         F.count("*").alias("n_points"),
@@ -60,7 +60,7 @@ def product_dimension(
     A product without a positive weight gets the median of its category or, failing that, of all
     products; ``weight_source`` tells which.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     products = tables.products().withColumn("own", _positive("product_weight_g"))
     # Every product also counts under the null category, which thereby holds the overall median.
     category = "product_category_name"
@@ -95,7 +95,7 @@ def repair_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ``action`` tells what was done. A city that is too different to be a typo is left alone and
     reported as a ``conflict``.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     customers = tables.customers().select(
         "customer_id",
         F.col("customer_zip_code_prefix").alias(PREFIX),

@@ -1,14 +1,16 @@
 """Putting tables where readers find them, and holding back what fails its audit."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.errors import AuditFailure
 from cartlake.functions.delivery import DELIVERED, PURCHASED
 from cartlake.functions.times import Moment, moment, month_of, within
-from cartlake.operators.audit import COPIES, audit_stage, surplus_copies
+from cartlake.operators.audit import COPIES, audit_stage, require_balanced, surplus_copies
 from cartlake.operators.cleaning import deduplicate, split_rejects
 from cartlake.operators.joins import join_groups, zero_filled
 from cartlake.session import run_together
@@ -31,8 +33,8 @@ def scan_zone(
 
     Only the months that overlap the range are opened, and only the columns needed.
     """
-    lake = Lake.at(spark, lake_root)
-    orders = Tables(spark, data_dir).orders().withColumn("purchase_month", month_of(PURCHASED))
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
+    orders = tables.orders().withColumn("purchase_month", month_of(PURCHASED))
     write_table(orders, lake.clean("orders_by_month"), ["purchase_month"])
     month = F.col("purchase_month")
     overlaps = (month >= month_of(moment(start))) & (month < moment(end))
@@ -73,7 +75,7 @@ def publish_regional_orders(edition: DataFrame, lake: Lake) -> DataFrame:
 
 def split_priced_items(items: DataFrame) -> dict[str, DataFrame]:
     """Part item rows into ``kept`` ones with a positive price, ``rejected`` and ``duplicates``."""
-    counted = materialize(deduplicate(items, count_as=COPIES))
+    counted = deduplicate(items, count_as=COPIES)
     kept, rejected = split_rejects(counted.drop(COPIES), {"positive_price": F.col("price") > 0})
     return {"kept": kept, "rejected": rejected, "duplicates": surplus_copies(counted)}
 
@@ -83,20 +85,25 @@ def publish_if_reconciled(
 ) -> DataFrame:
     """Store a stage's outputs, audit them as stored, and deliver the kept rows if nothing is lost.
 
-    ``outputs`` holds the ``kept``, ``rejected`` and ``duplicates`` rows. The audit record is
-    written either way and returned, with ``published`` telling the decision.
+    ``outputs`` holds the ``kept``, ``rejected`` and ``duplicates`` rows. The kept ones are written
+    once, as an edition that shows only if the audit balances. The audit record is written either
+    way and returned, with ``published`` telling the decision.
     """
+    spark, record = source.sparkSession, lake.control(f"audits/{name}")
     writes = [
         partial(write_table, outputs[side], lake.staged(f"{name}_{side}"))
-        for side in ("kept", "rejected", "duplicates")
+        for side in ("rejected", "duplicates")
     ]
-    kept, rejected, duplicates = run_together(source.sparkSession, writes)
-    audit = materialize(audit_stage(source, kept, rejected, measures, duplicates))
-    reconciles = audit.where(F.col("difference") != 0).isEmpty()
-    if reconciles:
-        zones.publish_delivery(kept, lake.delivery(name))
-    record = audit.withColumn("published", F.lit(reconciles))
-    return write_table(record, lake.control(f"audits/{name}"))
+    rejected, duplicates = run_together(spark, writes)
+
+    def reconcile(kept: DataFrame) -> None:
+        audit = materialize(audit_stage(source, kept, rejected, measures, duplicates))
+        balances = audit.agg(F.bool_and(F.col("difference") == 0)).scalar()
+        require_balanced(write_table(audit.withColumn("published", balances), record), name)
+
+    with suppress(AuditFailure):
+        write_table(outputs["kept"], lake.delivery(name), check=reconcile)
+    return zones.read_table(spark, record)
 
 
 def publish_after_audit(
@@ -108,7 +115,7 @@ def publish_after_audit(
     unknown. A load is published whole or quarantined whole. Returns the audit, with the rows of
     each load that readers can see.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     items = materialize(_with_faults(tables).withColumn("load_month", month_of("landed_at")))
     loads = items.groupBy("load_month").agg(
         F.count("*").alias("n_items"), F.count_if("is_faulty").alias("n_faulty")
