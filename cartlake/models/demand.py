@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import ratio
@@ -16,41 +16,32 @@ def forecast_state_demand(
     data_dir: str,
     origin: date = date(2022, 10, 1),
     horizon_days: int = 28,
-    history_weeks: int = 26,
+    half_life_weeks: float = 13.0,
 ) -> DataFrame:
     """Forecast every state's daily orders from ``origin`` on, next to what then happened.
 
     Most states have too few orders to show a pattern of their own. So the linear trend and the
     weekly rhythm are fitted on all states together, and each state gets its share of the result.
-    Only the ``history_weeks`` before ``origin`` are used.
+    All history before ``origin`` counts, with a weight that halves every ``half_life_weeks``.
     """
-    daily = materialize(daily_state_orders(Tables(spark, data_dir)))
-    states = daily.where(F.col("order_date") < origin).select("customer_state").distinct()
-    last = origin + timedelta(days=horizon_days - 1)
-    days = materialize(
-        every_day(states, daily, origin - timedelta(weeks=history_weeks), last).withColumns(
-            {
-                "week": F.floor(F.datediff("order_date", F.lit(origin)) / 7),
-                "weekday": F.weekday("order_date"),
-            }
-        )
-    )
-    history = days.where(F.col("week") < 0)
+    daily = materialize(daily_state_orders(Tables.for_job(spark, data_dir)))
+    calendar = {
+        "week": F.floor(F.datediff("order_date", F.lit(origin)) / 7),
+        "weekday": F.weekday("order_date"),
+    }
+    weight = F.pow(2, F.col("week") / half_life_weeks)
+    history = daily.withColumns(calendar).where(F.col("week") < 0)
+    volume = F.sum(weight * F.col("n_orders"))
+    weekdays = history.groupBy("weekday").agg(volume.alias("weekday_volume"))
+    states = history.groupBy("customer_state").agg(volume.alias("state_volume"))
 
-    fit = F.struct(
-        F.avg("n_orders").alias("mean"),
-        F.regr_intercept("n_orders", "week").alias("level"),
-        F.regr_slope("n_orders", "week").alias("slope"),
-    )
-    weekdays = history.groupBy("weekday").agg(F.avg("n_orders").alias("weekday_mean"))
-    sizes = history.groupBy("customer_state").agg(F.avg("n_orders").alias("state_mean"))
     trend = F.col("fit.level") + F.col("fit.slope") * F.col("week")
-    forecast = trend * ratio("weekday_mean", "fit.mean") * ratio("state_mean", "fit.mean")
+    forecast = trend * ratio("weekday_volume", "fit.volume") * ratio("state_volume", "fit.volume")
     return (
-        days.where(F.col("week") >= 0)
-        .join(weekdays, "weekday")
-        .join(sizes, "customer_state")
-        .withColumn("fit", history.agg(fit).scalar())
+        every_day(states, daily, origin, origin + timedelta(days=horizon_days - 1))
+        .withColumns(calendar)
+        .join(weekdays, "weekday", "left")
+        .withColumn("fit", _weekly_trend(history, weight).scalar())
         .select(
             "customer_state",
             F.col("order_date").alias("forecast_date"),
@@ -58,3 +49,24 @@ def forecast_state_demand(
             F.greatest(forecast, F.lit(0.0)).alias("forecast_orders"),
         )
     )
+
+
+def _weekly_trend(history: DataFrame, weight: Column) -> DataFrame:
+    """One value: the weighted ``volume``, and the least-squares line through the weekly totals."""
+    [first_week] = history.agg(F.zeroifnull(F.min("week"))).first()
+    empty_weeks = history.sparkSession.range(first_week, 0).select("id", F.lit(0))
+    weeks = history.select("week", "n_orders").union(empty_weeks).groupBy("week")
+    week, n_orders = F.col("week"), F.col("n_orders")
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(weight * value), F.sum(weight))
+
+    covariance = mean(week * n_orders) - mean(week) * mean(n_orders)
+    slope = F.when(F.count("*") > 1, ratio(covariance, mean(week * week) - mean(week) ** 2))
+    slope = slope.otherwise(0)
+    fit = F.struct(
+        F.sum(weight * n_orders).alias("volume"),
+        (mean(n_orders) - slope * mean(week)).alias("level"),
+        slope.alias("slope"),
+    )
+    return weeks.agg(F.sum("n_orders").alias("n_orders")).agg(fit)

@@ -1,6 +1,5 @@
 """The models are judged on rows that they have not seen."""
 
-import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -10,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.models import complaints
 from cartlake.models.complaints import complaint_topics, predict_bad_review
 from cartlake.models.delivery import predict_delivery_days, predict_late_delivery
 from cartlake.models.demand import forecast_state_demand
@@ -134,6 +134,26 @@ def test_a_reviews_probability_depends_on_its_words_alone(spark, tmp_path):
     assert 1 > broken == shouted > blank == unseen > good > 0
 
 
+def test_no_term_is_left_out_when_there_are_more_terms_than_buckets(spark, tmp_path, monkeypatch):
+    # Reviews made up for the test. The only word that tells a complaint is the rarest.
+    monkeypatch.setattr(complaints, "TERM_BUCKETS", 5)
+    common = "a b c d e f g"
+    sent = [*[(common, 5, "01")] * 9, *[("ruim", 1, "01")] * 3, ("ruim", 1, "08"), ("", 5, "08")]
+    reviews = [
+        {
+            "review_id": f"r{n:02d}",
+            "review_score": score,
+            "review_comment_message": message,
+            "review_creation_date": f"2022-{month}-01",
+        }
+        for n, (message, score, month) in enumerate(sent)
+    ]
+    rare, blank = sorted(
+        predict_bad_review(spark, write_tables(tmp_path, order_reviews=reviews)).collect()
+    )
+    assert rare.bad_probability != blank.bad_probability
+
+
 def test_topics_tell_apart_what_each_party_is_blamed_for(spark, tmp_path):
     # Reviews made up for the test: one seller breaks things, and the other's parcels are slow.
     messages = {"careless": "o vidro veio quebrado e rachado", "slow": "a entrega atrasou semanas"}
@@ -156,8 +176,8 @@ def test_topics_tell_apart_what_each_party_is_blamed_for(spark, tmp_path):
     assert sum(row.share for row in carrier) == pytest.approx(1)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def test_the_forecast_beats_repeating_the_last_week(spark, samples):
+    data_dir = str(samples / "sf0.1")
     daily = sql_rows(
         """
         SELECT (customer_state, order_purchase_timestamp::DATE), count(DISTINCT order_id)
@@ -175,26 +195,38 @@ def test_the_forecast_beats_repeating_the_last_week(spark):
     assert error < 0.9 * naive_error
 
 
-def test_the_forecast_follows_trend_and_weekday_and_ignores_what_it_predicts(spark, tmp_path):
-    origin = datetime(2022, 10, 1)
-    saturdays = [("SP", origin - timedelta(weeks=n)) for n in range(1, 27) for _ in range(30 - n)]
-    placed = [*saturdays, ("RJ", datetime(2020, 1, 1)), ("SP", origin), ("AM", origin)]
+def forecast_of(spark, folder, placed):
     data = write_tables(
-        tmp_path,
+        folder,
         shop_orders=[
             {"order_id": str(n), "customer_id": state, "order_purchase_timestamp": time}
             for n, (state, time) in enumerate(placed)
         ],
         shop_customers=[{"customer_id": s, "customer_state": s} for s in ("SP", "RJ", "AM")],
     )
-    rows = forecast_state_demand(spark, data).collect()
-    assert Counter(row.customer_state for row in rows) == {"SP": 28, "RJ": 28}
+    return forecast_state_demand(spark, data).collect()
+
+
+def test_the_forecast_follows_trend_and_weekday_and_ignores_what_it_predicts(spark, tmp_path):
+    origin = datetime(2022, 10, 1)
+    saturdays = [("SP", origin - timedelta(weeks=n)) for n in range(1, 27) for _ in range(30 - n)]
+    rows = forecast_of(spark, tmp_path, [*saturdays, ("SP", origin), ("AM", origin)])
+    assert Counter(row.customer_state for row in rows) == {"SP": 28}
     assert_same_rows(
         [row for row in rows if row.forecast_orders],
         [("SP", date(2022, 10, 1 + 7 * week), int(week == 0), 30.0 + week) for week in range(4)],
     )
 
 
+def test_an_order_of_a_year_ago_counts_a_sixteenth(spark, tmp_path):
+    recent = datetime(2022, 9, 30)
+    rows = forecast_of(spark, tmp_path, [("SP", recent), ("RJ", recent - timedelta(weeks=52))])
+    expected = Counter()
+    for row in rows:
+        expected[row.customer_state] += row.forecast_orders
+    assert 0 < expected["RJ"] == pytest.approx(expected["SP"] / 16)
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     past, later = purchases(sample_dir)
     n_buyers = Counter(product for owned in past.values() for product in owned)
