@@ -44,7 +44,7 @@ def product_rank(spark: SparkSession, data_dir: str, iterations: int = 10) -> Da
     ``score`` is PageRank over links that weigh as many orders as two products share. Products
     that were only ever bought alone are not in the network.
     """
-    items = Tables(spark, data_dir).raw(ORDER_ITEMS)
+    items = Tables.for_job(spark, data_dir).raw(ORDER_ITEMS)
     sized = baskets.in_company(baskets.memberships(items, "order_id", "product_id"))
     ranked = baskets.neighbour_counts(sized).join(
         graph.basket_page_rank(sized, iterations), "member"
@@ -74,5 +74,5 @@ def seller_groups(spark: SparkSession, data_dir: str, min_orders: int = 3) -> Da
 
 
 def _in_orders(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
-    items = Tables(spark, data_dir).raw(ORDER_ITEMS)
+    items = Tables.for_job(spark, data_dir).raw(ORDER_ITEMS)
     return materialize(baskets.memberships(items, "order_id", member))

@@ -46,7 +46,7 @@ def buyer_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of each month's first-time buyers order again in each later month."""
     active = (
-        buyer_orders(Tables(spark, data_dir))
+        buyer_orders(Tables.for_job(spark, data_dir))
         .groupBy(BUYER, month_of(PURCHASED).alias("month"))
         .agg(F.count("*").alias("n_orders"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(BUYER)))
@@ -67,7 +67,7 @@ def buyer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     A score rises by one with every fifth of all buyers that is strictly worse, so equal values
     get equal scores.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     buyers = buyer_activity(buyer_orders(tables), tables.items("price"))
     merits = {
         "r_score": -F.col("recency_days"),

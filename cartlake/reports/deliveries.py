@@ -41,14 +41,14 @@ FUNNEL_STEPS = {
 
 def delivery_times(spark: SparkSession, data_dir: str, sla_days: int = SLA_DAYS) -> DataFrame:
     """Give every item its due date, delivery status, lead time and delay."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     wide = join_order_items(tables.items("order_id"), tables.orders(*DELIVERY_TIMES))
     return summaries.delivery_times(wide, sla_days).drop(*DELIVERY_TIMES)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str, sla_days: int = SLA_DAYS) -> DataFrame:
     """Each carrier's punctuality and its mean and exact median lead time, per purchase month."""
-    orders = Tables(spark, data_dir).orders("carrier", *DELIVERY_TIMES)
+    orders = Tables.for_job(spark, data_dir).orders("carrier", *DELIVERY_TIMES)
     return (
         orders.withColumn("purchase_month", month_of(PURCHASED))
         .transform(summaries.delivery_times, sla_days)
@@ -61,7 +61,7 @@ def carrier_seller_deliveries(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, sla_days: int = SLA_DAYS
 ) -> DataFrame:
     """Deliver shipments, freight and punctuality for every pairing of carrier and seller."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     pairings = summaries.carrier_seller_deliveries(
         tables.items("seller_id", "price", "freight_value"),
         tables.orders("carrier", *DELIVERY_TIMES),
@@ -76,7 +76,7 @@ def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That is ``p90_lead_days``, which nine in ten of the carrier's shipments there did not exceed.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     lane = ["seller_state", "customer_state"]
     keys = [*lane, "carrier"]
     delivered = join_order_items(
@@ -103,7 +103,7 @@ def late_delivery_causes(spark: SparkSession, data_dir: str, sla_days: int = SLA
 
     It was the seller if they handed the parcel over after their deadline.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     late = tables.orders("carrier", HANDED_OVER, *DELIVERY_TIMES).where(delivery.is_late(sla_days))
     delay = hours_between("deadline", HANDED_OVER)
     cause = F.when(delay.isNull(), "unknown").when(delay > 0, "seller").otherwise("carrier")
@@ -127,7 +127,7 @@ def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     An order enters a step only if it passed the one before, and passes it if the step's time is
     known and not before the previous one. The median is exact.
     """
-    orders = Tables(spark, data_dir).orders(PURCHASED, APPROVED, HANDED_OVER, DELIVERED)
+    orders = Tables.for_job(spark, data_dir).orders(PURCHASED, APPROVED, HANDED_OVER, DELIVERED)
     steps, entered = [], F.lit(True)
     for step, (start, end) in FUNNEL_STEPS.items():
         passed = entered & (F.col(end) >= F.col(start))
@@ -157,7 +157,9 @@ def carrier_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An order that is never delivered stays in transit.
     """
-    days = daily_occupancy(_parcels(Tables(spark, data_dir)), "carrier", HANDED_OVER, DELIVERED)
+    days = daily_occupancy(
+        _parcels(Tables.for_job(spark, data_dir)), "carrier", HANDED_OVER, DELIVERED
+    )
     return days.toDF("carrier", "activity_date", "n_handed_over", "n_delivered", "n_in_transit")
 
 
@@ -173,7 +175,7 @@ def delivery_probability_curve(
     arrived = F.col(DELIVERED) < horizon
     observed_until = F.when(arrived, day_of(DELIVERED)).otherwise(F.lit(last_day))
     durations = (
-        _parcels(Tables(spark, data_dir))
+        _parcels(Tables.for_job(spark, data_dir))
         .where(F.col(HANDED_OVER) < horizon)
         .groupBy("carrier", days_between(HANDED_OVER, observed_until).alias("transit_days"))
         .agg(F.count("*").alias("n_ended"), F.count_if(arrived).alias("n_delivered"))

@@ -61,7 +61,7 @@ def approx_distinct_buyers(
     Sketches combine without counting a buyer twice, so any other period can be answered from
     the same small table without reading the orders again.
     """
-    orders = buyer_orders(Tables(spark, data_dir), "customer_state")
+    orders = buyer_orders(Tables.for_job(spark, data_dir), "customer_state")
     sketches = monthly_buyer_sketches(orders.where(all_known("customer_state")))
     stored = write_table(sketches, Lake.at(spark, lake_root).delivery("buyer_sketches"))
     return combine_buyer_sketches(stored)
@@ -69,7 +69,7 @@ def approx_distinct_buyers(
 
 def approx_lead_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each carrier's median and tail hours from purchase to delivery."""
-    orders = Tables(spark, data_dir).orders("carrier", PURCHASED, DELIVERED)
+    orders = Tables.for_job(spark, data_dir).orders("carrier", PURCHASED, DELIVERED)
     fractions = [percentile / 100 for percentile in LEAD_PERCENTILES]
     hours = F.percentile_approx(hours_between(PURCHASED, DELIVERED), fractions, PERCENTILE_ACCURACY)
     carriers = (
@@ -91,7 +91,7 @@ def approx_best_sellers(spark: SparkSession, data_dir: str, min_share: float = 0
     threshold = 0.9 * min_share
     most_possible = F.lit(math.ceil(1 / threshold) + 1)
     entities = (
-        Tables(spark, data_dir)
+        Tables.for_job(spark, data_dir)
         .raw(ORDER_ITEMS)
         .select(F.col("seller_id").alias("seller"), F.col("product_id").alias("product"))
         .unpivot([], ["seller", "product"], "kind", "id")
@@ -118,7 +118,7 @@ def audit_sample(
     Both are written as tables, for manual audits and trial runs. Returns the drawn orders with
     the weight that scales them back to their carrier.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_root)
+    tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     drawn = stratified_sample(tables.orders("carrier"), "order_id", ["carrier"], percent, seed)
     drawn = materialize(drawn.drop("carrier"))
     orders = write_table(

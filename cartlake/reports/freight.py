@@ -21,7 +21,7 @@ def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250)
     Items are grouped in bands of distance. Those with an end that cannot be located form the
     null band.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     locations = materialize(prefix_locations(tables))
     wide = join_order_items(
         tables.items("seller_id", "freight_value"),
@@ -46,7 +46,7 @@ def freight_outliers(spark: SparkSession, data_dir: str, min_peers: int = 20) ->
     """
     peers = ["customer_state", "weight_kg"]
     parcels = materialize(
-        _charged_parcels(Tables(spark, data_dir))
+        _charged_parcels(Tables.for_job(spark, data_dir))
         .withColumn("weight_kg", F.ceil("kg").cast("int"))
         .select("order_id", "order_item_id", *peers, "freight_value")
     )
@@ -68,7 +68,7 @@ def freight_rate_model(spark: SparkSession, data_dir: str, min_items: int = 30)
     parcels lie on two parallel lines, so the slope follows from the two groups' pooled moments
     and the fees from their means. The tariff is null where the data cannot determine it.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     parcels = (
         _charged_parcels(tables)
         .join(tables.sellers("seller_state"), "seller_id")

@@ -16,7 +16,7 @@ def review_score_by_delay(spark: SparkSession, data_dir: str, max_days: int = 15
 
     One row per day of delay. Delays beyond ``max_days``, early or late, count as that many.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.for_job(spark, data_dir)
     # The messages are reduced to a flag before repeats are dropped, so no text is shuffled.
     reviews = (
         tables.raw(REVIEWS)
@@ -45,7 +45,7 @@ def complaint_terms(spark: SparkSession, data_dir: str, min_reviews: int = 5) ->
     A term counts once per review. Its ``lift`` is the bad share of its reviews, relative to the
     bad share of all reviews that have a message.
     """
-    commented = Tables(spark, data_dir).raw(REVIEWS).where(is_scored() & all_known(MESSAGE))
+    commented = Tables.for_job(spark, data_dir).raw(REVIEWS).where(is_scored() & all_known(MESSAGE))
     verdicts = commented.select(*REVIEWS.key, is_bad().alias("is_bad"), MESSAGE)
     bad_share = verdicts.drop(MESSAGE).distinct().agg(F.avg(F.col("is_bad").cast("int"))).scalar()
     return (
