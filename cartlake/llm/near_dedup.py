@@ -5,8 +5,8 @@
 3. Each goes to one *tile*, a task of bounded size, together with the most central document of its
    buckets. A tile estimates and confirms links and returns only enough of them to connect what it
    found. This settles a group of near copies of any size with linear work.
-4. Buckets that still hold several components are finished exactly: their documents are tiled
-   again, and every two tiles that could add a link meet in a task.
+4. Buckets that still hold several components are finished exactly. An exact bound on the overlap
+   clears most of their documents, and the rest meet whoever might still be linked to them.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import as_lists, as_strings, distinct, gram_hashes, offsets_of, ranges
@@ -99,23 +99,24 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
     """The ``component`` of every ``node``: a representative that has a link."""
     memberships = materialize(_shared_buckets(representatives, similarity))
     anchors = materialize(_anchors(memberships))
-    candidates = texts.join(anchors.select("doc_id"), "doc_id", "left_semi")
+    candidates = texts.join(anchors.select("doc_id"), "doc_id", "left_semi").distinct()
     sets = materialize(_sketches(candidates, similarity, with_sets=True).drop("digest"))
     sized = anchors.join(sets.select("doc_id", "n_shingles"), "doc_id")
 
     followers = _tiled(sized, ["anchor"], similarity)
     seats = followers.select("tile", F.explode(F.array("doc_id", "anchor")).alias("doc_id"))
     alone = seats.distinct().withColumns({"component": "doc_id", "side": F.lit(0)})
-    found = connected_components(_links(alone, sets, similarity))
-    found = materialize(found.withColumnRenamed("node", "doc_id"))
+    found = connected_components(_links(alone, sets, similarity)).toDF("doc_id", "component")
 
     labelled = sized.join(found, "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    seats = _remaining_seats(memberships, materialize(labelled), sets, similarity)
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+    undecided = _in_mixed_groups(memberships.join(labelled, "doc_id"), "bucket")
+    suspects = materialize(undecided.select(labelled.columns).distinct())
+    seats = _remaining_seats(suspects, sets, similarity)
     merged = connected_components(_links(seats, sets, similarity)).toDF("component", "merged")
-    return join_groups(labelled, merged, ["component"], "left").select(
-        F.col("doc_id").alias("node"), F.coalesce("merged", "component").alias("component")
-    ).distinct()
+    relabelled = join_groups(labelled, merged, ["component"], "left")
+    component = F.coalesce("merged", "component").alias("component")
+    return relabelled.select(F.col("doc_id").alias("node"), component).distinct()
 
 
 def _shared_buckets(representatives: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,54 +155,69 @@ def _tiled(documents: DataFrame, keys: list[str], similarity: Similarity) -> Dat
     return counted.withColumn("tile", F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), "n")))
 
 
-def _remaining_seats(
-    memberships: DataFrame, labelled: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Seats at which all documents meet that share a bucket and might still join two components."""
-    undecided = _in_mixed_groups(memberships.join(labelled, "doc_id"), "bucket")
-    suspects = labelled.join(undecided.select("doc_id").distinct(), "doc_id", "left_semi")
-    suspects = materialize(_with_enough_in_common(materialize(suspects), sets, similarity))
+def _remaining_seats(suspects: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats at which every two documents meet that might still join two components.
 
-    # Tiling the settled part of a neighbourhood apart spares its tiles from meeting each other.
+    A *stray* is not in the main component of those that have the same first shingle. There is one
+    task for two tiles, and a document goes there only to meet a stray or because it is one.
+    """
+    members = materialize(_possible_first_shingles(suspects, sets, similarity))
     main = F.max_by("component", F.struct("centrality", "doc_id")).alias("main")
-    suspects = join_groups(suspects, suspects.groupBy("anchor").agg(main), ["anchor"])
-    suspects = suspects.withColumn("settled", F.col("component") == F.col("main")).drop("main")
-    tiled = materialize(_tiled(suspects, ["anchor", "settled"], similarity))
-
-    present = memberships.join(tiled, "doc_id")
-    present = join_groups(present, present.groupBy("bucket").agg(main), ["bucket"])
-    has_stray = F.bool_or(F.col("component") != F.col("main")).alias("has_stray")
-    present = materialize(present.groupBy("bucket", "tile").agg(has_stray))
-    strays = present.where("has_stray").select("bucket", F.col("tile").alias("other"))
-    meetings = join_groups(present, strays, ["bucket"])
-    meetings = meetings.select(F.sort_array(F.array("tile", "other")).alias("tiles")).distinct()
-    sides = meetings.select(
-        F.xxhash64("tiles").alias("meeting"),
-        F.posexplode(F.array_distinct("tiles")).alias("side", "tile"),
-    )
-    seats = join_groups(sides, tiled, ["tile"])
-    return seats.select(F.col("meeting").alias("tile"), "doc_id", "component", "side")
+    mains = members.groupBy("shingle").agg(main, _is_mixed()).where("is_mixed")
+    members = join_groups(members, mains, ["shingle"])
+    members = materialize(members.withColumn("is_stray", F.col("component") != F.col("main")))
+
+    # Strays get tiles of their own, so that all the others have few tiles to meet.
+    docs = members.groupBy("doc_id", "anchor", "n_shingles").agg(F.bool_or("is_stray").alias("any"))
+    members = members.join(_tiled(docs, ["anchor", "any"], similarity)["doc_id", "tile"], "doc_id")
+    strays = members.where("is_stray")
+
+    def visits(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        others = hosts.select("shingle", F.col("tile").alias("other")).distinct()
+        return join_groups(guests, others, ["shingle"]).select(
+            F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other")).alias("tile"),
+            "doc_id",
+            "component",
+            (F.col("tile") > F.col("other")).cast("int").alias("side"),
+        )
+
+    return visits(strays, members).union(visits(members, strays)).distinct()
+
+
+def _is_mixed() -> Column:
+    return (F.min("component") != F.max("component")).alias("is_mixed")
 
 
 def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in more than one component."""
-    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    mixed = rows.groupBy(key).agg(is_mixed).where("is_mixed").select(key)
-    return join_groups(rows, mixed, [key], "left_semi")
+    """The rows whose key occurs in more than one component, with the key's ``frequency``."""
+    groups = rows.groupBy(key).agg(_is_mixed(), F.count("*").alias("frequency"))
+    return join_groups(rows, groups.where("is_mixed").drop("is_mixed"), [key])
 
 
-def _with_enough_in_common(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that find enough of their shingles in other components to be linked to one.
+def _possible_first_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document with the shingles that could be the rarest it shares with a linked partner.
 
-    This exact bound takes linear work. It clears the large buckets of documents that share a
-    passage but otherwise have a text of their own.
+    Two documents share at most their rarest common shingle and all that follow it by frequency
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So a passage
+    that many have, or an original from which all have drifted too far, brings no two together.
     """
     shingles = sets.join(docs.select("doc_id", "component"), "doc_id").select(
         "doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle")
     )
-    shared = _in_mixed_groups(shingles, "shingle").groupBy("doc_id", "n_shingles").count()
-    enough = shared.where(similarity.reached(F.col("count"), F.col("n_shingles")))
-    return docs.join(enough.select("doc_id"), "doc_id", "left_semi")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
+    size, most_shared = F.col("n_shingles"), F.col("most_shared")
+    prefixes = materialize(
+        _in_mixed_groups(shingles, "shingle")
+        .withColumn("most_shared", F.row_number().over(commonest_first).cast("long"))
+        .where(similarity.reached(most_shared, size))
+    )
+    smallest = prefixes.groupBy("shingle").agg(F.min(size).alias("smallest"))
+    return (
+        join_groups(prefixes, smallest, ["shingle"])
+        .where(similarity.reached(most_shared, size + F.col("smallest") - most_shared))
+        .select("doc_id", "shingle")
+        .join(docs, "doc_id")
+    )
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, with_sets: bool = False) -> DataFrame:

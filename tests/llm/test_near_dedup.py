@@ -51,9 +51,8 @@ def test_families_that_drift_around_the_threshold_equal_brute_force(
         family.append(edited(rng.choice(family), rng.randint(0, 3), rng)[rng.randrange(3) :])
     texts = [" ".join(words) for words in rng.sample(family, 300)]
     similarity = Similarity(float(threshold), tile_documents=tile_documents)
-    assert by_id(
-        near_duplicate_groups(corpus(spark, texts), similarity)
-    ) == brute_force(texts, threshold)
+    rows = by_id(near_duplicate_groups(corpus(spark, texts), similarity))
+    assert rows == brute_force(texts, threshold)
 
 
 def test_the_threshold_itself_links_and_chains_connect(spark):
@@ -65,13 +64,12 @@ def test_the_threshold_itself_links_and_chains_connect(spark):
     assert [row.component_id for row in rows] == [0, 0, 2, 3, *[4] * len(chain)]
 
 
-def test_near_copies_and_a_shared_passage_take_linear_work(spark, seats_per_round):
+def test_near_copies_near_misses_and_a_shared_passage_take_linear_work(spark, seats_per_round):
     rng, original = random.Random(0), invented_words(100, seed=0)
-    copies = [" ".join(edited(original, 1, rng)) for _ in range(600)]
-    sharing = [f"{prose(100, seed=-1)} {prose(40, seed)}" for seed in range(2, 602)]
-    docs = corpus(spark, [*copies, " ".join(original), *sharing])
-    rows = by_id(near_duplicate_groups(docs, Similarity(0.85, tile_documents=16)))
-    assert [row.component_id for row in rows] == [0] * 601 + list(range(601, 1201))
+    variants = [" ".join(edited(original, n % 3, rng)) for n in range(900)]
+    texts = [*variants, *(f"{prose(100, seed=-1)} {prose(12, seed)}" for seed in range(2, 402))]
+    rows = by_id(near_duplicate_groups(corpus(spark, texts), Similarity(0.85, tile_documents=16)))
+    assert rows == brute_force(texts, "0.85")
     assert sum(seats_per_round) < 1.2 * len(rows)
 
 
