@@ -8,7 +8,6 @@ three times instead of once for every word of a window (Deorowicz et al., "KMC 2
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from cartlake.llm.arrays import (
     run_starts,
     substrings,
 )
-from cartlake.llm.tasks import encoded_texts, map_texts, shuffle_partitions
+from cartlake.llm.tasks import BATCH_BYTES, encoded_texts, map_texts, portions, shuffle_partitions
 from cartlake.llm.words import WHITE_SPACE, Words, word_rule
 
 WORDS = word_rule(WHITE_SPACE)
@@ -35,6 +34,12 @@ WORDS = word_rule(WHITE_SPACE)
 # Large batches leave more copies to combine before the shuffle, and compress better.
 SHIPPING_BATCH_BYTES = 8 << 20
 
+# Compressing smaller parcels one by one would cost more than it saves over the shuffle's own codec.
+MIN_COMPRESSED_PARCEL_BYTES = 1000
+
+# A run's document, first word, number of words and number of bytes, 64 bits each.
+HEAD_BYTES = 32
+
 # Bounds the broadcast list of hot minimisers to 8 MB. It steers work and never changes a result.
 MAX_HOT_MINIMISERS = 1 << 20
 
@@ -84,7 +89,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, **tuning: int) ->
 
 
 def repeated_spans(
-    docs: DataFrame, window: int = 13, minimiser_words: int = 3, bucket_bytes: int = 8 << 20
+    docs: DataFrame, window: int = 13, minimiser_words: int = 3, bucket_bytes: int = 16 << 20
 ) -> DataFrame:
     """Word positions ``start`` to ``end`` of a ``doc_id`` that repeat an earlier document.
 
@@ -108,7 +113,7 @@ def repeated_spans(
         for spans in _search_bucket(parcels, window, 2 * bucket_bytes):
             yield pa.record_batch(list(spans.T), ["doc_id", "start", "end"])
 
-    schema = "bucket long, places binary, packed binary"
+    schema = "bucket long, heads binary, words binary, is_compressed boolean"
     parcels = map_texts(texts, ship, schema, SHIPPING_BATCH_BYTES)
     return parcels.groupBy("bucket").applyInArrow(search, "doc_id long, start long, end long")
 
@@ -173,48 +178,58 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _parcels(runs: Runs, routes: np.ndarray, n_buckets: int) -> dict:
-    """One compressed row for each bucket that gets runs from this batch.
+    """One row for each bucket that gets runs from this batch.
 
     A run that an earlier document of the batch has too is already known to be repeated. It
     travels without its words, and by its document, so that a common passage heats no bucket.
     """
     known = runs.are_later_copies()
     routes = np.where(known, mix(runs.places[:, 0].astype(np.uint64)), routes)
-    addresses = 2 * (routes % n_buckets).astype(np.int64) + known
-    order = np.argsort(addresses, kind="stable")
-    runs, addresses = runs.take(order), addresses[order]
-    data, offsets = as_bytes(runs.packed)
-    doc_ids, starts, ends = runs.places.T
-    heads = np.stack([doc_ids, starts, ends - starts, np.diff(offsets)])
-    firsts = np.flatnonzero(run_starts(addresses))
-    compress = zstandard.ZstdCompressor(level=3).compress
-    places, packed = [], []
-    for first, end in pairwise([*firsts, len(addresses)]):
-        places.append(compress(_byte_planes(heads[:, first:end])))
-        packed.append(
-            None if addresses[first] % 2 else compress(data[offsets[first] : offsets[end]])
-        )
+    buckets = (routes % n_buckets).view(np.int64)
+    order = np.argsort(buckets, kind="stable")
+    data, offsets = as_bytes(runs.packed.take(pa.array(order, mask=known[order])))
+    doc_ids, starts, ends = runs.places[order].T
+    numbers = np.column_stack([doc_ids, starts, ends - starts, np.diff(offsets)]).ravel()
+
+    bounds = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+    heads, words = as_strings(numbers, bounds * HEAD_BYTES), as_strings(data, offsets[bounds])
+    is_compressed = len(data) >= MIN_COMPRESSED_PARCEL_BYTES * len(words)
+    if is_compressed:
+        heads, words = _compressed(heads, HEAD_BYTES), _compressed(words)
     return {
-        "bucket": addresses[firsts] // 2,
-        "places": pa.array(places, pa.binary()),
-        "packed": pa.array(packed, pa.binary()),
+        "bucket": buckets[order[bounds[:-1]]],
+        "heads": heads.cast(pa.binary()),
+        "words": words.cast(pa.binary()),
+        "is_compressed": np.full(len(words), is_compressed),
     }
 
 
-def _byte_planes(numbers: np.ndarray) -> bytes:
-    """All lowest bytes, then all second bytes and so on, so that the zeros compress to nothing."""
-    return numbers.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes()
+def _compressed(values: pa.Array, width: int = 1) -> pa.Array:
+    """Records of ``width`` bytes are stored by byte position, which gathers their zeros."""
+    compress = zstandard.ZstdCompressor().compress
+    records = (np.frombuffer(value, np.uint8).reshape(-1, width) for value in values.to_pylist())
+    return pa.array([compress(one.T.tobytes()) for one in records], pa.binary())
 
 
-def _unpacked(parcels: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array | None]]:
-    """The places in each parcel, with their words if those travelled."""
+def _contents(values: pa.Array, is_compressed: pa.Array, width: int = 1) -> bytes:
+    """The original bytes of the plain values, followed by those of the compressed ones."""
     decompress = zstandard.ZstdDecompressor().decompress
+    restored = (
+        np.frombuffer(decompress(value), np.uint8).reshape(width, -1).T.tobytes()
+        for value in values.filter(is_compressed).to_pylist()
+    )
+    return b"".join([as_bytes(values.filter(pc.invert(is_compressed)))[0], *restored])
+
+
+def _unpacked(parcels: Iterable[pa.RecordBatch]) -> Iterator[Runs]:
+    """The runs in the parcels, a few megabytes at a time."""
     for batch in parcels:
-        for heads, packed in zip(batch["places"].to_pylist(), batch["packed"].to_pylist()):
-            planes = np.frombuffer(decompress(heads), np.uint8).reshape(8, -1)
-            doc_ids, starts, n_words, n_bytes = planes.T.copy().view("<i8").reshape(4, -1)
-            words = packed and as_strings(decompress(packed), offsets_of(n_bytes))
-            yield np.column_stack([doc_ids, starts, starts + n_words]), words
+        for start, end in portions(pc.binary_length(batch["words"]).to_numpy(), BATCH_BYTES):
+            part = batch[start:end]
+            heads = _contents(part["heads"], part["is_compressed"], HEAD_BYTES)
+            doc_ids, starts, n_words, n_bytes = np.frombuffer(heads, np.int64).reshape(-1, 4).T
+            words = as_strings(_contents(part["words"], part["is_compressed"]), offsets_of(n_bytes))
+            yield Runs(np.column_stack([doc_ids, starts, starts + n_words]), words)
 
 
 def _search_bucket(
@@ -222,12 +237,11 @@ def _search_bucket(
 ) -> Iterator[np.ndarray]:
     """The repeated spans of one bucket. Copies are combined whenever the room is used up."""
     held, size = [], 0
-    for places, packed in _unpacked(parcels):
-        if packed is None:
-            yield places
-            continue
-        held.append(Runs(places, packed))
-        size += packed.nbytes
+    for runs in _unpacked(parcels):
+        known = pc.binary_length(runs.packed).to_numpy() == 0
+        yield runs.places[known]
+        held.append(runs.take(np.flatnonzero(~known)))
+        size += held[-1].packed.nbytes
         if size > room:
             runs = Runs.joined(held)
             known = runs.are_later_copies()

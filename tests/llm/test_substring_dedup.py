@@ -52,7 +52,9 @@ def test_thirteen_words_are_a_repeat_and_twelve_are_not(spark):
     ]
 
 
-def test_odd_texts(spark):
+@pytest.mark.parametrize("compressed_from", [0, 1 << 30])
+def test_odd_texts_in_compressed_and_in_plain_parcels(spark, monkeypatch, compressed_from):
+    monkeypatch.setattr(substring_dedup, "MIN_COMPRESSED_PARCEL_BYTES", compressed_from)
     texts = ODD_TEXTS * 2
     assert by_id(remove_repeated_windows(corpus(spark, texts))) == brute_force(texts, 13)
 
