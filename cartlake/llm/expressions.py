@@ -1,7 +1,7 @@
 """Building blocks for the operators that use nothing but Spark's own functions."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +41,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(levels, array, widen)
 
     return let(values.cast("array<int>"), scan)
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A literal array, passed as one text because ``lit`` calls into the JVM for every element."""
+    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")
+
+
+def last_at_most(ascending: Sequence[int], value: Column) -> Column:
+    """Binary search for the position of the last entry that is not above the value, or else 0."""
+    entries = long_array(ascending)
+    steps = F.lit([1 << bit for bit in range(len(ascending).bit_length(), -1, -1)])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(entries, at + step) <= value, at + step).otherwise(at),
+    )

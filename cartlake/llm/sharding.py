@@ -5,7 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.expressions import text_or_empty
+from cartlake.llm.expressions import last_at_most, long_array, text_or_empty
 from cartlake.llm.tasks import shuffle_partitions
 from cartlake.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    spark, text = docs.sparkSession, text_or_empty().cast("binary")
+    n_ranges, text = shuffle_partitions(docs.sparkSession), text_or_empty().cast("binary")
     sized = docs.select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
@@ -37,22 +37,18 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
         F.monotonically_increasing_id().alias("arrival"),
     )
     # Both are stored: choosing ranges reads its input twice, and may choose others the next time.
-    ranged = materialize(sized).repartitionByRange(shuffle_partitions(spark), *ORDER)
+    ranged = materialize(sized).repartitionByRange(n_ranges, *ORDER)
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
 
-    totals = sorted(ranged.groupBy("range").agg(F.count("*"), F.sum("size")).collect())
-    rows_before = accumulate((n_rows for _, n_rows, _ in totals), initial=0)
-    bytes_before = list(accumulate((n_bytes for _, _, n_bytes in totals), initial=0))
-    range_starts = spark.createDataFrame(
-        zip((number for number, _, _ in totals), rows_before, bytes_before),
-        "range int, rows_before long, bytes_before long",
-    )
+    totals = [(0, 0)] * n_ranges
+    for number, *sums in ranged.groupBy("range").agg(F.count("*"), F.sum("size")).collect():
+        totals[number] = sums
+    rows_before, bytes_before = (list(accumulate(sums, initial=0)) for sums in zip(*totals))
     so_far = Window.partitionBy("range").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    start = F.col("bytes_before") + F.sum("size").over(so_far) - F.col("size")
-    row = F.col("rows_before") + F.row_number().over(so_far)
+    start = F.get(long_array(bytes_before), "range") + F.sum("size").over(so_far) - F.col("size")
+    row = F.get(long_array(rows_before), "range") + F.row_number().over(so_far)
     placed = materialize(
-        ranged.repartitionById(shuffle_partitions(spark), "range")
-        .join(F.broadcast(range_starts), "range")
+        ranged.repartitionById(n_ranges, "range")
         .select("doc_id", "size", "text_crc32", start.alias("start"), row.alias("row"))
         .withColumn("shard", _shard_of_middle(n_shards, max(bytes_before[-1], 1)))
     )
@@ -71,19 +67,17 @@ def assign_shards(docs: DataFrame, n_shards: int = 16) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = 16) -> None:
-    """Write ``doc_id``, ``slot`` and ``text`` to a new folder, with one subfolder per shard.
+    """Write the documents to a new folder, partitioned by a column ``shard``, new or replaced.
 
-    The files of a shard, taken in the order of their names, hold its documents by slot. Many
-    tasks share the writing of each shard. A repeated row is written once.
+    Shards are ranges of ids, so one range shuffle places all rows, and many tasks share each
+    shard. Its files, in the order of their names, hold its documents in order. Rows that repeat
+    an id stay together.
     """
-    texts = materialize(docs.select("doc_id", text_or_empty().alias("text")).distinct())
-    places = assign_shards(texts, n_shards).withColumnRenamed("doc_id", "placed_id")
-    same_row = F.col("doc_id").eqNullSafe(F.col("placed_id")) & (
-        F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")
-    )
-    rows = texts.join(places, same_row).select("shard", "slot", "doc_id", "text")
-    ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    places = assign_shards(docs, n_shards).where(F.col("doc_id").isNotNull())
+    starts = dict(sorted(places.groupBy("shard").agg(F.min("doc_id")).collect())) or {0: 0}
+    shard = F.get(F.lit(list(starts)), last_at_most(list(starts.values()), F.col("doc_id")))
+    rows = docs.repartitionByRange("doc_id").withColumn("shard", shard)
+    rows.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
 
 
 def _shard_of_middle(n_shards: int, total_bytes: int) -> Column:

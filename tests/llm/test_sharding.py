@@ -11,9 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, with_ids
 
 def brute_force(texts: list[str | None], n_shards: int) -> list[tuple]:
     encoded = [(text or "").encode() for text in texts]
-    total, start, rows, sizes, expected = sum(map(len, encoded)) + len(
-        texts
-    ), 0, Counter(), Counter(), []
+    total = sum(map(len, encoded)) + len(texts)
+    start, rows, sizes, expected = 0, Counter(), Counter(), []
     for doc_id, text in enumerate(encoded):
         size = len(text) + 1
         shard = (2 * start + size) * n_shards // (2 * total)
