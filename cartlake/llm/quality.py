@@ -66,8 +66,8 @@ def train_quality_model(
     """Learn the 0 or 1 in the column ``label`` from the texts with the same ``doc_id``.
 
     Nothing but the text is an input. Labels that are null or neither 0 nor 1 are ignored, and so
-    are those without a document; several labels of one document count as their mean. Without any
-    example all weights are zero and every score is 0.5. The model does not depend on how the
+    are those without a document; several labels of one document count as their mean, and repeated
+    rows once. Without any example every score is 0.5. The model does not depend on how the
     rows are partitioned or ordered.
     """
     targets = labels.select("doc_id", F.col(label).cast("double").alias("target"))
@@ -82,7 +82,7 @@ def train_quality_model(
         targets = F.broadcast(targets)
 
     n_shards = max(math.ceil(n_examples / training.shard_examples), 1)
-    examples = encoded_texts(docs).join(targets, "doc_id")
+    examples = encoded_texts(docs).join(targets, "doc_id").distinct()
     examples = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
     examples = examples.withColumn("order", F.xxhash64("doc_id", "text"))
 
