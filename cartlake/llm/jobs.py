@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.decontamination import find_contamination
+from cartlake.llm.fingerprints import build_lexicon, with_fingerprint
 from cartlake.llm.near_dedup import Similarity, near_duplicate_groups
 from cartlake.llm.packing import pack_documents
 from cartlake.llm.quality import QualityModel, score_quality, train_quality_model
@@ -133,6 +134,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, by the lexicon of all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_fingerprint(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

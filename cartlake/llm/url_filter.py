@@ -81,9 +81,10 @@ def judge_urls(
 def _listed(rules: DataFrame) -> DataFrame:
     host, path = ascii_lower(text_or_empty("host")), text_or_empty("path")
     return rules.where((host != "") & F.col("verdict").isNotNull()).select(
-        host.alias("rule_host"), path.alias("rule_path"), F.concat(host, path).alias(
-            "rule"
-        ), "verdict"
+        host.alias("rule_host"),
+        path.alias("rule_path"),
+        F.concat(host, path).alias("rule"),
+        "verdict",
     )
 
 
