@@ -5,6 +5,8 @@ that they were given. A null text counts as empty, repeated rows are treated ali
 table passes through every stage.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and keep ``n_chars`` true to the text."""
-    redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a marker, and bring ``n_chars`` up to date where that happened."""
+    original = f"text_{uuid4().hex}"
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
