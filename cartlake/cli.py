@@ -95,7 +95,8 @@ def _refresh_figures(spark: SparkSession, args: Arguments) -> DataFrame:
     """Carry one range of landed changes through to the figures per carrier and seller."""
     tables, lake = Tables.for_job(spark, args.data), Lake.at(spark, args.lake)
     figures = run_seller_figures(tables, lake, int(args.run), (args.start, args.end))
-    return figures.changed_groups().where(f"run = {int(args.run)}")
+    latest = figures.changed_groups(since=figures.table.commit.number - 1)
+    return latest.where(latest.run == int(args.run))
 
 
 def _roll_back(spark: SparkSession, args: Arguments) -> None:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.money import total
 
-# Eight bytes for each, so that the hashes of a load's keys make a broadcast of at most 40 MB.
-MAX_BROADCAST_KEYS = 5_000_000
+# The hashes of a load's keys are broadcast up to this number, which takes about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_groups(
@@ -34,11 +34,10 @@ def with_keys_of(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataF
     Unless the load is very large too, the hashes of its keys filter the table where it is read, so
     that what is shuffled follows the load and not the table. ``load`` is read several times.
     """
-    wanted = load.select(*keys).distinct()
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    if load.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(load.select(F.xxhash64(*keys).alias("_wanted")))
         rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-    return join_groups(rows, wanted, keys, "left_semi")
+    return join_groups(rows, load.select(*keys).distinct(), keys, "left_semi")
 
 
 def zero_filled(df: DataFrame, *columns: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import SLICE_HOURS, Moment, boundary_label, slice_label, within
 from cartlake.operators.joins import join_groups, with_keys_of
+from cartlake.operators.row_changes import as_changes, store_changes
 from cartlake.sources.scratch import materialize
-from cartlake.sources.versioned import VersionedTable, as_changes
+from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 
 SLICE = "slice"
 
@@ -100,14 +101,15 @@ def merge_newer(
     """Apply :func:`plan_merge`. A load that brings nothing new writes nothing."""
     merge = plan_merge(table, load, keys, version, search)
     if merge.partitions or not table.exists:
-        table.replace(merge.rows, merge.partitions, changes=merge.changes)
+        table.replace(merge.rows, merge.partitions, notes=store_changes(table, merge.changes))
     return merge
 
 
 def insert_missing(
-    table: VersionedTable, load: DataFrame, keys: Sequence[str], search: Collection[
-        str
-    ] | None = None
+    table: VersionedTable,
+    load: DataFrame,
+    keys: Sequence[str],
+    search: Collection[str] | None = None,
 ) -> None:
     """Add the rows of ``load`` whose key is not stored yet, and leave stored rows as they are."""
     merge_newer(table, load, keys, version=keys, search=search)
@@ -136,6 +138,18 @@ def load_time_slice(
     return table
 
 
+def partitions_within(
+    table: VersionedTable, rows: DataFrame, first: Column, last: Column
+) -> set[str]:
+    """The table's partitions whose value lies from ``first`` to ``last`` of any of the rows."""
+    spans = rows.select(first.alias("first"), last.alias("last")).distinct()
+    names = F.lit(sorted(table.partitions - {NULL_PARTITION})).cast("array<string>")
+    value = F.col("name").cast(spans.schema["first"].dataType)
+    within = spans.withColumn("name", F.explode(names))
+    within = within.where(value.between(F.col("first"), F.col("last")))
+    return {row.name for row in within.select("name").distinct().collect()}
+
+
 def beside_stored(
     rows: DataFrame, table: VersionedTable, partitions: set[str], without: DataFrame | None
 ) -> DataFrame:

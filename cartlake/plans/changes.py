@@ -13,10 +13,11 @@ from cartlake.operators import ordered
 from cartlake.operators.cleaning import deduplicate
 from cartlake.operators.frames import union_all
 from cartlake.operators.intervals import daily_occupancy
+from cartlake.operators.row_changes import STEP, changes_since
 from cartlake.plans.stores import CHANGING_ORDERS, VERSION, Store, is_delete, live
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_UPDATES, ORDERS, Tables
-from cartlake.sources.versioned import STEP, VersionedTable
+from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake, publish_delivery
 
 SUMMARY_KEYS = ("purchase_month", "order_status")
@@ -55,7 +56,7 @@ class OrderSummary:
         self.start()
         reflected, latest = self.table.commit.notes["orders_commit"], self.orders.commit.number
         # The steps of an order that stayed in its group, or came back to it, cancel out.
-        steps = live(self.orders.changes_since(reflected)).groupBy("order_id", *SUMMARY_KEYS)
+        steps = live(changes_since(self.orders, reflected)).groupBy("order_id", *SUMMARY_KEYS)
         moves = materialize(
             steps.agg(F.sum(STEP).alias("net"))
             .where("net != 0")

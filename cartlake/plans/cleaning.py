@@ -85,10 +85,10 @@ def handle_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     deadline = "shipping_limit_date"
     items = tables.items("product_id", "seller_id", "price", "freight_value", deadline)
     # Only the few items without a deadline are joined, and only their orders are searched.
-    lacking = items.where(F.col(deadline).isNull())
-    siblings = with_keys_of(tables.raw(ORDER_ITEMS), lacking, ["order_id"])
+    every_row, lacks = tables.raw(ORDER_ITEMS), F.col(deadline).isNull()
+    siblings = with_keys_of(every_row, every_row.where(lacks), ["order_id"])
     latest = siblings.groupBy("order_id").agg(F.max(deadline).alias("latest"))
-    rows = [items.where(F.col(deadline).isNotNull()), join_groups(lacking, latest, ["order_id"])]
+    rows = [items.where(~lacks), join_groups(items.where(lacks), latest, ["order_id"])]
     fills_freight = F.col("freight_value").isNull()
     fills_deadline = F.col(deadline).isNull() & F.col("latest").isNotNull()
     counted = union_all(rows).withColumn(

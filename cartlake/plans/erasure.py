@@ -65,14 +65,10 @@ class BuyerData:
     def __init__(self, spark: SparkSession, lake: Lake):
         self.spark = spark
         self.lake = lake
-        self.stored = {
-            table.source.name: VersionedTable(
-                spark, lake.clean(
-                    f"erasable_{table.source.name}"
-                ), "month" if table.time else "bucket"
-            )
-            for table in PERSONAL_TABLES
-        }
+        self.stored = {}
+        for table in PERSONAL_TABLES:
+            name, partition_by = table.source.name, "month" if table.time else "bucket"
+            self.stored[name] = VersionedTable(spark, lake.clean(f"erasable_{name}"), partition_by)
 
     def start_from(self, read: Callable[[Table], DataFrame]) -> None:
         """Store the rows of each source table, unless that has been done."""

@@ -19,6 +19,7 @@ from cartlake.functions.times import Moment, month_of
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups, with_category, with_keys_of
 from cartlake.operators.merge import beside_stored
+from cartlake.operators.row_changes import COMMIT, STEP, as_changes, changes_since, store_changes
 from cartlake.plans.joining import joined_by_month, reconcile_join
 from cartlake.plans.stores import (
     CHANGING_CUSTOMERS,
@@ -30,7 +31,7 @@ from cartlake.plans.stores import (
 from cartlake.session import run_together
 from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.tables import CATEGORIES, ORDER_ITEMS, Tables
-from cartlake.sources.versioned import COMMIT, NULL_PARTITION, STEP, VersionedTable, as_changes
+from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from cartlake.sources.zones import Lake
 
 # For each lookup of the join: the input that refers to it, and by which key.
@@ -62,8 +63,8 @@ class JoinedItems:
         """Make the table equal the join of ``inputs``, marking what changes with ``label``.
 
         ``inputs`` holds the current rows under the names of the parameters of
-        :func:`join_order_items`. ``changing`` holds the tables of the orders and
-        of whichever others change.
+        :func:`join_order_items`. ``changing`` holds the tables of the orders and of whichever
+        others change.
         """
         reflected = self.table.commit.notes.get("inputs")
         notes = {"inputs": {name: table.commit.number for name, table in changing.items()}}
@@ -72,16 +73,18 @@ class JoinedItems:
             self.table.replace(rows, notes=notes, check=partial(reconcile_join, inputs["items"]))
         elif reflected != notes["inputs"]:
             changes = {
-                name: table.changes_since(reflected.get(name, 0))
+                name: changes_since(table, reflected.get(name, 0))
                 for name, table in changing.items()
             }
             with short_lived_tables(self.table.spark):
                 self._rejoin(inputs, changes, label, notes)
 
     def _rejoin(
-        self, inputs: Mapping[str, DataFrame], changes: Mapping[
-            str, DataFrame
-        ], label: int, notes: dict
+        self,
+        inputs: Mapping[str, DataFrame],
+        changes: Mapping[str, DataFrame],
+        label: int,
+        notes: dict,
     ) -> None:
         reached = materialize(_reached_orders(inputs, changes))
         narrowed = {
@@ -113,7 +116,8 @@ class JoinedItems:
             for rows in (before, after.fillna({"changed_in": label}))
         )
         rows = beside_stored(added, self.table, months, without=orders)
-        self.table.replace(rows, months, notes=notes, changes=as_changes(removed, added))
+        logged = store_changes(self.table, as_changes(removed, added))
+        self.table.replace(rows, months, notes=notes | logged)
 
 
 class CarrierSellerFigures:
@@ -133,29 +137,30 @@ class CarrierSellerFigures:
         if reflected == self.joined.commit.number:
             return
         with short_lived_tables(self.table.spark):
-            moves = _figure_moves(self.joined.changes_since(reflected))
+            moves = _figure_moves(changes_since(self.joined, reflected))
             bucket = F.pmod(F.hash("seller_id"), F.lit(FIGURE_BUCKETS))
             moves = materialize(moves.withColumn("bucket", bucket))
             buckets = self.table.partitions_of(moves)
             stored = self.table.read(buckets) if self.table.exists else moves.limit(0)
             before = with_keys_of(stored, moves, FIGURE_KEYS)
             after = _summed(before.unionByName(moves), *FIGURE_KEYS, "bucket").where("n_items > 0")
+            logged = store_changes(self.table, as_changes(before, after))
             self.table.replace(
                 beside_stored(after, self.table, buckets, without=moves.select(*FIGURE_KEYS)),
                 buckets,
-                notes={"joined_commit": self.joined.commit.number, "run": run},
-                changes=as_changes(before, after),
+                notes={"joined_commit": self.joined.commit.number, "run": run} | logged,
             )
 
-    def changed_groups(self) -> DataFrame:
-        """Each ``run`` with the groups that it changed and their new figures; zeros if emptied."""
-        commits = range(1, self.table.commit.number + 1)
+    def changed_groups(self, since: int = 0) -> DataFrame:
+        """Each ``run`` after the commit ``since``, with the new figures of the groups it changed.
+
+        A group that lost its last item shows zeros.
+        """
+        commits = range(since + 1, self.table.commit.number + 1)
         runs = F.lit([self.table.as_of(number).commit.notes["run"] for number in commits])
         new = {name: F.when(F.col(STEP) > 0, F.col(name)) for name in FIGURES}
-        changes = self.table.changes_since(0).withColumns(new)
-        return _summed(
-            changes.withColumn("run", F.get(runs, F.col(COMMIT) - 1)), "run", *FIGURE_KEYS
-        )
+        new["run"] = F.get(runs.cast("array<int>"), F.col(COMMIT) - commits.start)
+        return _summed(changes_since(self.table, since).withColumns(new), "run", *FIGURE_KEYS)
 
 
 @dataclass(frozen=True)

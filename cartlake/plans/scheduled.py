@@ -21,6 +21,7 @@ from cartlake.functions.times import (
 from cartlake.operators.cleaning import REASONS, deduplicate, split_rejects
 from cartlake.operators.joins import with_keys_of
 from cartlake.operators.merge import Merge, beside_stored, plan_merge
+from cartlake.operators.row_changes import STEP, changes_since, store_changes
 from cartlake.plans.batch import (
     CARRIER_TABLE,
     JOINED_TABLE,
@@ -37,7 +38,7 @@ from cartlake.sources.landing import DATASETS, LANDED_CUSTOMERS, LANDED_ITEMS, L
 from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.staging import judged_records
 from cartlake.sources.tables import PRODUCTS, SELLERS, Table, Tables
-from cartlake.sources.versioned import STEP, VersionedTable
+from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import Lake, read_table, write_table
 
 LOADED_FILES_SCHEMA = "path string, folder string, file_id bigint, run string"
@@ -144,9 +145,8 @@ class DatasetLoader:
             kind: editions.current_edition(self.spark, self._ledger(kind)).rsplit("/", 1)[1]
             for kind in ("files", "reports")
         }
-        self.table.replace(
-            merge.rows, merge.partitions, notes={"run": label, **notes}, changes=merge.changes
-        )
+        notes |= {"run": label} | store_changes(self.table, merge.changes)
+        self.table.replace(merge.rows, merge.partitions, notes=notes)
 
     def _report(self, run_at: Moment, taken: DataFrame, merge: Merge) -> DataFrame:
         """Describe a run. The table's totals are the last report's plus what the run changes."""
@@ -240,7 +240,7 @@ class IncrementalBatch(LandingBatch):
         wide, reflected = joined.read(), table.commit.notes.get("joined_commit", 0)
         if reflected < joined.commit.number:
             bucket = F.pmod(F.hash("seller_id"), F.lit(SELLER_BUCKETS))
-            sellers = materialize(joined.changes_since(reflected).select("seller_id").distinct())
+            sellers = materialize(changes_since(joined, reflected).select("seller_id").distinct())
             buckets = table.partitions_of(sellers.withColumn("bucket", bucket))
             figures = self.figures(with_keys_of(wide, sellers, ["seller_id"]))[name]
             rows = beside_stored(figures.withColumn("bucket", bucket), table, buckets, sellers)

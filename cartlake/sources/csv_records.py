@@ -21,25 +21,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators import ordered
-from cartlake.operators.joins import join_groups
+from cartlake.sources.line_breaks import ENDS_OPEN, FIELD, QUOTED_TEXT, rejoined
 from cartlake.sources.scratch import materialize
 
-# Possessive quantifiers keep matching linear and off the call stack, however long a field is.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-CLOSING_QUOTE = r'"(?=,|\r?\n|\r?\z)'
-FIELD = rf'(?>"{QUOTED_TEXT}{CLOSING_QUOTE}|[^,\n]*+)'
 RECORD_PATTERN = rf"(?=[^\n]){FIELD}(?:,{FIELD})*+\r?"
 FIELD_PATTERN = rf',("{QUOTED_TEXT}"(?=,|\z)|[^,]*+)'
 
-# The same rule for single lines: one that leaves its last field open, and one that closes it.
-OPEN_FIELD = rf'"{QUOTED_TEXT}\z'
-ENDS_OPEN = rf"(?:(?!{OPEN_FIELD}){FIELD},)*+{OPEN_FIELD}"
-CLOSES = rf"\A{QUOTED_TEXT}{CLOSING_QUOTE}"
-
-# Quotes that would join more than this into one record are stray ones, and each line stands alone.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
-
 # A column name has no capital or control character.
 NAME_PATTERN = r"\A[^\p{Lu}\p{Cc}]++\z"
 
@@ -74,7 +61,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     body = lines.join(summaries, "path").where(F.col("place") != F.col("first.place"))
     texts = body.where(~F.col("spans_lines")).select(*carried, "text")
     if not summaries.where("spans_lines").isEmpty():
-        texts = texts.union(_rejoined(body.where("spans_lines").select(lines.columns), carried))
+        texts = texts.union(rejoined(body.where("spans_lines").select(lines.columns), carried))
     texts = texts.unionByName(lines.select(carried).distinct(), allowMissingColumns=True)
     return _as_records(texts.join(summaries, "path"), carried, F.col("text"))
 
@@ -151,58 +138,3 @@ def _as_records(texts: DataFrame, carried: list[str], text: Column) -> DataFrame
         .withColumn("record", F.nullif(bare, F.lit("")))
         .select(*carried, "header", "usable", "record", _split(record).alias("fields"))
     )
-
-
-def _rejoined(lines: DataFrame, carried: list[str]) -> DataFrame:
-    """Join the lines from each one that leaves a field open to the one that closes it."""
-    file, in_order = ["path"], ["place"]
-    blocks = ordered.in_blocks(lines, file, in_order)
-    is_mark = ~F.col("text").rlike(rf"\A{QUOTED_TEXT}\z")
-    marks = _continuing_marks(blocks.where(is_mark))
-    continues = F.col("continues")
-    lines = ordered.with_neighbours(
-        marks.unionByName(blocks.where(~is_mark), allowMissingColumns=True),
-        file,
-        in_order,
-        preceding={"opened_at": ordered.max_of(F.when(~continues, F.col("place")))},
-        following={
-            "next": ordered.min_of(F.when(continues.isNotNull(), F.struct("place", continues)))
-        },
-    )
-    start = F.when(F.coalesce(continues, "next.continues"), F.col("opened_at"))
-    pieces = materialize(
-        lines.select(*carried, "place", "text", F.coalesce(start, "place").alias("start"))
-    )
-
-    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
-    sizes = pieces.groupBy("path", "start").agg(n_bytes)
-    overlong = sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES)
-    record = F.when(F.col("n_bytes").isNull(), F.col("start")).otherwise(F.col("place"))
-    texts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    return (
-        join_groups(pieces, materialize(overlong), ["path", "start"], "left")
-        .groupBy(*carried, record)
-        .agg(F.array_join(texts, "\n").alias("text"))
-        .select(*carried, "text")
-    )
-
-
-def _continuing_marks(marks: DataFrame) -> DataFrame:
-    """For the lines with an undoubled quote: whether each ``continues`` a field left open.
-
-    Such a line either settles whether a field is open after it, or keeps or flips what held
-    before. So the state is that of the last settling line, flipped as often as lines did since.
-    """
-    file, in_order, text = ["path"], ["place"], F.col("text")
-    reopens = text.rlike(f"{CLOSES},{ENDS_OPEN}")
-    if_open = F.when(text.rlike(CLOSES), reopens).otherwise(F.col("opens"))
-    flips = (F.col("opens") & ~if_open).cast("int")
-    counted = ordered.with_preceding(marks, file, in_order, n_flips=ordered.sum_of(flips))
-    parity = (F.col("opens").cast("int") + F.col("n_flips")).alias("parity")
-    settling = F.when(F.col("opens") == if_open, F.struct("place", parity))
-    counted = materialize(counted.withColumn("settling", settling))
-    states = ordered.with_preceding(counted, file, in_order, settled=ordered.max_of("settling"))
-    was_open = (F.zeroifnull("settled.parity") + F.col("n_flips")) % 2 == 1
-    return materialize(
-        states.select(*marks.columns, (was_open & text.rlike(CLOSES)).alias("continues"))
-    )

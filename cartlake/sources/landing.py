@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import moment, slice_label
 from cartlake.sources import csv_records, files
+from cartlake.sources.line_breaks import MAX_RECORD_BYTES
 from cartlake.sources.tables import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -127,7 +128,7 @@ def read_records(
     """
     paths = _present(spark, paths) if isinstance(paths, str) else list(paths)
     origin = (F.col("_metadata.file_path").alias("path"), file_id().alias("file_id"))
-    is_large = F.col("_metadata.file_size") > min(whole_file_bytes, csv_records.MAX_RECORD_BYTES)
+    is_large = F.col("_metadata.file_size") > min(whole_file_bytes, MAX_RECORD_BYTES)
 
     small = _reader(spark).text(paths, wholetext=True).where(~is_large)
     records = csv_records.records_of_files(small.select(*origin, F.col("value").alias("content")))

@@ -16,7 +16,7 @@ from cartlake.functions.delivery import QUOTED
 from cartlake.functions.money import amounts_as_double, total
 from cartlake.functions.times import SLICE_HOURS, hours, month_of, slice_start, week_of
 from cartlake.operators.joins import with_keys_of, with_seller_state
-from cartlake.operators.merge import beside_stored, upsert
+from cartlake.operators.merge import beside_stored, partitions_within, upsert
 from cartlake.plans.changes import status_after_change
 from cartlake.plans.stores import VERSION, is_delete
 from cartlake.sources.scratch import materialize
@@ -49,7 +49,7 @@ class LiveTable:
         def write(batch: DataFrame, _: int) -> None:
             table, search = self._open(batch.sparkSession, lake), None
             if self.latest_time:
-                search = table.partitions_within(
+                search = partitions_within(table, 
                     batch, month_of(self.time), month_of(self.latest_time)
                 )
             delete_where = F.col(self.deleted) if self.deleted else None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.times import hours, month_of
-from cartlake.operators.merge import upsert
+from cartlake.operators.merge import partitions_within, upsert
 from cartlake.plans.stores import is_delete
 from cartlake.sources.tables import ORDER_UPDATES, TIME, Tables
 from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
@@ -70,7 +70,7 @@ def _update_alerts(table: VersionedTable, changed: DataFrame) -> None:
     """Advance the clock, and judge the changed orders and the waiting ones by it."""
     previous_clock = F.lit(table.commit.notes.get("clock")).cast(TIME)
     clock = changed.agg(F.greatest(F.max("last_change"), previous_clock).cast("string")).first()[0]
-    months = table.partitions_within(changed, month_of("deadline"), month_of("latest_deadline"))
+    months = partitions_within(table, changed, month_of("deadline"), month_of("latest_deadline"))
     waits = changed.where(F.col("approved_at").isNotNull()).select(*COLUMNS)
     if table.exists:
         waiting = table.read([NULL_PARTITION]).select(*COLUMNS)

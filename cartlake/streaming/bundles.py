@@ -9,7 +9,7 @@ from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.times import day_of, days_between, hours, month_of, slice_start
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import with_keys_of
-from cartlake.operators.merge import upsert
+from cartlake.operators.merge import partitions_within, upsert
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
@@ -94,7 +94,7 @@ def _changed_bundles(table: VersionedTable, purchases: DataFrame, longest_days:
     if table.exists:
         bought = day_of(PURCHASED)
         near = month_of(F.date_sub(bought, longest_days + 1)), month_of(F.date_add(bought, 1))
-        stored = table.read(table.partitions_within(purchases, *near))
+        stored = table.read(partitions_within(table, purchases, *near))
         runs = union_all([runs, with_keys_of(stored, purchases, ADDRESS)])
 
     in_time = Window.partitionBy(*ADDRESS).orderBy("first_purchase", "is_new")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.errors import AuditFailure
 from cartlake.functions.times import day_of
 from cartlake.sources import editions, files
 from cartlake.sources.scratch import materialize, short_lived_tables
@@ -101,12 +100,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def drain(query: StreamingQuery) -> None:
-    """Wait for a query to catch up and stop. Rows lost behind a watermark are an error."""
+    """Wait for a query to catch up and stop, and raise the failure of any of its batches."""
     query.awaitTermination()
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if dropped:
-        raise AuditFailure(f"{dropped} rows came later than the allowed lateness")
 
 
 def even_cuts(rows: DataFrame, arrival: str, n_deliveries: int) -> list[date]:

@@ -15,7 +15,7 @@ from cartlake.functions.money import amounts_as_double
 from cartlake.functions.times import hours, month_of
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups, with_keys_of
-from cartlake.operators.merge import upsert
+from cartlake.operators.merge import partitions_within, upsert
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
@@ -98,7 +98,7 @@ def _revised(table: VersionedTable, batch: DataFrame) -> DataFrame:
     if table.exists:
         near = (month_of(F.col("time") + hours(n)) for n in (-MATCH_HOURS, MATCH_HOURS))
         stored = with_keys_of(
-            table.read(table.partitions_within(batch, *near)), batch, ["order_id"]
+            table.read(partitions_within(table, batch, *near)), batch, ["order_id"]
         )
         rows = rows.union(stored.select(*ROW, F.lit(True), all_known("matched_at")))
     known = [F.bool_or(name).alias(name) for name in ("is_stored", "was_matched")]

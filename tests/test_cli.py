@@ -1,11 +1,14 @@
+import re
 from pathlib import Path
 
 import pytest
 
 from cartlake.cli import main
 from cartlake.jobs import JOBS
+from cartlake.plans.serving import ServedTable
 from cartlake.sources.zones import read_table
 from tests.support.disk import land
+from tests.support.tables import write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -59,3 +62,19 @@ def test_a_reloaded_slice_shows_up_as_superseded(awkward_dir, lake, capsys):
     main(["superseded", "--lake", lake.root])
     [folder] = capsys.readouterr().out.splitlines()
     assert folder.endswith("slice=2023011000")
+
+
+def test_a_scheduler_can_refresh_the_figures_for_one_range(tmp_path, lake, capsys):
+    sold = {"order_id": "o", "seller_id": "newcomer", "price": "7.25", "landed_at": "2023-01-02"}
+    data = write_tables(tmp_path / "data", item_updates=[{"change_type": "upsert", **sold}])
+    landed = ["--run", "1", "--start", "2023-01-02", "--end", "2023-01-02T06:00"]
+    main(["refresh-figures", "--data", data, "--lake", lake.root, *landed])
+    assert re.search(r"newcomer.*7\.25", capsys.readouterr().out)
+
+
+def test_a_release_can_be_rolled_back(spark, lake):
+    served = ServedTable(spark, lake, "numbers")
+    for n_rows in (1, 2):
+        name = served.release(served.write(spark.range(n_rows)))
+    main(["roll-back", "numbers", "--lake", lake.root])
+    assert spark.table(name).count() == 1

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from cartlake.plans import conversion
-from cartlake.sources import csv_records, landing
+from cartlake.sources import csv_records, landing, line_breaks
 from cartlake.sources.tables import LANDING_FILES, Tables
 from cartlake.sources.zones import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
@@ -86,10 +86,10 @@ def test_stray_quotes_give_the_same_records_at_every_size(spark, lake, configure
 
 
 def test_two_stray_quotes_far_apart_make_no_giant_record(spark, lake, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    monkeypatch.setattr(line_breaks, "MAX_RECORD_BYTES", 100)
     records = ['0,"open', *(f"{n},x" for n in range(1, 50)), '50,32"', '51,"two\nlines"']
     land(lake.landing, "orders", "2023010100", 1, "a,b", *records)
-    found = landing.read_records(spark, lake.landing).dropna().select("record")
+    found = landing.read_records(spark, lake.landing, 100).dropna().select("record")
     assert_same_rows(found, [(record,) for record in records])
 
 

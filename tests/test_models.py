@@ -2,14 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake.models import complaints
 from cartlake.models.complaints import complaint_topics, predict_bad_review
 from cartlake.models.delivery import predict_delivery_days, predict_late_delivery
 from cartlake.models.demand import forecast_state_demand
@@ -134,11 +133,11 @@ def test_a_reviews_probability_depends_on_its_words_alone(spark, tmp_path):
     assert 1 > broken == shouted > blank == unseen > good > 0
 
 
-def test_no_term_is_left_out_when_there_are_more_terms_than_buckets(spark, tmp_path, monkeypatch):
-    # Reviews made up for the test. The only word that tells a complaint is the rarest.
-    monkeypatch.setattr(complaints, "TERM_BUCKETS", 5)
-    common = "a b c d e f g"
-    sent = [*[(common, 5, "01")] * 9, *[("ruim", 1, "01")] * 3, ("ruim", 1, "08"), ("", 5, "08")]
+def test_the_rarest_of_very_many_terms_still_counts(spark, tmp_path):
+    # Reviews made up for the test. The only word that tells a complaint occurs once.
+    common = " ".join(map("".join, product("abcdefghijklmn", repeat=4)))
+    sent = [*[(common, 5, "01"), ("", 5, "01")] * 2, ("ruim", 1, "01")]
+    sent += [("ruim", 1, "08"), ("", 5, "08")]
     reviews = [
         {
             "review_id": f"r{n:02d}",
@@ -151,7 +150,7 @@ def test_no_term_is_left_out_when_there_are_more_terms_than_buckets(spark, tmp_p
     rare, blank = sorted(
         predict_bad_review(spark, write_tables(tmp_path, order_reviews=reviews)).collect()
     )
-    assert rare.bad_probability != blank.bad_probability
+    assert rare.bad_probability > blank.bad_probability
 
 
 def test_topics_tell_apart_what_each_party_is_blamed_for(spark, tmp_path):

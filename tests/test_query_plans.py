@@ -11,7 +11,7 @@ from cartlake.sources.tables import ORDER_ITEMS, ORDERS, Tables
 
 # Jobs that are one lazy plan from the source tables to the result.
 SINGLE_PLAN_JOBS = """
-    cast_columns normalize_text handle_nulls deduplicate_exact deduplicate_by_key profile_columns
+    cast_columns normalize_text deduplicate_exact deduplicate_by_key profile_columns
     infer_landing_types repair_city_names join_order_totals find_orphans order_snapshot_diff
     query_sql sales_summary sales_cube top_products_per_category price_changes delivery_times
     delivery_summary delivery_lanes late_delivery_causes carrier_backlog delivery_probability_curve
@@ -37,6 +37,20 @@ def test_plans_have_no_python_cross_join_or_forced_broadcast(spark, sample_dir,
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|strategy=broadcast", plan)
 
 
+def test_filling_deadlines_broadcasts_only_a_counted_number_of_keys(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    assert "strategy=broadcast" in plan_of(JOBS["handle_nulls"](spark, sample_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    plan = plan_of(JOBS["handle_nulls"](spark, sample_dir))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|strategy=broadcast", plan)
+
+
+def test_orphans_are_found_with_one_scan_of_each_table_and_no_join(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["find_orphans"](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (8, 0)
+
+
 def test_a_zone_scan_prunes_months_columns_and_rows(spark, sample_dir, plan_of):
     scan = plan_of(JOBS["scan_zone"](spark, sample_dir)).split("FileScan")[-1]
     assert re.search(r"PartitionFilters: \[[^]]*>= 2022-03-01[^]]*2022-09-15", scan)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.errors import AuditFailure, IncompleteOutput, SchemaMismatch
+from cartlake.operators.row_changes import changes_since
 from cartlake.sources import exports, files, scratch, zones
 from cartlake.sources.retention import superseded_folders
 from cartlake.sources.tables import MONEY, ORDER_ITEMS, SELLERS, Table, Tables
@@ -169,7 +170,7 @@ class TestVersionedTable:
 
     def test_without_stored_changes_the_replaced_partitions_stand_in(self, spark, table):
         table.replace(monthly(spark, (4, JANUARY)))
-        assert_same_rows(table.changes_since(1), [(1, JANUARY, -1, 2), (4, JANUARY, 1, 2)])
+        assert_same_rows(changes_since(table, 1), [(1, JANUARY, -1, 2), (4, JANUARY, 1, 2)])
 
     def test_an_emptied_table_keeps_its_schema(self, spark, table):
         table.replace(monthly(spark), table.partitions)
