@@ -135,7 +135,8 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-    return map_texts(encoded_texts(docs), cut, schema, ENCODING_BATCH_BYTES)
+    valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return map_texts(encoded_texts(valid), cut, schema, ENCODING_BATCH_BYTES)
 
 
 def _allotments(

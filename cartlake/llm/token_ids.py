@@ -3,18 +3,19 @@
 import json
 import os
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from cartlake.llm.arrays import as_bytes, as_strings
+from cartlake.llm.arrays import as_bytes, as_strings, offsets_of
 
 # A worker remembers the ids of this many words, and only of short ones.
 MAX_KNOWN_WORDS = 400_000
 MAX_KNOWN_WORD_BYTES = 32
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 256
 
 # In UTF-8, the last but one byte of every white space character beyond ASCII is one of these.
 BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -35,16 +36,19 @@ class Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._by_words = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _token_bytes(self._library)
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts end to end, and the offsets of the texts among them."""
+        if not self._by_words:
+            return self._encode_whole(texts)
         data, offsets = as_bytes(texts)
-        cuts = np.sort(np.append(offsets, _word_starts(data))) if self._by_words else offsets
+        cuts = np.sort(np.append(offsets, _word_starts(data)))
         n_known = len(self._known_words)
         words = pa.concat_arrays([self._known_words, as_strings(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, *self._encoded(words.dictionary[n_known:])])
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[n_known:])])
         if n_known < MAX_KNOWN_WORDS:
             is_short = pc.binary_length(words.dictionary).to_numpy() <= MAX_KNOWN_WORD_BYTES
             remembered = np.flatnonzero(is_short)[:MAX_KNOWN_WORDS]
@@ -53,14 +57,31 @@ class Encoder:
         ids = ids.take(words.indices[n_known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _encoded(self, words: pa.Array) -> list[pa.Array]:
-        parts = []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            raw = words[start : start + WORDS_PER_CALL].to_pylist()
-            texts = [word.decode(errors="replace") for word in raw]
-            encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([one.ids for one in encodings], self._known_ids.type))
-        return parts
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. A call costs more than a word, so words are sent as running text.
+
+        They are joined only where the tokenizer is sure to part them again, and the sizes of the
+        tokens tell where that was.
+        """
+        data, offsets = as_bytes(words)
+        is_end = ~np.isin(offsets, _word_starts(data), kind="table")
+        is_end[::WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(as_strings(data, offsets[is_end]))
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.decode()])[0].ids, np.uint32) for text in texts.to_pylist()]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([*map(len, ids)])
+
+
+def _token_bytes(library: Tokenizer) -> np.ndarray:
+    """By id, the size of each token. A byte-level vocabulary has one character for each byte."""
+    sizes = {number: len(token) for token, number in library.get_vocab().items()}
+    for number, token in library.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
@@ -70,9 +91,14 @@ def _is_plain_byte_level(spec: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not spec["model"].get("dropout")
         and not any(
-            token["rstrip"] or re.search(r"\s", token["content"]) for token in spec["added_tokens"]
+            map(spec["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        )
+        and spec["model"]["type"] == "BPE"
+        and spec["model"]["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and not any(
+            token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
+            for token in spec["added_tokens"]
         )
     )
 
