@@ -28,6 +28,10 @@ SEQUENCE_TOKENS = 1024
 MIN_QUALITY = 0.3
 N_FOLDS = 5
 
+# Spark's default of 64 MB of texts at a time is held twice over, in the JVM and in the worker.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = "15m"
+
 # The crawl policy: host, path and verdict of each rule.
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -41,6 +45,8 @@ URL_RULES = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables. Every job starts here, so this applies the job settings."""
     apply_job_settings(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

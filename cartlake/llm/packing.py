@@ -67,10 +67,9 @@ def pack_documents(
     pieces = materialize(_pieces(docs, read_definition(tokenizer_path), capacity, end_id))
     histogram = dict(pieces.groupBy("length").count().collect())
     fillings, left_over = plan_bins(histogram, capacity, max_slack)
-    allotments = docs.sparkSession.createDataFrame(
-        list(_allotments(fillings, left_over, capacity)),
-        ", ".join(f"{name} long" for name in Allotment._fields),
-    )
+    plan = [allotment._asdict() for allotment in _allotments(fillings, left_over, capacity)]
+    schema = pa.schema(dict.fromkeys(Allotment._fields, pa.int64()))
+    allotments = docs.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema))
 
     # A reader of places and checksums alone then shuffles only the ids of pieces that may be cut.
     may_be_cut = F.col("length").isin(list(left_over))

@@ -37,6 +37,7 @@ def map_texts(
         for batch in batches:
             for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
                 yield pa.record_batch(work(batch[start:end]))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
