@@ -70,7 +70,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     Rows go by their ``doc_id``, so one without an id stays.
     """
     found = find_contamination(docs, benchmark, **options).where("contaminated")
-    return docs.join(materialize(found.select("doc_id")), "doc_id", "left_anti")
+    dropped = materialize(found.select("doc_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 class Patterns:

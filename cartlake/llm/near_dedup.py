@@ -91,8 +91,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` is the smallest of their group."""
-    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(materialize(dropped), "doc_id", "left_anti")
+    groups = near_duplicate_groups(docs, similarity)
+    dropped = materialize(groups.where(~F.col("kept")).select("doc_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _components(texts: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
