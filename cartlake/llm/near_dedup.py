@@ -102,16 +102,15 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
     anchors = materialize(_anchors(memberships))
     candidates = texts.join(anchors.select("doc_id"), "doc_id", "left_semi").distinct()
     sets = materialize(_sketches(candidates, similarity, with_sets=True).drop("digest"))
-    sized = anchors.join(sets.select("doc_id", "n_shingles"), "doc_id")
 
-    followers = _tiled(sized, ["anchor"], similarity)
+    followers = _tiled(anchors, ["anchor"], similarity)
     seats = followers.select("tile", F.explode(F.array("doc_id", "anchor")).alias("doc_id"))
     alone = seats.distinct().withColumns({"component": "doc_id", "side": F.lit(0)})
     found = connected_components(_links(alone, sets, similarity)).toDF("doc_id", "component")
 
-    labelled = sized.join(found, "doc_id", "left")
+    labelled = anchors.join(found, "doc_id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    undecided = _in_mixed_groups(memberships.join(labelled, "doc_id"), "bucket")
+    undecided = _in_mixed_groups(memberships["doc_id", "bucket"].join(labelled, "doc_id"), "bucket")
     suspects = materialize(undecided.select(labelled.columns).distinct())
     seats = _remaining_seats(suspects, sets, similarity)
     merged = connected_components(_links(seats, sets, similarity)).toDF("component", "merged")
@@ -121,28 +120,28 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
 
 
 def _shared_buckets(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` with every ``bucket`` in which it has company, and that bucket's ``size``."""
+    """Each document with every ``bucket`` in which it has company, and with its ``centrality``.
+
+    That is the total size of those buckets. The original of many near copies is in more of their
+    buckets than any one copy is.
+    """
     width = similarity.band_registers * REGISTER.itemsize
     bands = [
         F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width))
         for band in range(similarity.n_bands)
     ]
-    rows = representatives.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
+    rows = representatives.select("doc_id", "n_shingles", F.explode(F.array(bands)).alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return join_groups(rows, sizes, ["bucket"])
+    centrality = F.sum("size").over(Window.partitionBy("doc_id"))
+    return join_groups(rows, sizes, ["bucket"]).withColumn("centrality", centrality).drop("size")
 
 
 def _anchors(memberships: DataFrame) -> DataFrame:
-    """Each ``doc_id``, its ``centrality`` and its ``anchor``: the most central of its company.
-
-    The original of many near copies is in more of their buckets than any one copy is.
-    """
-    central = memberships.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
-    ranked = materialize(memberships.join(central, "doc_id").drop("size"))
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
+    """Each document with its ``anchor``: the most central document of all its buckets."""
+    leader = F.max(F.struct("centrality", "doc_id")).alias("leader")
     return (
-        join_groups(ranked, leaders, ["bucket"])
-        .groupBy("doc_id", "centrality")
+        join_groups(memberships, memberships.groupBy("bucket").agg(leader), ["bucket"])
+        .groupBy("doc_id", "n_shingles", "centrality")
         .agg(F.max("leader")["doc_id"].alias("anchor"))
     )
 
@@ -162,7 +161,7 @@ def _remaining_seats(suspects: DataFrame, sets: DataFrame, similarity: Similarit
     A *stray* is not in the main component of those that have the same first shingle. There is one
     task for two tiles, and a document goes there only to meet a stray or because it is one.
     """
-    members = materialize(_possible_first_shingles(suspects, sets, similarity))
+    members = _possible_first_shingles(suspects, sets, similarity)
     main = F.max_by("component", F.struct("centrality", "doc_id")).alias("main")
     mains = members.groupBy("shingle").agg(main, _is_mixed()).where("is_mixed")
     members = join_groups(members, mains, ["shingle"])
@@ -211,14 +210,12 @@ def _possible_first_shingles(docs: DataFrame, sets: DataFrame, similarity: Simil
         _in_mixed_groups(shingles, "shingle")
         .withColumn("most_shared", F.row_number().over(commonest_first).cast("long"))
         .where(similarity.reached(most_shared, size))
-    )
-    smallest = prefixes.groupBy("shingle").agg(F.min(size).alias("smallest"))
-    return (
-        join_groups(prefixes, smallest, ["shingle"])
-        .where(similarity.reached(most_shared, size + F.col("smallest") - most_shared))
-        .select("doc_id", "shingle")
+        .select("doc_id", "shingle", "most_shared")
         .join(docs, "doc_id")
     )
+    smallest = prefixes.groupBy("shingle").agg(F.min(size).alias("smallest"))
+    is_enough = similarity.reached(most_shared, size + F.col("smallest") - most_shared)
+    return join_groups(prefixes, smallest, ["shingle"]).where(is_enough)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, with_sets: bool = False) -> DataFrame:
