@@ -35,7 +35,9 @@ def with_keys_of(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataF
     that what is shuffled follows the load and not the table. ``load`` is read several times.
     """
     if load.count() <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(load.select(F.xxhash64(*keys).alias("_wanted")))
+        # Equal numbers of different types have different hashes.
+        as_stored = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        hashes = F.broadcast(load.select(F.xxhash64(*as_stored).alias("_wanted")))
         rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
     return join_groups(rows, load.select(*keys).distinct(), keys, "left_semi")
 

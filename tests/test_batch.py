@@ -84,12 +84,14 @@ def test_a_build_orders_files_by_landing_and_keeps_what_nobody_declared(spark, l
         file = land(lake.landing, "order_items", "", file_id, *lines)
         os.utime(file, (time.time() - age,) * 2)
     land(lake.landing, "coupons", "", 1, "code,value", "A,05", "A,05", "A,10")
+    land(lake.landing, "Stray notes", "", 1, "Not A Header", "x")
     build = LakeBuild(spark, lake.landing, lake)
     build.run_stage("convert")
     build.run_stage("clean")
     items = read_table(spark, lake.clean("order_items"))
     assert items.select("order_item_id", "price", "`my.note`").collect() == [(1, 12, "007")]
     assert read_table(spark, lake.quarantine("order_items_rejected")).count() == 2
+    assert read_table(spark, lake.clean("Stray notes")).isEmpty()
     assert_same_rows(read_table(spark, lake.clean("coupons")), [("A", "05", 2), ("A", "10", 1)])
 
 

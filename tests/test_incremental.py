@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.equivalent_sql import equivalent_sql
 from cartlake.errors import AuditFailure
 from cartlake.functions.times import month_of
-from cartlake.operators import compaction
+from cartlake.operators import compaction, joins
 from cartlake.operators.merge import load_time_slice, merge_newer, upsert
 from cartlake.plans.changes import OrderSummary, refresh_order_summary, upsert_orders
 from cartlake.plans.late_items import add_monthly_items
@@ -26,6 +26,14 @@ from tests.support.tables import frame
 from tests.support.work import fail_to_create, measured, record_opened_partitions
 
 
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_a_load_finds_its_keys_whatever_its_size_and_number_type(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys)
+    rows = spark.range(5).selectExpr("nullif(id, 0) AS key")
+    load = spark.range(6).selectExpr("nullif(int(id % 3), 0) AS key")
+    assert_same_rows(joins.with_keys_of(rows, load, ["key"]), [(None,), (1,), (2,)])
+
+
 class TestMerging:
     def load(self, spark, *rows):
         return spark.createDataFrame(rows, "key string, edition int, part int")
