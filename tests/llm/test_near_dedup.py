@@ -88,5 +88,13 @@ def test_dropping_treats_repeated_rows_alike_and_keeps_null_ids(spark):
     assert [row.doc_id for row in by_id(kept)] == [None, 3, 3, 9]
 
 
+def test_different_texts_under_one_id_share_their_links(spark):
+    first, second = prose(100, seed=1), prose(120, seed=2)
+    rows = [(1, f"{first} x"), (5, first), (5, second), (9, f"{second} x")]
+    assert [
+        row.component_id for row in near_duplicate_groups(with_ids(spark, rows)).collect()
+    ] == [1] * 4
+
+
 def test_empty_corpus(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
