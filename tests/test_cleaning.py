@@ -1,7 +1,7 @@
 """Cleaning and auditing. The faulty values are made up for the tests."""
 
+from contextlib import nullcontext
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,7 +104,8 @@ def test_only_a_run_that_reconciles_is_published(spark, awkward_dir, lake, loses
     publishing.publish_if_reconciled(items, outputs, ["price"], lake, "priced")
     record = read_table(spark, lake.control("audits/priced"))
     assert {row.published for row in record.collect()} == {not loses_rows}
-    assert Path(lake.delivery("priced")).exists() != loses_rows
+    with pytest.raises(IncompleteOutput) if loses_rows else nullcontext():
+        read_table(spark, lake.delivery("priced"))
 
 
 def test_a_join_that_multiplies_items_is_not_delivered(spark, awkward_dir, lake):
