@@ -37,7 +37,9 @@ def map_texts(
         for batch in batches:
             for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
                 yield pa.record_batch(work(batch[start:end]))
+        # The worker may idle through the next stages. The system's pool is also NumPy's.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
