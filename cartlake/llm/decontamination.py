@@ -4,18 +4,19 @@ See Wu and Manber, "A Fast Algorithm for Multi-Pattern Searching" (1994).
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import GOLDEN, as_lists, covered, distinct, mix, offsets_of, ranges
 from cartlake.llm.expressions import text_or_empty
-from cartlake.llm.tasks import encoded_texts, map_texts, per_worker
+from cartlake.llm.tasks import BATCH_BYTES, encoded_texts, map_texts, per_worker, portions
 from cartlake.llm.words import Words, word_rule
 from cartlake.operators.frames import union_all
 from cartlake.sources.scratch import materialize
@@ -27,6 +28,10 @@ WORDS = word_rule(SEPARATORS, lower_case=True)
 BLOCK_WORDS = 2
 CURSOR_WORDS = 256
 ITEM_OVERHEAD_BYTES = 64
+PASS_BYTES = 4 << 20
+
+# The id and the UTF-8 text of each item in one portion of a benchmark.
+Items = list[tuple[str | None, bytes]]
 
 
 def find_contamination(
@@ -34,7 +39,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     min_share: float = 0.05,
-    pass_bytes: int = 4 << 20,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and if ``contaminated``.
 
@@ -45,33 +50,42 @@ def find_contamination(
     contaminated if some words are hit, and at least ``min_share`` of them all.
 
     The benchmark is broadcast in portions of about ``pass_bytes``, with one scan of the corpus for
-    each. No text is shuffled.
+    each. The hits of all but the first are stored, so no more than two portions are in use at a
+    time. No text is shuffled.
 
     A null or empty text has no words, be it a document's or an item's. An item without an id hits
     words but is not listed. Rows that agree in ``doc_id`` and text give one result row, also for
     a null id.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
-    texts = encoded_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    scans = [_scan(texts, items, window) for items in _item_portions(benchmark, pass_bytes)]
-    found = union_all(scans).groupBy("doc_id", "text_hash", "n_words").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("hit")))).cast("long").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    share, n_hit = Fraction(min_share).limit_denominator(10**6), F.col("n_hit")
-    enough = n_hit * share.denominator >= F.col("n_words") * share.numerator
-    return found.drop("text_hash").withColumn("contaminated", (n_hit > 0) & enough)
+    item_portions = _item_portions(benchmark, pass_bytes)
+    found = _findings(docs, next(item_portions), item_portions, window)
+    contaminated = _is_contaminated(F.col("n_hit"), F.col("n_words"), min_share)
+    return found.drop("text_hash").withColumn("contaminated", contaminated)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    min_share: float = 0.05,
+    pass_bytes: int = PASS_BYTES,
+) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` does not find fault with.
 
-    Rows go by their ``doc_id``, so one without an id stays.
+    Every row is judged by its own text, also with a repeated or null ``doc_id``. A benchmark of
+    one portion filters the rows where they are read, without any shuffle. The findings of a
+    larger one are joined to the corpus, with the same result.
     """
-    found = find_contamination(docs, benchmark, **options).where("contaminated")
-    dropped = materialize(found.select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    item_portions = _item_portions(benchmark, pass_bytes)
+    first, second = next(item_portions), next(item_portions, None)
+    if second is None:
+        return docs.where(~_verdict(docs, first, window, min_share))
+    found = _findings(docs, first, chain([second], item_portions), window)
+    found = found.where(_is_contaminated(F.col("n_hit"), F.col("n_words"), min_share))
+    dropped = materialize(found.select("doc_id", "text_hash"))
+    same_id = docs["doc_id"].eqNullSafe(dropped["doc_id"])
+    same_text = F.xxhash64(text_or_empty(docs["text"]).cast("binary")) == dropped["text_hash"]
+    return docs.join(dropped, same_id & same_text, "left_anti")
 
 
 class Patterns:
@@ -148,7 +162,7 @@ def _hash_before(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarra
     return mix(combined)
 
 
-def _item_portions(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
+def _item_portions(benchmark: DataFrame, limit: int) -> Iterator[Items]:
     """The items in lists of at most ``limit`` bytes, or of one item; at least one list."""
     rows = benchmark.select(F.col("item_id").cast("string"), text_or_empty().cast("binary"))
     portion, size = [], 0
@@ -161,7 +175,7 @@ def _item_portions(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str
     yield portion
 
 
-def _compile(items: list[tuple[str | None, bytes]], window: int) -> tuple[pa.Array, list[Patterns]]:
+def _compile(items: Items, window: int) -> tuple[pa.Array, list[Patterns]]:
     """The items' ids and patterns. Lengths are kept apart, lest short ones cut all shifts."""
     words = Words.split(pa.array([text for _, text in items], pa.binary()), WORDS)
     hashes, counts = words.hashes(), words.counts
@@ -171,20 +185,67 @@ def _compile(items: list[tuple[str | None, bytes]], window: int) -> tuple[pa.Arr
     return pa.array([item_id for item_id, _ in items], pa.string()), patterns
 
 
-def _scan(texts: DataFrame, items: list[tuple[str | None, bytes]], window: int) -> DataFrame:
+def _shared(docs: DataFrame, items: Items, window: int) -> Callable[[], tuple]:
+    """A function by which tasks get the compiled items."""
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    return per_worker(docs.sparkSession, _compile, items, window)
+
+
+def _search(words: Words, all_patterns: list[Patterns]) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the words that are hit, and ``text << 32 | item`` for the items found."""
+    hashes = words.hashes()
+    is_hit, sources = np.zeros(len(words), bool), [np.empty(0, np.int64)]
+    for patterns in all_patterns:
+        starts, found = patterns.search(words, hashes)
+        is_hit |= covered(starts, starts + patterns.length, len(words))
+        sources.append(patterns.sources(words.owners(starts), found))
+    return np.flatnonzero(is_hit), distinct(np.concatenate(sources))
+
+
+def _is_contaminated(
+    n_hit: np.ndarray | Column, n_words: np.ndarray | Column, min_share: float
+) -> np.ndarray | Column:
+    share = Fraction(min_share).limit_denominator(10**6)
+    return (n_hit > 0) & (n_hit * share.denominator >= n_words * share.numerator)
+
+
+def _verdict(docs: DataFrame, items: Items, window: int, min_share: float) -> Column:
+    """Whether these items alone contaminate a row's text."""
+    compiled = _shared(docs, items, window)
+
+    @F.arrow_udf("boolean")
+    def verdict(texts: pa.Array) -> pa.Array:
+        (_, all_patterns), verdicts = compiled(), np.zeros(len(texts), bool)
+        for start, end in portions(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+            words = Words.split(texts[start:end], WORDS)
+            hit, _ = _search(words, all_patterns)
+            n_hit = np.diff(hit.searchsorted(words.firsts))
+            verdicts[start:end] = _is_contaminated(n_hit, words.counts, min_share)
+        return pa.array(verdicts)
+
+    return verdict(text_or_empty().cast("binary"))
+
+
+def _findings(docs: DataFrame, first: Items, others: Iterator[Items], window: int) -> DataFrame:
+    """The hits of all portions together, for each ``doc_id`` and ``text_hash``."""
+    texts = encoded_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    stored = [materialize(_scan(texts, items, window).where(F.size("hit") > 0)) for items in others]
+    scans = union_all([_scan(texts, first, window), *stored])
+    return scans.groupBy("doc_id", "text_hash", "n_words").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("hit")))).cast("long").alias("n_hit"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
+
+
+def _scan(texts: DataFrame, items: Items, window: int) -> DataFrame:
     """For each row, the positions of the words that these items ``hit``, and their ``item_ids``."""
-    compiled = per_worker(texts.sparkSession, _compile, items, window)
+    compiled = _shared(texts, items, window)
 
     def scan(batch: pa.RecordBatch) -> dict:
         item_ids, all_patterns = compiled()
         words = Words.split(batch["text"], WORDS)
-        hashes = words.hashes()
-        is_hit, sources = np.zeros(len(words), bool), [np.empty(0, np.int64)]
-        for patterns in all_patterns:
-            starts, found = patterns.search(words, hashes)
-            is_hit |= covered(starts, starts + patterns.length, len(words))
-            sources.append(patterns.sources(words.owners(starts), found))
-        hit, sources = np.flatnonzero(is_hit), distinct(np.concatenate(sources))
+        hit, sources = _search(words, all_patterns)
         source_offsets = np.searchsorted(sources >> 32, np.arange(len(batch) + 1))
         return {
             "doc_id": batch["doc_id"],

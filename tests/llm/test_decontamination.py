@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from cartlake.llm import decontamination
 from cartlake.llm.decontamination import WORDS, drop_contaminated, find_contamination
 from cartlake.llm.words import Words
-from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, with_ids
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, plan_of, prose, with_ids
 
 
 def brute_force(texts: list[str | None], items: list[tuple]) -> list[tuple]:
@@ -103,3 +104,19 @@ def test_no_documents_and_no_items(spark):
     assert find_contamination(corpus(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     clean = find_contamination(corpus(spark, ["a"]), benchmark(spark, []))
     assert clean.collect() == [(0, 1, 0, [], False)]
+
+
+@pytest.mark.parametrize("pass_bytes", [1500, 1 << 20])
+def test_dropping_judges_each_row_by_its_own_text_whatever_its_id(spark, pass_bytes):
+    texts, items = quoting_corpus()
+    texts += [None, ""]
+    rows = [(n % 3 or None, text) for n, text in enumerate(texts)]
+    clean = [row for row, found in zip(rows, brute_force(texts, items)) if not found[-1]]
+    kept = drop_contaminated(with_ids(spark, rows), benchmark(spark, items), pass_bytes=pass_bytes)
+    assert 2 < len(clean) < len(rows)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
+
+
+def test_dropping_by_a_small_benchmark_neither_joins_nor_shuffles(spark):
+    plan = plan_of(drop_contaminated(corpus(spark, ["a", "b"]), benchmark(spark, [(1, "a")])))
+    assert "Exchange" not in plan and "Join" not in plan
