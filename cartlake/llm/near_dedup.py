@@ -90,10 +90,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is the smallest of their group."""
-    groups = near_duplicate_groups(docs, similarity)
-    dropped = materialize(groups.where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The rows, with all their columns, whose ``doc_id`` is the smallest of their group.
+
+    Rows that agree in id and text are copies too, and any one of them stays. Rows without an id
+    all stay.
+    """
+    groups = near_duplicate_groups(docs, similarity).where(F.col("doc_id").isNotNull())
+    ids = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    surplus = materialize(ids.where("NOT kept OR n > 1").drop("n"))
+    single = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    repeated = surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    copies = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return single.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _components(texts: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns
-that they were given. A null text counts as empty, repeated rows are treated alike, and an empty
-table passes through every stage.
+that they were given. A null text counts as empty, and an empty table passes through every stage.
+The near-duplicate stage leaves one of the rows that repeat an id and text; the others treat them
+alike.
 """
 
 from uuid import uuid4

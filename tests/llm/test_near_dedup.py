@@ -78,14 +78,14 @@ def test_odd_texts(spark):
     assert by_id(near_duplicate_groups(corpus(spark, texts))) == brute_force(texts, "0.8")
 
 
-def test_dropping_treats_repeated_rows_alike_and_keeps_null_ids(spark):
+def test_dropping_leaves_one_of_repeated_rows_and_keeps_null_ids(spark):
     text, longer = prose(100, seed=4), prose(101, seed=4)
     docs = with_ids(
         spark, [(None, text), (3, text), (3, text), (8, longer), (8, longer), (9, None)]
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in by_id(kept)] == [None, 3, 3, 9]
+    assert [row.doc_id for row in by_id(kept)] == [None, 3, 9]
 
 
 def test_different_texts_under_one_id_share_their_links(spark):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -53,13 +55,14 @@ def test_the_run_packs_exactly_the_survivors(spark, planted_dir):
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
-def test_a_stage_keeps_odd_columns_and_treats_repeated_rows_alike(spark, planted_dir, stage):
+def test_a_stage_keeps_odd_columns_and_only_dedup_merges_repeated_rows(spark, planted_dir, stage):
     rows = [*enumerate(ODD_TEXTS), (None, CLEAN[2])] * 2
     docs = with_ids(spark, rows).selectExpr("CAST(NULL AS long) AS n_chars", "*")
     result = stage(spark, docs, planted_dir)
-    ids = [row.doc_id for row in by_id(result.select("doc_id"))]
+    copies = Counter(row.doc_id for row in result.select("doc_id").collect())
     assert result.dtypes == docs.dtypes
-    assert ids[::2] == ids[1::2] and {None, 6, 9} <= set(ids)
+    assert copies.pop(None) == 2 and {6, 9} <= set(copies)
+    assert set(copies.values()) == {1 if stage is corpus_pipeline.keep_one_per_group else 2}
 
 
 def test_empty_tables(spark, tmp_path):
