@@ -20,6 +20,7 @@ from cartlake.llm.arrays import (
     as_bytes,
     as_strings,
     covered,
+    distinct,
     gram_hashes,
     mix,
     offsets_of,
@@ -28,6 +29,7 @@ from cartlake.llm.arrays import (
 )
 from cartlake.llm.tasks import BATCH_BYTES, encoded_texts, map_texts, portions, shuffle_partitions
 from cartlake.llm.words import WHITE_SPACE, Words, word_rule
+from cartlake.operators.joins import join_groups
 
 WORDS = word_rule(WHITE_SPACE)
 
@@ -61,6 +63,10 @@ class Runs:
         """The runs at these positions."""
         return Runs(self.places[rows], self.packed.take(rows))
 
+    def without_repeats(self) -> "Runs":
+        """Each run once, however many repeated rows have sent it."""
+        return self.take(_first_rows(*self.places.T, self.packed))
+
     def are_later_copies(self) -> np.ndarray:
         """Whether the very same run is also here for a document with a smaller id."""
         return _is_later(pc.dictionary_encode(self.packed).indices.to_numpy(), self.places[:, 0])
@@ -80,9 +86,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, **tuning: int) ->
     and takes nothing from others.
     """
     spans = repeated_spans(docs, window, **tuning)
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cut"))
+    per_document = spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cut"))
     return map_texts(
-        encoded_texts(docs).join(per_document, "doc_id", "left"),
+        join_groups(encoded_texts(docs), per_document, ["doc_id"], "left"),
         _without_spans,
         "doc_id long, n_words long, n_removed long, kept_text binary",
     ).withColumn("kept_text", F.col("kept_text").cast("string"))
@@ -154,6 +160,8 @@ def _super_kmers(
     batch: pa.RecordBatch, window: int, gram: int, hot: np.ndarray
 ) -> tuple[Runs, np.ndarray]:
     """The batch's runs of windows, and the hash by which each finds its bucket."""
+    if len(distinct(batch["doc_id"].to_numpy())) < len(batch):
+        batch = batch.take(_first_rows(batch["doc_id"], batch["text"]))
     words = Words.split(batch["text"], WORDS)
     hashes = words.hashes()
     starts, owners = words.windows(window)
@@ -169,6 +177,13 @@ def _super_kmers(
     return Runs(places, words.phrases(starts, ends)), routes[opening]
 
 
+def _first_rows(*columns: np.ndarray | pa.Array) -> np.ndarray:
+    """Where each combination of the columns' values occurs for the first time."""
+    keys = [str(number) for number in range(len(columns))]
+    rows = pa.table([*columns, np.arange(len(columns[0]))], [*keys, "row"])
+    return rows.group_by(keys, False).aggregate([("row", "min")])["row_min"].to_numpy()
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:
@@ -243,7 +258,7 @@ def _search_bucket(
         held.append(runs.take(np.flatnonzero(~known)))
         size += held[-1].packed.nbytes
         if size > room:
-            runs = Runs.joined(held)
+            runs = Runs.joined(held).without_repeats()
             known = runs.are_later_copies()
             yield runs.places[known]
             held = [runs.take(np.flatnonzero(~known))]

@@ -91,3 +91,18 @@ def test_a_phrase_in_every_document_is_spread_over_the_buckets(spark):
     _, hot = substring_dedup._measure_load(encoded_texts(corpus(spark, texts)), 13, 3, limit=3000)
     assert largest_share(hot[:0]) > 0.1
     assert largest_share(hot) < 0.03
+
+
+def test_a_row_that_is_repeated_very_often_neither_travels_nor_piles_up(monkeypatch):
+    def runs_of(n_copies: int) -> tuple:
+        rows = {"doc_id": [3] * n_copies, "text": [prose(200, seed=3).encode()] * n_copies}
+        return substring_dedup._super_kmers(pa.record_batch(rows), 13, 3, np.empty(0, np.uint64))
+
+    once, routes = runs_of(1)
+    assert runs_of(50)[0].packed == once.packed
+
+    parcel = pa.record_batch(substring_dedup._parcels(once, routes, n_buckets=1))
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", lambda runs, window: runs.places)
+    *spans, searched = substring_dedup._search_bucket([parcel] * 200, 13, 2 * once.packed.nbytes)
+    assert not sum(map(len, spans))
+    assert len(once.places) <= len(searched) <= 3 * len(once.places)
