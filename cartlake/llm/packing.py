@@ -75,7 +75,6 @@ def pack_documents(
     may_be_cut = F.col("length").isin(list(left_over))
     pieces = pieces.withColumns(
         {
-            "ids_crc32": F.crc32("token_ids"),
             "uncut_ids": F.when(may_be_cut, F.col("token_ids")),
             "token_ids": F.when(~may_be_cut, F.col("token_ids")),
         }
@@ -135,7 +134,8 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
 
     schema = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
     valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_texts(encoded_texts(valid), cut, schema, ENCODING_BATCH_BYTES)
+    pieces = map_texts(encoded_texts(valid), cut, schema, ENCODING_BATCH_BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def _allotments(
@@ -164,12 +164,13 @@ def _allotments(
 
 def _ranked_by_length(pieces: DataFrame, n_groups: int) -> DataFrame:
     """Number the pieces of each length from 0, in groups, since one length may be most of them."""
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), n_groups))
+    identity = ("doc_id", "start", "ids_crc32", "doc_tokens")
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64(*identity), n_groups))
     earlier = Window.partitionBy("length").orderBy("group")
     group_starts = grouped.groupBy("length", "group").count().select(
         "length", "group", (F.sum("count").over(earlier) - F.col("count")).alias("before")
     )
-    in_group = Window.partitionBy("length", "group").orderBy("doc_id", "start", "ids_crc32")
+    in_group = Window.partitionBy("length", "group").orderBy(*identity)
     rank = F.col("before") + F.row_number().over(in_group) - 1
     return grouped.join(group_starts, ["length", "group"]).withColumn("rank", rank)
 

@@ -16,6 +16,7 @@ from cartlake.llm.packing import assemble_sequences, pack_documents
 from cartlake.llm.token_ids import Encoder
 from cartlake.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, with_ids
+from tests.support.work import measured
 
 TRICKY = [*"a1.'é \n\t\r\x1c\u0085    　😀", "  ", "'s", "the", "<|endoftext|>"]
 
@@ -119,6 +120,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark, path):
     assert pack_documents(corpus(spark, []), path).collect() == []
 
 
+def test_pieces_of_one_length_without_ids_are_ranked_in_many_tasks(spark, path, many_partitions):
+    rows = [(None, " ".join(letters)) for letters in product("abcdefghijklmnop", repeat=3)]
+    pieces = pack_documents(with_ids(spark, rows), path)
+    with measured(spark) as work:
+        places = {(piece.sequence_id, piece.offset) for piece in pieces.collect()}
+    assert len(places) == len(rows) > 3 * work.most_in_a_task
+
+
 @pytest.mark.parametrize(("n_words", "n_padding"), [(2, 5), (3, 0)])
 def test_sequences_are_padded_unless_they_end_at_a_power_of_two(spark, path, n_words, n_padding):
     pieces = pack_documents(corpus(spark, [" a" * (8 + n_words)]), path, capacity=8)
