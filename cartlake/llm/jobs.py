@@ -29,8 +29,9 @@ MIN_QUALITY = 0.3
 N_FOLDS = 5
 
 # Spark's default of 64 MB of texts at a time is held twice over, in the JVM and in the worker.
+# Buffers grow by doubling, so this stays a little under 8 MB.
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = "15m"
+ARROW_BATCH_BYTES = "7500k"
 
 # The crawl policy: host, path and verdict of each rule.
 URL_RULES = (

@@ -17,9 +17,6 @@ from cartlake.sources.scratch import materialize
 
 ID_BYTES = 4
 
-# Larger batches repeat more of their words.
-ENCODING_BATCH_BYTES = 6 << 20
-
 # Pieces of one length are numbered in at least so many groups, each of at most about this size.
 MIN_GROUPS = 256
 GROUP_PIECES = 100_000
@@ -134,7 +131,7 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
 
     schema = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
     valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    pieces = map_texts(encoded_texts(valid), cut, schema, ENCODING_BATCH_BYTES)
+    pieces = map_texts(encoded_texts(valid), cut, schema)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -34,12 +34,11 @@ def map_texts(
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         for batch in batches:
             for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), batch_bytes):
                 yield pa.record_batch(work(batch[start:end]))
-        # The worker may idle through the next stages. The system's pool is also NumPy's.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -64,6 +63,7 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object)
         held = shared.value
         if "built" not in held:
             held["built"] = build(*held["arguments"])
+            _release_freed_memory()
         return held["built"]
 
     return built
@@ -72,3 +72,9 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object)
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _release_freed_memory() -> None:
+    """A worker serves many stages, whose peaks would add up. The system's pool is also NumPy's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

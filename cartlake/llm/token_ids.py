@@ -46,17 +46,28 @@ class Encoder:
             return self._encode_whole(texts)
         data, offsets = as_bytes(texts)
         cuts = np.sort(np.append(offsets, _word_starts(data)))
-        n_known = len(self._known_words)
-        words = pa.concat_arrays([self._known_words, as_strings(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[n_known:])])
-        if n_known < MAX_KNOWN_WORDS:
-            is_short = pc.binary_length(words.dictionary).to_numpy() <= MAX_KNOWN_WORD_BYTES
-            remembered = np.flatnonzero(is_short)[:MAX_KNOWN_WORDS]
-            self._known_words = words.dictionary.take(remembered)
-            self._known_ids = ids.take(remembered)
-        ids = ids.take(words.indices[n_known:])
+        words = as_strings(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The hash table is built on these, which are the fewer."""
+        places = pc.index_in(self._known_words, value_set=words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        return ids.take(np.argsort(np.concatenate([old, new])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        is_short = pc.binary_length(words).to_numpy() <= MAX_KNOWN_WORD_BYTES
+        chosen = np.flatnonzero(is_short)[: MAX_KNOWN_WORDS - len(self._known_words)]
+        if chosen.size:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(chosen)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(chosen)])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. A call costs more than a word, so words are sent as running text.
 
