@@ -20,12 +20,16 @@ SPANS = "array<struct<start:int, rank:int, end:int, kind:string>>"
 
 @dataclass(frozen=True)
 class Pattern:
-    """A secret of a known form: the ``group`` that ends a match, if it is long enough."""
+    """A secret of a known form: the ``group`` that ends a match, if it is long enough.
+
+    Its span is that group or, with ``whole_match``, also takes in what leads up to it.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -169,12 +173,18 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 
 def _pattern_spans(text: Column, pattern: Pattern, rank: int) -> Column:
+    def secret(match: Column) -> Column:
+        whole = match["text"]
+        return F.regexp_extract(whole, pattern.regex, pattern.group) if pattern.group else whole
+
+    def is_long_enough(match: Column) -> Column:
+        return F.length(secret(match)) >= pattern.min_length
+
     def span(match: Column) -> Column:
-        secret = F.regexp_extract(match["text"], pattern.regex, pattern.group)
-        return _span(secret if pattern.group else match["text"], match["end"], pattern.kind, rank)
+        covered = match["text"] if pattern.whole_match else secret(match)
+        return _span(covered, match["end"], pattern.kind, rank)
 
-    spans = F.transform(_matches(text, pattern.regex), span)
-    return F.filter(spans, lambda one: one["end"] - one["start"] >= pattern.min_length)
+    return F.transform(F.filter(_matches(text, pattern.regex), is_long_enough), span)
 
 
 def _entropy_spans(
