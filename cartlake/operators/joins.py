@@ -5,14 +5,21 @@ size allows it, and otherwise splits the partitions of hot keys at run time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import total
 
-# The hashes of a load's keys are broadcast up to this number, which takes about 100 MB.
+# A load's keys are broadcast as a Bloom filter of 64-bit words, each under a key of its own.
+# This many of those take about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+MIN_FILTER_WORDS = 4096
+
+# With four keys to a word about one other key in 200 passes the filter; with 32, most of them do.
+KEYS_PER_WORD = 4
+MAX_KEYS_PER_WORD = 32
 
 
 def join_groups(
@@ -28,18 +35,42 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renames), same, how).drop(*renames.values())
 
 
+def sieve(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a large table into the rows whose keys may occur in a load, and those whose keys don't.
+
+    The table is not shuffled: a filter of bounded size is applied where it is read. The first part
+    also holds a few keys that the load lacks, the same ones in every table with such keys. Null is
+    a value, and ``load`` is read several times.
+    """
+    n_keys = load.count()
+    if n_keys >= MAX_BROADCAST_KEYS * MAX_KEYS_PER_WORD:
+        return rows, rows.limit(0)
+    n_words = min(max(n_keys // KEYS_PER_WORD, MIN_FILTER_WORDS), MAX_BROADCAST_KEYS)
+
+    # Equal numbers of different types have different hashes.
+    as_stored = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    word, bits = _filter_place(F.xxhash64(*as_stored), n_words)
+    words = F.broadcast(load.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _filter_place(F.xxhash64(*keys), n_words)
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _filter_place(key_hash: Column, n_words: int) -> tuple[Column, Column]:
+    """The word of the filter that a key belongs to, and the four bits that it sets there."""
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.shiftrightunsigned(key_hash, 24) % n_words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 def with_keys_of(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a load, null being a value.
 
-    Unless the load is very large too, the hashes of its keys filter the table where it is read, so
-    that what is shuffled follows the load and not the table. ``load`` is read several times.
+    The table passes through :func:`sieve` first, so that what is shuffled follows the load and not
+    the table. ``load`` is read several times.
     """
-    if load.count() <= MAX_BROADCAST_KEYS:
-        # Equal numbers of different types have different hashes.
-        as_stored = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
-        hashes = F.broadcast(load.select(F.xxhash64(*as_stored).alias("_wanted")))
-        rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-    return join_groups(rows, load.select(*keys).distinct(), keys, "left_semi")
+    likely, _ = sieve(rows, load, keys)
+    return join_groups(likely, load.select(*keys).distinct(), keys, "left_semi")
 
 
 def zero_filled(df: DataFrame, *columns: str) -> DataFrame:

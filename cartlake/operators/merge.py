@@ -1,8 +1,8 @@
 """Merging a load into a stored table.
 
-Only stored rows with the load's keys are shuffled to compare them, and only the partitions that
-the load changes are rewritten. Where the caller knows in which partitions those keys can lie, it
-names them in ``search``, and no others are opened.
+Only stored rows that may have the load's keys are shuffled to compare them. Only the partitions
+that the load changes are rewritten, and their other rows go from file to file. Where the caller
+knows in which partitions the keys can lie, it names them in ``search``, and no others are opened.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import SLICE_HOURS, Moment, boundary_label, slice_label, within
-from cartlake.operators.joins import join_groups, with_keys_of
+from cartlake.operators.frames import union_all
+from cartlake.operators.joins import join_groups, sieve, with_keys_of
 from cartlake.operators.row_changes import as_changes, store_changes
 from cartlake.sources.scratch import materialize
-from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
+from cartlake.sources.versioned import CODEC, NULL_PARTITION, VersionedTable
 
 SLICE = "slice"
 
+# Every task that writes a part of a load adds a file to each partition, so few of them do.
+LOADED_ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -69,16 +73,21 @@ def plan_merge(
     A row is inserted if its key is new, and replaces the stored one if its ``version`` columns
     are greater. Otherwise it is stale. ``load`` is read several times.
     """
-    stored = with_keys_of(table.read(search), load, keys) if table.exists else load.limit(0)
+    stored = sieve(table.read(search), load, keys)[0] if table.exists else load.limit(0)
     stored = stored.select(
         *keys, table.partition_name().alias("_stored_in"), F.struct("*").alias("_stored")
     )
     is_newer = F.struct(*version) > F.struct(*(f"_stored.{name}" for name in version))
-    is_new = F.col("_stored").isNull()
-    action = F.when(is_new, "insert").when(is_newer, "replace").otherwise("stale")
-    compared = materialize(join_groups(load, stored, keys, "left").withColumn("_action", action))
+    action = (
+        F.when(F.col("_loaded").isNull(), "keep")
+        .when(F.col("_stored").isNull(), "insert")
+        .when(is_newer, "replace")
+        .otherwise("stale")
+    )
+    compared = join_groups(load.withColumn("_loaded", F.lit(True)), stored, keys, "full")
+    compared = materialize(compared.withColumn("_action", action), compression=CODEC)
 
-    changed = F.col("_action") != "stale"
+    changed = F.col("_action").isin("insert", "replace")
     *counts, entered, left = compared.agg(
         *(F.count_if(F.col("_action") == action) for action in ("insert", "replace", "stale")),
         F.collect_set(F.when(changed, table.partition_name())),
@@ -87,7 +96,15 @@ def plan_merge(
     partitions = {*entered, *left}
     added = compared.where(changed).select(*load.columns)
     removed = compared.where(F.col("_action") == "replace").select("_stored.*")
-    rows = beside_stored(added, table, partitions, without=removed.select(*keys) if left else None)
+    rows = in_few_tasks(added, sum(counts))
+    if table.exists:
+        searched = partitions if search is None else partitions & set(search)
+        _, unconcerned = sieve(table.read(searched), load, keys)
+        staying = compared.where(~changed & F.col("_stored_in").isin(searched)).select("_stored.*")
+        staying = join_groups(staying, removed.select(*keys), keys, "left_anti")
+        staying = staying.hint("rebalance", table.partition_by)
+        kept = [unconcerned, table.read(partitions - searched), staying]
+        rows = union_all(kept).unionByName(rows)
     return Merge(rows, partitions, as_changes(removed, added), *counts)
 
 
@@ -101,7 +118,7 @@ def merge_newer(
     """Apply :func:`plan_merge`. A load that brings nothing new writes nothing."""
     merge = plan_merge(table, load, keys, version, search)
     if merge.partitions or not table.exists:
-        table.replace(merge.rows, merge.partitions, notes=store_changes(table, merge.changes))
+        table.rewrite(merge.rows, merge.partitions, notes=store_changes(table, merge.changes))
     return merge
 
 
@@ -158,5 +175,11 @@ def beside_stored(
         return rows
     stored = table.read(partitions)
     if without is not None:
-        stored = join_groups(stored, without, without.columns, "left_anti")
+        likely, others = sieve(stored, without, without.columns)
+        stored = others.union(join_groups(likely, without, without.columns, "left_anti"))
     return stored.unionByName(rows)
+
+
+def in_few_tasks(stored_load: DataFrame, n_rows: int) -> DataFrame:
+    """A load of about ``n_rows``, read by so few tasks that it can be written without a shuffle."""
+    return stored_load.coalesce(n_rows // LOADED_ROWS_PER_TASK + 1)

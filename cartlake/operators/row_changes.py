@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.operators.frames import union_all
-from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.versioned import CODEC, VersionedTable
 
 # -1 for a removed row and 1 for an added one, and the number of the commit that did it.
 STEP = "_step"
@@ -23,7 +23,7 @@ def store_changes(table: VersionedTable, changes: DataFrame) -> dict:
     """Store what the table's next commit changes, and return the notes by which it must say so."""
     number = table.commit.number + 1
     folder = f"_changes/{number:010d}-{uuid4().hex[:8]}"
-    changes.write.parquet(f"{table.path}/{folder}")
+    changes.write.parquet(f"{table.path}/{folder}", compression=CODEC)
     return {"changes": {str(number): folder}}
 
 

@@ -105,7 +105,7 @@ def refresh_order_summary(
     """
     tables, lake = Tables.for_job(spark, data_dir), Lake.at(spark, lake_root)
     store = Store(spark, lake.clean("current_orders"), CHANGING_ORDERS)
-    store.start_from(tables.orders())
+    store.start(tables)
     summary = OrderSummary(store, lake.delivery("order_summary"))
     summary.start()
     before = summary.table.read().withColumnRenamed("n_orders", "n_before")

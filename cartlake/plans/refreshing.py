@@ -17,8 +17,8 @@ from cartlake.functions.delivery import DELIVERY_TIMES, PURCHASED
 from cartlake.functions.money import amounts_as_double, total
 from cartlake.functions.times import Moment, month_of
 from cartlake.operators.frames import union_all
-from cartlake.operators.joins import join_groups, with_category, with_keys_of
-from cartlake.operators.merge import beside_stored
+from cartlake.operators.joins import join_groups, sieve, with_category, with_keys_of
+from cartlake.operators.merge import beside_stored, in_few_tasks
 from cartlake.operators.row_changes import COMMIT, STEP, as_changes, changes_since, store_changes
 from cartlake.plans.joining import joined_by_month, reconcile_join
 from cartlake.plans.stores import (
@@ -31,7 +31,7 @@ from cartlake.plans.stores import (
 from cartlake.session import run_together
 from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.tables import CATEGORIES, ORDER_ITEMS, Tables
-from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
+from cartlake.sources.versioned import CODEC, NULL_PARTITION, VersionedTable
 from cartlake.sources.zones import Lake
 
 # For each lookup of the join: the input that refers to it, and by which key.
@@ -41,6 +41,9 @@ LOOKUPS = {
     "products": ("items", "product_id"),
 }
 
+# The first join broadcasts a lookup of up to this many rows rather than shuffle all items for it.
+MAX_BROADCAST_ROWS = 1_000_000
+
 FIGURE_KEYS = ("carrier", "seller_id")
 FIGURES = ("n_orders", "n_items", "revenue", "n_valid_deliveries", "n_late")
 FIGURE_BUCKETS = 8
@@ -69,8 +72,9 @@ class JoinedItems:
         reflected = self.table.commit.notes.get("inputs")
         notes = {"inputs": {name: table.commit.number for name, table in changing.items()}}
         if not self.table.exists:
-            rows = joined_by_month(inputs).withColumn("changed_in", F.lit(label))
-            self.table.replace(rows, notes=notes, check=partial(reconcile_join, inputs["items"]))
+            rows = joined_by_month(_with_broadcasts(inputs)).withColumn("changed_in", F.lit(label))
+            check = partial(reconcile_join, inputs["items"])
+            self.table.replace(rows, notes=notes, check=check, rebalance=False)
         elif reflected != notes["inputs"]:
             changes = {
                 name: changes_since(table, reflected.get(name, 0))
@@ -86,38 +90,41 @@ class JoinedItems:
         label: int,
         notes: dict,
     ) -> None:
-        reached = materialize(_reached_orders(inputs, changes))
-        narrowed = {
-            name: materialize(with_keys_of(inputs[name], reached, ["order_id"]))
-            for name in ("items", "orders")
-        }
+        order, store = ["order_id"], partial(materialize, compression=CODEC)
+        reached = store(_reached_orders(inputs, changes))
+        likely = {n: store(sieve(inputs[n], reached, order)[0]) for n in ("items", "orders")}
+
+        # Few orders pass the sieve by chance. Naming those is cheaper than naming all that should.
+        passed = union_all(rows.select(order) for rows in likely.values())
+        strays = store(join_groups(passed, reached, order, "left_anti").distinct())
+        narrowed = {n: join_groups(rows, strays, order, "left_anti") for n, rows in likely.items()}
         for name in inputs.keys() & LOOKUPS:
             referrer, key = LOOKUPS[name]
-            narrowed[name] = with_keys_of(inputs[name], narrowed[referrer], [key])
+            narrowed[name], _ = sieve(inputs[name], likely[referrer], [key])
         rejoined = joined_by_month({name: narrowed[name] for name in inputs})
 
         # An order's items lie in the month of one of its versions or, if it had none, in no month.
         versions = union_all([narrowed["orders"], changes["orders"]])
         versions = versions.withColumn("purchase_month", month_of(PURCHASED))
         months = self.table.partitions_of(versions) | {NULL_PARTITION}
-        before = materialize(with_keys_of(self.table.read(months), reached, ["order_id"]))
-        after = materialize(join_groups(rejoined, before, rejoined.columns, "left"))
+        stored, _ = sieve(self.table.read(months), reached, order)
+        compared = store(_compared(join_groups(stored, strays, order, "left_anti"), rejoined))
+        was_stored, is_current = F.col("changed_in").isNotNull(), F.col("_current").isNotNull()
+        before = compared.where(was_stored).drop("_current")
+        after = compared.where(is_current).drop("_current").fillna({"changed_in": label})
         reconcile_join(narrowed["items"], after)
 
-        gone = join_groups(before, after, rejoined.columns, "left_anti")
-        differing = materialize(
-            union_all([after.where(F.col("changed_in").isNull()), gone])
-            .select("order_id", "purchase_month")
-            .distinct()
-        )
-        months, orders = self.table.partitions_of(differing), differing.select("order_id")
-        removed, added = (
-            join_groups(rows, orders, ["order_id"], "left_semi")
-            for rows in (before, after.fillna({"changed_in": label}))
-        )
-        rows = beside_stored(added, self.table, months, without=orders)
-        logged = store_changes(self.table, as_changes(removed, added))
-        self.table.replace(rows, months, notes=notes | logged)
+        differing = compared.where(was_stored != is_current)
+        logged = store_changes(self.table, sieve(as_changes(before, after), differing, order)[0])
+        months = self.table.partitions_of(differing)
+        stored, unconcerned = sieve(self.table.read(months), reached, order)
+        renewed = after.where(self.table.partition_name().isin(months))
+        rows = [
+            unconcerned,
+            join_groups(stored, strays, order, "left_semi").hint("rebalance", "purchase_month"),
+            in_few_tasks(renewed, compared.count()),
+        ]
+        self.table.rewrite(union_all(rows), months, notes=notes | logged)
 
 
 class CarrierSellerFigures:
@@ -178,9 +185,7 @@ class Refresh:
 
     def start(self) -> None:
         """Store the snapshots, unless that has been done."""
-        self._for_each_store(
-            lambda store: store.start_from(self.tables.read(store.source.snapshot))
-        )
+        self._for_each_store(lambda store: store.start(self.tables))
 
     def merge(self, start: Moment | None, end: Moment | None) -> None:
         """Merge the changes landed in ``[start, end)`` into the stores."""
@@ -285,6 +290,16 @@ def refresh_seller_figures(
     return amounts_as_double(figures.changed_groups())
 
 
+def _with_broadcasts(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The inputs, with a hint on those lookups of the items that a count shows to be small."""
+
+    def hinted(name: str, rows: DataFrame) -> DataFrame:
+        of_items = name in LOOKUPS and LOOKUPS[name][0] == "items"
+        return F.broadcast(rows) if of_items and rows.count() <= MAX_BROADCAST_ROWS else rows
+
+    return {name: hinted(name, rows) for name, rows in inputs.items()}
+
+
 def _reached_orders(inputs: Mapping[str, DataFrame], changes: Mapping[str, DataFrame]) -> DataFrame:
     """The ids of the orders that changed themselves, in an item, or in something they refer to."""
 
@@ -297,6 +312,14 @@ def _reached_orders(inputs: Mapping[str, DataFrame], changes: Mapping[str, DataF
     return union_all(reached(name).select("order_id") for name in changes).distinct()
 
 
+def _compared(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of both, equal ones once: ``changed_in`` if stored, and ``_current`` if current."""
+    row = F.struct(*current.columns).alias("_row")
+    marked = current.select(row, F.lit(True).alias("_current"))
+    both = stored.select(row, "changed_in").join(marked, "_row", "full")
+    return both.select("_row.*", "changed_in", "_current")
+
+
 def _figure_moves(changes: DataFrame) -> DataFrame:
     """By how much the changes of a join move each group's figures, where they move any."""
     per_order = changes.groupBy(COMMIT, STEP, "order_id", *FIGURE_KEYS).agg(

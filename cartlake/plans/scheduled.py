@@ -146,7 +146,7 @@ class DatasetLoader:
             for kind in ("files", "reports")
         }
         notes |= {"run": label} | store_changes(self.table, merge.changes)
-        self.table.replace(merge.rows, merge.partitions, notes=notes)
+        self.table.rewrite(merge.rows, merge.partitions, notes=notes)
 
     def _report(self, run_at: Moment, taken: DataFrame, merge: Merge) -> DataFrame:
         """Describe a run. The table's totals are the last report's plus what the run changes."""

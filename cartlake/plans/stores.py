@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.times import Moment, moment, month_of
 from cartlake.operators.cleaning import deduplicate
+from cartlake.operators.joins import sieve
 from cartlake.operators.merge import merge_newer
 from cartlake.sources.scratch import materialize, short_lived_tables
 from cartlake.sources.tables import (
@@ -25,7 +26,7 @@ from cartlake.sources.tables import (
     Table,
     Tables,
 )
-from cartlake.sources.versioned import VersionedTable
+from cartlake.sources.versioned import CODEC, VersionedTable
 
 # What orders a row's versions. A snapshot lacks one or both, and null sorts lowest.
 VERSION = ("updated_at", "update_id")
@@ -85,18 +86,37 @@ class Store:
         self.source = source
         self.table = VersionedTable(spark, path, source.partition_by)
 
-    def start_from(self, snapshot: DataFrame) -> None:
+    def start(self, tables: Tables) -> None:
+        """Store the source table with each row once, unless the table has been started before.
+
+        Repeats are found by the hashes of the keys, so only rows that may have copies are shuffled.
+        """
+        if self.table.exists:
+            return
+        snapshot, partition_by = self.source.snapshot, self.source.partition_by
+        rows = tables.raw(snapshot)
+        with short_lived_tables(self.table.spark):
+            if snapshot.repeats:
+                hashed = self._partitioned(rows).withColumn("_hash", F.xxhash64(*snapshot.key))
+                repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+                likely, single = sieve(hashed, repeated, ["_hash"])
+                once = likely.distinct().hint("rebalance", partition_by)
+                rows = single.union(once).select(rows.columns)
+            self.start_from(rows, rebalance=False)
+
+    def start_from(self, snapshot: DataFrame, rebalance: bool = True) -> None:
         """Store a snapshot with one row per key, unless the table has been started before."""
         if not self.table.exists:
             absent = [name for name in VERSION if name not in snapshot.columns]
             unchanged = {name: F.lit(None).cast(self.source.feed.columns[name]) for name in absent}
             rows = snapshot.withColumns(unchanged | {"is_deleted": F.lit(False)})
-            self.table.replace(self._partitioned(rows))
+            self.table.replace(self._partitioned(rows), rebalance=rebalance)
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a load of the feed. How the feed is cut into loads does not affect the outcome."""
         with short_lived_tables(self.table.spark):
-            load = materialize(self._partitioned(self.source.latest_changes(updates)))
+            latest = self._partitioned(self.source.latest_changes(updates))
+            load = materialize(latest, compression=CODEC)
             merge_newer(self.table, load, self.source.snapshot.key, VERSION)
 
     def load(self, tables: Tables, start: Moment | None, end: Moment | None) -> None:
@@ -104,7 +124,7 @@ class Store:
 
         A bound of None leaves that side open.
         """
-        self.start_from(tables.read(self.source.snapshot))
+        self.start(tables)
         updates = tables.raw(self.source.feed)
         if start is not None:
             updates = updates.where(F.col("landed_at") >= moment(start))

@@ -26,6 +26,13 @@ from cartlake.sources import files
 # The value by which Spark names the folder of a null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Ids are most of these tables' bytes, and Spark's default codec hardly shrinks them.
+CODEC = "zstd"
+
+# A partition may have one file per SMALL_FILE_BYTES and so many more before it is gathered anew.
+MAX_SURPLUS_FILES = 24
+SMALL_FILE_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -124,7 +131,8 @@ class VersionedTable:
         schema = self._widened(rows.schema)
         version = f"{self._next_version()}-{uuid4().hex[:8]}"
         arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
-        arranged.write.partitionBy(self.partition_by).parquet(f"{self.path}/{version}")
+        writer = arranged.write.partitionBy(self.partition_by)
+        writer.parquet(f"{self.path}/{version}", compression=CODEC)
         written = {
             unquote(name.split("=", 1)[1]): f"{version}/{name}"
             for name in files.list_names(self.spark, f"{self.path}/{version}")
@@ -142,6 +150,25 @@ class VersionedTable:
         files.create_json(self.spark, self._commit_path(commit.number), asdict(commit))
         self.commit = commit
 
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], *, notes: dict) -> None:
+        """:meth:`replace` for partitions whose rows mostly come straight from their present files.
+
+        Each task writes what it reads. Only partitions that have piled up small files are shuffled.
+        """
+        if scattered := self._scattered(partitions):
+            is_scattered = self.partition_name().isin(scattered)
+            gathered = rows.where(is_scattered).hint("rebalance", self.partition_by)
+            rows = rows.where(~is_scattered).union(gathered)
+        are_new = self.partitions.isdisjoint(partitions)
+        self.replace(rows, partitions, notes=notes, rebalance=are_new)
+
+    def _scattered(self, partitions: Collection[str]) -> list[str]:
+        def is_scattered(name: str) -> bool:
+            n_files, n_bytes = files.count_and_size(self.spark, *self.folders([name]))
+            return n_files > MAX_SURPLUS_FILES + n_bytes // SMALL_FILE_BYTES
+
+        return sorted(filter(is_scattered, self.partitions & set(partitions)))
+
     def _widened(self, loaded: StructType) -> StructType:
         stored = StructType.fromJson(self.commit.schema) if self.exists else StructType()
         for name in set(stored.names) & set(loaded.names):

@@ -17,6 +17,7 @@ from cartlake.plans.changes import OrderSummary, refresh_order_summary, upsert_o
 from cartlake.plans.late_items import add_monthly_items
 from cartlake.plans.scheduled import item_loader
 from cartlake.plans.stores import CHANGING_ORDERS, Store
+from cartlake.sources import versioned
 from cartlake.sources.tables import ORDER_ITEMS, ORDER_UPDATES, ORDERS, Tables
 from cartlake.sources.versioned import VersionedTable
 from cartlake.sources.zones import read_table
@@ -76,6 +77,23 @@ class TestMerging:
 
         assert 0 < shuffled(5000) <= shuffled(500)
 
+    def test_rows_that_pass_the_sieve_by_chance_stay_as_they_are(self, spark, lake, monkeypatch):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+        table = VersionedTable(spark, lake.clean("table"), "part")
+        table.replace(self.load(spark, *((str(n), 5, n // 100) for n in range(200))))
+        load = self.load(spark, *((str(n), 6, 0) for n in range(30)))
+        assert 30 < joins.sieve(table.read(), load, ["key"])[0].count() < 200
+        assert merge_newer(table, load, ["key"], ["edition"]).partitions == {"0"}
+        assert_same_rows(table.read(), [(str(n), 5 + (n < 30), n // 100) for n in range(200)])
+
+    def test_a_merge_gathers_a_partition_of_many_small_files(self, spark, lake):
+        table = VersionedTable(spark, lake.clean("table"), "part")
+        rows = spark.range(0, 100, 1, versioned.MAX_SURPLUS_FILES + 1)
+        table.replace(rows.selectExpr("string(id) key", "5 edition", "0 part"), rebalance=False)
+        merge_newer(table, self.load(spark, ("7", 6, 0)), ["key"], ["edition"])
+        assert len(table.read().inputFiles()) == 1
+        assert_same_rows(table.read(), [(str(n), 5 + (n == 7), 0) for n in range(100)])
+
 
 class TestTimeSlices:
     def load(self, spark, lake, times, start, end, **options):

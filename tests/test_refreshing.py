@@ -11,7 +11,7 @@ from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support.compare import assert_same_rows
 from tests.support.disk import data_files
 from tests.support.tables import write_tables
-from tests.support.work import fail_to_create
+from tests.support.work import fail_to_create, measured
 
 
 def order(order_id, month, **others):
@@ -87,3 +87,23 @@ def test_a_run_stopped_at_any_stage_finishes_once(spark, data_dir, lake, monkeyp
     changed = run_seller_figures(tables, lake, 1, january).changed_groups().where("run = 1")
     assert data_files(lake.root) == before
     assert_same_rows(changed, [(1, "alfa", "s", 3, 3, 30, 0, 0), (1, "beta", "s", 1, 2, 20, 0, 0)])
+
+
+@pytest.fixture
+def busy_dir(tmp_path):
+    """A month of 5000 orders from as many sellers, one of which then changes its carrier."""
+    return write_tables(
+        tmp_path / "busy",
+        shop_orders=[order(str(n), 1) for n in range(5000)],
+        order_items=[item(str(n), seller_id=f"s{n}") for n in range(5000)],
+        order_updates=[change(1, "01-05", order("7", 1, carrier="beta"))],
+    )
+
+
+def test_a_small_load_does_not_shuffle_the_months_that_it_rewrites(spark, busy_dir, lake):
+    with measured(spark) as work:
+        rows = refresh_wide_items(spark, busy_dir, lake.root, cuts=[])
+    # The search for repeats shuffles one hash for each order and item.
+    assert work.n_shuffled < 2 * 5000 + 500
+    counts = rows.groupBy("carrier", "changed_in").count()
+    assert_same_rows(counts, [("alfa", 0, 4999), ("beta", 1, 1)])
