@@ -4,12 +4,17 @@ Exports follow the dialect of landed files. Null is an empty field and the empty
 so no text needs to be reserved for null.
 """
 
+import shutil
+from itertools import accumulate
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.formats import read_exported
-from cartlake.sources import csv_records
+from cartlake.sources import csv_records, files
 from cartlake.sources.landing import read_records
+from cartlake.sources.scratch import scratch_path
 from cartlake.sources.tables import Table
 
 # Keeps null apart from empty text, and keeps spaces, quotes and microseconds.
@@ -25,9 +30,30 @@ EXPORT_FORMAT = {
 }
 
 
-def write_export(df: DataFrame, path: str) -> None:
-    """Export the rows to a new folder."""
-    df.write.options(**EXPORT_FORMAT).csv(path)
+def write_export(df: DataFrame, path: str, header: bool = True) -> None:
+    """Export the rows to a new folder, whose files each start with a ``header`` or lack one."""
+    df.write.options(**EXPORT_FORMAT).csv(path, header=header)
+
+
+def export_as_one_file(df: DataFrame) -> str:
+    """Export the rows as a single scratch file, and return its path.
+
+    On a mounted file system many tasks each write a part, and then copy it to its place in the
+    file. Other stores take only one writer for a file, so there one task writes it all.
+    """
+    spark = df.sparkSession
+    folder = files.qualified(spark, scratch_path(spark, "export"))
+    if not folder.startswith("file:"):
+        write_export(df.repartition(1), folder)
+        [name] = files.list_names(spark, folder)
+        return f"{folder}/{name}"
+
+    write_export(df.limit(0), f"{folder}/parts/0")
+    write_export(df, f"{folder}/parts/1", header=False)
+    mounted = Path(folder.removeprefix("file:"))
+    _concatenate(spark, sorted(mounted.glob("parts/*/part-*")), mounted / "export.csv")
+    files.remove_own_folder(spark, f"{folder}/parts")
+    return f"{folder}/export.csv"
 
 
 def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -51,3 +77,19 @@ def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
         *(csv_records.raw_field(name).alias(name) for name in table.columns),
     )
     return sent.select(*(value(*column) for column in table.columns.items()))
+
+
+def _concatenate(spark: SparkSession, parts: list[Path], target: Path) -> None:
+    """Each part has a task and a range of bytes to itself, so a retry writes the same again."""
+
+    # Nested, so that it is shipped by value and the executors need not have this package.
+    def copy(place):
+        part, start = place
+        with open(part, "rb") as source, open(target, "r+b") as whole:
+            whole.seek(start)
+            shutil.copyfileobj(source, whole)
+
+    *starts, n_bytes = accumulate((part.stat().st_size for part in parts), initial=0)
+    with open(target, "xb") as empty:
+        empty.truncate(n_bytes)
+    spark.sparkContext.parallelize(list(zip(parts, starts)), len(parts)).foreach(copy)

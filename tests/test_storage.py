@@ -15,6 +15,7 @@ from cartlake.sources.versioned import NULL_PARTITION, VersionedTable
 from tests.support.compare import assert_same_rows
 from tests.support.disk import data_files, land
 from tests.support.tables import frame
+from tests.support.work import measured
 
 JANUARY, FEBRUARY = date(2023, 1, 1), date(2023, 2, 1)
 
@@ -81,6 +82,18 @@ def test_an_export_loses_nothing(spark, lake):
     assert_same_rows(exports.read_export(spark, lake.landing, ORDER_ITEMS), items.collect())
 
 
+@pytest.mark.parametrize("n_rows", [0, 3, 1000])
+def test_many_tasks_export_the_same_single_file_as_one_would(spark, lake, n_rows):
+    note = F.concat(F.lit('é "two"\nlines, '), "id").alias("note")
+    rows = spark.range(0, n_rows, 1, 12).select("id", note)
+    with measured(spark) as work:
+        exported = Path(exports.export_as_one_file(rows).removeprefix("file:"))
+    assert work.most_in_a_task == 0
+    exports.write_export(rows.coalesce(1), lake.landing)
+    [whole] = Path(lake.landing).glob("part-*")
+    assert exported.read_bytes() == whole.read_bytes()
+
+
 @pytest.mark.parametrize("lines", [("id,price", "1,x"), ("id,price", "1"), ("id", "1")])
 def test_a_damaged_export_is_refused(spark, lake, lines):
     land(lake.landing, "prices", "", 1, *lines)
