@@ -1,5 +1,7 @@
 """Which products to offer each buyer next."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ SHRINKAGE = 5
 # Suggestion lists are read in pages of this many products.
 PAGE_SIZE = 8
 
+# A page grows into its products within a task, so tasks are sized by pages and not by their input.
+PAGES_PER_TASK = 50_000
+
+# A page with more readers than this, and a buyer with more products, is shared among tasks.
+READERS_PER_LANE = 5_000
+OWNED_PER_SHARE = 100
+
 
 def recommend(purchases: DataFrame, top: int) -> DataFrame:
     """The ``top`` new products for each buyer, as ``buyer``, ``position`` and ``product``.
@@ -38,17 +47,27 @@ def recommend(purchases: DataFrame, top: int) -> DataFrame:
     owned = join_groups(purchases.withColumnRenamed("product", "source"), n_owned, ["buyer"])
     needed = F.least("last_page", _page(F.col("n_owned") + top - 1))
     pages = join_groups(union_all([owned, n_owned]), n_pages, ["source"]).select(
-        "buyer", "source", F.explode(F.sequence(F.lit(0), needed)).alias("page")
+        "buyer", "n_owned", "source", F.explode(F.sequence(F.lit(0), needed)).alias("page")
+    )
+    pages = materialize(pages)
+    n_cores = purchases.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, ceil(pages.count() / PAGES_PER_TASK))
+
+    bought = owned.select("buyer", "n_owned", F.col("source").alias("product"))
+    candidates = union_all(
+        [_read_pages(pages, suggestions, n_tasks), bought.withColumn("bought", F.lit(True))]
+    )
+    share = F.pmod(F.xxhash64("product"), F.ceil(F.col("n_owned") / OWNED_PER_SHARE))
+    new = (
+        candidates.withColumn("share", share)
+        .repartition(n_tasks, "buyer", "share")
+        .groupBy("buyer", "share", "product")
+        .agg(*(F.max(name).alias(name) for name in ("affinity", "n_buyers", "bought")))
+        .where(F.col("bought").isNull())
     )
-    candidates = (
-        join_groups(pages, suggestions, ["source", "page"])
-        .groupBy("buyer", "product")
-        .agg(F.max("affinity").alias("affinity"), F.max("n_buyers").alias("n_buyers"))
-        .join(purchases, ["buyer", "product"], "left_anti")
+    return _best(_best(new, top, "buyer", "share"), top, "buyer").select(
+        "buyer", "position", "product"
     )
-    position = F.row_number().over(Window.partitionBy("buyer").orderBy(*_best_first()))
-    ranked = candidates.select("buyer", position.alias("position"), "product")
-    return ranked.where(F.col("position") <= top)
 
 
 def recommend_products(
@@ -109,6 +128,28 @@ def _suggestion_lists(purchases: DataFrame) -> DataFrame:
     return materialize(ranked.select(*entries.columns, _page(F.col("place")).alias("page")))
 
 
+def _read_pages(pages: DataFrame, suggestions: DataFrame, n_tasks: int) -> DataFrame:
+    """Each buyer with the entries on their pages. A much-read page is copied to several lanes."""
+    page = ["source", "page"]
+    lanes = pages.groupBy(*page).agg(F.ceil(F.count("*") / READERS_PER_LANE).alias("n_lanes"))
+    crowded = materialize(lanes.where(F.col("n_lanes") > 1))
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        rows = join_groups(rows, crowded, page, "left").withColumn("lane", lane)
+        rows = rows.withColumn("place", F.struct(*page, "lane")).drop(*page, "lane", "n_lanes")
+        return rows.repartition(n_tasks, "place")
+
+    readers = dealt(pages, F.pmod(F.xxhash64("buyer"), n_lanes))
+    entries = dealt(suggestions, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return readers.join(entries.hint("merge"), "place").drop("place")
+
+
+def _best(candidates: DataFrame, top: int, *keys: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*_best_first()))
+    return candidates.withColumn("position", position).where(F.col("position") <= top)
+
+
 def _best_first() -> list[Column]:
     return [-F.col("affinity"), -F.col("n_buyers"), F.col("product")]
 

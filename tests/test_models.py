@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.models import recommendations
 from cartlake.models.complaints import complaint_topics, predict_bad_review
 from cartlake.models.delivery import predict_delivery_days, predict_late_delivery
 from cartlake.models.demand import forecast_state_demand
@@ -18,6 +19,7 @@ from cartlake.models.training import load_model
 from cartlake.sources.zones import read_table
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import SOURCE_TABLES, write_tables
+from tests.support.work import measured
 
 DELIVERIES = """
 SELECT DISTINCT order_id, order_purchase_timestamp < '2022-07-01' AS is_past,
@@ -261,6 +263,19 @@ def test_recommendations_equal_scoring_every_product(spark, awkward_dir):
     assert_same_rows(recommend_products(spark, awkward_dir), expected)
 
 
+def test_recommendations_take_more_tasks_for_more_buyers(spark, monkeypatch):
+    columns = ["id DIV 4 AS buyer", "pmod(hash(id), 12) * 4 + id % 4 AS product", "id first_bought"]
+    purchases = spark.range(8000).selectExpr(*columns)
+    expected = recommendations.recommend(purchases, 5).collect()
+
+    monkeypatch.setattr(recommendations, "PAGES_PER_TASK", 500)
+    monkeypatch.setattr(recommendations, "READERS_PER_LANE", 100)
+    monkeypatch.setattr(recommendations, "OWNED_PER_SHARE", 2)
+    with measured(spark) as work:
+        assert_same_rows(recommendations.recommend(purchases, 5), expected)
+    assert work.most_in_a_task <= 2 * len(expected) == 20_000
+
+
 def test_segments_are_compact_and_repeatable(spark, sample_dir, lake, configure):
     rows = buyer_segments(spark, sample_dir, lake.root).collect()
     logs = np.log1p([row[1:4] for row in rows])
