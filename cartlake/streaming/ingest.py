@@ -8,7 +8,7 @@ from cartlake.functions.money import amounts_as_double, total
 from cartlake.operators.cleaning import REASONS, split_rejects
 from cartlake.operators.frames import union_all
 from cartlake.plans.conversion import archived_files
-from cartlake.sources import files, landing
+from cartlake.sources import csv_records, files, landing
 from cartlake.sources.landing import LANDED_ITEMS
 from cartlake.sources.scratch import materialize
 from cartlake.sources.staging import judged_records
@@ -30,8 +30,8 @@ def start_item_ingest(
 ) -> StreamingQuery:
     """Append the records of each landed item file to the clean zone or the quarantine, once.
 
-    The stream carries only the names of new files. Each batch reads its files the way the batch
-    stage does, so a very large file is split over many tasks.
+    The stream's tasks read ordinary files themselves. Only the names of large or compressed ones
+    are collected; these are read the way the batch stage does, which splits a file over many tasks.
     """
     folder = landing.dataset_folder(spark, landing_root, LANDED_ITEMS)
     files.make_folder(spark, folder)
@@ -41,15 +41,25 @@ def start_item_ingest(
         .options(**WATCH_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
         .load(folder)
     )
+    arrivals = arrivals.withColumn("file_id", landing.export_number())
+    is_ordinary = (F.col("length") <= landing.WHOLE_FILE_BYTES) & F.col("path").endswith(".csv")
+    ordinary = arrivals.where(is_ordinary).select("file_id", F.col("content").cast("string"))
+    unread = arrivals.where(~is_ordinary).select(F.col("path").alias("unread"))
+    stream = union_all(
+        [judged_records(csv_records.records_of_files(ordinary), LANDED_ITEMS), unread]
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = landing.read_records(spark, [row.path for row in batch.collect()])
-        loaded, refused = split_rejects(materialize(judged_records(records, LANDED_ITEMS)))
+        judged = batch.where(F.col("unread").isNull()).drop("unread")
+        if paths := [row.unread for row in batch.select("unread").dropna().collect()]:
+            records = landing.read_records(spark, paths)
+            judged = judged.unionByName(materialize(judged_records(records, LANDED_ITEMS)))
+        loaded, refused = split_rejects(judged)
         append_batch(loaded.select("file_id", *LANDED_ITEMS.columns), lake.clean(TABLE), batch_id)
         refused = refused.select("file_id", "record", "malformed", REASONS)
         append_batch(refused, lake.quarantine(TABLE), batch_id)
 
-    return start_query(arrivals.select("path"), lake.checkpoint(TABLE), load, every=every)
+    return start_query(stream, lake.checkpoint(TABLE), load, every=every)
 
 
 def ingest_report(spark: SparkSession, lake: Lake) -> DataFrame:

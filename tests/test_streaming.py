@@ -1,5 +1,6 @@
 """Streams that are stopped between deliveries, with rows that come late and twice."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.delivery import PURCHASED
 from cartlake.functions.money import amounts_as_double
 from cartlake.session import CLUSTER_SETTINGS
+from cartlake.sources import landing
 from cartlake.sources.tables import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -228,3 +230,23 @@ def test_each_file_is_ingested_once_across_a_crash(spark, lake, monkeypatch):
     run()
     run()
     assert_same_rows(ingest.ingest_report(spark, lake), [(n, 1, 1, 1, n + 0.5) for n in range(3)])
+
+
+def test_only_large_and_compressed_files_are_collected_by_name(spark, lake, monkeypatch):
+    # Files made up for the test: an ordinary, a large and a compressed one.
+    header, record = "order_id,order_item_id,price", "o,1,2.50"
+    for file_id, n_records in ((0, 1), (1, 50)):
+        path = land(lake.landing, "order_items", "", file_id, header, *[record] * n_records)
+    path.with_name("2.csv.gz").write_bytes(gzip.compress(f"{header}\n{record}".encode()))
+    collected, read_records = [], landing.read_records
+
+    def recording(session, paths):
+        collected.extend(Path(path).name for path in paths)
+        return read_records(session, paths, 100)
+
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(landing, "read_records", recording)
+    drain(ingest.start_item_ingest(spark, lake.landing, lake))
+    assert sorted(collected) == ["2.csv.gz", "order_items_000001.csv"]
+    expected = [(0, 1, 0, 0, 2.5), (1, 50, 0, 0, 125), (2, 1, 0, 0, 2.5)]
+    assert_same_rows(ingest.ingest_report(spark, lake), expected)
