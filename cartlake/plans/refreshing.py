@@ -18,7 +18,7 @@ from cartlake.functions.money import amounts_as_double, total
 from cartlake.functions.times import Moment, month_of
 from cartlake.operators.frames import union_all
 from cartlake.operators.joins import join_groups, sieve, with_category, with_keys_of
-from cartlake.operators.merge import beside_stored, in_few_tasks
+from cartlake.operators.merge import in_few_tasks
 from cartlake.operators.row_changes import COMMIT, STEP, as_changes, changes_since, store_changes
 from cartlake.plans.joining import joined_by_month, reconcile_join
 from cartlake.plans.stores import (
@@ -146,16 +146,22 @@ class CarrierSellerFigures:
         with short_lived_tables(self.table.spark):
             moves = _figure_moves(changes_since(self.joined, reflected))
             bucket = F.pmod(F.hash("seller_id"), F.lit(FIGURE_BUCKETS))
-            moves = materialize(moves.withColumn("bucket", bucket))
+            moves = materialize(moves.withColumn("bucket", bucket), compression=CODEC)
             buckets = self.table.partitions_of(moves)
             stored = self.table.read(buckets) if self.table.exists else moves.limit(0)
-            before = with_keys_of(stored, moves, FIGURE_KEYS)
-            after = _summed(before.unionByName(moves), *FIGURE_KEYS, "bucket").where("n_items > 0")
-            logged = store_changes(self.table, as_changes(before, after))
-            self.table.replace(
-                beside_stored(after, self.table, buckets, without=moves.select(*FIGURE_KEYS)),
+            likely, unconcerned = sieve(stored, moves, FIGURE_KEYS)
+            groups = materialize(_moved(likely, moves), compression=CODEC)
+            after = groups.where("n_items > 0")
+            changes = as_changes(
+                groups.where("_moved AND _before IS NOT NULL").select(*FIGURE_KEYS, "_before.*"),
+                after.where("_moved").drop("_moved", "_before"),
+            )
+            notes = {"joined_commit": self.joined.commit.number, "run": run}
+            rows = in_few_tasks(after.drop("_moved", "_before"), groups.count())
+            self.table.rewrite(
+                rows.unionByName(unconcerned),
                 buckets,
-                notes={"joined_commit": self.joined.commit.number, "run": run} | logged,
+                notes=notes | store_changes(self.table, changes),
             )
 
     def changed_groups(self, since: int = 0) -> DataFrame:
@@ -333,5 +339,15 @@ def _figure_moves(changes: DataFrame) -> DataFrame:
     return _summed(signed, *FIGURE_KEYS).where(F.greatest(*map(F.abs, FIGURES)) > 0)
 
 
+def _moved(stored: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each group's figures after the moves, whether it ``_moved``, and its figures ``_before``."""
+    before = stored.withColumn("_before", F.struct("bucket", *FIGURES))
+    return union_all([before, moves]).groupBy(*FIGURE_KEYS, "bucket").agg(
+        *(total(name).alias(name) for name in FIGURES),
+        F.bool_or(F.col("_before").isNull()).alias("_moved"),
+        F.max("_before").alias("_before"),
+    )
+
+
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(total(name).alias(name) for name in FIGURES))

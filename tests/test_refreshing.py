@@ -107,3 +107,14 @@ def test_a_small_load_does_not_shuffle_the_months_that_it_rewrites(spark, busy_d
     assert work.n_shuffled < 2 * 5000 + 500
     counts = rows.groupBy("carrier", "changed_in").count()
     assert_same_rows(counts, [("alfa", 0, 4999), ("beta", 1, 1)])
+
+
+def test_a_small_run_shuffles_neither_stored_rows_nor_unchanged_figures(spark, busy_dir, lake):
+    tables = Tables(spark, busy_dir)
+    run_seller_figures(tables, lake, 0, None)
+    with measured(spark) as work:
+        figures = run_seller_figures(tables, lake, 1, (None, None))
+    assert work.n_shuffled < 300
+    assert figures.table.read().count() == 5000
+    changed = [(1, "alfa", "s7", 0, 0, 0, 0, 0), (1, "beta", "s7", 1, 1, 10, 0, 0)]
+    assert_same_rows(figures.changed_groups(since=1), changed)
